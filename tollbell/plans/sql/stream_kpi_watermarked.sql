@@ -1,0 +1 @@
+SELECT * FROM {{stream_kpi_buckets}}
