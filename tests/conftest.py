@@ -7,6 +7,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.messy import messy_tables
+from tests.support import deliver
+from tollbell.schemas import APP_RELEASES, PLAYBOOK, REVIEW_WINDOWS
 from tollbell.session import build_session
 
 
@@ -32,3 +35,39 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample data sets."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    """A month of realistic traffic."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy() -> dict:
+    """The records of the messy data set, by table."""
+    return messy_tables()
+
+
+@pytest.fixture(scope="session")
+def messy_dir(messy, tmp_path_factory) -> str:
+    """The messy data set as an input folder."""
+    folder = tmp_path_factory.mktemp("messy")
+    for table, records in messy.items():
+        deliver(folder, table, records)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(messy, tmp_path_factory) -> str:
+    """An input folder that has windows, releases and a playbook but not a single fact."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table, records in messy.items():
+        deliver(folder, table, records if table in (REVIEW_WINDOWS, APP_RELEASES, PLAYBOOK) else [])
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "messy_dir"])
+def data_dir(request) -> str:
+    """The realistic and the messy input folder in turn."""
+    return request.getfixturevalue(request.param)

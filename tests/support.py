@@ -80,7 +80,10 @@ def deliver(data_dir: Path, table: TableSpec, records: Iterable[dict]) -> str:
     """Add records to an input folder as one more file of a table, and return that folder."""
     folder = data_dir / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, records), folder / f"{len(list(folder.iterdir()))}.parquet")
+    name = f"{len(list(folder.iterdir()))}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(arrow_table(table, records), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
     return str(data_dir)
 
 

@@ -1,24 +1,27 @@
 """As-of joins: give each probe the closest mark in time among those with the same keys.
 
 Probes have the keys, a time and any other columns. Marks have the keys, `match_ts` and optionally
-a non-null value `match`; among marks at one instant, the aggregate `prefer` picks the value. Null
-keys match each other. The result has one row per distinct probe, with the number of its `copies`
-and the columns of its mark, which are null if it has none.
-
-One id can be shared by a large part of all rows, so no task sees a key's whole timeline.
-Copies are collapsed before the shuffle, the timeline is cut into slices of a minute, and each
-slice is handed the few marks from outside that its probes could need.
+a non-null value `match`. Null keys match each other. The result has each probe with the columns
+of its mark, which are null if it has none. Identical probes may be merged into one row, so every
+row says how many `copies` it stands for.
+
+An ordinary key's probes and marks are simply sorted together, in one shuffle. A hot key, such as
+an id shared by all signed-out players, would fill a task that way. Its copies are collapsed before
+the shuffle, its timeline is cut into slices of a minute, and each slice is handed the few marks
+from outside that its probes could need. Both routes give the same answer.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tollbell.functions.clock import MICROS, MINUTE, period_number, shift
+from tollbell.operators.skew import hot_key_test
 
 BACKWARD, FORWARD = -1, 1
 SLICE = MINUTE
@@ -33,15 +36,14 @@ def asof_join(
     ts: str = "event_ts",
     within: int | None = None,
     strict: bool = False,
-    prefer: Callable[[str], Column] = F.max,
 ) -> DataFrame:
     """The latest mark up to each probe (`BACKWARD`) or the earliest from it on (`FORWARD`).
 
-    `within` is the greatest distance in seconds. `strict` rules out marks at the probe's own time.
+    `within` is the greatest distance in seconds, and `strict` rules out marks at the probe's own
+    time. Of marks at one instant the greatest value wins.
     """
-    timeline = _timeline(probes, marks, keys, ts, [direction], within, prefer)
-    found = timeline.withColumn("_mark", _closest(marks, keys, ts, direction, strict))
-    return _matched(found, probes, ts, within)
+    search = _Search(keys, ts, [direction], within, strict, "match" in marks.columns, False)
+    return search.run(probes, marks)
 
 
 def nearest_join(
@@ -53,91 +55,97 @@ def nearest_join(
     within: int | None = None,
 ) -> DataFrame:
     """The closest mark on either side of each probe. Of equally close ones the least value wins."""
-    timeline = _timeline(probes, marks, keys, ts, [BACKWARD, FORWARD], within, F.min)
-    sides = {"_before": BACKWARD, "_after": FORWARD}
-    both = timeline.withColumns(
-        {side: _closest(marks, keys, ts, direction, False) for side, direction in sides.items()}
-    )
-
-    def ranked(mark: Column) -> Column:
-        tie_break = mark[_mark_columns(marks)[-1]].alias("tie_break")
-        entry = F.struct(_distance(mark, ts).alias("distance"), tie_break, mark.alias("mark"))
-        return F.when(mark.isNotNull(), entry)
-
-    found = both.withColumn("_mark", F.least(*[ranked(F.col(side)) for side in sides])["mark"])
-    return _matched(found, probes, ts, within)
-
-
-def _timeline(
-    probes: DataFrame,
-    marks: DataFrame,
-    keys: Sequence[str],
-    ts: str,
-    directions: Sequence[int],
-    within: int | None,
-    prefer: Callable[[str], Column],
-) -> DataFrame:
-    """Distinct probes and marks, placed so that each slice holds the answers to its probes."""
-    if "match" in marks.columns:
-        marks = marks.groupBy(*keys, "match_ts").agg(prefer("match").alias("match"))
-    else:
-        marks = marks.select(*keys, "match_ts").distinct()
-
-    if within is not None and within <= SLICE:
-        reach = [period_number(shift("match_ts", -d * within), SLICE) for d in (0, *directions)]
-        placed = marks.withColumn("_slice", F.explode(F.array_distinct(F.array(*reach))))
-    else:
+    search = _Search(keys, ts, [BACKWARD, FORWARD], within, False, "match" in marks.columns, True)
+    return search.run(probes, marks)
+
+
+@dataclass(frozen=True)
+class _Search:
+    keys: Sequence[str]
+    ts: str
+    directions: Sequence[int]
+    within: int | None
+    strict: bool
+    has_value: bool
+    least_wins: bool
+
+    @property
+    def mark_columns(self) -> list[str]:
+        return ["match_ts", "match"] if self.has_value else ["match_ts"]
+
+    def run(self, probes: DataFrame, marks: DataFrame) -> DataFrame:
+        timeline = self._timeline(probes, marks.select(*self.keys, *self.mark_columns))
+        sides = {f"_side{n}": self._closest(direction) for n, direction in enumerate(self.directions)}
+        found = timeline.withColumns(sides).where(F.col("copies").isNotNull())
+        best = F.array_min(F.array(*[self._ranked(F.col(side)) for side in sides]))["mark"]
+        return found.withColumn("_mark", best).select(*probes.columns, "copies", "_mark.*")
+
+    def _timeline(self, probes: DataFrame, marks: DataFrame) -> DataFrame:
+        """Probes and marks, placed so that each key's `_slice` holds the answers to its probes."""
+        is_hot = hot_key_test(probes.select(*self.keys).unionByName(marks.select(*self.keys)))
+        parts = []
+        if is_hot is not None:
+            parts += self._sliced(probes.where(is_hot), marks.where(is_hot))
+            probes, marks = probes.where(~is_hot), marks.where(~is_hot)
+        unsliced = {"copies": F.lit(1).cast("bigint"), "_slice": F.lit(None).cast("bigint")}
+        parts += [probes.withColumns(unsliced), marks]
+        return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    def _sliced(self, probes: DataFrame, marks: DataFrame) -> list[DataFrame]:
+        """The timeline of the hot keys, in parts."""
+        if self.has_value:
+            winner = F.min("match") if self.least_wins else F.max("match")
+            marks = marks.groupBy(*self.keys, "match_ts").agg(winner.alias("match"))
+        else:
+            marks = marks.distinct()
+        counted = probes.groupBy(*probes.columns).agg(F.count("*").alias("copies"))
+        counted = counted.withColumn("_slice", period_number(self.ts, SLICE))
+
+        if self.within is not None and self.within <= SLICE:
+            offsets = [0, *[-direction * self.within for direction in self.directions]]
+            reach = F.array(*[period_number(shift("match_ts", offset), SLICE) for offset in offsets])
+            return [counted, marks.withColumn("_slice", F.explode(F.array_distinct(reach)))]
         own = marks.withColumn("_slice", period_number("match_ts", SLICE))
-        probed = probes.select(*keys, period_number(ts, SLICE).alias("_slice"))
-        carried = [_carried_in(own, probed, keys, direction) for direction in directions]
-        placed = functools.reduce(DataFrame.unionByName, carried, own)
-
-    counted = probes.groupBy(*probes.columns).agg(F.count("*").alias("copies"))
-    sliced = counted.withColumn("_slice", period_number(ts, SLICE))
-    return sliced.unionByName(placed, allowMissingColumns=True)
-
-
-def _carried_in(
-    marks: DataFrame, probed: DataFrame, keys: Sequence[str], direction: int
-) -> DataFrame:
-    """For each slice with a probe, the closest mark beyond it. A key has one row per slice here."""
-    closest, closest_by = (F.max, F.max_by) if direction == BACKWARD else (F.min, F.min_by)
-    summary = [closest("match_ts").alias("match_ts"), F.bool_or(F.isnull("match_ts")).alias("_probed")]
-    if "match" in marks.columns:
-        summary.append(closest_by("match", "match_ts").alias("match"))
-    slices = marks.unionByName(probed, allowMissingColumns=True).groupBy(*keys, "_slice").agg(*summary)
-
-    beyond = _towards(keys, F.col("_slice"), direction).rowsBetween(Window.unboundedPreceding, -1)
-    carried = slices.withColumns(
-        {name: F.last(name, ignorenulls=True).over(beyond) for name in _mark_columns(marks)}
-    )
-    return carried.where(F.col("_probed") & F.col("match_ts").isNotNull()).drop("_probed")
-
-
-def _closest(marks: DataFrame, keys: Sequence[str], ts: str, direction: int, strict: bool) -> Column:
-    is_mark = F.col("match_ts").isNotNull()
-    at_equal_times = is_mark.asc() if strict else is_mark.desc()
-    walk = _towards([*keys, "_slice"], F.coalesce(ts, "match_ts"), direction, at_equal_times)
-    passed = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.last(F.when(is_mark, F.struct(*_mark_columns(marks))), ignorenulls=True).over(passed)
+        return [counted, own, *[self._carried_in(counted, own, d) for d in self.directions]]
+
+    def _carried_in(self, probes: DataFrame, marks: DataFrame, direction: int) -> DataFrame:
+        """For each slice with a probe, the closest mark beyond it, from one row per slice."""
+        closest, closest_by = (F.max, F.max_by) if direction == BACKWARD else (F.min, F.min_by)
+        edge = [closest("match_ts"), closest_by("match", "match_ts")]
+        slices = (
+            marks.unionByName(probes, allowMissingColumns=True)
+            .groupBy(*self.keys, "_slice")
+            .agg(
+                (F.sum("copies") > 0).alias("_probed"),
+                *[value.alias(name) for name, value in zip(self.mark_columns, edge)],
+            )
+        )
+        walk = _towards(self.keys, F.col("_slice"), direction)
+        beyond = walk.rowsBetween(Window.unboundedPreceding, -1)
+        carried = slices.withColumns(
+            {name: F.last(name, ignorenulls=True).over(beyond) for name in self.mark_columns}
+        )
+        return carried.where(F.col("_probed") & F.col("match_ts").isNotNull()).drop("_probed")
+
+    def _closest(self, direction: int) -> Column:
+        """The last mark passed on the way to each probe."""
+        is_mark = F.col("match_ts").isNotNull()
+        ties = [is_mark.asc() if self.strict else is_mark.desc()]
+        if self.has_value:
+            ties.append(F.desc("match") if self.least_wins else F.asc("match"))
+        walk = _towards([*self.keys, "_slice"], F.coalesce(self.ts, "match_ts"), direction, *ties)
+        passed = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last(F.when(is_mark, F.struct(*self.mark_columns)), ignorenulls=True).over(passed)
+
+    def _ranked(self, mark: Column) -> Column:
+        """A mark behind what decides between the two sides; null if it is missing or too far."""
+        distance = F.abs(F.unix_micros(mark["match_ts"]) - F.unix_micros(self.ts))
+        in_reach = mark.isNotNull() if self.within is None else distance <= self.within * MICROS
+        tie_break = mark[self.mark_columns[-1]].alias("tie_break")
+        return F.when(in_reach, F.struct(distance.alias("distance"), tie_break, mark.alias("mark")))
 
 
 def _towards(groups: Sequence[str], time: Column, direction: int, *ties: Column) -> WindowSpec:
     """The order in which the marks that a probe looks for come before the probe."""
     order = time.asc() if direction == BACKWARD else time.desc()
     return Window.partitionBy(*groups).orderBy(order, *ties)
-
-
-def _matched(found: DataFrame, probes: DataFrame, ts: str, within: int | None) -> DataFrame:
-    mark = F.col("_mark")
-    if within is not None:
-        found = found.withColumn("_mark", F.when(_distance(mark, ts) <= within * MICROS, mark))
-    return found.where(F.col("copies").isNotNull()).select(*probes.columns, "copies", "_mark.*")
-
-
-def _distance(mark: Column, ts: str) -> Column:
-    return F.abs(F.unix_micros(mark["match_ts"]) - F.unix_micros(ts))
-
-
-def _mark_columns(marks: DataFrame) -> list[str]:
-    return [name for name in ("match_ts", "match") if name in marks.columns]

@@ -45,7 +45,7 @@ def attempt_outcomes(
     Among payments at one instant a success wins.
     """
     marks = answers.withColumnsRenamed({"payment_ts": "match_ts", "paid": "match"})
-    probes = attempts.select("user_id", "attempt_ts")
+    probes = attempts.select("user_id", "attempt_ts").distinct()
     followed = asof_join(probes, marks, ["user_id"], FORWARD, ts="attempt_ts", within=within)
     outcome = F.when(F.col("match"), "paid").when(~F.col("match"), "not_paid")
     return followed.select(

@@ -94,7 +94,7 @@ class _HourIndex:
         bounds = F.array(
             F.greatest("window_start", hour_start), F.least("window_end", shift(hour_start, HOUR))
         )
-        cuts = self.entries.select("_hour", F.explode(bounds).alias("window_start")).distinct()
+        cuts = self.entries.select("_hour", F.explode(bounds).alias("window_start"))
         next_cut = F.lead("window_start").over(Window.partitionBy("_hour").orderBy("window_start"))
         return _non_empty(cuts.withColumn("window_end", next_cut))
 

@@ -25,7 +25,7 @@ def failure_log_match(payments: DataFrame, logs: DataFrame, within: int = 5) ->
         F.struct("log_id", first_line("message").alias("message_summary")).alias("match"),
     )
     moment = ["event_ts", "user_id"]
-    nearest = nearest_join(failures.select(*moment), entries, ["user_id"], within=within)
+    nearest = nearest_join(failures.select(*moment).distinct(), entries, ["user_id"], within=within)
     found = nearest.where(F.col("match").isNotNull()).select(*moment, "match.*")
     return failures.join(found, moment, "left")
 

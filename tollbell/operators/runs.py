@@ -15,14 +15,15 @@ def bucket_runs(buckets: DataFrame, keys: Sequence[str], *measures: Column) -> D
 
     Adds `window_start`, `window_end` (the end of the last bucket) and `n_buckets`.
     """
-    run = F.session_window("bucket_5m", f"{BUCKET} seconds")
-    runs = buckets.groupBy(*keys, run).agg(F.count("*").alias("n_buckets"), *measures)
-    return runs.select(
-        *keys,
-        F.col("session_window.start").alias("window_start"),
-        F.col("session_window.end").alias("window_end"),
-        *runs.columns[len(keys) + 1 :],
+    # The bounds are aggregates on purpose. Spark pushes a later filter on the session window's own
+    # bounds below the merge, which would cut runs short.
+    runs = buckets.groupBy(*keys, F.session_window("bucket_5m", f"{BUCKET} seconds")).agg(
+        F.min("bucket_5m").alias("window_start"),
+        shift(F.max("bucket_5m"), BUCKET).alias("window_end"),
+        F.count("*").alias("n_buckets"),
+        *measures,
     )
+    return runs.drop("session_window")
 
 
 def as_spans(rows: DataFrame, ts: str = "event_ts") -> DataFrame:

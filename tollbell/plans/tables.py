@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollbell.functions.clock import instant, parse_instant
 from tollbell.functions.scoring import THRESHOLD, TICKET
-from tollbell.operators import kpi
+from tollbell.operators import cube, kpi
 from tollbell.plans import defaults
 from tollbell.plans.layers import load_facts, rebuild_gold, store_kpi
 from tollbell.schemas import (
@@ -101,8 +101,8 @@ def backfill_kpi_days(
 
 def kpi_cube(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store daily KPIs for every combination of the dimensions, so that a drill-down is a lookup."""
-    cube = kpi.kpi_cube(read_input(spark, data_dir, PAYMENTS))
-    return OutputFolder(spark, out_dir).replace("kpi_cube", cube)
+    groups = cube.kpi_cube(read_input(spark, data_dir, PAYMENTS))
+    return OutputFolder(spark, out_dir).replace("kpi_cube", groups)
 
 
 def _loaded_store(payments: DataFrame, out_dir: str | None, loaded_until: str) -> KpiStore:
