@@ -26,8 +26,16 @@ VALUES = {
 }
 PROVIDERS = ["Pay"] * 4 + ["Pay ", "O'Pay\\", "", None]
 CODES = ["SLOW", "SLOW", "LOW", "SUCCESS", "GW_1", "", None]
-EVENT_NAMES = ["login", "purchase_attempt"] * 2 + ["purchase_success", "purchase_fail", "LOGIN", None]
-MESSAGES = ["order 12a\tfailed ", " order  7 failed\n\tat step 3", "\nlate", "ÜBER 9ä x1\r", "", None]
+EVENT_NAMES = ["login", "purchase_attempt"] * 2
+EVENT_NAMES += ["purchase_success", "purchase_fail", "LOGIN", None]
+MESSAGES = [
+    "order 12a\tfailed ",
+    " order  7 failed\n\tat step 3",
+    "\nlate",
+    "ÜBER 9ä x1\r",
+    "",
+    None,
+]
 
 
 def messy_tables(seed: int = 1) -> dict[schemas.TableSpec, list[dict]]:
@@ -37,10 +45,12 @@ def messy_tables(seed: int = 1) -> dict[schemas.TableSpec, list[dict]]:
     payments = [_payment(rng, bucket) for bucket in buckets for _ in range(_traffic(rng, bucket))]
     events = [_event(rng, bucket) for bucket in buckets[9:] for _ in range(rng.randint(0, 9))]
     logs = [_log(rng, n, source) for n, source in enumerate(rng.choices(payments, k=900))]
-    raw = [("payments", row) for row in payments[:60]] + [("game_events", row) for row in events[:60]]
+    raw = [("payments", row) for row in payments[:60]]
+    raw += [("game_events", row) for row in events[:60]]
     landing = [_message(rng, n, feed, row) for n, (feed, row) in enumerate(raw)]
+    resent = [row | {"ingest_ts": at(FIRST_DAY, days=DAYS + 1)} for row in payments[::100]]
     return {
-        schemas.PAYMENTS: payments + rng.sample(payments, 80),
+        schemas.PAYMENTS: payments + rng.sample(payments, 80) + resent,
         schemas.GAME_EVENTS: events + rng.sample(events, 40),
         schemas.GATEWAY_LOGS: logs,
         schemas.LANDING_RECORDS: landing + rng.sample(landing, 30),
@@ -58,7 +68,12 @@ def _fact(rng: random.Random, bucket: datetime) -> dict:
     seconds = rng.choice([0, 0, 60, 120, 299.999999, rng.randrange(300), rng.uniform(0, 299)])
     event_ts = bucket + timedelta(seconds=seconds)
     closing = bucket + timedelta(minutes=15)
-    odd_arrivals = [closing, closing - timedelta(microseconds=1), closing + timedelta(days=2), bucket]
+    odd_arrivals = [
+        closing,
+        closing - timedelta(microseconds=1),
+        closing + timedelta(days=2),
+        bucket,
+    ]
     return {
         "event_ts": event_ts,
         "ingest_ts": rng.choice([event_ts] * 20 + odd_arrivals),
@@ -71,7 +86,8 @@ def _payment(rng: random.Random, bucket: datetime) -> dict:
     provider = rng.choice(PROVIDERS)
     is_down = bucket in OUTAGES or (provider is None and bucket < at(FIRST_DAY, days=2))
     goes_wrong = rng.random() < (0.97 if is_down else 0.06)
-    amounts = [None] if bucket == at("2025-02-25 10:00") else [4.99, 4.99, 5.0, 6.5, 0.0, -1.0, None]
+    unpriced = bucket == at("2025-02-25 10:00")
+    amounts = [None] if unpriced else [4.99, 4.99, 5.0, 6.5, 0.0, -1.0, None]
     return _fact(rng, bucket) | {
         "amount": -20.0 if bucket == OUTAGES[0] else rng.choice(amounts),
         "currency": rng.choice(["USD", "USD", "usd", None]),

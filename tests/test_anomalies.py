@@ -63,14 +63,19 @@ def test_a_lone_bucket_scores_zero_and_unknown_revenue_is_not_scored(spark):
     scores = anomalies.anomaly_scores(kpi)
     assert_same_rows(
         rows(scores.drop("bucket_5m")),
-        [("pay_success_rate", 0.5, 0.5, 0.0, 0.0, False, 0.0), ("revenue", None, None, 0.0, *[None] * 3)],
+        [
+            ("pay_success_rate", 0.5, 0.5, 0.0, 0.0, False, 0.0),
+            ("revenue", None, None, 0.0, *[None] * 3),
+        ],
     )
     assert rows(incidents.loss_summary(scores, kpi)) == [(None,) * 4]
 
 
 def test_a_stored_baseline_gives_the_same_scores(spark):
     kpi = kpi_of(spark, {at(): [NORMAL, (None, 3, 1), BAD], at(minutes=5): [BAD]})
-    attached = anomalies.attach_baseline(anomalies.metric_totals(kpi), anomalies.seasonal_baseline(kpi))
+    attached = anomalies.attach_baseline(
+        anomalies.metric_totals(kpi), anomalies.seasonal_baseline(kpi)
+    )
     assert_same_rows(rows(anomalies.baseline_scores(attached)), rows(anomalies.anomaly_scores(kpi)))
 
 

@@ -19,7 +19,9 @@ def test_silence_needs_a_full_week_and_ends_with_the_data(spark):
     six_days = [payment(at(days=day), provider="New") for day in range(1, 7)]
     last_payment = payment(at(days=7, minutes=5), provider=None)
     kpi = bucket_sums(frame(spark, PAYMENTS, [*week, *six_days, last_payment]), ["provider"])
-    assert rows(blind_spots.silent_buckets(kpi)) == [("Pay", at(days=7), at(days=7, minutes=10), 2, 3)]
+    assert rows(blind_spots.silent_buckets(kpi)) == [
+        ("Pay", at(days=7), at(days=7, minutes=10), 2, 3)
+    ]
 
 
 def test_an_event_that_stops_is_scored_as_zero(spark):
@@ -36,7 +38,11 @@ def test_alerts_link_through_a_shared_region_or_provider_but_not_across_a_gap(sp
         "bucket_5m timestamp, region string, provider string, failures long",
     )
     groups = rows(blind_spots.link_alerts(table), "group_start", "group_region", "group_size")
-    assert Counter(groups) == {(at(), "E", 3): 3, (at(minutes=10), "N", 1): 1, (at(minutes=20), "W", 1): 1}
+    assert Counter(groups) == {
+        (at(), "E", 3): 3,
+        (at(minutes=10), "N", 1): 1,
+        (at(minutes=20), "W", 1): 1,
+    }
 
 
 def test_components_follow_long_shuffled_chains(spark):
@@ -74,7 +80,9 @@ def alarms_by_hand(buckets):
 
 def test_drift_alarms_match_a_plain_loop_across_arrow_batches(spark, data_dir):
     series = series_of(data_dir, "provider, platform", "bucket_5m")
-    expected = [(*key, *alarm) for key, buckets in series.items() for alarm in alarms_by_hand(buckets)]
+    expected = [
+        (*key, *alarm) for key, buckets in series.items() for alarm in alarms_by_hand(buckets)
+    ]
     assert expected
     with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
         assert_same_rows(rows(detection.slow_drift_alarms(spark, data_dir)), expected)
@@ -96,6 +104,8 @@ def periods_by_hand(hours):
 
 def test_change_points_match_plain_recursion(spark, data_dir):
     series = series_of(data_dir, "provider", "date_trunc('hour', event_ts)")
-    expected = [(*key, *period) for key, hours in series.items() for period in periods_by_hand(hours)]
+    expected = [
+        (*key, *period) for key, hours in series.items() for period in periods_by_hand(hours)
+    ]
     assert len(expected) > len(series)
     assert_same_rows(rows(detection.rate_change_points(spark, data_dir)), expected)

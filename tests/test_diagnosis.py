@@ -6,8 +6,18 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import assert_same_rows, at, deliver, failure, frame, payment, records, rows, window
-from tollbell.operators import causes, comparison
+from tests.support import (
+    assert_same_rows,
+    at,
+    deliver,
+    failure,
+    frame,
+    payment,
+    records,
+    rows,
+    window,
+)
+from tollbell.operators import aftermath, causes, comparison
 from tollbell.plans import diagnosis
 from tollbell.schemas import DIMENSIONS, PAYMENTS, PLAYBOOK, REVIEW_WINDOWS
 
@@ -20,10 +30,12 @@ def hour(spark):
 @pytest.fixture
 def outage(spark):
     """A week with one failure in ten, then a new version that fails six times in eight."""
-    week = [row for day in range(-7, 1) for row in [payment(at(days=day))] * 9 + [failure(at(days=day))]]
+    week = [
+        row for day in range(-7, 1) for row in [payment(at(days=day))] * 9 + [failure(at(days=day))]
+    ]
     release = {"app_version": "2.0", "region": "WEST", "error_code": "STALE"}
-    broken = [failure(**release)] * 5 + [failure(**release, provider=None)] + [payment(**release)] * 2
-    return frame(spark, PAYMENTS, week + broken)
+    broken = [failure(**release)] * 5 + [failure(**release, provider=None)]
+    return frame(spark, PAYMENTS, week + broken + [payment(**release)] * 2)
 
 
 def test_the_planted_causes_are_found_and_ranked(outage, hour):
@@ -39,7 +51,9 @@ def test_the_planted_causes_are_found_and_ranked(outage, hour):
 
 def test_a_new_segment_is_compared_with_all_history(outage, hour):
     compared = comparison.compare_windows(outage, hour, ["app_version"]).drop("window_id")
-    assert_same_rows(rows(compared), [("1.0", 10, 0.9, 70, 0.9, 0.0), ("2.0", 8, 0.25, 0, 0.9, 5.2)])
+    assert_same_rows(
+        rows(compared), [("1.0", 10, 0.9, 70, 0.9, 0.0), ("2.0", 8, 0.25, 0, 0.9, 5.2)]
+    )
 
 
 def test_without_history_there_is_nothing_to_blame(spark, hour):
@@ -66,7 +80,8 @@ def test_only_settled_revenue_falls_in_an_outage(spark, hour):
 
 def test_no_drop_is_given_against_revenue_that_cancels_out(spark, hour):
     earlier = [payment(at(days=-1), amount=amount) for amount in (0.1, 0.2, -0.3)]
-    assert rows(comparison.revenue_drop(frame(spark, PAYMENTS, earlier), hour), "drop_pct") == [(None,)]
+    drops = comparison.revenue_drop(frame(spark, PAYMENTS, earlier), hour)
+    assert rows(drops, "drop_pct") == [(None,)]
 
 
 def test_each_lever_shows_in_its_own_effect(spark, hour):
@@ -88,6 +103,14 @@ def test_each_lever_shows_in_its_own_effect(spark, hour):
     )
 
 
+def test_the_standby_is_the_proven_provider_and_not_the_lucky_one(spark, hour):
+    proven = [payment(provider="Proven")] * 95 + [failure(provider="Proven")] * 5
+    payments = frame(spark, PAYMENTS, [failure()] * 10 + proven + [payment(provider="Lucky")] * 2)
+    (advice,) = records(aftermath.provider_failover(payments, hour))
+    assert (advice["provider"], advice["standby"]) == ("Pay", "Proven")
+    assert advice["saved_payments"] == pytest.approx(8.88, abs=0.01)
+
+
 def disjoint_by_hand(left, p):
     subsets = [subset for size in (1, 2, 3, 4) for subset in combinations(DIMENSIONS, size)]
     for step in (1, 2, 3):

@@ -34,7 +34,11 @@ def test_slices_put_the_worst_first_and_exclude_the_end(spark):
 
 
 def test_attempts_without_a_code_stay_apart_from_the_literal_label(spark):
-    attempts = [failure(error_code=None), payment(payment_status="pending"), payment(error_code="SUCCESS")]
+    attempts = [
+        failure(error_code=None),
+        payment(payment_status="pending"),
+        payment(error_code="SUCCESS"),
+    ]
     payments = frame(spark, PAYMENTS, attempts)
     assert rows(drilldown.error_code_counts(payments, *HOUR)) == [("SUCCESS", 2), ("SUCCESS", 1)]
     assert rows(drilldown.failure_samples(payments, *HOUR), "payment_status") == [("fail",)]
@@ -51,15 +55,23 @@ def test_a_device_is_the_latest_one_known_and_events_never_multiply_payments(spa
     payments = frame(spark, PAYMENTS, [failure(), payment(at(minutes=30)), payment(user_id="bo")])
     sightings = [(at(days=-90), "Old"), (at(minutes=20), "New"), (at(minutes=20), "Abc")]
     sightings += [(at(minutes=25), None), (at(hours=1), "Later")]
-    events = frame(spark, GAME_EVENTS, [event(ts, device_model=model) for ts, model in sightings * 2])
+    events = frame(
+        spark, GAME_EVENTS, [event(ts, device_model=model) for ts, model in sightings * 2]
+    )
     by_window = devices.slice_by_device(payments, events, *HOUR)
     assert rows(by_window) == [("New", 2, 1, 0.5), (None, 1, 1, 1.0)]
     by_moment = devices.device_version_failures(payments, events)
-    assert dict(rows(by_moment, "device_model", "pay_success_rate")) == {"Old": 0, "New": 1, None: 1}
+    assert dict(rows(by_moment, "device_model", "pay_success_rate")) == {
+        "Old": 0,
+        "New": 1,
+        None: 1,
+    }
 
 
 def test_the_drill_down_delivers_error_codes_and_samples(spark, messy_dir, tmp_path):
-    slices = rows(jobs.drill_down(spark, messy_dir, out_dir=tmp_path), "section", "pay_success_rate")
+    slices = rows(
+        jobs.drill_down(spark, messy_dir, out_dir=tmp_path), "section", "pay_success_rate"
+    )
     assert slices == sorted(slices)
     for name in ("error_code_counts", "failure_samples"):
         assert assert_matches_sql(spark.read.parquet(str(tmp_path / name)), name, messy_dir)

@@ -94,12 +94,15 @@ def test_the_sample_is_whole_weighted_and_not_biased_in_time(spark, data_dir, fa
         if fact["failed"]:
             row = fact["event_ts"], fact["user_id"], fact["amount"]
             strata[fact["provider"], fact["error_code"]].append(row)
-    for provider, code, *row, size, weight in rows(drilldown.stratified_failure_sample(spark, data_dir)):
+    sample = rows(drilldown.stratified_failure_sample(spark, data_dir))
+    for provider, code, *row, size, weight in sample:
         stratum = strata[provider, code]
         assert (size, weight) == (len(stratum), len(stratum) / min(len(stratum), 20))
         drawn[provider, code].append(tuple(row))
         if size > 20:
-            earlier_shares.append(sum((ts < row[0]) + (ts <= row[0]) for ts, *_ in stratum) / 2 / size)
+            earlier_shares.append(
+                sum((ts < row[0]) + (ts <= row[0]) for ts, *_ in stratum) / 2 / size
+            )
     for key, stratum in strata.items():
         assert len(drawn[key]) == min(len(stratum), 20) and Counter(drawn[key]) <= Counter(stratum)
     assert abs(sum(share - 0.5 for share in earlier_shares)) <= 2 * math.sqrt(len(earlier_shares))

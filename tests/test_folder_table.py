@@ -20,7 +20,9 @@ TODAY, TOMORROW = "2025-03-04", "2025-03-05"
 @pytest.fixture
 def table(spark, tmp_path):
     stored = FolderTable.by_day(spark, tmp_path / "table", SCHEMA, "ts")
-    stored.append(spark.createDataFrame([(at(), None, 1), (at(), "a", 2), (at(days=1), "a", 3)], SCHEMA))
+    stored.append(
+        spark.createDataFrame([(at(), None, 1), (at(), "a", 2), (at(days=1), "a", 3)], SCHEMA)
+    )
     return stored
 
 

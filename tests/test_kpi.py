@@ -12,7 +12,9 @@ def test_revenue_is_gross_and_only_success_counts_as_success(spark):
     attempts = [payment(), failure(amount=90.0)]
     attempts += [payment(amount=None, payment_status=status) for status in ("SUCCESS", None)]
     cells = kpi.kpi_buckets(frame(spark, PAYMENTS, attempts))
-    assert rows(cells, "revenue", "pay_attempts", "pay_success_rate", "dau_5m") == [(100, 4, 0.25, 1)]
+    assert rows(cells, "revenue", "pay_attempts", "pay_success_rate", "dau_5m") == [
+        (100, 4, 0.25, 1)
+    ]
 
 
 def test_cells_round_their_rate_and_totals_do_not(spark):

@@ -45,7 +45,10 @@ PAYLOADS_BY_REASON = {
     ],
     "malformed": [
         *[None, "", "null", "7", '"text"', "busy", payload()[:-1], f"[{payload()}]"],
-        *[payload() + tail for tail in (" x", "]}", payload(), f",{payload()}", f",{payload()}]}}")],
+        *[
+            payload() + tail
+            for tail in (" x", "]}", payload(), f",{payload()}", f",{payload()}]}}")
+        ],
         payload().replace('"', "'"),
         payload('"amount": NaN'),
         payload('"region": "\\q"'),
@@ -54,7 +57,9 @@ PAYLOADS_BY_REASON = {
     "missing_field": ["{}", payload(user="null"), payload(time="null"), payload().upper()],
     "bad_time": [payload('"amount": "x"', time="1741082400")]
     + [payload(time=f'"{time}"') for time in BAD_TIMES],
-    "bad_amount": [payload(f'"amount": {value}') for value in ('"9.99"', '"NaN"', "true", "[1]", "{}")],
+    "bad_amount": [
+        payload(f'"amount": {value}') for value in ('"9.99"', '"NaN"', "true", "[1]", "{}")
+    ],
 }
 
 
@@ -92,7 +97,10 @@ def test_overlapping_loads_add_each_record_once(spark, tmp_path):
     loader.load(first.union(first))
     loader.load(first.union(landing(spark, [payload(), "broken"], first_id=2)))
     assert sorted(rows(loader.table.read(), "record_id")) == [(0,), (2,)]
-    assert sorted(rows(loader.quarantine.read(), "record_id", "payload")) == [(1, "broken"), (3, "broken")]
+    assert sorted(rows(loader.quarantine.read(), "record_id", "payload")) == [
+        (1, "broken"),
+        (3, "broken"),
+    ]
 
 
 def test_the_quarantine_is_split_by_reason_and_a_rerun_adds_nothing(spark, messy_dir, tmp_path):

@@ -1,7 +1,6 @@
 """Learned baselines and explanations, against yardsticks and brute force."""
 
 import math
-import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -24,7 +23,8 @@ CUTOFF = at(TRAINED_UNTIL)
 
 def log_loss(groups, chance):
     return -sum(
-        g["failures"] * math.log(chance(g)) + (g["attempts"] - g["failures"]) * math.log(1 - chance(g))
+        g["failures"] * math.log(chance(g))
+        + (g["attempts"] - g["failures"]) * math.log(1 - chance(g))
         for g in groups
     )
 
@@ -51,9 +51,13 @@ def test_the_risk_model_beats_the_provider_shares(spark, sample_dir):
 
 
 def test_held_out_payments_teach_the_models_nothing(spark, messy, messy_dir, tmp_path):
-    spoiled = [r | {"payment_status": "fail"} if r["event_ts"] >= CUTOFF else r for r in messy[PAYMENTS]]
+    spoiled = [
+        r | {"payment_status": "fail"} if r["event_ts"] >= CUTOFF else r for r in messy[PAYMENTS]
+    ]
     folders = messy_dir, deliver(tmp_path, PAYMENTS, spoiled)
-    risks = [rows(learning.failure_risk_model(spark, folder).drop("failures")) for folder in folders]
+    risks = [
+        rows(learning.failure_risk_model(spark, folder).drop("failures")) for folder in folders
+    ]
     assert_same_rows(*risks)
     assert all(0 < row[-1] < 1 for row in risks[0])
     assert_same_rows(*[rows(learning.revenue_forecast(spark, f).drop("actual")) for f in folders])
@@ -81,14 +85,22 @@ def test_the_forecast_learns_weekly_habits_but_not_a_one_off_sale(spark):
     def usual(hour):
         return (100.0 + hour % 24) * (1.5 if hour // 24 % 7 == 2 else 1) + 400 * (hour % 168 == 100)
 
-    history = [payment(at(TRAINED_UNTIL, hours=hour), amount=usual(hour)) for hour in range(-504, 168)]
+    history = [
+        payment(at(TRAINED_UNTIL, hours=hour), amount=usual(hour)) for hour in range(-504, 168)
+    ]
     sale = payment(at(TRAINED_UNTIL, hours=-200), amount=1e9)
-    week = rows(revenue_forecast(frame(spark, PAYMENTS, [*history, sale]), CUTOFF), "actual", "forecast")
-    assert [forecast for _, forecast in week] == pytest.approx([actual for actual, _ in week], rel=0.05)
+    week = rows(
+        revenue_forecast(frame(spark, PAYMENTS, [*history, sale]), CUTOFF), "actual", "forecast"
+    )
+    assert [forecast for _, forecast in week] == pytest.approx(
+        [actual for actual, _ in week], rel=0.05
+    )
 
 
 def squared_error(groups):
-    totals = [(sum(c["attempts"] for c in cells), sum(c["failures"] for c in cells)) for cells in groups]
+    totals = [
+        (sum(c["attempts"] for c in cells), sum(c["failures"] for c in cells)) for cells in groups
+    ]
     return sum(failures - failures**2 / attempts for attempts, failures in totals if attempts)
 
 
@@ -106,7 +118,9 @@ def test_rules_are_few_and_at_least_as_good_as_the_best_single_split(spark, data
     for leaves in windows.values():
         cells = [cell for leaf in leaves.values() for cell in leaf]
         best = min(
-            squared_error([[c for c in cells if (c[dim] == value) == side] for side in (True, False)])
+            squared_error(
+                [[c for c in cells if (c[dim] == value) == side] for side in (True, False)]
+            )
             for dim, value in {(dim, cell[dim]) for cell in cells for dim in DIMENSIONS}
         )
         assert len(leaves) <= 8 and squared_error(leaves.values()) <= best + 1e-6
@@ -153,7 +167,8 @@ def test_joint_distances_match_linear_algebra_by_hand(spark, data_dir):
 
 def test_there_is_no_distance_if_a_feature_never_varied(spark):
     attempts = [payment(at(TRAINED_UNTIL, days=-day)) for day in range(6) for _ in range(day + 1)]
-    assert rows(joint_kpi_anomalies(frame(spark, PAYMENTS, attempts), CUTOFF)) == [(CUTOFF, None, False)]
+    scored = joint_kpi_anomalies(frame(spark, PAYMENTS, attempts), CUTOFF)
+    assert rows(scored) == [(CUTOFF, None, False)]
 
 
 def test_messages_cluster_by_code_and_by_wording(spark):

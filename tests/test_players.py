@@ -21,7 +21,12 @@ from tollbell.schemas import GAME_EVENTS, PAYMENTS
 
 def test_a_session_lasts_while_gaps_are_at_most_half_an_hour(spark):
     events = frame(spark, GAME_EVENTS, [event(), event(at(minutes=60, microseconds=1))])
-    attempts = [payment(), failure(at(minutes=30)), failure(at(minutes=61)), payment(at(minutes=61))]
+    attempts = [
+        payment(),
+        failure(at(minutes=30)),
+        failure(at(minutes=61)),
+        payment(at(minutes=61)),
+    ]
     assert_same_rows(
         rows(players.player_sessions(events, frame(spark, PAYMENTS, attempts))),
         [
@@ -68,7 +73,12 @@ def test_a_visit_counts_for_seven_days_and_once(spark):
 
 
 def test_a_retry_must_be_later_soon_and_for_the_same_amount(spark):
-    retries = {"same time": (0, 10.0), "in time": (1800, 10.0), "late": (1801, 10.0), "cheaper": (1, 5.0)}
+    retries = {
+        "same time": (0, 10.0),
+        "in time": (1800, 10.0),
+        "late": (1801, 10.0),
+        "cheaper": (1, 5.0),
+    }
     attempts = [failure(user_id=user) for user in retries]
     attempts += [payment(at(seconds=s), user_id=user, amount=a) for user, (s, a) in retries.items()]
     attempts += [failure(amount=None), payment(at(seconds=1), amount=None)]
@@ -76,12 +86,21 @@ def test_a_retry_must_be_later_soon_and_for_the_same_amount(spark):
     assert rows(recovery.drop("day", "provider", "error_code")) == [(5, 1, 30.0, 1800.0)]
 
 
+def test_neither_a_redelivery_nor_a_shared_id_is_a_double_charge(spark):
+    twice = [payment(), payment(), payment(at(seconds=60)), payment(at(seconds=60))]
+    others = [row | {"user_id": "guest"} for row in twice] + [payment(at(seconds=121))]
+    found = checkouts.double_charges(frame(spark, PAYMENTS, twice + others))
+    assert rows(found) == [("ann", 10.0, at(seconds=60), at(), 60.0)]
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "affected_player_list",
         "device_version_failures",
+        "double_charges",
         "failure_log_match",
+        "incident_costs",
         "lost_checkouts",
         "retry_recovery",
         "stream_attempt_outcomes",

@@ -28,7 +28,9 @@ def operators(plan):
     ["error_code_counts", "failure_samples", "segment_trend", "slice_by_region", "root_causes"],
 )
 def test_the_window_reaches_the_scan(plan_of, name):
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_ts.*LessThan\(event_ts", plan_of(name))
+    assert re.search(
+        r"PushedFilters: .*GreaterThanOrEqual\(event_ts.*LessThan\(event_ts", plan_of(name)
+    )
 
 
 def test_scoring_reads_three_columns_once_and_shuffles_only_sums(plan_of):
@@ -46,7 +48,8 @@ def test_the_earliest_failures_need_no_full_sort(plan_of):
 
 
 def test_facts_are_not_shuffled_to_meet_windows(plan_of):
-    assert {step for step in operators(plan_of("root_causes")) if "Join" in step} == {"BroadcastHashJoin"}
+    joins = {step for step in operators(plan_of("root_causes")) if "Join" in step}
+    assert joins == {"BroadcastHashJoin"}
 
 
 @pytest.mark.parametrize(

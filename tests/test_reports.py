@@ -12,7 +12,14 @@ from tollbell.operators.reports import OPEN_ITEM
 from tollbell.plans import reporting
 from tollbell.plans.catalog import defining_sql
 
-HEADINGS = ["What happened", "Impact", "Root causes", "Mitigation", "Follow-up", "Owner and timeline"]
+HEADINGS = [
+    "What happened",
+    "Impact",
+    "Root causes",
+    "Mitigation",
+    "Follow-up",
+    "Owner and timeline",
+]
 
 
 def assert_is_a_draft_of(row):
@@ -40,7 +47,9 @@ def test_the_draft_quotes_the_summary_and_the_given_findings(spark, messy_dir):
 
 
 def test_there_is_a_draft_even_without_flags(spark, empty_dir):
-    (row,) = records(reporting.postmortem_draft(spark, empty_dir, drafted_at="2030-01-01T03:00+02:00"))
+    (row,) = records(
+        reporting.postmortem_draft(spark, empty_dir, drafted_at="2030-01-01T03:00+02:00")
+    )
     assert (row["window_start"], row["report_ts"]) == (None, "2030-01-01 01:00 UTC")
     assert "No bucket was flagged." in row["report"]
     assert_is_a_draft_of(row)
@@ -63,7 +72,8 @@ def test_every_incident_gets_a_report_from_its_own_cards(spark, messy_dir):
         for name, texts in lines.items():
             assert row[name] == ("\n".join(filter(None, texts)) or "None")
             assert row[name] in row["report"]
-        assert row["report"].count("Source table") == row["report"].count("Compare window") == len(cards)
+        for cited in ("Source table", "Compare window"):
+            assert row["report"].count(cited) == len(cards)
         assert_is_a_draft_of(row)
 
 
@@ -78,11 +88,17 @@ def test_without_a_model_every_card_is_explained_plainly(spark, messy_dir):
 
 def test_a_models_reply_is_used_only_where_it_names_the_segment(spark):
     cards = spark.createDataFrame(
-        [(w, rank, "region", name, 2.0, "t", "Act", None) for w in (1, 2) for rank, name in ((1, "EAST"), (2, "WEST"))],
+        [
+            (w, rank, "region", name, 2.0, "t", "Act", None)
+            for w in (1, 2)
+            for rank, name in ((1, "EAST"), (2, "WEST"))
+        ],
         "window_id long, rank int, family string, segment string, excess_failures double, "
         "source_table string, mitigation string, follow_up string",
     )
-    evidence = spark.createDataFrame([(1, *["sound"] * 5), (2, *["odd"] * 5)], ["window_id", *SECTIONS])
+    evidence = spark.createDataFrame(
+        [(1, *["sound"] * 5), (2, *["odd"] * 5)], ["window_id", *SECTIONS]
+    )
     windows = spark.createDataFrame(
         [(w, at(), at(hours=1)) for w in (1, 2)], ["window_id", "window_start", "window_end"]
     )

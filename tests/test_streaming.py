@@ -2,7 +2,6 @@
 
 import itertools
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -95,7 +94,9 @@ def test_batching_and_failures_do_not_change_the_result(
 
 
 @pytest.mark.parametrize("job", [live.stream_kpi_buckets, live.stream_kpi_watermarked])
-def test_in_arrival_order_closed_cells_are_appended_and_never_rewritten(spark, messy, tmp_path, job):
+def test_in_arrival_order_closed_cells_are_appended_and_never_rewritten(
+    spark, messy, tmp_path, job
+):
     arrivals = [row for row in messy[PAYMENTS] if row["ingest_ts"] >= row["event_ts"]]
     arrivals.sort(key=lambda row: row["ingest_ts"])
     written = set()
@@ -116,8 +117,8 @@ def feed(table, spec, *batches):
 
 def test_a_bucket_closes_ten_minutes_after_its_end(spark, tmp_path):
     just_before, too_late = at(minutes=15, microseconds=-1), payment(ingest_ts=at(minutes=15))
-    batches = [payment()], [too_late], [payment(just_before)], [payment(at(minutes=15))], [payment()]
-    states = feed(KpiBuckets(spark, tmp_path), PAYMENTS, *batches)
+    arrivals = [payment(), too_late, payment(just_before), payment(at(minutes=15)), payment()]
+    states = feed(KpiBuckets(spark, tmp_path), PAYMENTS, *[[row] for row in arrivals])
     attempts = [[(cell[0], cell[6]) for cell in state] for state in states]
     assert attempts == [[], [], [], [(at(), 1)], [(at(), 2)]]
 
@@ -142,7 +143,9 @@ def test_a_late_event_moves_a_players_first_bucket(spark, tmp_path):
 
 def steady_baseline(spark):
     slots = [("Pay", h, m, 0.9, 0.1) for h in range(24) for m in range(0, 60, 5)]
-    return spark.createDataFrame(slots, "provider string, h int, m int, baseline_rate double, std_rate double")
+    return spark.createDataFrame(
+        slots, "provider string, h int, m int, baseline_rate double, std_rate double"
+    )
 
 
 def test_causes_are_withdrawn_when_the_rate_recovers(spark, tmp_path):
@@ -176,6 +179,6 @@ def test_incidents_open_merge_split_and_go_while_the_query_runs(spark, tmp_path)
 def test_a_restart_keeps_the_stored_baseline(spark, tmp_path):
     data_dir = deliver(tmp_path, PAYMENTS, [payment(at(days=day)) for day in (-2, -1)])
     assert rows(live.stream_alerts(spark, data_dir, out_dir=tmp_path)) == []
-    deliver(Path(data_dir), PAYMENTS, [failure(), payment(at(hours=1))])
+    deliver(tmp_path, PAYMENTS, [failure(), payment(at(hours=1))])
     alerts = live.stream_alerts(spark, data_dir, out_dir=tmp_path)
     assert rows(alerts, "bucket_5m", "metric", "baseline") == [(at(), "pay_success_rate", 1.0)]

@@ -57,6 +57,8 @@ def search_by_hand(probes, marks, allowed, preference):
     [
         (BACKWARD, None, False),
         (BACKWARD, 30, True),
+        (BACKWARD, 10, False),
+        (FORWARD, 5, True),
         (FORWARD, None, True),
         (FORWARD, 60, False),
         (FORWARD, 150, False),
@@ -75,7 +77,9 @@ def test_asof_join(timeline, direction, within, strict):
 @pytest.mark.parametrize("within", [5, None])
 def test_nearest_join(timeline, within):
     probes, marks, probe_rows, mark_rows = timeline
-    expected = search_by_hand(probes, marks, lambda gap: abs(gap) <= (within or 10**9), preference=1)
+    expected = search_by_hand(
+        probes, marks, lambda gap: abs(gap) <= (within or 10**9), preference=1
+    )
     assert counted(nearest_join(probe_rows, mark_rows, ["key"], within=within)) == expected
 
 
@@ -86,6 +90,14 @@ def test_only_keys_with_many_rows_are_hot(spark):
     assert skew.hot_key_test(keys.where("key >= 0")) is None
 
 
+def test_many_copies_are_expanded_in_several_tasks(spark):
+    copies = {"one": 1, "a chunk": skew.COPIES_PER_CHUNK, None: 40 * skew.COPIES_PER_CHUNK + 1}
+    expanded = skew.expand_copies(spark.createDataFrame(copies.items(), "key string, copies long"))
+    assert dict(rows(expanded.groupBy("key").count())) == copies
+    per_task = rows(expanded.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task)[0] < copies[None] / 2
+
+
 @pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "salted"])
 def test_facts_meet_exactly_the_windows_that_hold_them(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)

@@ -1,5 +1,6 @@
 """Catalog tables, and the monitor that fills them."""
 
+import contextlib
 import uuid
 
 import pytest
@@ -23,7 +24,9 @@ def warehouse(spark):
     return new_warehouse(spark)
 
 
-def test_setup_lists_four_typed_tables_and_never_harms_their_rows(spark, warehouse, messy, messy_dir, empty_dir):
+def test_setup_lists_four_typed_tables_and_never_harms_their_rows(
+    spark, warehouse, messy, messy_dir, empty_dir
+):
     tables.setup_tables(spark, messy_dir, namespace=warehouse.namespace)
     listing = rows(tables.setup_tables(spark, empty_dir, namespace=warehouse.namespace))
     assert len(listing) == 35
@@ -49,7 +52,9 @@ def test_a_namespace_must_be_a_plain_name(spark, namespace):
 def test_loading_and_rebuilding_twice_equals_doing_it_once(spark, table_format):
     warehouse = new_warehouse(spark, table_format=table_format)
     for _ in range(2):
-        load_facts(warehouse, frame(spark, GAME_EVENTS, [event()]), frame(spark, PAYMENTS, [payment()] * 2))
+        load_facts(
+            warehouse, frame(spark, GAME_EVENTS, [event()]), frame(spark, PAYMENTS, [payment()] * 2)
+        )
         rebuild_gold(warehouse)
     assert [warehouse.read(table).count() for table in schemas.CORE_TABLES] == [1, 2, 1, 2]
 
@@ -59,12 +64,15 @@ def test_a_load_without_a_required_value_changes_neither_table(spark, warehouse,
     load_facts(warehouse, frame(spark, GAME_EVENTS, [event()]), frame(spark, PAYMENTS, [payment()]))
     with pytest.raises(MissingValueError):
         load_facts(warehouse, frame(spark, GAME_EVENTS, []), frame(spark, PAYMENTS, [broken]))
-    assert [warehouse.read(table).count() for table in (SILVER_GAME_EVENTS, SILVER_PAYMENTS)] == [1, 1]
+    sizes = [warehouse.read(table).count() for table in (SILVER_GAME_EVENTS, SILVER_PAYMENTS)]
+    assert sizes == [1, 1]
 
 
 def test_conform_orders_casts_and_enforces(spark):
     schema = schemas.columns(name="string!", amount="double")
-    given = spark.createDataFrame([("1.5", 7, "extra"), ("2", None, "")], "amount string, name int, x string")
+    given = spark.createDataFrame(
+        [("1.5", 7, "extra"), ("2", None, "")], "amount string, name int, x string"
+    )
     assert rows(conform(given.where("x = 'extra'"), schema)) == [("7", 1.5)]
     with pytest.raises(SparkRuntimeException, match="name is required"):
         conform(given, schema).collect()
@@ -84,7 +92,9 @@ def monitored(spark, messy_dir):
     return warehouse
 
 
-def test_a_monitor_that_keeps_stopping_ends_like_an_unbroken_one(warehouse, monitored, messy_dir, monkeypatch):
+def test_a_monitor_that_keeps_stopping_ends_like_an_unbroken_one(
+    warehouse, monitored, messy_dir, monkeypatch
+):
     written, overwrite = [], warehouse.overwrite
 
     def tear_each_table_once(table, new_rows):
@@ -98,10 +108,11 @@ def test_a_monitor_that_keeps_stopping_ends_like_an_unbroken_one(warehouse, moni
     monitor = Monitor(warehouse, messy_dir, "2025-03-06")
     expected = contents(monitored)
     for _ in expected:
-        with pytest.raises(InterruptedError):
+        with contextlib.suppress(InterruptedError):
             monitor.run("nightly")
     monitor.run("nightly")
 
+    assert all(written.count(name) >= 2 for name in expected)
     assert written.count(GOLD_KPI.name) == 2
     for name, stored in contents(warehouse).items():
         assert stored
@@ -116,7 +127,9 @@ def test_a_second_full_run_leaves_the_same_tables(monitored, messy_dir):
         assert_same_rows(stored, before[name])
 
 
-def test_readers_serve_from_a_namespace_without_the_input_or_any_change(spark, monitored, messy_dir, tmp_path):
+def test_readers_serve_from_a_namespace_without_the_input_or_any_change(
+    spark, monitored, messy_dir, tmp_path
+):
     runs = [monitored.completed_by(table) for table in schemas.CORE_TABLES]
     stored = {"data_dir": str(tmp_path / "missing"), "namespace": monitored.namespace}
     served = {

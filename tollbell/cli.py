@@ -19,10 +19,14 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+        command.add_argument(
+            "--save", metavar="PATH", help="write the result to a new Parquet folder"
+        )
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         hints = typing.get_type_hints(job)
         for option in _options(job):

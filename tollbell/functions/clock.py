@@ -15,16 +15,18 @@ MINUTE = 60
 BUCKET = 5 * MINUTE
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
-WEEK = 7 * DAY
 MICROS = 1_000_000
 
 ALLOWED_LATENESS = 10 * MINUTE
 
 Instant = str | date | datetime
+NOW = "now"
 
 
 def parse_instant(value: Instant) -> datetime:
-    """An ISO text, date or datetime as an aware datetime. Without a zone it is taken as UTC."""
+    """`now`, ISO text, a date or a datetime as an aware datetime; UTC unless it names a zone."""
+    if value == NOW:
+        return datetime.now(timezone.utc)
     if isinstance(value, str):
         try:
             value = datetime.fromisoformat(value.strip().removesuffix(" UTC"))
@@ -74,11 +76,6 @@ def day_of(ts: Column | str = "event_ts") -> Column:
     return F.date_from_unix_date(period_number(ts, DAY).cast("int")).alias("day")
 
 
-def midnight_of(day: Column | str) -> Column:
-    """The first instant of a UTC date."""
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY)
-
-
 def time_of_day(ts: Column | str) -> Column:
     """Seconds since midnight."""
     return F.pmod(F.unix_seconds(ts), F.lit(DAY))

@@ -43,7 +43,8 @@ def lost_sales(attempts: str, ticket: float = TICKET) -> Column:
 def estimated_impact(ticket: float = TICKET) -> Column:
     """The cost of a bucket's shortfall in either metric; negative if it beat its baseline."""
     lost_revenue = F.col("baseline") - F.col("actual")
-    return F.when(F.col("metric") == RATE, lost_sales("pay_attempts", ticket)).otherwise(lost_revenue)
+    is_rate = F.col("metric") == RATE
+    return F.when(is_rate, lost_sales("pay_attempts", ticket)).otherwise(lost_revenue)
 
 
 def comparable(score: Column | str) -> Column:

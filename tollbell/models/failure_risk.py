@@ -109,6 +109,5 @@ def _terms() -> Column:
     amount = F.col("amount")
     band = F.when(amount > 0, F.floor(F.log2(amount)).cast("string")).when(amount <= 0, "free")
     values = {name: F.col(name) for name in FEATURES} | {"amount": band}
-    return F.array(
-        *[F.concat(F.lit(f"{name}="), F.coalesce(v, F.lit(NULL_TEXT))) for name, v in values.items()]
-    )
+    spelt_out = {name: F.coalesce(value, F.lit(NULL_TEXT)) for name, value in values.items()}
+    return F.array(*[F.concat(F.lit(f"{name}="), value) for name, value in spelt_out.items()])

@@ -29,7 +29,9 @@ def revenue_forecast(payments: DataFrame, cutoff: Instant, weeks: int = 12) -> D
     before it and from nothing after it.
     """
     hour = F.floor(seconds_between(instant(cutoff), "event_ts") / HOUR).alias("hour")
-    hourly = materialize(payments.groupBy("region", hour).agg(F.sum(settled_amount()).alias("actual")))
+    hourly = materialize(
+        payments.groupBy("region", hour).agg(F.sum(settled_amount()).alias("actual"))
+    )
     forecast = _forecast(_calendar(hourly.where(F.col("hour") < 0), weeks))
     return null_safe_join(forecast, hourly, ["region", "hour"], "left").select(
         "region",
@@ -76,7 +78,9 @@ def _forecast(calendar: DataFrame) -> DataFrame:
     hours = calendar.join(F.broadcast(_day_levels(calendar)), "day")
     levelled = F.col("actual") / F.col("level")
     hour_of_day = ["region", _cycle("hour", DAY_HOURS)]
-    hours = hours.withColumn("shape", F.percentile(levelled, 0.5).over(Window.partitionBy(*hour_of_day)))
+    hours = hours.withColumn(
+        "shape", F.percentile(levelled, 0.5).over(Window.partitionBy(*hour_of_day))
+    )
 
     # A habit is the part of a departure from the shape that every week has shown.
     hour_of_week = Window.partitionBy(*hour_of_day, _cycle("day", WEEK_DAYS))

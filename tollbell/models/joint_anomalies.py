@@ -1,4 +1,4 @@
-"""Buckets whose traffic, success rate and payer count are odd together, though perhaps not alone."""
+"""Buckets whose traffic, success rate and payer count are odd together, if not each alone."""
 
 from __future__ import annotations
 

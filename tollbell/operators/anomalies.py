@@ -85,7 +85,7 @@ def anomaly_scores(
 
 
 def seasonal_baseline(kpi: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The mean and deviation of both metrics per time of day; days without payments are left out."""
+    """The mean and deviation of both metrics per time of day, over the days with payments then."""
     statistics = [
         aggregate(metric).alias(f"{name}_{suffix}")
         for metric, suffix in _BASELINE_SUFFIX.items()
@@ -122,7 +122,7 @@ def baseline_scores(
 def rate_scores(
     counts: DataFrame, baseline: DataFrame, by: Sequence[str] = (), ticket: float = TICKET
 ) -> DataFrame:
-    """`attempts` and `success` per bucket, scored against a seasonal baseline with the same `by`."""
+    """`attempts` and `success` per bucket, scored against a baseline with the same `by`."""
     usual = baseline.select(
         *by,
         "h",
@@ -226,7 +226,8 @@ def clipped_baseline(kpi: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         return clearly_below(z, -threshold)
 
     def new_pass(rung: Column, passes: Column) -> Column:
-        return F.struct(rung.alias("judge"), (passes + drops(rung, rung).cast("int")).alias("passes"))
+        counted = passes + drops(rung, rung).cast("int")
+        return F.struct(rung.alias("judge"), counted.alias("passes"))
 
     def climb(state: Column, rung: Column) -> Column:
         judge = state["judge"]

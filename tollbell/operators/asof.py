@@ -7,7 +7,7 @@ row says how many `copies` it stands for.
 
 An ordinary key's probes and marks are simply sorted together, in one shuffle. A hot key, such as
 an id shared by all signed-out players, would fill a task that way. Its copies are collapsed before
-the shuffle, its timeline is cut into slices of a minute, and each slice is handed the few marks
+the shuffle, its timeline is cut into slices of ten seconds, and each slice is handed the few marks
 from outside that its probes could need. Both routes give the same answer.
 """
 
@@ -20,11 +20,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tollbell.functions.clock import MICROS, MINUTE, period_number, shift
+from tollbell.functions.clock import MICROS, period_number, shift
 from tollbell.operators.skew import hot_key_test
 
 BACKWARD, FORWARD = -1, 1
-SLICE = MINUTE
+SLICE = 10
 
 
 def asof_join(
@@ -75,7 +75,9 @@ class _Search:
 
     def run(self, probes: DataFrame, marks: DataFrame) -> DataFrame:
         timeline = self._timeline(probes, marks.select(*self.keys, *self.mark_columns))
-        sides = {f"_side{n}": self._closest(direction) for n, direction in enumerate(self.directions)}
+        sides = {
+            f"_side{n}": self._closest(direction) for n, direction in enumerate(self.directions)
+        }
         found = timeline.withColumns(sides).where(F.col("copies").isNotNull())
         best = F.array_min(F.array(*[self._ranked(F.col(side)) for side in sides]))["mark"]
         return found.withColumn("_mark", best).select(*probes.columns, "copies", "_mark.*")
@@ -103,7 +105,9 @@ class _Search:
 
         if self.within is not None and self.within <= SLICE:
             offsets = [0, *[-direction * self.within for direction in self.directions]]
-            reach = F.array(*[period_number(shift("match_ts", offset), SLICE) for offset in offsets])
+            reach = F.array(
+                *[period_number(shift("match_ts", offset), SLICE) for offset in offsets]
+            )
             return [counted, marks.withColumn("_slice", F.explode(F.array_distinct(reach)))]
         own = marks.withColumn("_slice", period_number("match_ts", SLICE))
         return [counted, own, *[self._carried_in(counted, own, d) for d in self.directions]]

@@ -96,7 +96,8 @@ def event_volume_scores(events: DataFrame, threshold: float = THRESHOLD) -> Data
         "event_name", shift("day", F.col("offset")).alias("h"), F.lit(0).alias("cnt")
     )
     dense = counts.unionByName(zeros).groupBy("event_name", "h").agg(*sums("cnt"))
-    scored = with_slot_baseline(dense, ["event_name"], "h", "cnt").withColumn("z_score", z_score("cnt"))
+    usual = with_slot_baseline(dense, ["event_name"], "h", "cnt")
+    scored = usual.withColumn("z_score", z_score("cnt"))
     return scored.withColumn("is_anomaly", F.col("z_score") < -threshold)
 
 

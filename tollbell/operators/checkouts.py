@@ -1,17 +1,25 @@
-"""What became of a checkout: did it reach the payment service, and was a failure made good?"""
+"""What became of a checkout: did it arrive, was its failure made good, was it charged twice?"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbell.functions.clock import MINUTE, day_of, hour_of, seconds_between
 from tollbell.functions.measures import failed, succeeded, sum_if
-from tollbell.operators.asof import FORWARD, asof_join
+from tollbell.operators.asof import BACKWARD, FORWARD, asof_join
 from tollbell.operators.players import PURCHASE_ATTEMPT
 
 # How long after the client reports an attempt its payment may be recorded.
 ANSWER_TIME = MINUTE
+RETRY_TIME = 30 * MINUTE
+
+# Ids that many people use at once.
+SHARED_IDS = ("guest",)
+
+_PURCHASE = ("user_id", "amount")
 
 
 def purchase_attempts(events: DataFrame) -> DataFrame:
@@ -57,17 +65,19 @@ def attempt_outcomes(
     )
 
 
-def retry_recovery(payments: DataFrame, within: int = 30 * MINUTE) -> DataFrame:
-    """Per day, provider and error code, the failures that a success of the same amount soon followed.
+def with_retry(failures: DataFrame, payments: DataFrame, within: int = RETRY_TIME) -> DataFrame:
+    """Failures with their `copies`, and as `match_ts` the success that made each good, if any.
 
-    One success may make good several failures. A failure without an amount is never recovered.
+    That is the player's next success of the same amount, at most `within` seconds later. One
+    success may make good several failures. A failure without an amount is never recovered.
     """
-    purchase = ["user_id", "amount"]
-    failures = payments.where(failed()).select(*purchase, "event_ts", "provider", "error_code")
-    successes = payments.where(succeeded() & F.col("amount").isNotNull()).select(
-        *purchase, F.col("event_ts").alias("match_ts")
-    )
-    followed = asof_join(failures, successes, purchase, FORWARD, within=within, strict=True)
+    return asof_join(failures, _charges(payments), _PURCHASE, FORWARD, within=within, strict=True)
+
+
+def retry_recovery(payments: DataFrame, within: int = RETRY_TIME) -> DataFrame:
+    """Per day, provider and error code, how many failures a retry made good, and how fast."""
+    failures = payments.where(failed()).select(*_PURCHASE, "event_ts", "provider", "error_code")
+    followed = with_retry(failures, payments, within)
     recovered, copies = F.col("match_ts").isNotNull(), F.col("copies")
     unrecovered = F.sum(F.when(~recovered, F.col("amount") * copies))
     waited = F.sum(seconds_between("event_ts", "match_ts") * copies)
@@ -77,3 +87,29 @@ def retry_recovery(payments: DataFrame, within: int = 30 * MINUTE) -> DataFrame:
         F.coalesce(unrecovered, F.lit(0.0)).alias("unrecovered_amount"),
         F.try_divide(waited, sum_if(recovered, "copies")).alias("mean_recovery_seconds"),
     )
+
+
+def double_charges(
+    payments: DataFrame, within: int = MINUTE, shared_ids: Sequence[str] = SHARED_IDS
+) -> DataFrame:
+    """Successes that repeat a player's success of the same amount within seconds: refunds to check.
+
+    Rows at one instant are redeliveries of a single charge. Under a shared id, a repeat is
+    somebody else's purchase.
+    """
+    personal = payments.where((F.col("amount") > 0) & ~F.col("user_id").isin(*shared_ids))
+    marks = _charges(personal)
+    charges = marks.withColumnRenamed("match_ts", "event_ts")
+    preceded = asof_join(charges, marks, _PURCHASE, BACKWARD, within=within, strict=True)
+    repeats = preceded.where(F.col("match_ts").isNotNull()).select(
+        *_PURCHASE,
+        "event_ts",
+        F.col("match_ts").alias("previous_ts"),
+        seconds_between("match_ts", "event_ts").alias("seconds_apart"),
+    )
+    return repeats.distinct()
+
+
+def _charges(payments: DataFrame) -> DataFrame:
+    charged = payments.where(succeeded() & F.col("amount").isNotNull())
+    return charged.select(*_PURCHASE, F.col("event_ts").alias("match_ts"))

@@ -117,7 +117,9 @@ def revenue_drop_drivers(
     """
     measures = [*success_counts(), F.sum(settled_amount()).alias("settled")]
     tallies = tally_windows(payments, with_history(bounds_of(windows), days), dims, measures)
-    totals = tallies.groupBy("window_id", *dims).agg(*_now_and_past("attempts", "success", "settled"))
+    totals = tallies.groupBy("window_id", *dims).agg(
+        *_now_and_past("attempts", "success", "settled")
+    )
 
     usual_revenue = F.col("past_settled") / days
     at_usual_rate = F.col("attempts") * F.col("past_settled") / F.col("past_attempts")

@@ -30,7 +30,9 @@ def kpi_cube(payments: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame
     expanded = (
         _payer_cells(payments, bits)
         .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dims))))))
-        .withColumns({d: F.when(rolled_up.bitwiseAND(bit) == 0, F.col(d)) for d, bit in bits.items()})
+        .withColumns(
+            {d: F.when(rolled_up.bitwiseAND(bit) == 0, F.col(d)) for d, bit in bits.items()}
+        )
     )
     stays_apart = rolled_up.bitwiseAND(varying) != varying
     counted_before = sum_if(F.col("user_id").isNull() & (F.col("is_first") | stays_apart), "payers")

@@ -7,12 +7,12 @@ devices come from the payments themselves and take the exact times.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbell.functions.clock import Instant, in_window, parse_instant
+from tollbell.functions.clock import NOW, Instant, in_window, parse_instant
 from tollbell.functions.measures import failed, rounded_rate
 from tollbell.operators.kpi import kpi_trend
 
@@ -29,10 +29,10 @@ SAMPLE_SIZE = 20
 PEAK_HOUR = 10
 
 
-def recent_window(as_of: Instant | None = None) -> tuple[datetime, datetime]:
+def recent_window(as_of: Instant = NOW) -> tuple[datetime, datetime]:
     """The peak hour, 10:00 to 11:00 UTC, of the day before `as_of`, which defaults to today."""
-    moment = datetime.now(timezone.utc) if as_of is None else parse_instant(as_of)
-    start = parse_instant(moment.date()) + timedelta(days=-1, hours=PEAK_HOUR)
+    midnight = parse_instant(parse_instant(as_of).date())
+    start = midnight + timedelta(days=-1, hours=PEAK_HOUR)
     return start, start + timedelta(hours=1)
 
 
@@ -83,7 +83,7 @@ def error_code_counts(payments: DataFrame, start: Instant, end: Instant) -> Data
 def failure_samples(
     payments: DataFrame, start: Instant, end: Instant, n: int = SAMPLE_SIZE
 ) -> DataFrame:
-    """The `n` earliest failed payments. Ties are broken on every column, so the choice is stable."""
+    """The `n` earliest failed payments; ties are broken on every column, for a stable choice."""
     return (
         payments.where(in_window("event_ts", start, end) & failed())
         .select("event_ts", "user_id", "provider", "payment_status", "error_code", "amount")
@@ -92,5 +92,5 @@ def failure_samples(
     )
 
 
-def _slice_sums():
+def _slice_sums() -> list[Column]:
     return [F.sum("pay_attempts").alias("attempts"), F.sum("pay_success").alias("success")]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbell.functions.clock import Instant, minute_text
+from tollbell.functions.clock import NOW, Instant, minute_text
 from tollbell.functions.measures import success_counts, sums
 from tollbell.functions.text import NULL_TEXT, lines_in_order
 from tollbell.operators.drilldown import (
@@ -31,7 +31,7 @@ _SECTION_OF_SLICE = {
 
 
 def recent_evidence(
-    scores: DataFrame, kpi: DataFrame, payments: DataFrame, as_of: Instant | None = None
+    scores: DataFrame, kpi: DataFrame, payments: DataFrame, as_of: Instant = NOW
 ) -> DataFrame:
     """All flagged buckets, and the slices and error codes of the peak hour before `as_of`.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tollbell.functions.measures import failed
 from tollbell.functions.text import first_line, message_pattern
 from tollbell.operators.asof import nearest_join
+from tollbell.operators.skew import expand_copies
 
 
 def failure_log_match(payments: DataFrame, logs: DataFrame, within: int = 5) -> DataFrame:
@@ -24,10 +25,8 @@ def failure_log_match(payments: DataFrame, logs: DataFrame, within: int = 5) ->
         F.col("log_ts").alias("match_ts"),
         F.struct("log_id", first_line("message").alias("message_summary")).alias("match"),
     )
-    moment = ["event_ts", "user_id"]
-    nearest = nearest_join(failures.select(*moment).distinct(), entries, ["user_id"], within=within)
-    found = nearest.where(F.col("match").isNotNull()).select(*moment, "match.*")
-    return failures.join(found, moment, "left")
+    nearest = nearest_join(failures, entries, ["user_id"], within=within)
+    return expand_copies(nearest.select(*failures.columns, "match.*", "copies"))
 
 
 def failure_message_summary(logs: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def check_messages(records: DataFrame, feeds: Sequence[str] = tuple(FEEDS)) -> D
     )
     if "amount" in names:
         typed["amount"] = F.try_variant_get(message["amount"], "$", "double")
-        number_or_null = F.schema_of_variant(message["amount"]).rlike("^(BIGINT|DECIMAL|DOUBLE|VOID)")
+        json_type = F.schema_of_variant(message["amount"])
+        number_or_null = json_type.rlike("^(BIGINT|DECIMAL|DOUBLE|VOID)")
         reason = reason.when((F.col("feed") == "payments") & ~number_or_null, "bad_amount")
     return parsed.withColumns(typed).withColumn("reason", reason).drop("message")
 
@@ -65,7 +66,9 @@ def _with_message(records: DataFrame, names: Sequence[str]) -> DataFrame:
     a list before an end mark that it cannot contain, and the mark must come out second.
     """
     end_mark = F.xxhash64("payload").cast("string")
-    envelope = F.concat(F.lit('{"items":['), "payload", F.lit(',{"user_id":"'), end_mark, F.lit('"}]}'))
+    envelope = F.concat(
+        F.lit('{"items":['), "payload", F.lit(',{"user_id":"'), end_mark, F.lit('"}]}')
+    )
     fields = ", ".join(f"{name} {'variant' if name == 'amount' else 'string'}" for name in names)
     parsed = F.from_json(envelope, f"items array<struct<{fields}>>, unparsed string", _STRICT_JSON)
     # A generator keeps later filters from being pushed into copies of the parse.

@@ -44,7 +44,8 @@ def daily_active_users(events: DataFrame, payments: DataFrame) -> DataFrame:
     A visit keeps a player in the seven-day count for a week. Crediting each visit with only the
     days that the one before it no longer covers makes that count a plain sum.
     """
-    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    timeline = Window.partitionBy("user_id").orderBy("day")
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     last_visit = F.max(F.when(F.col("played"), F.col("day"))).over(earlier)
     visits = player_days(events, payments).withColumn("away", F.datediff("day", last_visit))
     still_covered = WEEK_DAYS - F.least("away", F.lit(WEEK_DAYS))
@@ -88,7 +89,7 @@ def return_after_failure(events: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def player_sessions(events: DataFrame, payments: DataFrame, gap: int = 30 * MINUTE) -> DataFrame:
-    """Sessions of events and payments together. A player `gave_up` if no success follows a failure."""
+    """Sessions of events and payments. A player `gave_up` if no success followed a failure."""
     played = events.select("user_id", "event_ts", F.lit(1).alias("n_events"))
     tried = payments.select(
         "user_id",

@@ -46,7 +46,8 @@ def release_impact(
         attempts = sum_if(member, "attempts")
         measures.append(attempts.alias(f"{name}_attempts"))
         measures.append(F.try_divide(sum_if(member, "success"), attempts).alias(f"{name}_rate"))
-    rates = tallies.unionByName(published, allowMissingColumns=True).groupBy("release").agg(*measures)
+    with_unused = tallies.unionByName(published, allowMissingColumns=True)
+    rates = with_unused.groupBy("release").agg(*measures)
 
     pooled = F.col("both_rate")
     sizes = F.try_divide(F.lit(1), "new_attempts") + F.try_divide(F.lit(1), "other_attempts")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbell.functions.clock import Instant, parse_instant, second_text
+from tollbell.functions.clock import NOW, Instant, parse_instant, second_text
 from tollbell.functions.text import NO_LINES, fill_template, lines_in_order
 from tollbell.operators.intervals import HISTORY_DAYS
 
@@ -44,18 +42,12 @@ This draft was generated from monitoring data. Check it before you share it.
 """
 
 
-def report_time(moment: Instant | None = None) -> str:
-    """The time stamp of a report, to the minute. It defaults to now."""
-    at = datetime.now(timezone.utc) if moment is None else parse_instant(moment)
-    return f"{at:%Y-%m-%d %H:%M} UTC"
-
-
 def postmortem_draft(
     summary: DataFrame,
     root_causes: str = OPEN_ITEM,
     mitigation: str = OPEN_ITEM,
     follow_up: str = OPEN_ITEM,
-    drafted_at: Instant | None = None,
+    drafted_at: Instant = NOW,
 ) -> DataFrame:
     """An impact summary with a draft whose findings the caller supplies."""
     story = fill_template(
@@ -71,13 +63,13 @@ def postmortem_draft(
         mitigation=F.lit(mitigation),
         follow_up=F.lit(follow_up),
     )
-    return summary.withColumn("report_ts", F.lit(report_time(drafted_at))).withColumn("report", report)
+    return summary.withColumn("report_ts", _stamp(drafted_at)).withColumn("report", report)
 
 
 def incident_reports(
     incidents: DataFrame,
     cards: DataFrame,
-    drafted_at: Instant | None = None,
+    drafted_at: Instant = NOW,
     history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """A draft per incident whose findings all come from the data.
@@ -105,7 +97,7 @@ def incident_reports(
     filled = (
         incidents.join(findings, "window_start", "left")
         .fillna(NO_LINES, texts)
-        .withColumn("report_ts", F.lit(report_time(drafted_at)))
+        .withColumn("report_ts", _stamp(drafted_at))
     )
     report = _report(
         summary=fill_template(
@@ -145,6 +137,10 @@ def _report(**fields: Column) -> Column:
     return fill_template(REPORT_TEMPLATE, **known)
 
 
+def _stamp(moment: Instant) -> Column:
+    return F.lit(f"{parse_instant(moment):%Y-%m-%d %H:%M} UTC")
+
+
 def _utc(ts: str) -> Column:
     return F.concat(second_text(ts), F.lit(" UTC"))
 

@@ -20,15 +20,14 @@ def stratified_failure_sample(
     n: int = SAMPLE_SIZE,
     seed: int = 0,
 ) -> DataFrame:
-    """`n` failures per stratum, drawn evenly without replacement, each with the `weight` it stands for.
+    """`n` failures per stratum, drawn evenly without replacement, each with its `weight`.
 
     Every row gets a waiting time from a hash of its values, and the first `n` to arrive are drawn,
     so neither the partitioning nor a retried task can change the sample. Identical rows each get
     their own chance; only the first `n` arrivals among them need to be worked out.
     """
     shown = [*strata, "event_ts", "user_id", "amount"]
-    failures = payments.where(failed())
-    distinct = failures.groupBy(*shown).agg(F.count("*").alias("copies"))
+    distinct = payments.where(failed()).groupBy(*shown).agg(F.count("*").alias("copies"))
     arrivals = distinct.withColumn("ticket", F.xxhash64(F.lit(seed), *shown)).withColumn(
         "copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(n))))
     )
@@ -40,6 +39,7 @@ def stratified_failure_sample(
 
     wait = F.aggregate(F.sequence(F.lit(1), "copy"), F.lit(0.0), wait_for_next)
     drawn = top_rows(arrivals.select(*shown, wait.alias("wait")), strata, ["wait", *shown], n)
-    sizes = failures.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
+    sizes = distinct.groupBy(*strata).agg(F.sum("copies").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(n))
-    return null_safe_join(drawn, sizes, strata).select(*shown, "stratum_rows", weight.alias("weight"))
+    sized = null_safe_join(drawn, sizes, strata)
+    return sized.select(*shown, "stratum_rows", weight.alias("weight"))

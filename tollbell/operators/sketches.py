@@ -11,6 +11,7 @@ from tollbell.functions.clock import DAY, HOUR, bucket_of, day_of, floor_time
 from tollbell.functions.measures import failed, succeeded, sums
 from tollbell.operators.intervals import bounds_of, join_windows, whole_days
 from tollbell.operators.reach import with_affected_share
+from tollbell.sources.scratch import materialize
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -49,7 +50,9 @@ def payer_rollups(sketches: DataFrame, dims: Sequence[str] = ("region",)) -> Dat
     )
 
 
-def estimated_affected_share(payers: DataFrame, players: DataFrame, windows: DataFrame) -> DataFrame:
+def estimated_affected_share(
+    payers: DataFrame, players: DataFrame, windows: DataFrame
+) -> DataFrame:
     """Each window's payers as a share of its days' players, from sketches alone.
 
     A window takes the payer buckets that start inside it.
@@ -84,7 +87,7 @@ def heavy_failers(payments: DataFrame, min_share: float = HEAVY_SHARE) -> DataFr
     failures = payments.where(failed()).select("user_id")
     candidates = failures.freqItems(["user_id"], min_share / 2).first()[0]
     candidate = F.when(F.col("user_id").isin(candidates), F.col("user_id")).alias("user_id")
-    counts = failures.groupBy(candidate).agg(F.count("*").alias("est_failures"))
+    counts = materialize(failures.groupBy(candidate).agg(F.count("*").alias("est_failures")))
     counts = counts.withColumn("total_failures", counts.agg(F.sum("est_failures")).scalar())
     heavy = F.col("est_failures") / F.col("total_failures") >= min_share
     return counts.where(F.col("user_id").isNotNull() & heavy)

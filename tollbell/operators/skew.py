@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Dealing with keys, and with copies of one row, that are too many for one task."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ MAX_HOT_KEYS = 5_000
 # How many rows of a key that is just hot the sample is expected to hold.
 _SAMPLED_ROWS = 100
 
+COPIES_PER_CHUNK = 10_000
+
 
 def hot_key_test(keys: DataFrame) -> Column | None:
     """A condition that holds for the values of these columns that are hot; None if none is.
@@ -25,3 +27,12 @@ def hot_key_test(keys: DataFrame) -> Column | None:
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction)
     hashes = [row.key for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
     return key.isin(hashes) if hashes else None
+
+
+def expand_copies(rows: DataFrame) -> DataFrame:
+    """Each row as often as its `copies` says. Many copies are dealt out to the tasks in chunks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    countdown = F.sequence("copies", F.lit(1), F.lit(-COPIES_PER_CHUNK))
+    chunks = rows.withColumn("copies", F.explode(countdown)).repartition(tasks, *rows.columns)
+    each = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(COPIES_PER_CHUNK))))
+    return chunks.withColumn("copies", each).drop("copies")

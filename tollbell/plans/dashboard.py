@@ -41,7 +41,9 @@ def flagged_buckets(
     return incidents.flagged_buckets(anomaly_scores(spark, data_dir, threshold=threshold))
 
 
-def impact_summary(spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD) -> DataFrame:
+def impact_summary(
+    spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD
+) -> DataFrame:
     """Give the span and the total estimated impact of all flagged buckets."""
     return incidents.impact_summary(anomaly_scores(spark, data_dir, threshold=threshold))
 
@@ -61,8 +63,9 @@ def dashboard_refresh(
     """
     warehouse = serving_warehouse(spark, data_dir, namespace)
     cells, scores = warehouse.read(GOLD_KPI), warehouse.read(GOLD_ANOMALY)
-    outputs = OutputFolder(spark, out_dir)
-    outputs.replace("flagged_buckets", incidents.flagged_buckets(scores))
-    outputs.replace("loss_summary", incidents.loss_summary(scores, cells))
-    trend = outputs.replace("trend", incidents.highlighted_trend(cells, scores))
+    trend, _, _ = OutputFolder(spark, out_dir).replace_all(
+        trend=incidents.highlighted_trend(cells, scores),
+        flagged_buckets=incidents.flagged_buckets(scores),
+        loss_summary=incidents.loss_summary(scores, cells),
+    )
     return trend.orderBy("time_bucket")

@@ -1,6 +1,7 @@
 """The worked example that jobs fall back on: the outage after a release on 4 March 2025.
 
 Each of these is a keyword argument of the jobs that use it; pass your own to look elsewhere.
+Any time can also be given as `now`.
 """
 
 from types import MappingProxyType

@@ -62,12 +62,14 @@ def trailing_mean_scores(
 def trailing_median_scores(
     spark: SparkSession, data_dir: str, *, days: int = HISTORY_DAYS, min_std: float = MIN_STD
 ) -> DataFrame:
-    """Score every bucket against the median of the previous days, which past outages barely move."""
+    """Score every bucket against the previous days' median, which past outages barely move."""
     sums = _bucket_sums(spark, data_dir)
     return anomalies.trailing_scores(sums, "median", days, min_history=days, min_std=min_std)
 
 
-def band_breaches(spark: SparkSession, data_dir: str, *, deviations: float = THRESHOLD) -> DataFrame:
+def band_breaches(
+    spark: SparkSession, data_dir: str, *, deviations: float = THRESHOLD
+) -> DataFrame:
     """List the buckets whose success rate falls out of the band around its rolling mean."""
     return anomalies.band_breaches(trailing_mean_scores(spark, data_dir), deviations)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbell.operators import causes, comparison, reach
+from tollbell.operators import aftermath, causes, comparison, reach
 from tollbell.operators.intervals import HISTORY_DAYS
 from tollbell.schemas import GAME_EVENTS, PAYMENTS, PLAYBOOK, REVIEW_WINDOWS
 from tollbell.sources.inputs import read_input, read_inputs
@@ -12,7 +12,7 @@ from tollbell.sources.outputs import OutputFolder
 
 
 def compare_windows(spark: SparkSession, data_dir: str, *, days: int = HISTORY_DAYS) -> DataFrame:
-    """Compare each segment's success rate in a window with the same clock window on earlier days."""
+    """Compare each segment's success rate in a window with the same hours on earlier days."""
     payments, windows = read_inputs(spark, data_dir, PAYMENTS, REVIEW_WINDOWS)
     return comparison.compare_windows(payments, windows, days=days)
 
@@ -54,9 +54,16 @@ def disjoint_causes(spark: SparkSession, data_dir: str, *, steps: int = 3) -> Da
     return causes.disjoint_causes(payments, windows, steps=steps)
 
 
+def provider_failover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the provider that each window's failing traffic should have gone to, and the gain."""
+    return aftermath.provider_failover(*read_inputs(spark, data_dir, PAYMENTS, REVIEW_WINDOWS))
+
+
 def affected_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count who tried to pay and who failed in each window, against the day's active players."""
-    return reach.affected_users(*read_inputs(spark, data_dir, PAYMENTS, GAME_EVENTS, REVIEW_WINDOWS))
+    return reach.affected_users(
+        *read_inputs(spark, data_dir, PAYMENTS, GAME_EVENTS, REVIEW_WINDOWS)
+    )
 
 
 def affected_player_list(

@@ -36,9 +36,10 @@ def drill_down(
     warehouse = Warehouse.named_or_scratch(spark, namespace)
     if not namespace:
         store_kpi(warehouse, kpi.window_kpi(payments, *window))
-    outputs = OutputFolder(spark, out_dir)
-    outputs.replace("error_code_counts", drilldown.error_code_counts(payments, *window))
-    outputs.replace("failure_samples", drilldown.failure_samples(payments, *window))
+    OutputFolder(spark, out_dir).replace_all(
+        error_code_counts=drilldown.error_code_counts(payments, *window),
+        failure_samples=drilldown.failure_samples(payments, *window),
+    )
     return drilldown.slice_sections(warehouse.read(GOLD_KPI), *window)
 
 
@@ -112,12 +113,16 @@ def recent_slice_by_region(spark: SparkSession, data_dir: str, *, as_of: str = A
     return _slice(spark, data_dir, "region", *recent_window(as_of))
 
 
-def recent_slice_by_provider(spark: SparkSession, data_dir: str, *, as_of: str = AS_OF) -> DataFrame:
+def recent_slice_by_provider(
+    spark: SparkSession, data_dir: str, *, as_of: str = AS_OF
+) -> DataFrame:
     """Slice the peak hour of the day before `as_of` by provider, platform and version."""
     return _slice(spark, data_dir, "provider", *recent_window(as_of))
 
 
-def recent_error_code_counts(spark: SparkSession, data_dir: str, *, as_of: str = AS_OF) -> DataFrame:
+def recent_error_code_counts(
+    spark: SparkSession, data_dir: str, *, as_of: str = AS_OF
+) -> DataFrame:
     """Count the error codes in the peak hour of the day before `as_of`."""
     return drilldown.error_code_counts(read_input(spark, data_dir, PAYMENTS), *recent_window(as_of))
 
@@ -144,6 +149,8 @@ def stratified_failure_sample(
     return sampling.stratified_failure_sample(read_input(spark, data_dir, PAYMENTS), n=n, seed=seed)
 
 
-def _slice(spark: SparkSession, data_dir: str, name: str, start: Instant, end: Instant) -> DataFrame:
+def _slice(
+    spark: SparkSession, data_dir: str, name: str, start: Instant, end: Instant
+) -> DataFrame:
     cells = kpi.window_kpi(read_input(spark, data_dir, PAYMENTS), start, end)
     return drilldown.slice_rates(cells, SLICES[name], start, end)

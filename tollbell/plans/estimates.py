@@ -24,9 +24,10 @@ def approx_affected_share(
 ) -> DataFrame:
     """Store payer and player sketches, and estimate every window's affected share from them."""
     payments, events, windows = read_inputs(spark, data_dir, PAYMENTS, GAME_EVENTS, REVIEW_WINDOWS)
-    outputs = OutputFolder(spark, out_dir)
-    payers = outputs.replace("payer_sketches", sketches.payer_sketches(payments))
-    players = outputs.replace("player_sketches", sketches.player_sketches(events))
+    payers, players = OutputFolder(spark, out_dir).replace_all(
+        payer_sketches=sketches.payer_sketches(payments),
+        player_sketches=sketches.player_sketches(events),
+    )
     return sketches.estimated_affected_share(payers, players, windows)
 
 

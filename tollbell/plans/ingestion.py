@@ -13,7 +13,7 @@ from tollbell.sources.outputs import OutputFolder
 
 
 def ingest_payments(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Parse raw payment messages, merge the sound ones into a typed table and quarantine the rest."""
+    """Merge the sound payment messages into a typed table, and quarantine the others."""
     loader = FeedLoader(spark, OutputFolder(spark, out_dir).root, "payments")
     loader.load(read_input(spark, data_dir, LANDING_RECORDS))
     return loader.table.read()
@@ -35,7 +35,9 @@ def dedupe_payments(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     return OutputFolder(spark, out_dir).replace("distinct_payments", distinct)
 
 
-def payment_quality_checks(spark: SparkSession, data_dir: str, *, currency: str = "USD") -> DataFrame:
+def payment_quality_checks(
+    spark: SparkSession, data_dir: str, *, currency: str = "USD"
+) -> DataFrame:
     """Count, per day and provider, the payments with an odd status, code, amount or dimension."""
     return quality.payment_quality_checks(read_input(spark, data_dir, PAYMENTS), currency)
 

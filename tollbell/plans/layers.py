@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbell.functions.scoring import THRESHOLD, TICKET
 from tollbell.operators import anomalies, kpi
 from tollbell.schemas import GOLD_ANOMALY, GOLD_KPI, PAYMENTS, SILVER_GAME_EVENTS, SILVER_PAYMENTS
+from tollbell.session import side_by_side
 from tollbell.sources.inputs import read_input
 from tollbell.sources.warehouse import Warehouse, check_required
 
@@ -14,10 +15,9 @@ from tollbell.sources.warehouse import Warehouse, check_required
 def load_facts(warehouse: Warehouse, events: DataFrame, payments: DataFrame) -> None:
     """Replace both silver tables. Both loads are checked first, so a bad one changes neither."""
     loads = [(SILVER_GAME_EVENTS, events), (SILVER_PAYMENTS, payments)]
-    for table, rows in loads:
-        check_required(rows, table)
-    for table, rows in loads:
-        warehouse.overwrite(table, rows)
+    side_by_side(warehouse.spark, check_required, loads)
+    warehouse.create_tables(table for table, _ in loads)
+    side_by_side(warehouse.spark, warehouse.overwrite, loads)
 
 
 def store_kpi(warehouse: Warehouse, cells: DataFrame) -> None:
@@ -46,7 +46,7 @@ def rebuild_gold(
 
 
 def serving_warehouse(spark: SparkSession, data_dir: str, namespace: str | None) -> Warehouse:
-    """The gold tables to read from: a namespace's as they are, or scratch ones built from the input."""
+    """The gold tables to read: a namespace's as they are, or scratch ones built from the input."""
     warehouse = Warehouse.named_or_scratch(spark, namespace)
     if not namespace:
         rebuild_gold(warehouse, read_input(spark, data_dir, PAYMENTS))

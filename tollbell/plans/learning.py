@@ -34,7 +34,9 @@ def revenue_forecast(
 
 def failure_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a few readable rules per review window that tell failing from healthy traffic."""
-    return rules.failure_rules(window_cells(*read_inputs(spark, data_dir, PAYMENTS, REVIEW_WINDOWS)))
+    return rules.failure_rules(
+        window_cells(*read_inputs(spark, data_dir, PAYMENTS, REVIEW_WINDOWS))
+    )
 
 
 def joint_kpi_anomalies(

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbell.functions.clock import Instant
+from tollbell.functions.clock import NOW, Instant
 from tollbell.operators import incidents, kpi, reports
 from tollbell.plans import defaults
 from tollbell.plans.layers import load_facts, store_anomalies, store_kpi
@@ -40,7 +40,7 @@ class Monitor:
 
     warehouse: Warehouse
     data_dir: str
-    drafted_at: Instant | None = None
+    drafted_at: Instant = NOW
 
     def stages(self) -> list[tuple[Callable[[], None], Sequence[TableSpec]]]:
         """Each stage in order, with the tables that it fills."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tollbell.functions.clock import MINUTE
 from tollbell.operators import checkouts, players, releases
 from tollbell.schemas import APP_RELEASES, GAME_EVENTS, PAYMENTS
 from tollbell.sources.inputs import read_input, read_inputs
@@ -25,7 +26,7 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow players from login to attempt to outcome, to see at which step a version loses them."""
+    """Follow players from login to attempt to outcome, to see where a version loses them."""
     return players.purchase_funnel(read_input(spark, data_dir, GAME_EVENTS))
 
 
@@ -47,3 +48,8 @@ def lost_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many failed payments a retry soon makes good, and the amount that it does not."""
     return checkouts.retry_recovery(read_input(spark, data_dir, PAYMENTS))
+
+
+def double_charges(spark: SparkSession, data_dir: str, *, within: int = MINUTE) -> DataFrame:
+    """List the charges that repeat one made seconds before, as retries in an outage can cause."""
+    return checkouts.double_charges(read_input(spark, data_dir, PAYMENTS), within)

@@ -6,24 +6,26 @@ import pkgutil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbell.operators import causes, evidence, incidents, narratives, reports
+from tollbell.functions.clock import NOW
+from tollbell.operators import aftermath, causes, evidence, incidents, narratives, reports
 from tollbell.operators.reports import OPEN_ITEM
 from tollbell.plans import defaults, diagnosis
 from tollbell.plans.detection import anomaly_scores, incident_windows
 from tollbell.plans.layers import serving_payments, serving_warehouse
 from tollbell.schemas import GAME_EVENTS, GOLD_ANOMALY, GOLD_KPI, PAYMENTS, PLAYBOOK, REVIEW_WINDOWS
-from tollbell.sources.inputs import read_inputs
+from tollbell.sources.inputs import read_input, read_inputs
 from tollbell.sources.scratch import materialize
 from tollbell.sources.warehouse import Warehouse
 
 
 def recent_evidence(
-    spark: SparkSession, data_dir: str, *, as_of: str | None = None, namespace: str | None = None
+    spark: SparkSession, data_dir: str, *, as_of: str = NOW, namespace: str | None = None
 ) -> DataFrame:
-    """Run the five read-only evidence queries for the peak hour before `as_of`, by default today."""
+    """Run the five read-only evidence queries for the peak hour of the day before `as_of`."""
     warehouse = serving_warehouse(spark, data_dir, namespace)
     scores, cells = warehouse.read(GOLD_ANOMALY), warehouse.read(GOLD_KPI)
-    return evidence.recent_evidence(scores, cells, serving_payments(spark, data_dir, namespace), as_of)
+    payments = serving_payments(spark, data_dir, namespace)
+    return evidence.recent_evidence(scores, cells, payments, as_of)
 
 
 def example_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +70,18 @@ def incident_reports(
     )
 
 
+def incident_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say when the KPIs were back to normal after each incident, for the postmortem's timeline."""
+    scores = materialize(anomaly_scores(spark, data_dir))
+    return aftermath.incident_recovery(incidents.incident_windows(scores), scores)
+
+
+def incident_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each incident's flat-rate estimate against the money that failed and never came in."""
+    found = materialize(incident_windows(spark, data_dir))
+    return aftermath.incident_costs(found, read_input(spark, data_dir, PAYMENTS))
+
+
 def root_cause_narratives(
     spark: SparkSession, data_dir: str, *, model: str | None = None
 ) -> DataFrame:
@@ -79,4 +93,6 @@ def root_cause_narratives(
     playbook, windows = read_inputs(spark, data_dir, PLAYBOOK, REVIEW_WINDOWS)
     cards = causes.recommended_actions(diagnosis.root_causes(spark, data_dir), playbook)
     writer = pkgutil.resolve_name(model) if model else None
-    return narratives.root_cause_narratives(cards, incident_evidence(spark, data_dir), windows, writer)
+    return narratives.root_cause_narratives(
+        cards, incident_evidence(spark, data_dir), windows, writer
+    )

@@ -8,7 +8,8 @@ timed AS (
     SELECT *,
         doc ->> '$.event_ts' AS written,
         CASE WHEN regexp_full_match(
-            written, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?'
+            written,
+            '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?'
         ) THEN make_timestamp(epoch_us(try_cast(
             written || if(regexp_matches(written, '(Z|[+-]\d\d:\d\d)$'), '', 'Z') AS TIMESTAMPTZ
         ))) END AS event_ts

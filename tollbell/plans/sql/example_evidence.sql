@@ -1,4 +1,5 @@
-SELECT section, bucket_5m, label, platform, app_version, attempts, success, pay_success_rate, z_score
+SELECT section, bucket_5m, label, platform, app_version, attempts, success, pay_success_rate,
+    z_score
 FROM (
     SELECT 'anomaly_windows' AS section, anomaly_start AS bucket_5m, metric AS label, z_score
     FROM {{flagged_buckets}}

@@ -1,6 +1,8 @@
 SELECT error_code,
     trim(regexp_replace(
-        regexp_replace(string_split(message, chr(10))[1], '[A-Za-z0-9]*[0-9][A-Za-z0-9]*', '#', 'g'),
+        regexp_replace(
+            string_split(message, chr(10))[1], '[A-Za-z0-9]*[0-9][A-Za-z0-9]*', '#', 'g'
+        ),
         '[ \t]+', ' ', 'g'
     ), ' ') AS pattern,
     count(*) AS entries,

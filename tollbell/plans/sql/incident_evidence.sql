@@ -29,7 +29,8 @@ lines AS (
     JOIN {{flagged_buckets}} ON anomaly_start >= window_start AND anomaly_start < window_end
 ),
 texts AS (
-    SELECT window_id, section, array_to_string(list(line ORDER BY position, line)[:20], chr(10)) AS text
+    SELECT window_id, section,
+        array_to_string(list(line ORDER BY position, line)[:20], chr(10)) AS text
     FROM lines
     GROUP BY window_id, section
 )

@@ -1,16 +1,7 @@
-WITH retried AS (
-    SELECT f.*,
-        CASE WHEN s.event_ts <= f.event_ts + INTERVAL 30 MINUTE
-            THEN (epoch_us(s.event_ts) - epoch_us(f.event_ts)) / 1e6
-        END AS waited
-    FROM (FROM {{payment_facts}} WHERE failed) AS f
-    ASOF LEFT JOIN (FROM {{payment_facts}} WHERE paid) AS s
-        ON s.user_id = f.user_id AND s.amount = f.amount AND f.event_ts < s.event_ts
-)
 SELECT day, provider, error_code,
     count(*) AS failures,
     count(waited) AS recovered,
     coalesce(sum(amount) FILTER (waited IS NULL), 0) AS unrecovered_amount,
     avg(waited) AS mean_recovery_seconds
-FROM retried
+FROM {{retried_failures}}
 GROUP BY day, provider, error_code

@@ -14,5 +14,6 @@ SELECT c.day, c.cohort,
     count(DISTINCT later.user_id) FILTER (later.cohort <> 'blocked') AS paid_in_week
 FROM cohorts AS c
 LEFT JOIN visits AS v ON v.user_id = c.user_id AND v.day BETWEEN c.day + 1 AND c.day + 7
-LEFT JOIN cohorts AS later ON later.user_id = c.user_id AND later.day BETWEEN c.day + 1 AND c.day + 7
+LEFT JOIN cohorts AS later
+    ON later.user_id = c.user_id AND later.day BETWEEN c.day + 1 AND c.day + 7
 GROUP BY c.day, c.cohort

@@ -47,7 +47,9 @@ def load_silver_tables(
     return kpi.hourly_volume(warehouse.read(SILVER_GAME_EVENTS))
 
 
-def build_gold_kpi(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
+def build_gold_kpi(
+    spark: SparkSession, data_dir: str, *, namespace: str | None = None
+) -> DataFrame:
     """Rebuild the table of five-minute KPIs by platform, version, region and provider."""
     warehouse = Warehouse.named_or_scratch(spark, namespace)
     store_kpi(warehouse, kpi.kpi_buckets(read_input(spark, data_dir, PAYMENTS)))
@@ -100,14 +102,15 @@ def backfill_kpi_days(
 
 
 def kpi_cube(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Store daily KPIs for every combination of the dimensions, so that a drill-down is a lookup."""
+    """Store daily KPIs for every combination of the dimensions, making any drill-down a lookup."""
     groups = cube.kpi_cube(read_input(spark, data_dir, PAYMENTS))
     return OutputFolder(spark, out_dir).replace("kpi_cube", groups)
 
 
 def _loaded_store(payments: DataFrame, out_dir: str | None, loaded_until: str) -> KpiStore:
     """The KPI table stored by day. If there is none yet, it is built as of the last load."""
-    store = KpiStore(payments.sparkSession, OutputFolder(payments.sparkSession, out_dir).path("kpi"))
+    spark = payments.sparkSession
+    store = KpiStore(spark, OutputFolder(spark, out_dir).path("kpi"))
     if not store.is_built():
         store.build(payments.where(F.col("ingest_ts") < instant(loaded_until)))
     return store

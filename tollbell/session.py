@@ -1,19 +1,25 @@
-"""Spark session settings."""
+"""Spark session settings, and running several actions in one session at once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these. They make the jobs faster and their printed times readable.
+# No result depends on these. They make the jobs faster, tidier and their times readable.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -30,20 +36,39 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and leave the session as it was found."""
-    before = {key: spark.conf.get(key) for key in settings}
-    changed = [key for key in settings if settings[key] != before[key]]
-    for key in changed:
-        spark.conf.set(key, settings[key])
+    changes = {key: value for key, value in settings.items() if spark.conf.get(key) != value}
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in changed:
-            spark.conf.set(key, before[key])
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
-def prunable_timestamps(spark: SparkSession):
+def prunable_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
     """Write Parquet times with min/max statistics, which Spark's default encoding lacks."""
     return scoped_settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"})
+
+
+def side_by_side(spark: SparkSession, action: Callable, calls: Iterable[tuple]) -> list:
+    """Run an action once per argument tuple, all at once, so that no core waits in between.
+
+    It returns when all have ended, and then raises the first failure if there was one.
+    """
+    # Writes would each set and restore this, and could undo it under one another.
+    with prunable_timestamps(spark), ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), *call) for call in calls]
+    return [outcome.result() for outcome in running]

@@ -17,7 +17,9 @@ QUARANTINE = columns(RECORD_KEY, feed="string", reason="string!", payload="strin
 
 def quarantine_table(spark: SparkSession, folder: str) -> FolderTable:
     """Rejected messages with their payload, split by reason so that each kind can be replayed."""
-    return FolderTable(spark, join_path(folder, "quarantine"), QUARANTINE, "reason", F.col("reason"))
+    return FolderTable(
+        spark, join_path(folder, "quarantine"), QUARANTINE, "reason", F.col("reason")
+    )
 
 
 class FeedLoader:

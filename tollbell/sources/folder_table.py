@@ -69,9 +69,10 @@ class FolderTable:
         """The stored rows, or those of some partitions; other folders are not even listed."""
         stored = self.partitions()
         wanted = stored if partitions is None else stored.intersection(partitions)
-        reader = self.spark.read.schema(self.schema)
-        if wanted:
-            reader = reader.option("basePath", self.path)
+        if not wanted:
+            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(0).select(*blanks).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, sorted(wanted))).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -94,7 +95,8 @@ class FolderTable:
         """
         if self.partitions():
             lowest, highest = (rows.agg(edge(key[0])).scalar() for edge in (F.min, F.max))
-            stored = self.read(self.partitions_of(rows)).where(F.col(key[0]).between(lowest, highest))
+            in_range = F.col(key[0]).between(lowest, highest)
+            stored = self.read(self.partitions_of(rows)).where(in_range)
             rows = null_safe_join(rows, stored.select(*key), key, "left_anti")
         self.append(rows)
 
@@ -158,9 +160,10 @@ class FolderTable:
         rows = self.spark.read.schema(self.schema).parquet(join_path(self.path, _STAGING, "rows"))
         replaced = self.partitions().intersection(partitions)
         self._write(rows, "overwrite")
-        # A dynamic overwrite passes over the partitions for which it has no rows.
-        for emptied in replaced and replaced - self.partitions_of(rows):
-            rows.limit(0).write.parquet(self._folder(emptied), "overwrite")
+        if replaced:
+            # A dynamic overwrite passes over the partitions for which it has no rows.
+            for emptied in replaced - self.partitions_of(rows):
+                rows.limit(0).write.parquet(self._folder(emptied), "overwrite")
 
     def _write(
         self,

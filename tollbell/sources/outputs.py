@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbell.session import prunable_timestamps
+from tollbell.session import prunable_timestamps, side_by_side
 from tollbell.sources.files import StoragePath, join_path
 from tollbell.sources.scratch import scratch_folder
 
@@ -34,6 +34,10 @@ class OutputFolder:
             writer.option("partitionOverwriteMode", "static").parquet(self.path(name), "overwrite")
         return self._read_like(name, rows)
 
+    def replace_all(self, **results: DataFrame) -> list[DataFrame]:
+        """Replace several independent results at once, and return what was stored, in order."""
+        return side_by_side(self.spark, self.replace, results.items())
+
     def store_once(self, name: str, rows: DataFrame) -> DataFrame:
         """The stored result of that name. `rows` are computed only if there is no complete one."""
         if StoragePath(self.spark, self.path(name), "_SUCCESS").is_file():

@@ -39,7 +39,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*map(typed, schema))
 
 
-def check_required(rows: DataFrame, table: TableSpec) -> None:
+def check_required(table: TableSpec, rows: DataFrame) -> None:
     """Refuse rows that lack a required value. Parquet's null counts make a clean check cheap."""
     incomplete = functools.reduce(operator.or_, [F.isnull(name) for name in table.required])
     example = rows.select(*table.required).where(incomplete).first()

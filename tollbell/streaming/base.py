@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tollbell.session import scoped_settings
+from tollbell.session import is_local, scoped_settings
 from tollbell.sources.files import join_path
 from tollbell.sources.folder_table import FolderTable
 from tollbell.sources.scratch import cached
@@ -52,7 +52,7 @@ class LiveTable(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", join_path(self.folder, "checkpoint"))
-        with scoped_settings(self.spark, self.settings):
+        with scoped_settings(self.spark, {**self.settings, **_state_partitions(self.spark)}):
             return self.sink(writer).start()
 
     def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
@@ -94,3 +94,11 @@ class MergedTable(LiveTable):
             # batch's sort order, which Spark cannot carry through a self-join of cached rows.
             with cached(batch.hint("rebalance")) as changed:
                 self.merge(changed, batch_id)
+
+
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Spark never merges state partitions, and one machine gains nothing from more than cores."""
+    setting = "spark.sql.shuffle.partitions"
+    if not is_local(spark):
+        return {}
+    return {setting: str(min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism))}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tollbell.functions.clock import MINUTE, day_of, period_number, shift
 from tollbell.functions.measures import failed, succeeded, sums
 from tollbell.operators.checkouts import ANSWER_TIME, attempt_outcomes, purchase_attempts
+from tollbell.operators.joins import narrowed_to
 from tollbell.operators.runs import as_spans, merge_spans
 from tollbell.schemas import columns
 from tollbell.sources.folder_table import FolderTable
@@ -40,7 +41,10 @@ class FailureBursts(MergedTable):
 
     def changes(self, payments: DataFrame) -> DataFrame:
         failures = payments.where(failed()).select(
-            "user_id", "event_ts", F.lit(1).alias("failures"), F.col("amount").alias("failed_amount")
+            "user_id",
+            "event_ts",
+            F.lit(1).alias("failures"),
+            F.col("amount").alias("failed_amount"),
         )
         return as_spans(failures)
 
@@ -91,7 +95,7 @@ class AttemptOutcomes(MergedTable):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         key = ["user_id", "attempt_ts"]
         self.table.recover()
-        with cached(batch.distinct()) as news:
+        with cached(batch) as news:
             answers = news.where(F.col("payment_ts").isNotNull())
             self.answers.append_batch(answers, batch_id)
             reopened = self._near(self.table, "attempt_ts", answers, "payment_ts", -self.within)
@@ -103,11 +107,11 @@ class AttemptOutcomes(MergedTable):
     def _near(
         self, table: FolderTable, table_ts: str, rows: DataFrame, ts: str, offset: int
     ) -> DataFrame:
-        """At least those stored rows of the same player that lie up to `offset` from one of `rows`."""
+        """At least the stored rows that lie up to `offset` from a given row of their player."""
         if not table.partitions():
             return table.read()
         ends = rows.select("user_id", F.explode(F.array(ts, shift(ts, offset))).alias(table_ts))
         stretch = period_number(table_ts, self.within).alias("stretch")
         wanted = ends.select("user_id", stretch).distinct()
         stored = table.read(table.partitions_of(ends)).select("*", stretch)
-        return stored.join(wanted, ["user_id", "stretch"], "left_semi").drop("stretch")
+        return narrowed_to(stored, wanted).drop("stretch")

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollbell.functions.clock import ALLOWED_LATENESS, BUCKET, DAY, arrived_late, bucket_of
+from tollbell.functions.clock import ALLOWED_LATENESS, BUCKET, arrived_late, bucket_of, in_window
 from tollbell.functions.measures import kpi_sums, sums
 from tollbell.functions.scoring import THRESHOLD
 from tollbell.operators.anomalies import attach_baseline, baseline_scores, metric_totals
@@ -59,8 +59,9 @@ class ClosingBuckets(MergedTable):
         return counted.select("event_ts", "amount", "payment_status", *self.partial_key)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        newest = F.max(F.unix_seconds("event_ts")).alias("newest")
-        with cached(batch.groupBy(bucket_of(), *self.partial_key).agg(*kpi_sums(), newest)) as added:
+        latest = F.max(F.unix_seconds("event_ts")).alias("newest")
+        partial_sums = batch.groupBy(bucket_of(), *self.partial_key).agg(*kpi_sums(), latest)
+        with cached(partial_sums) as added:
             self.partials.append_batch(added, batch_id)
             touched_days = self.partials.partitions_of(added)
             oldest, newest = added.agg(F.min(F.unix_seconds("bucket_5m")), F.max("newest")).first()
@@ -70,12 +71,11 @@ class ClosingBuckets(MergedTable):
             return
         was_open = oldest if was_open is None else was_open
         if min(oldest, was_open) < now_open:
-            days = touched_days | self.partials.partitions_since(_day_text(was_open))
+            days = touched_days | self.partials.partitions_since(str(_moment(was_open).date()))
             self._publish(days, min(oldest, was_open), now_open, revises=oldest < was_open)
 
     def _publish(self, days: set[str], start: int, end: int, revises: bool) -> None:
-        bucket = F.col("bucket_5m")
-        due = (bucket >= F.timestamp_seconds(F.lit(start))) & (bucket < F.timestamp_seconds(F.lit(end)))
+        due = in_window("bucket_5m", _moment(start), _moment(end))
         rows = self.finish(self.partials.read(days).where(due))
         if revises:
             self.table.rewrite(days, lambda stored: stored.where(~due).unionByName(rows))
@@ -166,5 +166,5 @@ class WatermarkedKpiBuckets(LiveTable):
         return self.spark.read.schema(GOLD_KPI.schema).parquet(self.path)
 
 
-def _day_text(epoch_seconds: int) -> str:
-    return str(date(1970, 1, 1) + timedelta(days=epoch_seconds // DAY))
+def _moment(epoch_seconds: int) -> datetime:
+    return datetime.fromtimestamp(epoch_seconds, timezone.utc)

@@ -38,7 +38,7 @@ class RolloutRates(MergedTable):
         window = F.window("event_ts", f"{self.length} seconds", f"{BUCKET} seconds")
         counts = payments.groupBy(window, "platform", "app_version").agg(*success_counts())
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        return counts.withColumns(bounds).select(*self.key.names, "attempts", "success", rounded_rate())
+        return counts.select("*", rounded_rate()).withColumns(bounds).drop("window")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, self.key.names)
@@ -59,8 +59,12 @@ class ProviderIncidents(MergedTable):
         super().__init__(spark, folder)
         self.baseline = baseline
         self.threshold = threshold
-        flags = columns(_PROVIDER, bucket_5m="timestamp!", z_score="double", impact_estimated="double")
-        runs = columns(_PROVIDER, _SPAN, n_buckets="bigint", min_z="double", estimated_impact="double")
+        flags = columns(
+            _PROVIDER, bucket_5m="timestamp!", z_score="double", impact_estimated="double"
+        )
+        runs = columns(
+            _PROVIDER, _SPAN, n_buckets="bigint", min_z="double", estimated_impact="double"
+        )
         self.flags = self.daily_table("flagged_buckets", flags)
         self.table = self.daily_table("provider_incidents", runs, "window_end")
 
