@@ -89,8 +89,8 @@ def deliver(data_dir: Path, table: TableSpec, records: Iterable[dict]) -> str:
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """A result's rows as dicts, with times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return [{name: _in_utc(value) for name, value in row.items()} for row in table.to_pylist()]
+    fetched = _fetched(result).to_pylist()
+    return [{name: _in_utc(value) for name, value in row.items()} for row in fetched]
 
 
 def rows(result: DataFrame | pa.Table, *names: str) -> list[tuple]:
@@ -117,14 +117,18 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str | Path) -> int:
     """A result has the columns, types and rows of the SQL of that name. Returns its size."""
-    actual, expected = result.toArrow(), run_sql(defining_sql(name), data_dir)
+    actual, expected = _fetched(result), run_sql(defining_sql(name), data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(rows(actual), rows(expected))
     return actual.num_rows
 
 
+def _fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).replace(", tz=UTC", "")) for field in table.schema]
 

@@ -1,4 +1,7 @@
-"""Every exact job against the SQL that states its result."""
+"""Every exact job against the SQL that states its result, and every job on empty input."""
+
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,21 +12,37 @@ JOBS = jobs()
 STATED = [name for name in JOBS if has_defining_sql(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_realistic_data(spark, sample_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir) > 0
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected tests' jobs, run a few at a time, since a small job leaves cores idle."""
+    thread = threading.local()
+
+    def open_session():
+        thread.spark = spark.newSession()
+
+    def run(name, folder):
+        return JOBS[name](thread.spark, folder).toArrow()
 
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4, initializer=open_session)
+    yield {
+        (case["name"], case["data"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["data"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("data", ["sample_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_messy_data(spark, messy_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, messy_dir), name, messy_dir) > 0
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_without_any_facts(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, name, empty_dir)
-    else:
-        fixed_sizes = {"setup_tables": 35, "postmortem_draft": 1, "approx_affected_share": 11}
-        assert len(result.collect()) == fixed_sizes.get(name, 0)
+def test_a_job_returns_what_its_sql_states(request, results, name, data):
+    size = assert_matches_sql(results[name, data].result(), name, request.getfixturevalue(data))
+    assert size > 0 or data == "empty_dir"
+
+
+@pytest.mark.parametrize("data", ["empty_dir"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_the_other_jobs_run_without_any_facts(results, name, data):
+    fixed_sizes = {"setup_tables": 35, "postmortem_draft": 1, "approx_affected_share": 11}
+    assert results[name, data].result().num_rows == fixed_sizes.get(name, 0)

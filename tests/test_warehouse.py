@@ -68,6 +68,22 @@ def test_a_load_without_a_required_value_changes_neither_table(spark, warehouse,
     assert sizes == [1, 1]
 
 
+def test_a_catalog_that_forgot_its_tables_finds_their_rows_again(spark, warehouse):
+    warehouse.overwrite(SILVER_PAYMENTS, frame(spark, PAYMENTS, [payment()]))
+    warehouse.mark_completed(SILVER_PAYMENTS, "nightly")
+    spark.sql(f"DROP TABLE {warehouse.namespace}.{SILVER_PAYMENTS.name}")
+    reopened = Warehouse(spark, warehouse.namespace)
+    assert reopened.read(SILVER_PAYMENTS).count() == 1
+    assert reopened.completed_by(SILVER_PAYMENTS) == "nightly"
+
+
+def test_gold_is_built_from_loaded_payments_and_never_served_unbuilt(spark, warehouse, messy_dir):
+    warehouse.overwrite(SILVER_PAYMENTS, frame(spark, PAYMENTS, [payment()]))
+    with pytest.raises(ValueError, match="no gold tables"):
+        dashboard.dashboard_refresh(spark, messy_dir, namespace=warehouse.namespace)
+    assert tables.build_gold_kpi(spark, messy_dir, namespace=warehouse.namespace).count() == 1
+
+
 def test_conform_orders_casts_and_enforces(spark):
     schema = schemas.columns(name="string!", amount="double")
     given = spark.createDataFrame(

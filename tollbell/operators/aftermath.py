@@ -12,6 +12,8 @@ from tollbell.operators.asof import FORWARD, asof_join
 from tollbell.operators.causes import window_cells
 from tollbell.operators.checkouts import with_retry
 from tollbell.operators.intervals import join_windows
+from tollbell.operators.joins import narrowed_to
+from tollbell.sources.scratch import materialize
 
 # The normal quantile of a two-sided 95% confidence interval.
 CONFIDENCE_Z = 1.96
@@ -51,7 +53,8 @@ def incident_costs(incidents: DataFrame, payments: DataFrame) -> DataFrame:
     `recovered_amount` came in on a retry after all, and `lost_amount` did not.
     """
     inside = join_windows(payments.where(failed()), incidents.select(*_SPAN))
-    followed = with_retry(inside.select("window_start", "user_id", "amount", "event_ts"), payments)
+    failures = materialize(inside.select("window_start", "user_id", "amount", "event_ts"))
+    followed = with_retry(failures, narrowed_to(payments, failures.select("user_id").distinct()))
     recovered = F.col("match_ts").isNotNull()
     amounts = (
         followed.withColumn("money", F.col("amount") * F.col("copies"))

@@ -21,7 +21,7 @@ from tollbell.functions.clock import (
     in_window,
     parse_instant,
 )
-from tollbell.functions.measures import kpi_sums, rounded_rate, sums
+from tollbell.functions.measures import kpi_sums, rounded_rate, succeeded, sums
 from tollbell.schemas import DIMENSIONS
 
 KPI_SUMS = ("revenue", "pay_attempts", "pay_success")
@@ -37,10 +37,13 @@ def kpi_buckets(
 ) -> DataFrame:
     """Gross revenue, attempts, successes, success rate and distinct payers per bucket and cell.
 
-    Payments are summed per payer first, so a busy cell is spread over many tasks.
+    Spark sums the payments of each payer first, so a busy cell is spread over many tasks.
     """
-    payers = payments.groupBy(bucket_of(width=width), *dims, "user_id").agg(*kpi_sums())
-    return cells_from_payers(payers, dims)
+    return payments.groupBy(bucket_of(width=width), *dims).agg(
+        *kpi_sums(),
+        rounded_rate(F.count_if(succeeded()), F.count("*")),
+        F.count_distinct("user_id").alias("dau_5m"),
+    )
 
 
 def cells_from_payers(payers: DataFrame, dims: Sequence[str], *extras: Column) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tollbell.functions.measures import failed, succeeded
 from tollbell.operators.asof import FORWARD, asof_join
 from tollbell.operators.intervals import bounds_of, join_windows, whole_days
+from tollbell.operators.joins import narrowed_to
 from tollbell.sources.scratch import materialize
 
 
@@ -54,7 +55,7 @@ def affected_players(payments: DataFrame, windows: DataFrame) -> DataFrame:
         )
     )
     successes = payments.where(succeeded()).select("user_id", F.col("event_ts").alias("match_ts"))
-    followed = asof_join(
-        materialize(players), successes, ["user_id"], FORWARD, ts="last_fail_ts", strict=True
-    )
+    players = materialize(players)
+    theirs = narrowed_to(successes, players.select("user_id").distinct())
+    followed = asof_join(players, theirs, ["user_id"], FORWARD, ts="last_fail_ts", strict=True)
     return followed.select(*players.columns, F.col("match_ts").alias("next_success_ts"))

@@ -13,7 +13,8 @@ from tollbell.functions.clock import BUCKET, period_number, shift
 def bucket_runs(buckets: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """One row per key and maximal run of consecutive buckets, from one row per key and bucket.
 
-    Adds `window_start`, `window_end` (the end of the last bucket) and `n_buckets`.
+    Adds `window_start`, `window_end` (the end of the last bucket) and `n_buckets`. A key's buckets
+    meet in one task, and there are at most 288 of them per day.
     """
     # The bounds are aggregates on purpose. Spark pushes a later filter on the session window's own
     # bounds below the merge, which would cut runs short.

@@ -8,7 +8,7 @@ from tollbell.functions.clock import BUCKET
 from tollbell.functions.scoring import THRESHOLD
 from tollbell.operators import incidents, kpi
 from tollbell.plans.detection import anomaly_scores
-from tollbell.plans.layers import serving_warehouse
+from tollbell.plans.layers import gold_warehouse
 from tollbell.schemas import GAME_EVENTS, GOLD_ANOMALY, GOLD_KPI, PAYMENTS
 from tollbell.sources.inputs import read_input
 from tollbell.sources.outputs import OutputFolder
@@ -61,7 +61,7 @@ def dashboard_refresh(
 
     They are `trend`, `flagged_buckets` and `loss_summary` in `out_dir`.
     """
-    warehouse = serving_warehouse(spark, data_dir, namespace)
+    warehouse = gold_warehouse(spark, data_dir, namespace)
     cells, scores = warehouse.read(GOLD_KPI), warehouse.read(GOLD_ANOMALY)
     trend, _, _ = OutputFolder(spark, out_dir).replace_all(
         trend=incidents.highlighted_trend(cells, scores),

@@ -10,7 +10,7 @@ from tollbell.functions.clock import Instant, parse_instant
 from tollbell.operators import devices, drilldown, kpi, logs, sampling
 from tollbell.operators.drilldown import SAMPLE_SIZE, SLICES, recent_window
 from tollbell.plans.defaults import AS_OF, SEGMENT, WINDOW_END, WINDOW_START
-from tollbell.plans.layers import serving_payments, store_kpi
+from tollbell.plans.layers import current_payments, serving_warehouse, store_kpi
 from tollbell.schemas import GAME_EVENTS, GATEWAY_LOGS, GOLD_KPI, PAYMENTS
 from tollbell.sources.inputs import read_input, read_inputs
 from tollbell.sources.outputs import OutputFolder
@@ -32,10 +32,12 @@ def drill_down(
     cells. `error_code_counts` and `failure_samples` are written to `out_dir`.
     """
     window = parse_instant(start), parse_instant(end)
-    payments = serving_payments(spark, data_dir, namespace)
-    warehouse = Warehouse.named_or_scratch(spark, namespace)
-    if not namespace:
-        store_kpi(warehouse, kpi.window_kpi(payments, *window))
+
+    def store_window(scratch: Warehouse) -> None:
+        store_kpi(scratch, kpi.window_kpi(read_input(spark, data_dir, PAYMENTS), *window))
+
+    warehouse = serving_warehouse(spark, namespace, store_window)
+    payments = current_payments(warehouse, data_dir)
     OutputFolder(spark, out_dir).replace_all(
         error_code_counts=drilldown.error_code_counts(payments, *window),
         failure_samples=drilldown.failure_samples(payments, *window),

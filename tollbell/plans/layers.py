@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbell.functions.scoring import THRESHOLD, TICKET
@@ -45,16 +47,27 @@ def rebuild_gold(
     store_anomalies(warehouse, threshold, ticket)
 
 
-def serving_warehouse(spark: SparkSession, data_dir: str, namespace: str | None) -> Warehouse:
-    """The gold tables to read: a namespace's as they are, or scratch ones built from the input."""
+def current_payments(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The warehouse's payments, or the input's if none have been loaded into it."""
+    if warehouse.is_filled(SILVER_PAYMENTS):
+        return warehouse.read(SILVER_PAYMENTS)
+    return read_input(warehouse.spark, data_dir, PAYMENTS)
+
+
+def serving_warehouse(
+    spark: SparkSession, namespace: str | None, fill: Callable[[Warehouse], None]
+) -> Warehouse:
+    """The gold tables to read: a namespace's as they are, or scratch ones that `fill` builds."""
     warehouse = Warehouse.named_or_scratch(spark, namespace)
     if not namespace:
-        rebuild_gold(warehouse, read_input(spark, data_dir, PAYMENTS))
+        fill(warehouse)
+    elif not all(map(warehouse.is_filled, (GOLD_KPI, GOLD_ANOMALY))):
+        raise ValueError(f"{namespace} has no gold tables yet; run build_gold_anomaly first")
     return warehouse
 
 
-def serving_payments(spark: SparkSession, data_dir: str, namespace: str | None) -> DataFrame:
-    """The payments that those gold tables were built from."""
-    if namespace:
-        return Warehouse(spark, namespace).read(SILVER_PAYMENTS)
-    return read_input(spark, data_dir, PAYMENTS)
+def gold_warehouse(spark: SparkSession, data_dir: str, namespace: str | None) -> Warehouse:
+    """A serving warehouse whose scratch form has both gold tables, built from the whole input."""
+    return serving_warehouse(
+        spark, namespace, lambda scratch: rebuild_gold(scratch, current_payments(scratch, data_dir))
+    )

@@ -11,7 +11,7 @@ from tollbell.operators import aftermath, causes, evidence, incidents, narrative
 from tollbell.operators.reports import OPEN_ITEM
 from tollbell.plans import defaults, diagnosis
 from tollbell.plans.detection import anomaly_scores, incident_windows
-from tollbell.plans.layers import serving_payments, serving_warehouse
+from tollbell.plans.layers import current_payments, gold_warehouse, serving_warehouse
 from tollbell.schemas import GAME_EVENTS, GOLD_ANOMALY, GOLD_KPI, PAYMENTS, PLAYBOOK, REVIEW_WINDOWS
 from tollbell.sources.inputs import read_input, read_inputs
 from tollbell.sources.scratch import materialize
@@ -22,10 +22,9 @@ def recent_evidence(
     spark: SparkSession, data_dir: str, *, as_of: str = NOW, namespace: str | None = None
 ) -> DataFrame:
     """Run the five read-only evidence queries for the peak hour of the day before `as_of`."""
-    warehouse = serving_warehouse(spark, data_dir, namespace)
+    warehouse = gold_warehouse(spark, data_dir, namespace)
     scores, cells = warehouse.read(GOLD_ANOMALY), warehouse.read(GOLD_KPI)
-    payments = serving_payments(spark, data_dir, namespace)
-    return evidence.recent_evidence(scores, cells, payments, as_of)
+    return evidence.recent_evidence(scores, cells, current_payments(warehouse, data_dir), as_of)
 
 
 def example_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +49,11 @@ def postmortem_draft(
     namespace: str | None = None,
 ) -> DataFrame:
     """Summarize the anomaly table as one span and draft a postmortem with the given findings."""
-    warehouse = Warehouse.named_or_scratch(spark, namespace)
-    if not namespace:
-        warehouse.overwrite(GOLD_ANOMALY, anomaly_scores(spark, data_dir))
+
+    def store_scores(scratch: Warehouse) -> None:
+        scratch.overwrite(GOLD_ANOMALY, anomaly_scores(spark, data_dir))
+
+    warehouse = serving_warehouse(spark, namespace, store_scores)
     summary = incidents.impact_summary(warehouse.read(GOLD_ANOMALY))
     return reports.postmortem_draft(summary, root_causes, mitigation, follow_up, drafted_at)
 

@@ -1,4 +1,7 @@
-"""Jobs that set up, load and rebuild the stored tables."""
+"""Jobs that set up, load and rebuild the stored tables.
+
+Gold tables are built from the namespace's silver payments, or from the input if it has none.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from tollbell.functions.clock import instant, parse_instant
 from tollbell.functions.scoring import THRESHOLD, TICKET
 from tollbell.operators import cube, kpi
 from tollbell.plans import defaults
-from tollbell.plans.layers import load_facts, rebuild_gold, store_kpi
+from tollbell.plans.layers import current_payments, load_facts, rebuild_gold, store_kpi
 from tollbell.schemas import (
     GAME_EVENTS,
     GOLD_ANOMALY,
@@ -27,12 +30,12 @@ from tollbell.sources.warehouse import Warehouse
 def setup_tables(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Create the namespace and its four tables if missing, and list their columns and sizes.
 
-    While both silver tables are empty they get the input as their first load. The setup then runs
+    Silver tables that have never been filled get the input as their first load. The setup then runs
     once more, so the listing is proof that it leaves stored rows alone.
     """
     warehouse = Warehouse.named_or_scratch(spark, namespace)
     warehouse.create_tables()
-    if all(warehouse.read(table).isEmpty() for table in (SILVER_GAME_EVENTS, SILVER_PAYMENTS)):
+    if not any(map(warehouse.is_filled, (SILVER_GAME_EVENTS, SILVER_PAYMENTS))):
         load_facts(warehouse, *read_inputs(spark, data_dir, GAME_EVENTS, PAYMENTS))
     warehouse.create_tables()
     return warehouse.inventory()
@@ -52,7 +55,7 @@ def build_gold_kpi(
 ) -> DataFrame:
     """Rebuild the table of five-minute KPIs by platform, version, region and provider."""
     warehouse = Warehouse.named_or_scratch(spark, namespace)
-    store_kpi(warehouse, kpi.kpi_buckets(read_input(spark, data_dir, PAYMENTS)))
+    store_kpi(warehouse, kpi.kpi_buckets(current_payments(warehouse, data_dir)))
     return warehouse.read(GOLD_KPI)
 
 
@@ -66,7 +69,7 @@ def build_gold_anomaly(
 ) -> DataFrame:
     """Rebuild the KPI table, and from it the table of scores against the time-of-day baseline."""
     warehouse = Warehouse.named_or_scratch(spark, namespace)
-    rebuild_gold(warehouse, read_input(spark, data_dir, PAYMENTS), threshold, ticket)
+    rebuild_gold(warehouse, current_payments(warehouse, data_dir), threshold, ticket)
     return warehouse.read(GOLD_ANOMALY)
 
 

@@ -46,9 +46,13 @@ class StoragePath:
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        """Make the folder if it is missing."""
+        self._fs.mkdirs(self._path)
+
     def make_transient_folder(self) -> None:
         """Make a new folder that is removed when the application ends."""
         if self._fs.exists(self._path):
             raise FileExistsError(self._path.toString())
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self._fs.deleteOnExit(self._path)

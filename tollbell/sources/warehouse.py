@@ -14,13 +14,13 @@ from pyspark.sql.types import StructField, StructType
 
 from tollbell.schemas import CORE_TABLES, TableSpec
 from tollbell.session import prunable_timestamps
+from tollbell.sources.files import StoragePath, join_path
 from tollbell.sources.scratch import scratch_folder
 
 NAMESPACE_COMMENT = "Payment monitoring: facts, five-minute KPIs, anomalies and incidents"
 
 _DOTTED_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
 _REQUIRED_PROPERTY = "tollbell.required_columns"
-_RUN_PROPERTY = "tollbell.run_id"
 
 
 class MissingValueError(ValueError):
@@ -50,6 +50,9 @@ def check_required(table: TableSpec, rows: DataFrame) -> None:
 class Warehouse:
     """One namespace and its tables.
 
+    Each table has a fixed folder under the namespace's location. A new application whose catalog
+    has forgotten the tables therefore finds their rows again when it creates them.
+
     `table_format` is any source that the session knows. Plain Parquet neither enforces NOT NULL,
     which `overwrite` therefore does, nor replaces a table atomically: after an interrupted
     overwrite the table is incomplete until the job is run again.
@@ -90,11 +93,16 @@ class Warehouse:
         """Create the namespace and those tables that are missing. Stored rows are left alone."""
         self.create_namespace()
         for table in tables:
+            StoragePath(self.spark, self._folder, table.name).make_folder()
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self._qualified(table.name)} "
-                f"({table.schema.toDDL()}) USING {self.table_format} "
+                f"({table.schema.toDDL()}) USING {self.table_format} LOCATION :location "
                 f"COMMENT :comment TBLPROPERTIES ('{_REQUIRED_PROPERTY}' = :required)",
-                {"comment": table.comment, "required": ",".join(table.required)},
+                {
+                    "location": join_path(self._folder, table.name),
+                    "comment": table.comment,
+                    "required": ",".join(table.required),
+                },
             )
 
     def list_tables(self) -> list[str]:
@@ -107,13 +115,18 @@ class Warehouse:
         described = [self._describe(name) for name in self.list_tables()]
         return functools.reduce(DataFrame.unionByName, described)
 
+    def is_filled(self, table: TableSpec) -> bool:
+        """Whether a table has ever been written."""
+        return bool(StoragePath(self.spark, self._folder, table.name).children())
+
     def read(self, table: TableSpec) -> DataFrame:
-        """The rows of a table."""
+        """The rows of a table; none if it has never been filled."""
+        self._declare(table)
         return self.spark.table(self._qualified(table.name))
 
     def overwrite(self, table: TableSpec, rows: DataFrame) -> None:
         """Replace a table's rows. It is created if missing, and otherwise keeps its definition."""
-        self.create_tables([table])
+        self._declare(table)
         if self.completed_by(table):
             self.mark_completed(table, "")
         with prunable_timestamps(rows.sparkSession):
@@ -121,16 +134,23 @@ class Warehouse:
 
     def mark_completed(self, table: TableSpec, run_id: str) -> None:
         """Note the run that has finished filling a table. The next overwrite erases the note."""
-        self.spark.sql(
-            f"ALTER TABLE {self._qualified(table.name)} "
-            f"SET TBLPROPERTIES ('{_RUN_PROPERTY}' = :run_id)",
-            {"run_id": run_id},
-        )
+        self._run_note(table).write_text(run_id)
 
     def completed_by(self, table: TableSpec) -> str:
         """The run that filled a table; empty if none was noted."""
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(table.name)}")
-        return dict(properties.collect()).get(_RUN_PROPERTY, "")
+        return self._run_note(table).read_text()
+
+    @functools.cached_property
+    def _folder(self) -> str:
+        self.create_namespace()
+        return self.spark.catalog.getDatabase(self.namespace).locationUri
+
+    def _declare(self, table: TableSpec) -> None:
+        if not self.spark.catalog.tableExists(self._qualified(table.name)):
+            self.create_tables([table])
+
+    def _run_note(self, table: TableSpec) -> StoragePath:
+        return StoragePath(self.spark, self._folder, "_runs", table.name)
 
     def _qualified(self, name: str) -> str:
         return f"{self.namespace}.{name}"
