@@ -78,6 +78,13 @@ def test_a_change_whose_marker_was_cut_off_is_made_again(table):
     assert values(table) == [3, 21, 22]
 
 
+def test_files_left_by_a_killed_append_are_never_published(spark, table):
+    row = spark.createDataFrame([(at(), "b", 4)], SCHEMA)
+    row.write.parquet(f"{table.path}/_temporary/0/task_1_0001_m_000000/day={TODAY}")
+    table.insert_new(row, ["ts", "name"])
+    assert values(table) == [1, 2, 3, 4]
+
+
 def test_merging_late_payments_twice_changes_nothing(spark, messy_dir, tmp_path):
     upsert_late_kpi(spark, messy_dir, out_dir=tmp_path)
     again = upsert_late_kpi(spark, messy_dir, out_dir=tmp_path)

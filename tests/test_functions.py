@@ -43,6 +43,11 @@ def test_buckets_and_days_include_their_start_also_before_1970(spark):
     ]
 
 
+@pytest.mark.parametrize("time", ["0001-01-02", "1582-10-10", "9999-12-31 23:59:59.999999"])
+def test_time_literals_are_exact_in_any_year(spark, time):
+    assert rows(spark.range(1).select(clock.instant(time))) == [(at(time),)]
+
+
 def test_a_row_is_late_from_ten_minutes_after_its_bucket_ends(spark):
     arrivals = [at(minutes=-1), at(minutes=15, microseconds=-1), at(minutes=15)]
     payments = frame(spark, PAYMENTS, [payment(at(minutes=4), ingest_ts=ts) for ts in arrivals])

@@ -50,6 +50,14 @@ def test_the_risk_model_beats_the_provider_shares(spark, sample_dir):
     assert loss_ratio([group for group in groups if group["held_out"]]) < 1.01
 
 
+@pytest.mark.parametrize("statuses", [["success"] * 2, [None] * 2, ["success", "fail"]])
+def test_with_nothing_to_learn_the_risk_is_the_smoothed_share(spark, tmp_path, statuses):
+    earlier = at(TRAINED_UNTIL, days=-1)
+    attempts = [payment(earlier, amount=9.0 + n, payment_status=s) for n, s in enumerate(statuses)]
+    risks = learning.failure_risk_model(spark, deliver(tmp_path, PAYMENTS, attempts))
+    assert_same_rows(rows(risks, "p_fail"), [((3 - statuses.count("success")) / 4,)] * 2)
+
+
 def test_held_out_payments_teach_the_models_nothing(spark, messy, messy_dir, tmp_path):
     spoiled = [
         r | {"payment_status": "fail"} if r["event_ts"] >= CUTOFF else r for r in messy[PAYMENTS]

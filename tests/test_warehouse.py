@@ -12,7 +12,7 @@ from tollbell.plans import dashboard, drilldown, reporting, tables
 from tollbell.plans.layers import load_facts, rebuild_gold
 from tollbell.plans.monitor import Monitor
 from tollbell.schemas import GAME_EVENTS, GOLD_KPI, PAYMENTS, SILVER_GAME_EVENTS, SILVER_PAYMENTS
-from tollbell.sources.warehouse import MissingValueError, Warehouse, conform
+from tollbell.sources.warehouse import IncompleteTableError, MissingValueError, Warehouse, conform
 
 
 def new_warehouse(spark, **options):
@@ -84,6 +84,21 @@ def test_gold_is_built_from_loaded_payments_and_never_served_unbuilt(spark, ware
     assert tables.build_gold_kpi(spark, messy_dir, namespace=warehouse.namespace).count() == 1
 
 
+def test_a_half_written_table_is_not_served_as_if_it_were_whole(spark, warehouse):
+    with pytest.raises(SparkRuntimeException):
+        warehouse.overwrite(SILVER_PAYMENTS, frame(spark, PAYMENTS, [payment(user_id=None)]))
+    with pytest.raises(IncompleteTableError):
+        warehouse.read(SILVER_PAYMENTS)
+
+
+def test_setup_keeps_rows_that_someone_else_inserted(spark, warehouse, messy_dir):
+    warehouse.create_tables()
+    own_row = frame(spark, SILVER_PAYMENTS, [payment()])
+    own_row.write.insertInto(f"{warehouse.namespace}.{SILVER_PAYMENTS.name}")
+    tables.setup_tables(spark, messy_dir, namespace=warehouse.namespace)
+    assert warehouse.read(SILVER_PAYMENTS).count() == 1
+
+
 def test_conform_orders_casts_and_enforces(spark):
     schema = schemas.columns(name="string!", amount="double")
     given = spark.createDataFrame(

@@ -6,7 +6,7 @@ Lengths of time are whole seconds.
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ BUCKET = 5 * MINUTE
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS = 1_000_000
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 ALLOWED_LATENESS = 10 * MINUTE
 
@@ -43,7 +44,7 @@ def parse_instant(value: Instant) -> datetime:
 
 def instant(value: Instant) -> Column:
     """A timestamp literal, which a scan can use to skip files."""
-    return F.lit(parse_instant(value))
+    return F.timestamp_micros(F.lit((parse_instant(value) - EPOCH) // timedelta(microseconds=1)))
 
 
 def in_window(ts: str, start: Instant, end: Instant) -> Column:

@@ -40,7 +40,7 @@ def feature_groups(payments: DataFrame, cutoff: Instant) -> DataFrame:
 
 @dataclass(frozen=True)
 class FailureRiskModel:
-    """Provider shares, the share for unseen providers, and the regression if there was any data."""
+    """Provider shares, a share for unseen providers, and a regression if one could be learned."""
 
     provider_shares: DataFrame
     overall_share: float
@@ -51,9 +51,11 @@ class FailureRiskModel:
         """Learn from counts per feature combination, so that no pass touches single payments."""
         share = ((F.sum("failures") + 1) / (F.sum("attempts") + 2)).alias("share")
         shares = groups.groupBy("provider").agg(share)
-        attempts, overall = groups.agg(F.sum("attempts"), share).first()
-        if not attempts:
-            return cls(shares, 0.5, None)
+        label = F.col("failures") / F.col("attempts")
+        summary = groups.agg(F.sum("attempts"), share, F.min(label) < F.max(label))
+        attempts, overall, groups_differ = summary.first()
+        if not groups_differ:
+            return cls(shares, overall or 0.5, None)
 
         terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS)
         logistic = GeneralizedLinearRegression(
@@ -64,8 +66,8 @@ class FailureRiskModel:
             # Spark divides the loss by the total variance, so the penalty is divided likewise.
             regParam=1 / (PRIOR_STD**2 * attempts * overall * (1 - overall)),
         )
-        examples = cls(shares, overall, None)._described(groups)
-        examples = materialize(examples.withColumn("label", F.col("failures") / F.col("attempts")))
+        described = cls(shares, overall, None)._described(groups)
+        examples = materialize(described.withColumn("label", label))
         return cls(shares, overall, Pipeline(stages=[terms, logistic]).fit(examples))
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -10,17 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbell.functions.clock import DAY, HOUR, floor_time, period_number, shift
 from tollbell.operators import joins
+from tollbell.sources.scratch import materialize
 
 HISTORY_DAYS = 7
 
 # How many ways one hour's facts are split when the windows are too many to broadcast.
 SALTS = 64
 
+_BLOCK_HOURS = 512
+
 
 def bounds_of(windows: DataFrame) -> DataFrame:
     """The id and the bounds of each window."""
@@ -74,19 +77,25 @@ class _HourIndex:
     def __init__(self, windows: DataFrame, facts: DataFrame, ts: str) -> None:
         windows = _non_empty(windows)
         first, last = period_number("window_start", HOUR), period_number(_last_instant(), HOUR)
-        extent = _measure(windows, first, last)
-        if extent.entries > joins.MAX_BROADCAST_ROWS:
-            # A mistyped year would list millions of hours in which nothing happened.
-            hour = period_number(ts, HOUR)
-            earliest, latest = facts.agg(F.min(hour), F.max(hour)).first()
-            first, last = F.greatest(first, F.lit(earliest or 0)), F.least(last, F.lit(latest or 0))
-            windows = windows.where(first <= last)
-            extent = _measure(windows, first, last)
-
-        start, end = (F.timestamp_micros(F.lit(edge or 0)) for edge in (extent.start, extent.end))
+        extent = windows.agg(
+            F.min(F.unix_micros("window_start")),
+            F.max(F.unix_micros("window_end")),
+            F.sum(last - first + 1),
+        )
+        start, end, size = extent.fillna(0).first()
+        start, end = (F.timestamp_micros(F.lit(edge)) for edge in (start, end))
         self.in_reach = (F.col(ts) >= start) & (F.col(ts) < end)
         self.entries = windows.withColumn("_hour", F.explode(F.sequence(first, last)))
-        self._small = extent.entries <= joins.MAX_BROADCAST_ROWS
+
+        if size > joins.MAX_BROADCAST_ROWS:
+            # A mistyped year would list millions of hours, so list only those that have facts.
+            hours = facts.where(self.in_reach).select(period_number(ts, HOUR).alias("_hour"))
+            busy = hours.distinct().withColumn("_block", _block_of(F.col("_hour")))
+            blocks = F.explode(F.sequence(_block_of(first), _block_of(last)))
+            listed = windows.withColumn("_block", blocks).join(busy, "_block").drop("_block")
+            self.entries = materialize(listed.where(F.col("_hour").between(first, last)))
+            size = self.entries.count()
+        self._small = size <= joins.MAX_BROADCAST_ROWS
 
     def pieces(self) -> DataFrame:
         """Stretches that do not overlap and that no window bound or full hour falls inside."""
@@ -110,12 +119,8 @@ class _HourIndex:
         return rows.withColumns(keys).join(entries, list(keys)).where(inside).drop(*keys)
 
 
-def _measure(windows: DataFrame, first_hour: Column, last_hour: Column) -> Row:
-    return windows.agg(
-        F.min(F.unix_micros("window_start")).alias("start"),
-        F.max(F.unix_micros("window_end")).alias("end"),
-        F.coalesce(F.sum(last_hour - first_hour + 1), F.lit(0)).alias("entries"),
-    ).first()
+def _block_of(hour: Column) -> Column:
+    return F.floor(hour / _BLOCK_HOURS)
 
 
 def _non_empty(windows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ others. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import secrets
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
@@ -177,6 +178,8 @@ class FolderTable:
             folders["batch"] = F.lit(batch_id)
         placed = rows.select(*self.schema.names).withColumns(folders).hint("rebalance", self._label)
         writer = placed.write.partitionBy(*folders).option("partitionOverwriteMode", overwrite_mode)
+        # Hadoop commits whatever lies in its attempt's folder, even the files of a killed writer.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         with prunable_timestamps(rows.sparkSession):
             writer.parquet(self.path, mode)
 

@@ -7,9 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbell.functions.clock import Instant, bucket_of, in_window, instant, parse_instant
+from tollbell.functions.clock import DAY, Instant, bucket_of, instant, parse_instant, shift
 from tollbell.functions.measures import kpi_sums
-from tollbell.operators.joins import null_safe_join
+from tollbell.operators.joins import narrowed_to, null_safe_join
 from tollbell.operators.kpi import cells_from_payers, kpi_buckets
 from tollbell.schemas import DIMENSIONS, GOLD_KPI, KPI_CELL_KEY, columns
 from tollbell.sources.files import StoragePath
@@ -51,6 +51,7 @@ class KpiStore:
             if not days:
                 return
             nearby = _on_days(payments, min(days), max(days)).select("*", bucket_of())
+            nearby = narrowed_to(nearby, touched.select("bucket_5m").distinct())
             action = F.when(F.bool_and("is_new"), "inserted").otherwise("updated")
             payers = nearby.groupBy(*KPI_CELL_KEY.names, "user_id").agg(
                 *kpi_sums(), F.bool_and(is_new).alias("is_new")
@@ -73,5 +74,5 @@ def _built(payments: DataFrame) -> DataFrame:
 
 
 def _on_days(payments: DataFrame, first_day: Instant, last_day: Instant) -> DataFrame:
-    end = parse_instant(last_day) + timedelta(days=1)
-    return payments.where(in_window("event_ts", first_day, end))
+    time = F.col("event_ts")
+    return payments.where((time >= instant(first_day)) & (time < shift(instant(last_day), DAY)))

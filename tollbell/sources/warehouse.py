@@ -21,12 +21,18 @@ NAMESPACE_COMMENT = "Payment monitoring: facts, five-minute KPIs, anomalies and
 
 _DOTTED_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
 _REQUIRED_PROPERTY = "tollbell.required_columns"
+_UNFINISHED = "(unfinished)"
+_UNNAMED_RUN = "(unnamed)"
 
 
 class MissingValueError(ValueError):
     """A load holds a null in a column that its table requires."""
 
 
+class IncompleteTableError(RuntimeError):
+    """A table is being overwritten, or its last overwrite was interrupted."""
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Rows with a schema's columns, order and types. A null in a required one fails the job."""
 
@@ -55,7 +61,7 @@ class Warehouse:
 
     `table_format` is any source that the session knows. Plain Parquet neither enforces NOT NULL,
     which `overwrite` therefore does, nor replaces a table atomically: after an interrupted
-    overwrite the table is incomplete until the job is run again.
+    overwrite the table cannot be read until the job is run again.
     """
 
     def __init__(
@@ -116,24 +122,29 @@ class Warehouse:
         return functools.reduce(DataFrame.unionByName, described)
 
     def is_filled(self, table: TableSpec) -> bool:
-        """Whether a table has ever been written."""
-        return bool(StoragePath(self.spark, self._folder, table.name).children())
+        """Whether a table has ever been written, by these jobs or by anyone else."""
+        if self.completed_by(table):
+            return True
+        return self._is_declared(table) and not self.read(table).isEmpty()
 
     def read(self, table: TableSpec) -> DataFrame:
-        """The rows of a table; none if it has never been filled."""
+        """The rows of a table. One that is halfway through an overwrite is refused."""
+        if self.completed_by(table) == _UNFINISHED:
+            raise IncompleteTableError(f"The last write to {table.name} has not finished")
         self._declare(table)
         return self.spark.table(self._qualified(table.name))
 
     def overwrite(self, table: TableSpec, rows: DataFrame) -> None:
         """Replace a table's rows. It is created if missing, and otherwise keeps its definition."""
+        conformed = conform(rows, table.schema)
         self._declare(table)
-        if self.completed_by(table):
-            self.mark_completed(table, "")
+        self.mark_completed(table, _UNFINISHED)
         with prunable_timestamps(rows.sparkSession):
-            conform(rows, table.schema).write.insertInto(self._qualified(table.name), True)
+            conformed.write.insertInto(self._qualified(table.name), overwrite=True)
+        self.mark_completed(table, _UNNAMED_RUN)
 
     def mark_completed(self, table: TableSpec, run_id: str) -> None:
-        """Note the run that has finished filling a table. The next overwrite erases the note."""
+        """Note the run that has finished filling a table. The next overwrite replaces the note."""
         self._run_note(table).write_text(run_id)
 
     def completed_by(self, table: TableSpec) -> str:
@@ -145,8 +156,11 @@ class Warehouse:
         self.create_namespace()
         return self.spark.catalog.getDatabase(self.namespace).locationUri
 
+    def _is_declared(self, table: TableSpec) -> bool:
+        return self.spark.catalog.tableExists(self._qualified(table.name))
+
     def _declare(self, table: TableSpec) -> None:
-        if not self.spark.catalog.tableExists(self._qualified(table.name)):
+        if not self._is_declared(table):
             self.create_tables([table])
 
     def _run_note(self, table: TableSpec) -> StoragePath:

@@ -9,13 +9,20 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollbell.functions.clock import ALLOWED_LATENESS, BUCKET, arrived_late, bucket_of, in_window
+from tollbell.functions.clock import (
+    ALLOWED_LATENESS,
+    BUCKET,
+    EPOCH,
+    arrived_late,
+    bucket_of,
+    in_window,
+)
 from tollbell.functions.measures import kpi_sums, sums
 from tollbell.functions.scoring import THRESHOLD
 from tollbell.operators.anomalies import attach_baseline, baseline_scores, metric_totals
@@ -139,7 +146,8 @@ class WatermarkedKpiBuckets(LiveTable):
     """The cells of `KpiBuckets` from Spark's own window state, for feeds that keep arrival order.
 
     It holds only the open buckets and never rewrites a file. The price is that a payment which is
-    delivered after its bucket has closed is dropped, even if its `ingest_ts` was in time.
+    delivered after its bucket has closed is dropped, even if its `ingest_ts` was in time. So is
+    one dated before 1970, where Spark's watermark begins.
     """
 
     settings = STATE_ON_DISK
@@ -167,4 +175,4 @@ class WatermarkedKpiBuckets(LiveTable):
 
 
 def _moment(epoch_seconds: int) -> datetime:
-    return datetime.fromtimestamp(epoch_seconds, timezone.utc)
+    return EPOCH + timedelta(seconds=epoch_seconds)
