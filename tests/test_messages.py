@@ -1,6 +1,7 @@
 """Parsing and loading of raw messages. Every payload here is made up, most of them broken."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, frame, records, rows
 from tollbell.operators.messages import check_messages
@@ -103,6 +104,13 @@ def test_overlapping_loads_add_each_record_once(spark, tmp_path):
     ]
 
 
+def test_a_repaired_record_can_be_replayed_from_the_quarantine(spark, tmp_path):
+    loader = FeedLoader(spark, tmp_path, "payments")
+    loader.load(landing(spark, [payload()[:-1]]))
+    loader.load(loader.quarantine.read().withColumn("payload", F.concat("payload", F.lit("}"))))
+    assert rows(loader.table.read(), "record_id", "user_id") == [(0, "ann")]
+
+
 def test_the_quarantine_is_split_by_reason_and_a_rerun_adds_nothing(spark, messy_dir, tmp_path):
     sizes = [quarantine_records(spark, messy_dir, out_dir=tmp_path).count() for _ in range(2)]
     assert sizes[0] == sizes[1]

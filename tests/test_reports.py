@@ -2,15 +2,18 @@
 
 import json
 import re
+import sys
+from types import SimpleNamespace
 
 import pytest
 
-from tests.support import at, records, run_sql
+from tests.support import at, frame, records, run_sql, window
 from tollbell.operators import narratives
 from tollbell.operators.evidence import SECTIONS
 from tollbell.operators.reports import OPEN_ITEM
 from tollbell.plans import reporting
 from tollbell.plans.catalog import defining_sql
+from tollbell.schemas import REVIEW_WINDOWS
 
 HEADINGS = [
     "What happened",
@@ -86,29 +89,40 @@ def test_without_a_model_every_card_is_explained_plainly(spark, messy_dir):
         assert card["citation"].startswith(("gold_kpi_5m", "silver_payments"))
 
 
-def test_a_models_reply_is_used_only_where_it_names_the_segment(spark):
+def test_a_model_is_found_by_name_and_words_the_cards(spark, messy_dir, monkeypatch):
+    def repeat_findings(prompts):
+        return [json.dumps(re.findall(r"^\d\. .*", prompt, re.MULTILINE)) for prompt in prompts]
+
+    monkeypatch.setitem(sys.modules, "parrot", SimpleNamespace(reply=repeat_findings))
+    told = records(reporting.root_cause_narratives(spark, messy_dir, model="parrot:reply"))
+    assert {card["written_by"] for card in told} == {"model"}
+    assert all(card["explanation"].startswith(f"{card['rank']}. ") for card in told)
+
+
+def test_only_grounded_explanations_are_used(spark):
+    # The replies are made up for the test.
+    replies = [
+        '```json\n["EAST had 2.0 too many failures."]\n```',
+        '["Sunspots did it."]',
+        '["EAST lost 987 players."]',
+        "I would rather not.",
+        None,
+    ]
+    ids = range(len(replies))
     cards = spark.createDataFrame(
-        [
-            (w, rank, "region", name, 2.0, "t", "Act", None)
-            for w in (1, 2)
-            for rank, name in ((1, "EAST"), (2, "WEST"))
-        ],
+        [(n, 1, "region", "EAST", 2.0, "gold_kpi_5m", "Act", None) for n in ids],
         "window_id long, rank int, family string, segment string, excess_failures double, "
         "source_table string, mitigation string, follow_up string",
     )
     evidence = spark.createDataFrame(
-        [(1, *["sound"] * 5), (2, *["odd"] * 5)], ["window_id", *SECTIONS]
-    )
-    windows = spark.createDataFrame(
-        [(w, at(), at(hours=1)) for w in (1, 2)], ["window_id", "window_start", "window_end"]
+        [(n, *[f"case {n}"] * 5) for n in ids], ["window_id", *SECTIONS]
     )
+    windows = frame(spark, REVIEW_WINDOWS, [window(n, at(), at(hours=1)) for n in ids])
 
-    # The replies are made up for the test.
     def model(prompts):
-        reply = json.dumps(["EAST broke.", "Sunspots did it."])
-        return [reply if "sound" in prompt else "I would rather not." for prompt in prompts]
+        return [replies[int(re.search(r"case (\d)", prompt)[1])] for prompt in prompts]
 
     told = records(narratives.root_cause_narratives(cards, evidence, windows, model))
     by_model = [(c["window_id"], c["explanation"]) for c in told if c["written_by"] == "model"]
-    assert by_model == [(1, "EAST broke.")]
-    assert len(told) == 4 and all(card["segment"] in card["explanation"] for card in told)
+    assert by_model == [(0, "EAST had 2.0 too many failures.")]
+    assert len(told) == len(replies) and all("EAST" in card["explanation"] for card in told)

@@ -141,6 +141,23 @@ def test_a_late_event_moves_a_players_first_bucket(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("horizon, counted", [(None, 3), ("1 day", 2)])
+def test_only_a_horizon_makes_old_rollout_windows_final(spark, tmp_path, horizon, counted):
+    table = RolloutRates(spark, tmp_path / "out", horizon=horizon)
+    for batch in ([payment(at(days=2))], [payment(), payment(at(days=1, hours=1))]):
+        rates = table.run(stream_input(spark, deliver(tmp_path, PAYMENTS, batch), PAYMENTS))
+    assert rows(rates, "attempts") == [(1,)] * 3 * counted
+
+
+def test_superseded_profiles_are_cleared_away_in_turn(spark, tmp_path):
+    table = PlayerDevices(spark, tmp_path / "out", shards=2)
+    for minutes, model in ((5, "Old"), (9, "New"), (1, "Late"), (20, None), (21, None)):
+        deliver(tmp_path, GAME_EVENTS, [event(at(minutes=minutes), device_model=model)])
+    profiles = table.run(stream_input(spark, tmp_path, GAME_EVENTS, files_per_batch=1))
+    assert rows(profiles, "first_seen", "n_events", "device_model") == [(at(minutes=1), 5, "New")]
+    assert table.table.read().count() <= 1 + table.shards
+
+
 def steady_baseline(spark):
     slots = [("Pay", h, m, 0.9, 0.1) for h in range(24) for m in range(0, 60, 5)]
     return spark.createDataFrame(

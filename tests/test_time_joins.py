@@ -90,6 +90,14 @@ def test_only_keys_with_many_rows_are_hot(spark):
     assert skew.hot_key_test(keys.where("key >= 0")) is None
 
 
+@pytest.mark.parametrize("limit, kept", [(2, {"a", None}), (1, {"a", "b", None})])
+def test_narrowing_never_loses_a_wanted_row(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", limit)
+    table = spark.createDataFrame([("a",), ("b",), (None,)], "key string")
+    narrowed = joins.narrowed_to(table, table.where("NOT key <=> 'b'"))
+    assert {key for (key,) in rows(narrowed)} == kept
+
+
 def test_many_copies_are_expanded_in_several_tasks(spark):
     copies = {"one": 1, "a chunk": skew.COPIES_PER_CHUNK, None: 40 * skew.COPIES_PER_CHUNK + 1}
     expanded = skew.expand_copies(spark.createDataFrame(copies.items(), "key string, copies long"))

@@ -166,15 +166,15 @@ def trailing_scores(
             "n_history": F.count("actual").over(history),
         }
     )
-    judged = (F.col("n_history") >= min_history) & (F.col("pay_attempts") >= min_attempts)
-    scored = _scored(series, threshold, ticket, F.when(judged, z_score(min_std=min_std)))
+    scorable = (F.col("n_history") >= min_history) & (F.col("pay_attempts") >= min_attempts)
+    scored = _scored(series, threshold, ticket, F.when(scorable, z_score(min_std=min_std)))
     return scored.fillna({"is_anomaly": False}).select(*SCORE_COLUMNS, "n_history")
 
 
 def band_breaches(scores: DataFrame, deviations: float = THRESHOLD) -> DataFrame:
     """The scored success rates that lie below their baseline minus some deviations."""
-    judged = scores.where((F.col("metric") == RATE) & F.col("z_score").isNotNull())
-    banded = judged.withColumn("lower_bound", F.col("baseline") - deviations * F.col("std"))
+    scorable = scores.where((F.col("metric") == RATE) & F.col("z_score").isNotNull())
+    banded = scorable.withColumn("lower_bound", F.col("baseline") - deviations * F.col("std"))
     breaches = banded.where(clearly_below(F.col("actual"), F.col("lower_bound")))
     return breaches.select("bucket_5m", "actual", "baseline", "std", "lower_bound")
 
@@ -220,29 +220,36 @@ def clipped_baseline(kpi: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         .groupBy(*slot)
         .agg(F.sort_array(F.collect_list("remainder")).alias("ladder"), F.count("*").alias("n"))
     )
+    return ladders.withColumn("last", _last_pass(F.col("ladder"), threshold)).select(
+        *slot,
+        "last.kept.baseline",
+        "last.kept.std",
+        "last.kept.n_kept",
+        (F.col("n") - F.col("last.kept.n_kept")).alias("n_dropped"),
+        F.col("last.passes").alias("rounds"),
+    )
+
+
+def _last_pass(ladder: Column, threshold: float) -> Column:
+    """The statistics of what is `kept` in the end, and how many `passes` dropped something.
 
-    def drops(judge: Column, rung: Column) -> Column:
-        z = (rung["actual"] - judge["baseline"]) / F.greatest(judge["std"], F.lit(MIN_STD))
+    Each rung of the ladder is a value with the statistics of itself and all higher values.
+    """
+
+    def drops(kept: Column, rung: Column) -> Column:
+        z = (rung["actual"] - kept["baseline"]) / F.greatest(kept["std"], F.lit(MIN_STD))
         return clearly_below(z, -threshold)
 
-    def new_pass(rung: Column, passes: Column) -> Column:
+    def pass_from(rung: Column, passes: Column) -> Column:
         counted = passes + drops(rung, rung).cast("int")
-        return F.struct(rung.alias("judge"), counted.alias("passes"))
+        return F.struct(rung.alias("kept"), counted.alias("passes"))
 
-    def climb(state: Column, rung: Column) -> Column:
-        judge = state["judge"]
-        first_survivor = drops(judge, judge) & ~drops(judge, rung)
-        return F.when(first_survivor, new_pass(rung, state["passes"])).otherwise(state)
+    def climb(current: Column, rung: Column) -> Column:
+        kept = current["kept"]
+        first_survivor = drops(kept, kept) & ~drops(kept, rung)
+        return F.when(first_survivor, pass_from(rung, current["passes"])).otherwise(current)
 
-    last = F.aggregate("ladder", new_pass(F.col("ladder")[0], F.lit(0)), climb)
-    return ladders.select(*slot, "n", F.inline(F.array(last))).select(
-        *slot,
-        "judge.baseline",
-        "judge.std",
-        "judge.n_kept",
-        (F.col("n") - F.col("judge.n_kept")).alias("n_dropped"),
-        F.col("passes").alias("rounds"),
-    )
+    return F.aggregate(ladder, pass_from(ladder[0], F.lit(0)), climb)
 
 
 def _scored(

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tollbell.functions.clock import Instant, in_window, instant
 from tollbell.functions.measures import rounded_rate, succeeded, success_counts, sum_if, sums
 from tollbell.operators.asof import BACKWARD, asof_join
+from tollbell.operators.joins import narrowed_to
+from tollbell.sources.scratch import materialize
 
 PROFILE_COLUMNS = ("device_model", "platform", "app_version")
 
@@ -39,9 +41,10 @@ def slice_by_device(
     Both sides are reduced to one row per player before they are joined.
     """
     inside = payments.where(in_window("event_ts", start, end))
-    payers = inside.groupBy("user_id").agg(*success_counts())
+    payers = materialize(inside.groupBy("user_id").agg(*success_counts()))
     known = events.where((F.col("event_ts") < instant(end)) & F.col("device_model").isNotNull())
-    devices = known.groupBy("user_id").agg(latest_known("device_model"))
+    theirs = narrowed_to(known, payers.select("user_id"))
+    devices = theirs.groupBy("user_id").agg(latest_known("device_model"))
     models = payers.join(devices, "user_id", "left").groupBy("device_model")
     rated = models.agg(*sums("attempts", "success")).select("*", rounded_rate())
     return rated.orderBy("pay_success_rate", "device_model")

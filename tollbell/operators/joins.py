@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The most rows of keys and times that are ever sent to every executor: some tens of megabytes.
+# The most rows of ids and times, or bare hashes, that every executor is sent: tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_HASHES = 1_000_000
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
@@ -17,13 +18,16 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match one of some distinct keys, or all rows if the keys are too many.
+    """At least the rows that match one of some distinct keys; all rows if the keys are too many.
 
-    It is a shortcut before work that would be right on all rows, and never shuffles them.
+    It is a shortcut before work that would be right on all rows, and never shuffles them. Only
+    hashes are broadcast, so the count bounds the size however long the keys are.
     """
-    if keys.count() > MAX_BROADCAST_ROWS:
+    if keys.count() > MAX_BROADCAST_HASHES:
         return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    digest = F.xxhash64(*keys.columns)
+    wanted = F.broadcast(keys.select(digest.alias("_wanted")))
+    return rows.join(wanted, digest == F.col("_wanted"), "left_semi")
 
 
 def null_safe_join(

@@ -1,7 +1,8 @@
 """Root-cause cards in prose, optionally written by a language model that the caller supplies.
 
-The model only words the explanation. Ranks, numbers, citations and actions come from the data,
-and a reply that does not name its card's segment is discarded in favour of a plain sentence.
+The model only words the explanation. Ranks, numbers, citations and actions come from the data.
+An explanation that does not name its card's segment, or quotes a number that the model was not
+given, is discarded in favour of a plain sentence.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbell.functions.clock import second_text
@@ -20,6 +21,7 @@ from tollbell.sources.scratch import materialize
 
 # Takes a batch of prompts and returns one reply for each. It runs on the executors.
 LanguageModel = Callable[[list[str]], Sequence[str | None]]
+PROMPTS_PER_CALL = 16
 
 PROMPT_TEMPLATE = """\
 Help an on-call engineer understand payment failures from {start} to {end} UTC.
@@ -46,7 +48,7 @@ Error codes (code|attempts):
 </data>
 
 Reply with a JSON array of strings and nothing else: for each ranked finding, in order, one or two
-sentences that repeat its segment exactly and quote the numbers that support it.
+sentences that repeat its segment exactly and quote, as given, the numbers that support it.
 """
 
 
@@ -81,8 +83,7 @@ def root_cause_narratives(
     else:
         replies = _ask(prompts, model)
 
-    offered = F.get(F.from_json("reply", "array<string>"), F.col("rank") - 1)
-    accepted = F.when(F.contains(offered, F.col("segment")), offered)
+    accepted = F.col("accepted")
     subject = F.when(F.col("family") == "error_code", "Error code").otherwise(
         F.format_string("The %s slice", "family")
     )
@@ -102,6 +103,7 @@ def root_cause_narratives(
     return (
         cards.join(bounds_of(windows), "window_id")
         .join(replies, "window_id")
+        .withColumn("accepted", _grounded_explanation())
         .select(
             "window_id",
             "rank",
@@ -118,12 +120,26 @@ def root_cause_narratives(
     )
 
 
+def _grounded_explanation() -> Column:
+    """A card's part of the reply, if it passes the checks. Text around the array is ignored."""
+
+    def numbers(text: Column | str) -> Column:
+        return F.regexp_extract_all(text, F.lit(r"\d+(?:\.\d+)*"), 0)
+
+    explanations = F.from_json(F.regexp_extract("reply", r"(?s)\[.*\]", 0), "array<string>")
+    offered = F.get(explanations, F.col("rank") - 1)
+    invented = F.array_except(numbers(offered), numbers("prompt"))
+    return F.when(F.contains(offered, F.col("segment")) & (F.size(invented) == 0), offered)
+
+
 def _ask(prompts: DataFrame, model: LanguageModel) -> DataFrame:
     """Prompts with the model's `reply`, stored so that no later action asks again."""
 
     def answer(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in chunks:
-            yield chunk.assign(reply=list(model(chunk["prompt"].tolist())))
+            for start in range(0, len(chunk), PROMPTS_PER_CALL):
+                batch = chunk.iloc[start : start + PROMPTS_PER_CALL]
+                yield batch.assign(reply=list(model(batch["prompt"].tolist())))
 
     answered = prompts.withColumn("reply", F.lit(None).cast("string")).schema
     spread_out = prompts.repartition(prompts.sparkSession.sparkContext.defaultParallelism)

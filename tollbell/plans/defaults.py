@@ -17,5 +17,5 @@ LOADED_UNTIL = "2025-03-05 00:00"
 BACKFILL_FIRST_DAY = "2025-03-04"
 BACKFILL_LAST_DAY = "2025-03-05"
 
-# Models learn from the payments before this time and are judged on the others.
+# Models learn from the payments before this time and are measured on the others.
 TRAINED_UNTIL = "2025-02-27 00:00"

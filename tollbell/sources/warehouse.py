@@ -132,6 +132,8 @@ class Warehouse:
         if self.completed_by(table) == _UNFINISHED:
             raise IncompleteTableError(f"The last write to {table.name} has not finished")
         self._declare(table)
+        # Another application may have replaced the files since this session last listed them.
+        self.spark.catalog.refreshTable(self._qualified(table.name))
         return self.spark.table(self._qualified(table.name))
 
     def overwrite(self, table: TableSpec, rows: DataFrame) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,11 +13,12 @@ from tollbell.sources.files import join_path
 from tollbell.sources.folder_table import FolderTable
 from tollbell.sources.scratch import cached
 
-# State with a row per player outgrows the executors' heap.
-STATE_ON_DISK = {
+# State can outgrow the executors' heap, and a batch changes only a little of it.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -29,7 +29,6 @@ class LiveTable(ABC):
     """
 
     output_mode = "append"
-    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -52,7 +51,7 @@ class LiveTable(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", join_path(self.folder, "checkpoint"))
-        with scoped_settings(self.spark, {**self.settings, **_state_partitions(self.spark)}):
+        with scoped_settings(self.spark, _STATE_ON_DISK | _state_partitions(self.spark)):
             return self.sink(writer).start()
 
     def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:

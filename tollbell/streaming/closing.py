@@ -30,7 +30,7 @@ from tollbell.operators.kpi import KPI_SUMS, cells_from_payers
 from tollbell.schemas import DIMENSIONS, GOLD_ANOMALY, GOLD_KPI, KPI_CELL_KEY, TableSpec, columns
 from tollbell.sources.files import StoragePath, join_path
 from tollbell.sources.scratch import cached
-from tollbell.streaming.base import STATE_ON_DISK, LiveTable, MergedTable
+from tollbell.streaming.base import LiveTable, MergedTable
 
 
 class ClosingBuckets(MergedTable):
@@ -150,8 +150,6 @@ class WatermarkedKpiBuckets(LiveTable):
     one dated before 1970, where Spark's watermark begins.
     """
 
-    settings = STATE_ON_DISK
-
     def __init__(self, spark: SparkSession, folder: str, lateness: int = ALLOWED_LATENESS) -> None:
         super().__init__(spark, folder)
         self.lateness = lateness

@@ -1,7 +1,7 @@
 """Live success rates from streaming aggregations: per rollout, and as incidents per provider.
 
-Every late payment counts, so there is no watermark. The state is two counters per window and
-segment: it grows with the calendar and not with the traffic.
+Every late payment counts, so by default there is no watermark. The state is two counters per window
+and segment: it grows with the calendar and not with the traffic.
 """
 
 from __future__ import annotations
@@ -23,18 +23,30 @@ _PROVIDER = columns(provider="string")
 
 
 class RolloutRates(MergedTable):
-    """Each version's success rate per platform over a window that slides by one bucket."""
+    """Each version's success rate per platform over a window that slides by one bucket.
+
+    With a `horizon` such as "7 days", windows that old are final and leave the state.
+    """
 
     key = columns(_SPAN, platform="string", app_version="string")
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, length: int = 15 * MINUTE) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        length: int = 15 * MINUTE,
+        horizon: str | None = None,
+    ) -> None:
         super().__init__(spark, folder)
         self.length = length
+        self.horizon = horizon
         schema = columns(self.key, attempts="bigint", success="bigint", pay_success_rate="double")
         self.table = self.daily_table("rollout_rates", schema, "window_start")
 
     def changes(self, payments: DataFrame) -> DataFrame:
+        if self.horizon:
+            payments = payments.withWatermark("event_ts", self.horizon)
         window = F.window("event_ts", f"{self.length} seconds", f"{BUCKET} seconds")
         counts = payments.groupBy(window, "platform", "app_version").agg(*success_counts())
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
