@@ -48,6 +48,14 @@ def test_time_literals_are_exact_in_any_year(spark, time):
     assert rows(spark.range(1).select(clock.instant(time))) == [(at(time),)]
 
 
+@pytest.mark.parametrize("max_gaps, kept", [(9, [1, 2, 3, 5, 9]), (1, [1, 2, 3, 4, 5, 9])])
+def test_a_covering_filter_drops_the_longest_gaps_and_nothing_inside(spark, max_gaps, kept):
+    day = clock.DAY * clock.MICROS
+    spans = [(first * day, end * day) for first, end in ((9, 10), (1, 4), (2, 3), (5, 6))]
+    days = spark.range(12).withColumn("ts", F.timestamp_micros(F.col("id") * day))
+    assert [n for n, _ in rows(days.where(clock.covering("ts", spans, max_gaps)))] == kept
+
+
 def test_a_row_is_late_from_ten_minutes_after_its_bucket_ends(spark):
     arrivals = [at(minutes=-1), at(minutes=15, microseconds=-1), at(minutes=15)]
     payments = frame(spark, PAYMENTS, [payment(at(minutes=4), ingest_ts=ts) for ts in arrivals])

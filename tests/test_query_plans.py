@@ -33,6 +33,10 @@ def test_the_window_reaches_the_scan(plan_of, name):
     )
 
 
+def test_the_gaps_between_releases_reach_the_scan(plan_of):
+    assert re.search(r"PushedFilters: .*Or\(LessThan\(event_ts", plan_of("release_impact"))
+
+
 def test_scoring_reads_three_columns_once_and_shuffles_only_sums(plan_of):
     plan = plan_of("anomaly_scores")
     assert re.findall(r"ReadSchema: struct<(.*)>", plan) == [

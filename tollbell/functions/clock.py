@@ -6,6 +6,8 @@ Lengths of time are whole seconds.
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
@@ -42,9 +44,14 @@ def parse_instant(value: Instant) -> datetime:
     return value.astimezone(timezone.utc)
 
 
+def epoch_micros(value: Instant) -> int:
+    """The microseconds from the epoch to a time."""
+    return (parse_instant(value) - EPOCH) // timedelta(microseconds=1)
+
+
 def instant(value: Instant) -> Column:
     """A timestamp literal, which a scan can use to skip files."""
-    return F.timestamp_micros(F.lit((parse_instant(value) - EPOCH) // timedelta(microseconds=1)))
+    return F.timestamp_micros(F.lit(epoch_micros(value)))
 
 
 def in_window(ts: str, start: Instant, end: Instant) -> Column:
@@ -52,6 +59,29 @@ def in_window(ts: str, start: Instant, end: Instant) -> Column:
     return (F.col(ts) >= instant(start)) & (F.col(ts) < instant(end))
 
 
+def covering(ts: str, spans: Iterable[tuple[int, int]], max_gaps: int = 16) -> Column:
+    """A filter that lets a scan skip files, and keeps every time in some spans of epoch micros.
+
+    It rules out what lies before and after them, and their longest gaps of half a day or more.
+    """
+    spans = sorted(spans)
+    if not spans:
+        return F.lit(False)
+    gaps, reached = [], spans[0][0]
+    for start, end in spans:
+        if start - reached >= DAY * MICROS // 2:
+            gaps.append((reached, start))
+        reached = max(reached, end)
+
+    def before(micros: int) -> Column:
+        return F.col(ts) < F.timestamp_micros(F.lit(micros))
+
+    covered = ~before(spans[0][0]) & before(reached)
+    for start, end in heapq.nlargest(max_gaps, gaps, key=lambda gap: gap[1] - gap[0]):
+        covered &= before(start) | ~before(end)
+    return covered
+
+
 def period_number(ts: Column | str, seconds: int) -> Column:
     """The number of whole periods of that length between the epoch and a time."""
     return F.floor(F.unix_seconds(ts) / seconds)

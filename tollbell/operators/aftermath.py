@@ -10,9 +10,8 @@ from tollbell.functions.measures import failed, sum_if
 from tollbell.functions.scoring import comparable
 from tollbell.operators.asof import FORWARD, asof_join
 from tollbell.operators.causes import window_cells
-from tollbell.operators.checkouts import with_retry
+from tollbell.operators.checkouts import RETRY_TIME, with_retry
 from tollbell.operators.intervals import join_windows
-from tollbell.operators.joins import narrowed_to
 from tollbell.sources.scratch import materialize
 
 # The normal quantile of a two-sided 95% confidence interval.
@@ -54,7 +53,10 @@ def incident_costs(incidents: DataFrame, payments: DataFrame) -> DataFrame:
     """
     inside = join_windows(payments.where(failed()), incidents.select(*_SPAN))
     failures = materialize(inside.select("window_start", "user_id", "amount", "event_ts"))
-    followed = with_retry(failures, narrowed_to(payments, failures.select("user_id").distinct()))
+    with_grace = incidents.select(
+        "window_start", shift("window_end", RETRY_TIME).alias("window_end")
+    )
+    followed = with_retry(failures, join_windows(payments, with_grace))
     recovered = F.col("match_ts").isNotNull()
     amounts = (
         followed.withColumn("money", F.col("amount") * F.col("copies"))

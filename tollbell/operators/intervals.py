@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollbell.functions.clock import DAY, HOUR, floor_time, period_number, shift
+from tollbell.functions.clock import DAY, HOUR, covering, day_of, floor_time, period_number, shift
 from tollbell.operators import joins
 from tollbell.sources.scratch import materialize
 
@@ -77,14 +77,15 @@ class _HourIndex:
     def __init__(self, windows: DataFrame, facts: DataFrame, ts: str) -> None:
         windows = _non_empty(windows)
         first, last = period_number("window_start", HOUR), period_number(_last_instant(), HOUR)
-        extent = windows.agg(
-            F.min(F.unix_micros("window_start")),
-            F.max(F.unix_micros("window_end")),
-            F.sum(last - first + 1),
+        days = windows.groupBy(day_of("window_start")).agg(
+            F.min(F.unix_micros("window_start")).alias("start"),
+            F.max(F.unix_micros("window_end")).alias("end"),
+            F.sum(last - first + 1).alias("hours"),
         )
-        start, end, size = extent.fillna(0).first()
-        start, end = (F.timestamp_micros(F.lit(edge)) for edge in (start, end))
-        self.in_reach = (F.col(ts) >= start) & (F.col(ts) < end)
+        # One row per calendar day, however many windows there are.
+        extents = days.drop("day").collect()
+        size = sum(extent.hours for extent in extents)
+        self.in_reach = covering(ts, [(extent.start, extent.end) for extent in extents])
         self.entries = windows.withColumn("_hour", F.explode(F.sequence(first, last)))
 
         if size > joins.MAX_BROADCAST_ROWS:

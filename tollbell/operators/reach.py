@@ -56,6 +56,7 @@ def affected_players(payments: DataFrame, windows: DataFrame) -> DataFrame:
     )
     successes = payments.where(succeeded()).select("user_id", F.col("event_ts").alias("match_ts"))
     players = materialize(players)
-    theirs = narrowed_to(successes, players.select("user_id").distinct())
+    later = successes.where(F.col("match_ts") > players.agg(F.min("last_fail_ts")).scalar())
+    theirs = narrowed_to(later, players.select("user_id").distinct())
     followed = asof_join(players, theirs, ["user_id"], FORWARD, ts="last_fail_ts", strict=True)
     return followed.select(*players.columns, F.col("match_ts").alias("next_success_ts"))

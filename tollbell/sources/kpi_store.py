@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbell.functions.clock import DAY, Instant, bucket_of, instant, parse_instant, shift
+from tollbell.functions.clock import (
+    DAY,
+    MICROS,
+    Instant,
+    bucket_of,
+    covering,
+    epoch_micros,
+    instant,
+    parse_instant,
+)
 from tollbell.functions.measures import kpi_sums
 from tollbell.operators.joins import narrowed_to, null_safe_join
 from tollbell.operators.kpi import cells_from_payers, kpi_buckets
@@ -50,7 +60,7 @@ class KpiStore:
             days = self.table.partitions_of(touched)
             if not days:
                 return
-            nearby = _on_days(payments, min(days), max(days)).select("*", bucket_of())
+            nearby = _on_days(payments, days).select("*", bucket_of())
             nearby = narrowed_to(nearby, touched.select("bucket_5m").distinct())
             action = F.when(F.bool_and("is_new"), "inserted").otherwise("updated")
             payers = nearby.groupBy(*KPI_CELL_KEY.names, "user_id").agg(
@@ -66,13 +76,14 @@ class KpiStore:
         if first > last:
             raise ValueError(f"The first day, {first}, is after the last, {last}")
         days = [str(first + timedelta(days=n)) for n in range((last - first).days + 1)]
-        self.table.replace_partitions(days, _built(_on_days(payments, first, last)))
+        self.table.replace_partitions(days, _built(_on_days(payments, days)))
 
 
 def _built(payments: DataFrame) -> DataFrame:
     return kpi_buckets(payments).withColumn("merge_action", F.lit("kept"))
 
 
-def _on_days(payments: DataFrame, first_day: Instant, last_day: Instant) -> DataFrame:
-    time = F.col("event_ts")
-    return payments.where((time >= instant(first_day)) & (time < shift(instant(last_day), DAY)))
+def _on_days(payments: DataFrame, days: Collection[str]) -> DataFrame:
+    """The payments of some days: exactly those if the days are consecutive, else at least those."""
+    spans = [(start, start + DAY * MICROS) for start in map(epoch_micros, days)]
+    return payments.where(covering("event_ts", spans))
