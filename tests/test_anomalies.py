@@ -6,7 +6,7 @@ import statistics
 import pytest
 
 from tests.support import assert_same_rows, at, records, rows
-from tollbell.operators import anomalies, incidents
+from tollbell.operators import aftermath, anomalies, incidents
 
 NORMAL, BAD = (100.0, 4, 4), (40.0, 4, 2)
 
@@ -99,6 +99,19 @@ def test_filtering_incidents_by_time_does_not_cut_them_short(spark):
     assert rows(still_open, "window_start", "n_buckets") == [(at(days=11), 3)]
 
 
+def test_recovery_waits_for_three_calm_buckets_in_a_row(spark):
+    z_scores = [-4.0, -2.0, 0.0, 0.0, None, 0.0, -1.0, 2.0, -5.0, 0.0]
+    scores = spark.createDataFrame(
+        [(at(minutes=5 * n), z, z < -3, 1.0) for n, z in enumerate(z_scores) if z is not None],
+        ["bucket_5m", "z_score", "is_anomaly", "impact_estimated"],
+    )
+    recovery = aftermath.incident_recovery(incidents.incident_windows(scores), scores)
+    assert sorted(rows(recovery, "window_start", "minutes_to_recover")) == [
+        (at(), 25),
+        (at(minutes=40), None),
+    ]
+
+
 def test_trailing_history_is_calendar_days_not_rows(spark):
     kpi = kpi_of(spark, {at(): [NORMAL] * 5 + [None] + [NORMAL] * 3 + [BAD]})
     revenue = last_day(anomalies.trailing_scores(kpi))["revenue"]

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, at, frame, payment, rows
-from tollbell.plans.tables import upsert_late_kpi
+from tollbell.plans.tables import stale_kpi_days, upsert_late_kpi
 from tollbell.schemas import PAYMENTS, columns
 from tollbell.sources.folder_table import FolderTable
 from tollbell.sources.kpi_store import KpiStore
-from tollbell.sources.scratch import scratch_folder, shared_root
+from tollbell.sources.scratch import materialize, scratch_folder, shared_root
 
 SCHEMA = columns(ts="timestamp!", name="string", n="bigint")
 TODAY, TOMORROW = "2025-03-04", "2025-03-05"
@@ -90,6 +90,7 @@ def test_merging_late_payments_twice_changes_nothing(spark, messy_dir, tmp_path)
     again = upsert_late_kpi(spark, messy_dir, out_dir=tmp_path)
     assert_matches_sql(again, "upsert_late_kpi", messy_dir)
     assert set(rows(again, "merge_action")) == {("kept",), ("inserted",), ("updated",)}
+    assert stale_kpi_days(spark, messy_dir, out_dir=tmp_path).isEmpty()
 
 
 def test_a_backfill_replaces_its_own_days_only(spark, tmp_path):
@@ -110,6 +111,14 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_materialized_rows_are_files_in_the_shared_folder_and_not_cached_blocks(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.glob("*/rdd-*"))
+    kept = materialize(spark.range(5))
+    assert set(root.glob("*/rdd-*")) - before
+    assert not kept.is_cached and kept.count() == 5
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

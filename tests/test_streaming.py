@@ -123,16 +123,39 @@ def test_a_bucket_closes_ten_minutes_after_its_end(spark, tmp_path):
     assert attempts == [[], [], [], [(at(), 1)], [(at(), 2)]]
 
 
-def test_a_late_failure_joins_two_runs_across_midnight(spark, tmp_path):
+@pytest.mark.parametrize("split_by", ["day", "hour"])
+def test_a_late_failure_joins_two_runs_across_midnight(spark, tmp_path, split_by):
     times = [at("2025-03-04 23:50", minutes=minutes) for minutes in (0, 5, 10, 15)]
     batches = [failure(times[0]), failure(times[1]), failure(times[3])], [], [failure(times[2])]
-    assert list(feed(FailureBursts(spark, tmp_path), PAYMENTS, *batches)) == [
+    assert list(feed(FailureBursts(spark, tmp_path, split_by), PAYMENTS, *batches)) == [
         [],
         [],
         [("ann", times[0], times[3], 4, 40.0)],
     ]
 
 
+@pytest.mark.parametrize("split_by", ["day", "hour"])
+def test_an_attempt_is_answered_across_midnight_by_ever_earlier_payments(spark, tmp_path, split_by):
+    started = "2025-03-04 23:59:30"
+    steps = [
+        ([], [payment(at(started, seconds=61))], []),
+        ([event(at(started), "purchase_attempt")], [], [("unanswered", None)]),
+        ([], [payment(at(started, seconds=60))], [("paid", 60)]),
+        ([], [failure(at(started, seconds=40))], [("not_paid", 40)]),
+    ]
+    table = AttemptOutcomes(spark, tmp_path, split_by)
+    for batch_id, (events, payments, expected) in enumerate(steps):
+        batch = table.changes(frame(spark, GAME_EVENTS, events), frame(spark, PAYMENTS, payments))
+        table.merge(batch, batch_id)
+        assert rows(table.read(), "outcome", "wait_seconds") == expected
+
+
+def test_a_table_cannot_be_resumed_under_another_split(spark, tmp_path):
+    list(feed(FailureBursts(spark, tmp_path, "hour"), PAYMENTS, [failure()]))
+    with pytest.raises(ValueError, match="not split by day"):
+        FailureBursts(spark, tmp_path)
+
+
 def test_a_late_event_moves_a_players_first_bucket(spark, tmp_path):
     later = at(minutes=5)
     assert list(feed(ActiveUsers(spark, tmp_path), GAME_EVENTS, [event(later)], [event()])) == [

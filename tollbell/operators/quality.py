@@ -17,6 +17,7 @@ from tollbell.functions.clock import (
     seconds_between,
 )
 from tollbell.functions.measures import failed, succeeded, sums
+from tollbell.operators.kpi import bucket_sums
 from tollbell.schemas import DIMENSIONS, SILVER_PAYMENTS
 
 
@@ -69,3 +70,20 @@ def late_row_audit(tables: Mapping[str, DataFrame], lateness: int = ALLOWED_LATE
         *sums("early_rows"),
         F.max("max_delay_seconds").alias("max_delay_seconds"),
     )
+
+
+def stale_kpi_days(kpi: DataFrame, payments: DataFrame) -> DataFrame:
+    """The days on which stored KPI cells and the payments disagree, and so need a backfill.
+
+    They are compared bucket by bucket, so that errors in opposite directions cannot cancel out.
+    """
+    counts = ["pay_attempts", "pay_success"]
+    stored = kpi.select("bucket_5m", *[(-F.col(name)).alias(name) for name in counts])
+    actual = bucket_sums(payments).select(*stored.columns)
+    differences = actual.unionByName(stored).groupBy("bucket_5m").agg(*sums(*counts))
+    stale = differences.where((F.col("pay_attempts") != 0) | (F.col("pay_success") != 0))
+    return stale.groupBy(day_of("bucket_5m")).agg(
+        F.count("*").alias("stale_buckets"),
+        F.sum("pay_attempts").alias("missing_attempts"),
+        F.sum("pay_success").alias("missing_success"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tollbell.functions.clock import instant, parse_instant
 from tollbell.functions.scoring import THRESHOLD, TICKET
-from tollbell.operators import cube, kpi
+from tollbell.operators import cube, kpi, quality
 from tollbell.plans import defaults
 from tollbell.plans.layers import current_payments, load_facts, rebuild_gold, store_kpi
 from tollbell.schemas import (
@@ -87,6 +87,18 @@ def upsert_late_kpi(
     return store.read()
 
 
+def stale_kpi_days(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    loaded_until: str = defaults.LOADED_UNTIL,
+) -> DataFrame:
+    """Reconcile the KPI table stored by day with the payments, and list the days to backfill."""
+    payments = read_input(spark, data_dir, PAYMENTS)
+    return quality.stale_kpi_days(_loaded_store(payments, out_dir, loaded_until).read(), payments)
+
+
 def backfill_kpi_days(
     spark: SparkSession,
     data_dir: str,

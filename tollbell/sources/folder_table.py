@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollbell.functions.clock import day_of
+from tollbell.functions.clock import day_of, second_text
 from tollbell.operators.joins import null_safe_join
 from tollbell.session import prunable_timestamps
 from tollbell.sources.files import StoragePath, join_path
@@ -26,8 +26,8 @@ _STAGING = "_staging"
 class FolderTable:
     """A Parquet folder with one subfolder per value of an expression over its columns.
 
-    Partitions are named by that value as text. They are days or a fixed number of shards, so a
-    list of them stays short however many rows there are.
+    Partitions are named by that value as text. They are days, hours or a fixed number of shards,
+    so a list of them does not grow with the number of rows.
     """
 
     def __init__(
@@ -44,6 +44,12 @@ class FolderTable:
         """A table split by the UTC day of a time column."""
         return cls(spark, path, schema, "day", day_of(ts))
 
+    @classmethod
+    def by_hour(cls, spark: SparkSession, path: str, schema: StructType, ts: str) -> FolderTable:
+        """A table split by the UTC hour of a time column, with names like `2025-03-04T10`."""
+        hour = F.translate(F.substring_index(second_text(ts), ":", 1), " ", "T")
+        return cls(spark, path, schema, "hour", hour)
+
     @classmethod
     def by_hash(
         cls, spark: SparkSession, path: str, schema: StructType, key: str, shards: int
@@ -62,9 +68,9 @@ class FolderTable:
         values = rows.select(self._partition.alias("value")).distinct()
         return {row[0] for row in values.select(F.col("value").cast("string")).collect()}
 
-    def partitions_since(self, day: str) -> set[str]:
-        """The stored days from a given one on."""
-        return {partition for partition in self.partitions() if partition >= day}
+    def partitions_since(self, first: str) -> set[str]:
+        """The stored days or hours from a given one on."""
+        return {partition for partition in self.partitions() if partition >= first}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions; other folders are not even listed."""

@@ -79,9 +79,19 @@ class MergedTable(LiveTable):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def daily_table(self, name: str, schema: StructType, ts: str = "bucket_5m") -> FolderTable:
-        """A table in this one's folder, split by the day of a time column."""
-        return FolderTable.by_day(self.spark, join_path(self.folder, name), schema, ts)
+    def time_table(
+        self, name: str, schema: StructType, ts: str = "bucket_5m", split_by: str = "day"
+    ) -> FolderTable:
+        """A table in this one's folder, split by the `day` or the `hour` of a time column."""
+        layouts = {"day": FolderTable.by_day, "hour": FolderTable.by_hour}
+        if split_by not in layouts:
+            raise ValueError(f"split_by must be one of {sorted(layouts)}, not {split_by!r}")
+        path = join_path(self.folder, name)
+        tables = {unit: layout(self.spark, path, schema, ts) for unit, layout in layouts.items()}
+        chosen = tables.pop(split_by)
+        if any(other.partitions() for other in tables.values()):
+            raise ValueError(f"{path} is not split by {split_by}; start again in a new folder")
+        return chosen
 
     def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Stateful queries turn adaptive execution off, but a merge is ordinary batch work.

@@ -2,6 +2,7 @@
 
 Spark's session windows and outer stream joins need a watermark and drop what falls behind it.
 Payments can be days late and all of them count, so these jobs merge against stored rows instead.
+A batch rewrites the partitions that it touches; on a busy feed, choose `split_by="hour"`.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbell.functions.clock import MINUTE, day_of, period_number, shift
+from tollbell.functions.clock import MINUTE, period_number, shift
 from tollbell.functions.measures import failed, succeeded, sums
 from tollbell.operators.checkouts import ANSWER_TIME, attempt_outcomes, purchase_attempts
 from tollbell.operators.joins import narrowed_to
@@ -30,14 +31,19 @@ class FailureBursts(MergedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, gap: int = 5 * MINUTE, min_failures: int = 3
+        self,
+        spark: SparkSession,
+        folder: str,
+        split_by: str = "day",
+        gap: int = 5 * MINUTE,
+        min_failures: int = 3,
     ) -> None:
         super().__init__(spark, folder)
         self.gap = gap
         self.min_failures = min_failures
         span = columns(_PLAYER, first_ts="timestamp!", last_ts="timestamp!")
         schema = columns(span, failures="bigint", failed_amount="double")
-        self.table = self.daily_table("failure_runs", schema, "last_ts")
+        self.table = self.time_table("failure_runs", schema, "last_ts", split_by)
 
     def changes(self, payments: DataFrame) -> DataFrame:
         failures = payments.where(failed()).select(
@@ -50,9 +56,10 @@ class FailureBursts(MergedTable):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._runs(batch)) as fresh:
-            reach = day_of(shift(F.min("first_ts"), -self.gap)).cast("string")
-            first_day = fresh.agg(reach).first()[0]
-            if first_day is None:
+            # A stored run can only join a fresh one if it ends at most one gap before its start.
+            reach = F.explode(F.array(shift("first_ts", -self.gap), "last_ts")).alias("last_ts")
+            touched = self.table.partitions_of(fresh.select(reach))
+            if not touched:
                 return
 
             def merged(stored: DataFrame) -> DataFrame:
@@ -60,8 +67,9 @@ class FailureBursts(MergedTable):
                 theirs = stored.join(players, "user_id", "left_semi").unionByName(fresh)
                 return stored.join(players, "user_id", "left_anti").unionByName(self._runs(theirs))
 
-            days = self.table.partitions_since(first_day) | self.table.partitions_of(fresh)
-            self.table.rewrite(days, merged, batch_id)
+            self.table.rewrite(
+                touched | self.table.partitions_since(min(touched)), merged, batch_id
+            )
 
     def read(self) -> DataFrame:
         return self.table.read().where(F.col("failures") >= self.min_failures)
@@ -77,14 +85,16 @@ class AttemptOutcomes(MergedTable):
     its own payments could answer.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, within: int = ANSWER_TIME) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, split_by: str = "day", within: int = ANSWER_TIME
+    ) -> None:
         super().__init__(spark, folder)
         self.within = within
         answers = columns(_PLAYER, payment_ts="timestamp!", paid="boolean!")
         attempt = columns(_PLAYER, attempt_ts="timestamp!")
         outcomes = columns(attempt, payment_ts="timestamp", outcome="string", wait_seconds="double")
-        self.answers = self.daily_table("answers", answers, "payment_ts")
-        self.table = self.daily_table("attempt_outcomes", outcomes, "attempt_ts")
+        self.answers = self.time_table("answers", answers, "payment_ts", split_by)
+        self.table = self.time_table("attempt_outcomes", outcomes, "attempt_ts", split_by)
 
     def changes(self, events: DataFrame, payments: DataFrame) -> DataFrame:
         time = F.col("event_ts")

@@ -54,8 +54,8 @@ class ClosingBuckets(MergedTable):
             pay_attempts="bigint",
             pay_success="bigint",
         )
-        self.partials = self.daily_table("partial_sums", partial_schema)
-        self.table = self.daily_table(self.result.name, self.result.schema)
+        self.partials = self.time_table("partial_sums", partial_schema)
+        self.table = self.time_table(self.result.name, self.result.schema)
 
     @abstractmethod
     def finish(self, partials: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ class RankedBuckets(MergedTable):
         super().__init__(spark, folder)
         cells = dict.fromkeys(self.cell_key, "string")
         counts = columns(bucket_5m="timestamp!", **cells, attempts="bigint", success="bigint")
-        self.counts = self.daily_table("counts", counts)
-        self.table = self.daily_table("ranking", self.schema)
+        self.counts = self.time_table("counts", counts)
+        self.table = self.time_table("ranking", self.schema)
 
     @abstractmethod
     def rank(self, counts: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ class RolloutRates(MergedTable):
         self.length = length
         self.horizon = horizon
         schema = columns(self.key, attempts="bigint", success="bigint", pay_success_rate="double")
-        self.table = self.daily_table("rollout_rates", schema, "window_start")
+        self.table = self.time_table("rollout_rates", schema, "window_start")
 
     def changes(self, payments: DataFrame) -> DataFrame:
         if self.horizon:
@@ -77,8 +77,8 @@ class ProviderIncidents(MergedTable):
         runs = columns(
             _PROVIDER, _SPAN, n_buckets="bigint", min_z="double", estimated_impact="double"
         )
-        self.flags = self.daily_table("flagged_buckets", flags)
-        self.table = self.daily_table("provider_incidents", runs, "window_end")
+        self.flags = self.time_table("flagged_buckets", flags)
+        self.table = self.time_table("provider_incidents", runs, "window_end")
 
     def changes(self, payments: DataFrame) -> DataFrame:
         return payments.groupBy(bucket_of(), "provider").agg(*success_counts())
