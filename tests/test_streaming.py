@@ -134,6 +134,16 @@ def test_a_late_failure_joins_two_runs_across_midnight(spark, tmp_path, split_by
     ]
 
 
+def test_a_late_failure_extends_a_long_run_and_rewrites_no_other_hour(spark, tmp_path):
+    long_run = [failure(at(minutes=minutes)) for minutes in range(0, 200, 5)]
+    bystander, late = failure(at(hours=1), user_id="bo"), failure(at(minutes=-5))
+    states = feed(FailureBursts(spark, tmp_path, "hour"), PAYMENTS, [*long_run, bystander], [late])
+    next(states)
+    untouched = set(tmp_path.glob("failure_runs/hour=2025-03-04T11/*"))
+    assert next(states) == [("ann", at(minutes=-5), at(minutes=195), 41, 410.0)]
+    assert untouched and all(path.exists() for path in untouched)
+
+
 @pytest.mark.parametrize("split_by", ["day", "hour"])
 def test_an_attempt_is_answered_across_midnight_by_ever_earlier_payments(spark, tmp_path, split_by):
     started = "2025-03-04 23:59:30"

@@ -47,9 +47,11 @@ def root_causes(payments: DataFrame, windows: DataFrame, days: int = HISTORY_DAY
     """
     cells = failure_history(payments, windows, [*DIMENSIONS, "error_code"], days)
     groups = (
-        per_slice(cells.repartition("window_id"), FAMILIES, "family")
+        per_slice(cells, FAMILIES, "family")
         .groupBy("window_id", "family", "values")
         .agg(*sums(*FAILURE_TALLIES))
+        # One shuffle then serves the totals and both rankings.
+        .repartition("window_id")
     )
     whole = Window.partitionBy("window_id", "family")
     is_code = F.col("family") == "error_code"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbell.functions.clock import MINUTE, period_number, shift
+from tollbell.functions.clock import HOUR, MINUTE, period_number, shift
 from tollbell.functions.measures import failed, succeeded, sums
 from tollbell.operators.checkouts import ANSWER_TIME, attempt_outcomes, purchase_attempts
 from tollbell.operators.joins import narrowed_to
@@ -55,25 +55,39 @@ class FailureBursts(MergedTable):
         return as_spans(failures)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.recover()
         with cached(self._runs(batch)) as fresh:
-            # A stored run can only join a fresh one if it ends at most one gap before its start.
-            reach = F.explode(F.array(shift("first_ts", -self.gap), "last_ts")).alias("last_ts")
-            touched = self.table.partitions_of(fresh.select(reach))
-            if not touched:
-                return
 
             def merged(stored: DataFrame) -> DataFrame:
                 players = fresh.select("user_id")
                 theirs = stored.join(players, "user_id", "left_semi").unionByName(fresh)
                 return stored.join(players, "user_id", "left_anti").unionByName(self._runs(theirs))
 
-            self.table.rewrite(
-                touched | self.table.partitions_since(min(touched)), merged, batch_id
-            )
+            touched = self.table.partitions_of(fresh.unionByName(self._neighbours(fresh)))
+            self.table.rewrite(touched, merged, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().where(F.col("failures") >= self.min_failures)
 
+    def _neighbours(self, fresh: DataFrame) -> DataFrame:
+        """At least the stored runs that lie within one gap of a fresh run of their player.
+
+        A run is stored where it ends, which can be any time after the failure that extends it.
+        """
+
+        def hours(runs: DataFrame, margin: int) -> DataFrame:
+            ends = shift("first_ts", -margin), shift("last_ts", margin)
+            spanned = F.sequence(*[period_number(end, HOUR) for end in ends])
+            return runs.withColumn("hour", F.explode(spanned))
+
+        reach = fresh.select(shift("first_ts", -self.gap).alias("last_ts"))
+        reached = self.table.partitions_of(reach) if self.table.partitions() else None
+        if not reached:
+            return fresh.limit(0)
+        stored = self.table.read(self.table.partitions_since(min(reached)))
+        wanted = hours(fresh, self.gap).select("user_id", "hour").distinct()
+        return narrowed_to(hours(stored, 0), wanted).drop("hour")
+
     def _runs(self, spans: DataFrame) -> DataFrame:
         return merge_spans(spans, ["user_id"], self.gap, sums("failures", "failed_amount"))
 
