@@ -2,31 +2,25 @@
 
 from __future__ import annotations
 
-import functools
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbell.session import is_local
+from tollbell.session import is_local, scoped_settings
 from tollbell.sources.files import StoragePath, join_path
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`; if that is unset, one inside the warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not is_local(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    return _local_root()
-
-
-@functools.cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="tollbell-")
+    return join_path(warehouse, "tollbell-scratch")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -44,6 +38,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, which is compact and is read back by column.
+
+    Spark drops the shuffle files behind the rows as soon as these are written.
+    """
+    spark = rows.sparkSession
+    folder = join_path(scratch_folder(spark), "rows")
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with scoped_settings(spark, cleanup):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions inside a block. Lost blocks are recomputed from their lineage."""
