@@ -2,7 +2,9 @@
 
 import itertools
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,12 +14,14 @@ from tollbell.operators.kpi import bucket_sums
 from tollbell.plans import live
 from tollbell.schemas import GAME_EVENTS, LANDING_RECORDS, PAYMENTS
 from tollbell.session import scoped_settings
+from tollbell.sources import change_log
 from tollbell.sources.folder_table import FolderTable
 from tollbell.sources.inputs import read_input, stream_input
 from tollbell.sources.scratch import materialize
 from tollbell.streaming.checkouts import AttemptOutcomes, FailureBursts
 from tollbell.streaming.closing import Alerts, KpiBuckets
 from tollbell.streaming.ingest import FeedIngest
+from tollbell.streaming.monitor import RollingAlerts
 from tollbell.streaming.players import ActiveUsers, PlayerDevices
 from tollbell.streaming.rankings import AlertCauses, TopErrors
 from tollbell.streaming.rates import ProviderIncidents, RolloutRates
@@ -25,6 +29,7 @@ from tollbell.streaming.rates import ProviderIncidents, RolloutRates
 LIVE_TABLES = {
     "stream_ingest_events": (FeedIngest, "feed", [LANDING_RECORDS]),
     "stream_kpi_buckets": (KpiBuckets, None, [PAYMENTS]),
+    "stream_monitor": (RollingAlerts, None, [PAYMENTS, LANDING_RECORDS]),
     "stream_alerts": (Alerts, "baseline", [PAYMENTS]),
     "stream_alert_causes": (AlertCauses, "baseline", [PAYMENTS]),
     "stream_provider_incidents": (ProviderIncidents, "provider baseline", [PAYMENTS]),
@@ -93,26 +98,30 @@ def test_batching_and_failures_do_not_change_the_result(
     assert assert_matches_sql(run(), name, messy_dir)
 
 
-@pytest.mark.parametrize("job", [live.stream_kpi_buckets, live.stream_kpi_watermarked])
-def test_in_arrival_order_closed_cells_are_appended_and_never_rewritten(
-    spark, messy, tmp_path, job
-):
+def test_in_arrival_order_closed_cells_are_appended_and_never_rewritten(spark, messy, tmp_path):
     arrivals = [row for row in messy[PAYMENTS] if row["ingest_ts"] >= row["event_ts"]]
     arrivals.sort(key=lambda row: row["ingest_ts"])
     written = set()
     for start in range(0, len(arrivals), 500):
         data_dir = deliver(tmp_path, PAYMENTS, arrivals[start : start + 500])
-        assert_matches_sql(job(spark, data_dir, out_dir=tmp_path), "stream_kpi_buckets", data_dir)
+        cells = live.stream_kpi_buckets(spark, data_dir, out_dir=tmp_path)
+        assert_matches_sql(cells, "stream_kpi_buckets", data_dir)
         now = set(tmp_path.glob("*/gold_kpi_5m/**/*.parquet"))
         assert now > written
         written = now
 
 
+def take_in(table, arrivals):
+    """Deliver records by input table, run a live table over them and give its rows."""
+    inputs = Path(table.folder, "input")
+    for spec, records in arrivals.items():
+        deliver(inputs, spec, records)
+    return sorted(rows(table.run(*(stream_input(table.spark, inputs, spec) for spec in arrivals))))
+
+
 def feed(table, spec, *batches):
-    """Merge batches into a live table by hand, and give its rows after each."""
-    for batch_id, batch in enumerate(batches):
-        table.merge(table.changes(frame(table.spark, spec, batch)), batch_id)
-        yield sorted(rows(table.read()))
+    """A live table's rows after each of some batches."""
+    return (take_in(table, {spec: batch}) for batch in batches)
 
 
 def test_a_bucket_closes_ten_minutes_after_its_end(spark, tmp_path):
@@ -123,29 +132,26 @@ def test_a_bucket_closes_ten_minutes_after_its_end(spark, tmp_path):
     assert attempts == [[], [], [], [(at(), 1)], [(at(), 2)]]
 
 
-@pytest.mark.parametrize("split_by", ["day", "hour"])
-def test_a_late_failure_joins_two_runs_across_midnight(spark, tmp_path, split_by):
-    times = [at("2025-03-04 23:50", minutes=minutes) for minutes in (0, 5, 10, 15)]
-    batches = [failure(times[0]), failure(times[1]), failure(times[3])], [], [failure(times[2])]
-    assert list(feed(FailureBursts(spark, tmp_path, split_by), PAYMENTS, *batches)) == [
-        [],
-        [],
-        [("ann", times[0], times[3], 4, 40.0)],
-    ]
+def test_a_payment_from_the_future_makes_no_timely_one_late(spark, tmp_path):
+    batches = [payment(), payment(at(days=400))], [payment(), payment(user_id="bo")]
+    *_, ((*_, attempts, _, _, payers),) = feed(KpiBuckets(spark, tmp_path), PAYMENTS, *batches)
+    assert (attempts, payers) == (3, 2)
 
 
-def test_a_late_failure_extends_a_long_run_and_rewrites_no_other_hour(spark, tmp_path):
-    long_run = [failure(at(minutes=minutes)) for minutes in range(0, 200, 5)]
-    bystander, late = failure(at(hours=1), user_id="bo"), failure(at(minutes=-5))
-    states = feed(FailureBursts(spark, tmp_path, "hour"), PAYMENTS, [*long_run, bystander], [late])
-    next(states)
-    untouched = set(tmp_path.glob("failure_runs/hour=2025-03-04T11/*"))
-    assert next(states) == [("ann", at(minutes=-5), at(minutes=195), 41, 410.0)]
-    assert untouched and all(path.exists() for path in untouched)
+def test_a_late_failure_joins_two_runs_across_midnight(spark, tmp_path):
+    times = [at("2025-03-04 23:50", minutes=minutes) for minutes in (0, 5, 10, 15, 16, 17)]
+    batches = [failure(time) for time in times if time != times[2]], [], [failure(times[2])]
+    assert list(feed(FailureBursts(spark, tmp_path), PAYMENTS, *batches)) == [
+        [("ann", times[3], times[5], 3, 30.0)],
+        [("ann", times[3], times[5], 3, 30.0)],
+        [("ann", times[0], times[5], 6, 60.0)],
+    ]
 
 
-@pytest.mark.parametrize("split_by", ["day", "hour"])
-def test_an_attempt_is_answered_across_midnight_by_ever_earlier_payments(spark, tmp_path, split_by):
+def test_an_attempt_is_answered_across_midnight_by_ever_earlier_payments(spark, tmp_path):
+    def for_both(records):
+        return [record | {"user_id": user} for record in records for user in ("ann", "guest")]
+
     started = "2025-03-04 23:59:30"
     steps = [
         ([], [payment(at(started, seconds=61))], []),
@@ -153,17 +159,41 @@ def test_an_attempt_is_answered_across_midnight_by_ever_earlier_payments(spark,
         ([], [payment(at(started, seconds=60))], [("paid", 60)]),
         ([], [failure(at(started, seconds=40))], [("not_paid", 40)]),
     ]
-    table = AttemptOutcomes(spark, tmp_path, split_by)
-    for batch_id, (events, payments, expected) in enumerate(steps):
-        batch = table.changes(frame(spark, GAME_EVENTS, events), frame(spark, PAYMENTS, payments))
-        table.merge(batch, batch_id)
-        assert rows(table.read(), "outcome", "wait_seconds") == expected
-
-
-def test_a_table_cannot_be_resumed_under_another_split(spark, tmp_path):
-    list(feed(FailureBursts(spark, tmp_path, "hour"), PAYMENTS, [failure()]))
-    with pytest.raises(ValueError, match="not split by day"):
-        FailureBursts(spark, tmp_path)
+    table = AttemptOutcomes(spark, tmp_path)
+    for events, payments, expected in steps:
+        outcomes = take_in(table, {GAME_EVENTS: for_both(events), PAYMENTS: for_both(payments)})
+        assert [outcome[3:] for outcome in outcomes] == expected * 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_attempt_outcomes",
+        "stream_failure_bursts",
+        "stream_active_users",
+        "stream_kpi_buckets",
+    ],
+)
+def test_a_late_batch_writes_no_more_into_a_busy_day_than_into_a_quiet_one(spark, tmp_path, name):
+    kind, _, inputs = LIVE_TABLES[name]
+
+    def traffic(players):
+        moments = [(at(days=day), str(player)) for day in (0, 3) for player in players]
+        records = {
+            PAYMENTS: [failure(time, user_id=user) for time, user in moments] * 3,
+            GAME_EVENTS: [event(time, "purchase_attempt", user_id=user) for time, user in moments],
+        }
+        return {spec: records[spec] for spec in inputs}
+
+    def rows_written(players):
+        table = kind(spark, tmp_path / str(players))
+        take_in(table, traffic(range(players)))
+        before = set(tmp_path.rglob("part-*.parquet"))
+        take_in(table, traffic([0, -1]))
+        added = set(tmp_path.rglob("part-*.parquet")) - before
+        return sum(pq.read_metadata(file).num_rows for file in added)
+
+    assert 0 < rows_written(20) == rows_written(200) < 20
 
 
 def test_a_late_event_moves_a_players_first_bucket(spark, tmp_path):
@@ -174,21 +204,25 @@ def test_a_late_event_moves_a_players_first_bucket(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("horizon, counted", [(None, 3), ("1 day", 2)])
-def test_only_a_horizon_makes_old_rollout_windows_final(spark, tmp_path, horizon, counted):
-    table = RolloutRates(spark, tmp_path / "out", horizon=horizon)
-    for batch in ([payment(at(days=2))], [payment(), payment(at(days=1, hours=1))]):
-        rates = table.run(stream_input(spark, deliver(tmp_path, PAYMENTS, batch), PAYMENTS))
-    assert rows(rates, "attempts") == [(1,)] * 3 * counted
-
-
-def test_superseded_profiles_are_cleared_away_in_turn(spark, tmp_path):
-    table = PlayerDevices(spark, tmp_path / "out", shards=2)
+def test_superseded_profiles_are_cleared_away_and_hidden_from_sql(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "MIN_BATCHES", 2)
     for minutes, model in ((5, "Old"), (9, "New"), (1, "Late"), (20, None), (21, None)):
         deliver(tmp_path, GAME_EVENTS, [event(at(minutes=minutes), device_model=model)])
+    table = PlayerDevices(spark, tmp_path / "out", shards=2)
     profiles = table.run(stream_input(spark, tmp_path, GAME_EVENTS, files_per_batch=1))
     assert rows(profiles, "first_seen", "n_events", "device_model") == [(at(minutes=1), 5, "New")]
-    assert table.table.read().count() <= 1 + table.shards
+    assert sorted(rows(table.table.files.read(), "version")) == [(3,), (4,)]
+    query = (tmp_path / "out" / "player_devices" / "_current.sql").read_text()
+    assert rows(spark.sql(query)) == rows(profiles)
+
+
+def test_a_replayed_batch_leaves_the_stored_profiles_as_they_were(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "MIN_BATCHES", 1)
+    events = frame(spark, GAME_EVENTS, [event(user_id=str(n)) for n in range(20)])
+    for shards in (4, 3):
+        table = PlayerDevices(spark, tmp_path, shards)
+        table.merge(table.changes(events), 0)
+        assert table.table.files.read().count() == 20
 
 
 def steady_baseline(spark):
@@ -232,3 +266,18 @@ def test_a_restart_keeps_the_stored_baseline(spark, tmp_path):
     deliver(tmp_path, PAYMENTS, [failure(), payment(at(hours=1))])
     alerts = live.stream_alerts(spark, data_dir, out_dir=tmp_path)
     assert rows(alerts, "bucket_5m", "metric", "baseline") == [(at(), "pay_success_rate", 1.0)]
+
+
+@pytest.mark.parametrize("job", [live.stream_alerts, live.stream_monitor])
+def test_a_withdrawn_alert_stays_on_record(spark, tmp_path, job):
+    deliver(tmp_path, LANDING_RECORDS, [])
+    steps = [
+        ([payment(at(days=-day)) for day in range(1, 8)], []),
+        ([payment(amount=4.0), payment(at(days=1, hours=1))], [(at(), "revenue")]),
+        ([payment(amount=6.0)], []),
+    ]
+    for batch, expected in steps:
+        alerts = job(spark, deliver(tmp_path, PAYMENTS, batch), out_dir=tmp_path)
+        assert rows(alerts, "bucket_5m", "metric") == expected
+    withdrawn = spark.read.parquet(str(tmp_path / job.__name__ / "withdrawn_alerts"))
+    assert rows(withdrawn, "bucket_5m", "actual", "withdrawn_in_batch") == [(at(), 4.0, 2)]

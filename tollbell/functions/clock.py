@@ -82,7 +82,13 @@ def covering(ts: str, spans: Iterable[tuple[int, int]], max_gaps: int = 16) -> C
     return covered
 
 
-def period_number(ts: Column | str, seconds: int) -> Column:
+def days_around(days: Iterable[str], before: int = 0, after: int = 0) -> set[str]:
+    """Some ISO dates, and so many days before and after each."""
+    offsets = [timedelta(days=n) for n in range(-before, after + 1)]
+    return {str(date.fromisoformat(day) + offset) for day in days for offset in offsets}
+
+
+def period_number(ts: Column | str, seconds: Column | int) -> Column:
     """The number of whole periods of that length between the epoch and a time."""
     return F.floor(F.unix_seconds(ts) / seconds)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import json
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +31,11 @@ class StoragePath:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def child_sizes(self) -> dict[str, int]:
+        """The bytes in each file or folder directly below this folder."""
+        paths = [status.getPath() for status in self._fs.listStatus(self._path)]
+        return {path.getName(): self._fs.getContentSummary(path).getLength() for path in paths}
+
     def read_text(self) -> str:
         """The contents of a small file; empty if it does not exist."""
         if not self._fs.exists(self._path):
@@ -56,3 +64,26 @@ class StoragePath:
             raise FileExistsError(self._path.toString())
         self.make_folder()
         self._fs.deleteOnExit(self._path)
+
+
+class Note:
+    """A small JSON object that a write which is cut off cannot destroy: two files take turns."""
+
+    def __init__(self, spark: SparkSession, folder: str, *names: str) -> None:
+        self._files = [StoragePath(spark, folder, *names, turn) for turn in "01"]
+
+    def read(self) -> dict:
+        """The last object that was written in full; empty if there is none."""
+        return self._latest()[1]
+
+    def write(self, value: dict) -> None:
+        """Replace the object."""
+        number = self._latest()[0] + 1
+        self._files[number % 2].write_text(json.dumps([number, value]))
+
+    def _latest(self) -> list:
+        entries = [[0, {}]]
+        for file in self._files:
+            with contextlib.suppress(json.JSONDecodeError):
+                entries.append(json.loads(file.read_text()))
+        return max(entries)

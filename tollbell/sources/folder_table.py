@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollbell.functions.clock import day_of, second_text
+from tollbell.functions.clock import day_of
 from tollbell.operators.joins import null_safe_join
 from tollbell.session import prunable_timestamps
 from tollbell.sources.files import StoragePath, join_path
@@ -26,8 +26,8 @@ _STAGING = "_staging"
 class FolderTable:
     """A Parquet folder with one subfolder per value of an expression over its columns.
 
-    Partitions are named by that value as text. They are days, hours or a fixed number of shards,
-    so a list of them does not grow with the number of rows.
+    Partitions are named by that value as text. They are days or a fixed number of shards, so a
+    list of them does not grow with the number of rows.
     """
 
     def __init__(
@@ -44,12 +44,6 @@ class FolderTable:
         """A table split by the UTC day of a time column."""
         return cls(spark, path, schema, "day", day_of(ts))
 
-    @classmethod
-    def by_hour(cls, spark: SparkSession, path: str, schema: StructType, ts: str) -> FolderTable:
-        """A table split by the UTC hour of a time column, with names like `2025-03-04T10`."""
-        hour = F.translate(F.substring_index(second_text(ts), ":", 1), " ", "T")
-        return cls(spark, path, schema, "hour", hour)
-
     @classmethod
     def by_hash(
         cls, spark: SparkSession, path: str, schema: StructType, key: str, shards: int
@@ -69,9 +63,16 @@ class FolderTable:
         return {row[0] for row in values.select(F.col("value").cast("string")).collect()}
 
     def partitions_since(self, first: str) -> set[str]:
-        """The stored days or hours from a given one on."""
+        """The stored days from a given one on."""
         return {partition for partition in self.partitions() if partition >= first}
 
+    def batch_sizes(self, partition: str) -> tuple[dict[int, int], int]:
+        """The bytes that each batch has appended to a partition, and those of its other files."""
+        sizes = StoragePath(self.spark, self._folder(partition)).child_sizes()
+        names = [name for name in sizes if name.startswith("batch=")]
+        batches = {int(name.removeprefix("batch=")): sizes.pop(name) for name in names}
+        return batches, sum(sizes.values())
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions; other folders are not even listed."""
         stored = self.partitions()
@@ -80,6 +81,8 @@ class FolderTable:
             blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*blanks).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        # A partition may hold both files and batch folders, which rules out reading folder names.
+        reader = reader.option("recursiveFileLookup", self._label not in self.schema.names)
         return reader.parquet(*map(self._folder, sorted(wanted))).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tollbell.session import is_local, scoped_settings
+from tollbell.sources.change_log import ChangeLog
 from tollbell.sources.files import join_path
 from tollbell.sources.folder_table import FolderTable
 from tollbell.sources.scratch import cached
@@ -22,13 +23,14 @@ _STATE_ON_DISK = {
 }
 
 
-class LiveTable(ABC):
-    """A result that a streaming query keeps in one folder, together with its checkpoint.
+class MergedTable(ABC):
+    """A result that a streaming query keeps in one folder, by merging every batch into it.
 
     Starting again on the same folder resumes where the query stopped.
     """
 
     output_mode = "append"
+    table: FolderTable | ChangeLog
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -36,15 +38,15 @@ class LiveTable(ABC):
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
-        """The streaming rows that reach the sink."""
+        """The streaming rows that reach the merge."""
 
     @abstractmethod
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        """The writer, pointed at this table."""
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one batch. After a failure it is offered again, and must then have one effect."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The current contents."""
+        return self.table.read()
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the query: once over what is there, or for good at an interval like "1 minute"."""
@@ -52,7 +54,7 @@ class LiveTable(ABC):
         writer = self.changes(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", join_path(self.folder, "checkpoint"))
         with scoped_settings(self.spark, _STATE_ON_DISK | _state_partitions(self.spark)):
-            return self.sink(writer).start()
+            return writer.foreachBatch(self._merge_batch).start()
 
     def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
         """Start the query, wait until it ends and return the table."""
@@ -63,35 +65,9 @@ class LiveTable(ABC):
             query.stop()
         return self.read()
 
-
-class MergedTable(LiveTable):
-    """A live table whose stored rows can change, so that every batch is merged into it."""
-
-    table: FolderTable
-
-    @abstractmethod
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch. After a failure it is offered again, and must then have one effect."""
-
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self._merge_batch)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def time_table(
-        self, name: str, schema: StructType, ts: str = "bucket_5m", split_by: str = "day"
-    ) -> FolderTable:
-        """A table in this one's folder, split by the `day` or the `hour` of a time column."""
-        layouts = {"day": FolderTable.by_day, "hour": FolderTable.by_hour}
-        if split_by not in layouts:
-            raise ValueError(f"split_by must be one of {sorted(layouts)}, not {split_by!r}")
-        path = join_path(self.folder, name)
-        tables = {unit: layout(self.spark, path, schema, ts) for unit, layout in layouts.items()}
-        chosen = tables.pop(split_by)
-        if any(other.partitions() for other in tables.values()):
-            raise ValueError(f"{path} is not split by {split_by}; start again in a new folder")
-        return chosen
+    def time_table(self, name: str, schema: StructType, ts: str = "bucket_5m") -> FolderTable:
+        """A table in this one's folder, split by the day of a time column."""
+        return FolderTable.by_day(self.spark, join_path(self.folder, name), schema, ts)
 
     def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Stateful queries turn adaptive execution off, but a merge is ordinary batch work.

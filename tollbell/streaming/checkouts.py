@@ -1,141 +1,171 @@
 """Live tables about checkouts: players stuck in failures, and the outcome of each attempt.
 
 Spark's session windows and outer stream joins need a watermark and drop what falls behind it.
-Payments can be days late and all of them count, so these jobs merge against stored rows instead.
-A batch rewrites the partitions that it touches; on a busy feed, choose `split_by="hour"`.
+Payments can be days late and all of them count, so these jobs keep keyed state without one. A batch
+looks up only its own keys, and appends only the rows that they change.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tollbell.functions.clock import HOUR, MINUTE, period_number, shift
-from tollbell.functions.measures import failed, succeeded, sums
-from tollbell.operators.checkouts import ANSWER_TIME, attempt_outcomes, purchase_attempts
-from tollbell.operators.joins import narrowed_to
-from tollbell.operators.runs import as_spans, merge_spans
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tollbell.functions.clock import MICROS, MINUTE, period_number, shift
+from tollbell.functions.measures import failed, succeeded
+from tollbell.operators.checkouts import (
+    ANSWER_TIME,
+    SHARED_IDS,
+    attempt_outcomes,
+    purchase_attempts,
+)
 from tollbell.schemas import columns
-from tollbell.sources.folder_table import FolderTable
-from tollbell.sources.scratch import cached
+from tollbell.sources.change_log import ChangeLog, versioned
 from tollbell.streaming.base import MergedTable
 
 _PLAYER = columns(user_id="string!")
 
+# A run of failures: its first and last microsecond, its size, and its amounts' count and sum.
+_RUN = "first long, last long, failures long, priced long, amount double"
+
+# The seconds of a shared id's traffic that go under one state key.
+_SHARED_STRETCH = 5
+
 
 class FailureBursts(MergedTable):
-    """Runs of a player's failures that are at most `gap` seconds apart.
+    """Runs of at least `min_failures` of a player's failures that are at most `gap` seconds apart.
 
-    Short runs are stored too, since a late failure can lengthen or join them; `read` shows those
-    with at least `min_failures`.
+    The state holds each player's shorter runs too, since a late failure can lengthen or join them.
     """
 
+    output_mode = "update"
+
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        split_by: str = "day",
-        gap: int = 5 * MINUTE,
-        min_failures: int = 3,
+        self, spark: SparkSession, folder: str, gap: int = 5 * MINUTE, min_failures: int = 3
     ) -> None:
         super().__init__(spark, folder)
         self.gap = gap
         self.min_failures = min_failures
-        span = columns(_PLAYER, first_ts="timestamp!", last_ts="timestamp!")
-        schema = columns(span, failures="bigint", failed_amount="double")
-        self.table = self.time_table("failure_runs", schema, "last_ts", split_by)
+        key = columns(_PLAYER, first_ts="timestamp!")
+        schema = columns(key, last_ts="timestamp!", failures="bigint", failed_amount="double")
+        files = self.time_table("failure_bursts", versioned(schema), "first_ts")
+        self.table = ChangeLog(files, key.names)
 
     def changes(self, payments: DataFrame) -> DataFrame:
-        failures = payments.where(failed()).select(
+        gap, min_failures = self.gap * MICROS, self.min_failures
+        stretches = _failure_stretches(payments, self.gap)
+        fields = stretches.columns[1:]
+
+        def extend(
+            key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+        ) -> Iterator[pd.DataFrame]:
+            before = list(map(tuple, state.get[0])) if state.exists else []
+            added = [run for rows in chunks for run in zip(*(rows[c].tolist() for c in fields))]
+            after = []
+            for first, last, *tallies in sorted(before + added):
+                if after and first - after[-1][1] <= gap:
+                    first, reached, *earlier = after.pop()
+                    last, tallies = max(last, reached), map(sum, zip(earlier, tallies))
+                after.append((first, last, *tallies))
+            state.update((after,))
+
+            old, new = ({r[0]: r for r in runs if r[2] >= min_failures} for runs in (before, after))
+            rows = [(*key, *run, False) for start, run in new.items() if run != old.get(start)]
+            rows += [(*key, *run, True) for start, run in old.items() if start not in new]
+            if rows:
+                yield pd.DataFrame(rows, columns=["user_id", *fields, "deleted"])
+
+        changed = stretches.groupBy("user_id").applyInPandasWithState(
+            extend,
+            f"user_id string, {_RUN}, deleted boolean",
+            f"runs array<struct<{_RUN}>>",
+            self.output_mode,
+            GroupStateTimeout.NoTimeout,
+        )
+        return changed.select(
             "user_id",
-            "event_ts",
-            F.lit(1).alias("failures"),
-            F.col("amount").alias("failed_amount"),
+            F.timestamp_micros("first").alias("first_ts"),
+            F.timestamp_micros("last").alias("last_ts"),
+            "failures",
+            F.when(F.col("priced") > 0, F.col("amount")).alias("failed_amount"),
+            "deleted",
         )
-        return as_spans(failures)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.recover()
-        with cached(self._runs(batch)) as fresh:
-
-            def merged(stored: DataFrame) -> DataFrame:
-                players = fresh.select("user_id")
-                theirs = stored.join(players, "user_id", "left_semi").unionByName(fresh)
-                return stored.join(players, "user_id", "left_anti").unionByName(self._runs(theirs))
-
-            touched = self.table.partitions_of(fresh.unionByName(self._neighbours(fresh)))
-            self.table.rewrite(touched, merged, batch_id)
-
-    def read(self) -> DataFrame:
-        return self.table.read().where(F.col("failures") >= self.min_failures)
-
-    def _neighbours(self, fresh: DataFrame) -> DataFrame:
-        """At least the stored runs that lie within one gap of a fresh run of their player.
-
-        A run is stored where it ends, which can be any time after the failure that extends it.
-        """
-
-        def hours(runs: DataFrame, margin: int) -> DataFrame:
-            ends = shift("first_ts", -margin), shift("last_ts", margin)
-            spanned = F.sequence(*[period_number(end, HOUR) for end in ends])
-            return runs.withColumn("hour", F.explode(spanned))
-
-        reach = fresh.select(shift("first_ts", -self.gap).alias("last_ts"))
-        reached = self.table.partitions_of(reach) if self.table.partitions() else None
-        if not reached:
-            return fresh.limit(0)
-        stored = self.table.read(self.table.partitions_since(min(reached)))
-        wanted = hours(fresh, self.gap).select("user_id", "hour").distinct()
-        return narrowed_to(hours(stored, 0), wanted).drop("hour")
-
-    def _runs(self, spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, ["user_id"], self.gap, sums("failures", "failed_amount"))
+        self.table.record(batch, batch_id)
 
 
 class AttemptOutcomes(MergedTable):
     """Each purchase attempt with the payment that answered it, whichever stream runs ahead.
 
-    An attempt is `unanswered` until its payment arrives. A batch reopens only the attempts that
-    its own payments could answer.
+    An attempt is `unanswered` until its payment arrives. The state holds, per player and short
+    stretch of time, the attempts and payments in it and the first payment after it.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, split_by: str = "day", within: int = ANSWER_TIME
-    ) -> None:
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str, within: int = ANSWER_TIME) -> None:
         super().__init__(spark, folder)
         self.within = within
-        answers = columns(_PLAYER, payment_ts="timestamp!", paid="boolean!")
-        attempt = columns(_PLAYER, attempt_ts="timestamp!")
-        outcomes = columns(attempt, payment_ts="timestamp", outcome="string", wait_seconds="double")
-        self.answers = self.time_table("answers", answers, "payment_ts", split_by)
-        self.table = self.time_table("attempt_outcomes", outcomes, "attempt_ts", split_by)
+        key = columns(_PLAYER, attempt_ts="timestamp!")
+        schema = columns(key, payment_ts="timestamp", outcome="string", wait_seconds="double")
+        files = self.time_table("attempt_outcomes", versioned(schema), "attempt_ts")
+        self.table = ChangeLog(files, key.names)
 
     def changes(self, events: DataFrame, payments: DataFrame) -> DataFrame:
         time = F.col("event_ts")
-        attempts = purchase_attempts(events).select("user_id", time.alias("attempt_ts"))
-        answers = payments.select("user_id", time.alias("payment_ts"), succeeded().alias("paid"))
-        return attempts.unionByName(answers, allowMissingColumns=True)
+        length = F.when(F.col("user_id").isin(*SHARED_IDS), _SHARED_STRETCH).otherwise(self.within)
+        own, earliest = (period_number(ts, length) for ts in (time, shift(time, -self.within)))
+        attempts = purchase_attempts(events).select(
+            "user_id", own.alias("stretch"), time.alias("attempt_ts")
+        )
+        answers = payments.withColumn("stretch", F.explode(F.sequence(earliest, own))).select(
+            "user_id",
+            "stretch",
+            (F.col("stretch") == own).alias("inside"),
+            F.struct(time.alias("payment_ts"), (~succeeded()).alias("unpaid")).alias("answer"),
+        )
+        inside, answer = F.col("inside"), F.col("answer")
+        stretches = attempts.unionByName(answers, True).groupBy("user_id", "stretch")
+        next_after = F.min(F.when(~inside, answer))
+        known = F.array_append(F.collect_set(F.when(inside, answer)), next_after)
+        return stretches.agg(
+            F.collect_set("attempt_ts").alias("attempts"), F.array_compact(known).alias("answers")
+        ).where(F.size("attempts") > 0)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        key = ["user_id", "attempt_ts"]
-        self.table.recover()
-        with cached(batch) as news:
-            answers = news.where(F.col("payment_ts").isNotNull())
-            self.answers.append_batch(answers, batch_id)
-            reopened = self._near(self.table, "attempt_ts", answers, "payment_ts", -self.within)
-            attempts = news.where(F.col("attempt_ts").isNotNull())
-            with cached(attempts.select(*key).unionByName(reopened.select(*key))) as due:
-                known = self._near(self.answers, "payment_ts", due, "attempt_ts", self.within)
-                self.table.replace_where(due, attempt_outcomes(due, known, self.within))
-
-    def _near(
-        self, table: FolderTable, table_ts: str, rows: DataFrame, ts: str, offset: int
-    ) -> DataFrame:
-        """At least the stored rows that lie up to `offset` from a given row of their player."""
-        if not table.partitions():
-            return table.read()
-        ends = rows.select("user_id", F.explode(F.array(ts, shift(ts, offset))).alias(table_ts))
-        stretch = period_number(table_ts, self.within).alias("stretch")
-        wanted = ends.select("user_id", stretch).distinct()
-        stored = table.read(table.partitions_of(ends)).select("*", stretch)
-        return narrowed_to(stored, wanted).drop("stretch")
+        attempts = batch.select("user_id", F.explode("attempts").alias("attempt_ts"))
+        answers = batch.select("user_id", F.inline("answers")).withColumn("paid", ~F.col("unpaid"))
+        self.table.record(attempt_outcomes(attempts, answers, self.within), batch_id)
+
+
+def _failure_stretches(payments: DataFrame, gap: int) -> DataFrame:
+    """Runs of the failures that share a player, a stretch of `gap` seconds and an Arrow batch.
+
+    This needs no state, and shrinks a busy id's failures to a few rows before they are shuffled.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = {
+            "first": ("at", "min"),
+            "last": ("at", "max"),
+            "failures": ("at", "count"),
+            "priced": ("amount", "count"),
+            "amount": ("amount", "sum"),
+        }
+        for batch in batches:
+            sums = pa.table(batch).group_by(["user_id", "stretch"]).aggregate([*tallies.values()])
+            runs = sums.select(["user_id", *map("_".join, tallies.values())])
+            yield from runs.rename_columns(["user_id", *tallies]).to_batches()
+
+    failures = payments.where(failed()).select(
+        "user_id",
+        period_number("event_ts", gap).alias("stretch"),
+        F.unix_micros("event_ts").alias("at"),
+        "amount",
+    )
+    return failures.mapInArrow(add_up, f"user_id string, {_RUN}")

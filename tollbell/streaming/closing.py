@@ -9,94 +9,109 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
-from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-
-from tollbell.functions.clock import (
-    ALLOWED_LATENESS,
-    BUCKET,
-    EPOCH,
-    arrived_late,
-    bucket_of,
-    in_window,
-)
-from tollbell.functions.measures import kpi_sums, sums
+
+from tollbell.functions.clock import ALLOWED_LATENESS, BUCKET, arrived_late, bucket_of
+from tollbell.functions.measures import kpi_sums, rounded_rate, succeeded
 from tollbell.functions.scoring import THRESHOLD
 from tollbell.operators.anomalies import attach_baseline, baseline_scores, metric_totals
-from tollbell.operators.kpi import KPI_SUMS, cells_from_payers
-from tollbell.schemas import DIMENSIONS, GOLD_ANOMALY, GOLD_KPI, KPI_CELL_KEY, TableSpec, columns
+from tollbell.operators.joins import null_safe_join
+from tollbell.schemas import GOLD_ANOMALY, GOLD_KPI, KPI_CELL_KEY, TableSpec, columns
 from tollbell.sources.files import StoragePath, join_path
-from tollbell.sources.scratch import cached
-from tollbell.streaming.base import LiveTable, MergedTable
+from tollbell.streaming.base import MergedTable
+
+ALERT_KEY = ["bucket_5m", "metric"]
+
+
+def running_cells(payments: DataFrame, *extras: Column) -> DataFrame:
+    """The KPI cells of a stream, with any further aggregates, as they stand after each batch.
+
+    A payer is counted when the state first sees them in a cell, so no cell holds a list of payers.
+    """
+    placed = payments.select("*", bucket_of())
+    new_payers = placed.select(*KPI_CELL_KEY.names, "user_id").dropDuplicates()
+    attempts, success = F.count("event_ts"), F.count_if(succeeded())
+    cells = placed.unionByName(new_payers, allowMissingColumns=True).groupBy(*KPI_CELL_KEY.names)
+    return cells.agg(
+        F.sum("amount").alias("revenue"),
+        attempts.alias("pay_attempts"),
+        success.alias("pay_success"),
+        rounded_rate(success, attempts),
+        F.count_if(F.isnull("event_ts")).alias("dau_5m"),
+        *extras,
+    )
+
+
+class Withdrawals:
+    """The side table of a live table's alerts that were published and later taken back."""
+
+    def __init__(self, live: MergedTable) -> None:
+        schema = columns(live.table.schema, withdrawn_in_batch="bigint")
+        self.table = live.time_table("withdrawn_alerts", schema)
+
+    def record(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
+        """Keep the alerts that a batch is about to take back. Call it before they are replaced."""
+        gone = before.join(after, ALERT_KEY, "left_anti")
+        stamped = gone.withColumn("withdrawn_in_batch", F.lit(batch_id).cast("bigint"))
+        self.table.append_batch(stamped, batch_id)
 
 
 class ClosingBuckets(MergedTable):
-    """Keeps each batch's partial sums in a table and appends a bucket's result when it closes.
+    """Keeps running sums in keyed state and appends a bucket's result when it closes.
 
-    A watermark would drop a counted payment whose file turns up after the bucket has closed.
-    Here such a payment makes that bucket be published again.
+    A watermark would drop a counted payment whose file turns up after the bucket has closed. Here
+    such a payment corrects the published rows. Only the open buckets' sums wait in files.
     """
 
+    output_mode = "update"
+
     result: TableSpec
     result_key: Sequence[str]
-    partial_key: Sequence[str]
+    sums_key: Sequence[str]
 
     def __init__(self, spark: SparkSession, folder: str, lateness: int = ALLOWED_LATENESS) -> None:
         super().__init__(spark, folder)
         self.lateness = lateness
-        partial_schema = columns(
-            bucket_5m="timestamp!",
-            **dict.fromkeys(self.partial_key, "string"),
-            revenue="double",
-            pay_attempts="bigint",
-            pay_success="bigint",
-        )
-        self.partials = self.time_table("partial_sums", partial_schema)
         self.table = self.time_table(self.result.name, self.result.schema)
 
     @abstractmethod
-    def finish(self, partials: DataFrame) -> DataFrame:
-        """The result rows of some buckets, from all their partial sums."""
+    def add_up(self, payments: DataFrame, extra: Column) -> DataFrame:
+        """The running sums of the counted payments, with one more aggregate."""
+
+    def finish(self, sums: DataFrame) -> DataFrame:
+        """The result rows of some sums."""
+        return sums
+
+    def correct(self, sums: DataFrame, batch_id: int) -> None:
+        """Replace the published rows of sums that have changed."""
+        self.table.replace_where(sums.select(*self.sums_key), self.finish(sums))
 
     def changes(self, payments: DataFrame) -> DataFrame:
-        counted = payments.where(~arrived_late(self.lateness))
-        return counted.select("event_ts", "amount", "payment_status", *self.partial_key)
+        newest = F.max(F.unix_seconds("event_ts")).alias("newest")
+        return self.add_up(payments.where(~arrived_late(self.lateness)), newest)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        latest = F.max(F.unix_seconds("event_ts")).alias("newest")
-        partial_sums = batch.groupBy(bucket_of(), *self.partial_key).agg(*kpi_sums(), latest)
-        with cached(partial_sums) as added:
-            self.partials.append_batch(added, batch_id)
-            touched_days = self.partials.partitions_of(added)
-            oldest, newest = added.agg(F.min(F.unix_seconds("bucket_5m")), F.max("newest")).first()
-
-        was_open, now_open = self._advance(batch_id, newest)
-        if oldest is None:
+        was_open, now_open = self._advance(batch_id, batch.agg(F.max("newest")).first()[0])
+        if now_open is None:
             return
-        was_open = oldest if was_open is None else was_open
-        if min(oldest, was_open) < now_open:
-            days = touched_days | self.partials.partitions_since(str(_moment(was_open).date()))
-            self._publish(days, min(oldest, was_open), now_open, revises=oldest < was_open)
-
-    def _publish(self, days: set[str], start: int, end: int, revises: bool) -> None:
-        due = in_window("bucket_5m", _moment(start), _moment(end))
-        rows = self.finish(self.partials.read(days).where(due))
-        if revises:
-            self.table.rewrite(days, lambda stored: stored.where(~due).unionByName(rows))
-        else:
-            self.table.insert_new(rows, self.result_key)
+        start, unpublished = F.unix_seconds("bucket_5m"), batch
+        if was_open is not None:
+            if not (late := batch.where(start < was_open)).isEmpty():
+                self.correct(late, batch_id)
+            reader = self.spark.read.schema(batch.schema)
+            waiting = reader.parquet(self._left_by(batch_id - 1, "sums"))
+            unchanged = null_safe_join(waiting, batch, self.sums_key, "left_anti")
+            unpublished = batch.where(start >= was_open).unionByName(unchanged)
+        still_open = unpublished.where(start >= now_open)
+        still_open.write.parquet(self._left_by(batch_id, "sums"), "overwrite")
+        self.table.insert_new(self.finish(unpublished.where(start < now_open)), self.result_key)
 
     def _advance(self, batch_id: int, newest: int | None) -> tuple[int | None, int | None]:
-        """The first open bucket before and after a batch, in epoch seconds.
-
-        Even and odd batches keep it in separate files, so a replay still finds the earlier value.
-        """
+        """The first open bucket before and after a batch, in epoch seconds."""
         earlier, own = (
-            StoragePath(self.spark, self.folder, "first_open_bucket", str(n % 2))
-            for n in (batch_id - 1, batch_id)
+            StoragePath(self.spark, self._left_by(n, "first")) for n in (batch_id - 1, batch_id)
         )
         before = after = int(text) if (text := earlier.read_text()) else None
         if newest is not None:
@@ -105,25 +120,27 @@ class ClosingBuckets(MergedTable):
         own.write_text("" if after is None else str(after))
         return before, after
 
+    def _left_by(self, batch_id: int, name: str) -> str:
+        """Even and odd batches use separate folders, so a replay finds what it started from."""
+        return join_path(self.folder, "open_buckets", str(batch_id % 2), name)
+
 
 class KpiBuckets(ClosingBuckets):
     """The KPI cells of closed buckets, with exact distinct payers."""
 
     result = GOLD_KPI
-    result_key = KPI_CELL_KEY.names
-    partial_key = (*DIMENSIONS, "user_id")
+    result_key = sums_key = KPI_CELL_KEY.names
 
-    def finish(self, partials: DataFrame) -> DataFrame:
-        payers = partials.groupBy("bucket_5m", *self.partial_key).agg(*sums(*KPI_SUMS))
-        return cells_from_payers(payers, DIMENSIONS)
+    def add_up(self, payments: DataFrame, extra: Column) -> DataFrame:
+        return running_cells(payments, extra)
 
 
 class Alerts(ClosingBuckets):
     """The closed buckets whose success rate or revenue falls below a stored seasonal baseline."""
 
     result = GOLD_ANOMALY
-    result_key = ("bucket_5m", "metric")
-    partial_key = ()
+    result_key = ALERT_KEY
+    sums_key = ("bucket_5m",)
 
     def __init__(
         self,
@@ -136,41 +153,18 @@ class Alerts(ClosingBuckets):
         super().__init__(spark, folder, lateness)
         self.baseline = baseline
         self.threshold = threshold
+        self.withdrawals = Withdrawals(self)
 
-    def finish(self, partials: DataFrame) -> DataFrame:
-        attached = attach_baseline(metric_totals(partials), self.baseline)
-        return baseline_scores(attached, threshold=self.threshold).where("is_anomaly")
-
-
-class WatermarkedKpiBuckets(LiveTable):
-    """The cells of `KpiBuckets` from Spark's own window state, for feeds that keep arrival order.
-
-    It holds only the open buckets and never rewrites a file. The price is that a payment which is
-    delivered after its bucket has closed is dropped, even if its `ingest_ts` was in time. So is
-    one dated before 1970, where Spark's watermark begins.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, lateness: int = ALLOWED_LATENESS) -> None:
-        super().__init__(spark, folder)
-        self.lateness = lateness
-        self.path = join_path(folder, GOLD_KPI.name)
-
-    def changes(self, payments: DataFrame) -> DataFrame:
-        payers = (
-            payments.where(~arrived_late(self.lateness))
-            .withWatermark("event_ts", f"{self.lateness} seconds")
-            .groupBy(F.window("event_ts", f"{BUCKET} seconds"), *DIMENSIONS, "user_id")
-            .agg(*kpi_sums())
-        )
-        cells = cells_from_payers(payers.withColumnRenamed("window", "bucket_5m"), DIMENSIONS)
-        return cells.withColumn("bucket_5m", F.col("bucket_5m.start"))
-
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").option("path", self.path)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(GOLD_KPI.schema).parquet(self.path)
+    def add_up(self, payments: DataFrame, extra: Column) -> DataFrame:
+        return payments.groupBy(bucket_of()).agg(*kpi_sums(), extra)
 
+    def finish(self, sums: DataFrame) -> DataFrame:
+        attached = attach_baseline(metric_totals(sums), self.baseline)
+        return baseline_scores(attached, threshold=self.threshold).where("is_anomaly")
 
-def _moment(epoch_seconds: int) -> datetime:
-    return EPOCH + timedelta(seconds=epoch_seconds)
+    def correct(self, sums: DataFrame, batch_id: int) -> None:
+        self.table.recover()
+        published = self.table.read(self.table.partitions_of(sums))
+        rescored = published.join(sums, "bucket_5m", "left_semi")
+        self.withdrawals.record(rescored, self.finish(sums), batch_id)
+        super().correct(sums, batch_id)

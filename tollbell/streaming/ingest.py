@@ -19,7 +19,7 @@ class FeedIngest(MergedTable):
     def __init__(self, spark: SparkSession, folder: str, feed: str) -> None:
         super().__init__(spark, folder)
         self.loader = FeedLoader(spark, folder, feed)
-        self.table = self.loader.table
+        self.table = self.loader.tables[feed]
 
     def changes(self, records: DataFrame) -> DataFrame:
         return records.where(F.col("feed") == self.loader.feed)
