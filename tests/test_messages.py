@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, records, rows
+from tests.support import at, deliver, frame, records, rows
 from tollbell.operators.messages import check_messages
-from tollbell.plans.ingestion import quarantine_records
+from tollbell.plans.ingestion import quarantine_records, replay_quarantine
 from tollbell.schemas import LANDING_RECORDS
 from tollbell.sources.feeds import FeedLoader
 
@@ -92,12 +92,58 @@ def test_other_values_in_text_fields_become_their_json_text(spark):
     assert row.items() >= (expected | {"amount": 5.0, "currency": None}).items()
 
 
+def test_numbers_in_text_fields_stay_as_they_were_written(spark):
+    numbers = ["3.10", "1e2", "12345678.90", "-0", "1E+999", "0.00010", '[1.50,{"a 2.0":2e0}]']
+    noise = f'"note": "{"x 1.10 " * 20_000}\\" 2.20", "region": "4.50", "amount": 1.50'
+    payloads = [payload(f'{noise}, "app_version": {number}') for number in numbers]
+    checked = rows(check_messages(landing(spark, payloads)), "app_version", "region", "amount")
+    assert checked == [(number, "4.50", 1.5) for number in numbers]
+    alone = landing(spark, [payload(user=number) for number in numbers])
+    assert rows(check_messages(alone), "user_id") == [(number,) for number in numbers]
+
+
+def test_only_sure_repairs_are_replayed_and_only_once(spark, tmp_path):
+    def outcome(old_reason, reason=None, amount=None, feed="payments"):
+        return feed, old_reason, reason, *((None, None) if reason else (at(), "ann")), amount
+
+    shouted = '{"EVENT_TS": 1741082400, "User_Id": "ann", "AMOUNT": "-007,5", "App_Version": 3.10}'
+    clashing = shouted.replace("AMOUNT", "USER_ID")
+    cases = [
+        ("PAYMENTS", payload('"amount": 2'), outcome("unknown_feed", amount=2.0)),
+        ("Game_Events", payload('"amount": 2'), outcome("unknown_feed", feed="game_events")),
+        (None, payload(), outcome("unknown_feed", "unknown_feed", feed=None)),
+        ("payments", f" [ {shouted} ]\n", outcome("malformed", amount=-7.5)),
+        ("payments", f"[{payload()},{payload()}]", outcome("malformed", "malformed")),
+        ("payments", f"[[{payload()}]]", outcome("malformed", "malformed")),
+        ("payments", None, outcome("malformed", "malformed")),
+        ("payments", "[{}]", outcome("malformed", "missing_field")),
+        ("payments", clashing, outcome("missing_field", "missing_field")),
+        ("payments", payload('"x": {"a": ["}:,"]}', "1741082400"), outcome("bad_time")),
+        ("payments", payload(time='"1741082400"'), outcome("bad_time", "bad_time")),
+        ("payments", payload(time="1741082400000"), outcome("bad_time", "bad_time")),
+        ("payments", payload('"amount": "9.99"'), outcome("bad_amount", amount=9.99)),
+        ("payments", payload('"amount": "1,000"'), outcome("bad_amount", "bad_amount")),
+    ]
+    messages = [
+        {"record_id": n, "received_ts": at(), "feed": feed, "payload": text}
+        for n, (feed, text, _) in enumerate([*cases, ("payments", payload(), None)])
+    ]
+    data_dir, out = deliver(tmp_path, LANDING_RECORDS, messages * 2), tmp_path / "out"
+    for _ in range(2):
+        report = sorted(rows(replay_quarantine(spark, data_dir, out_dir=out)))
+        assert report == [(n, *expected) for n, (_, _, expected) in enumerate(cases)]
+    loaded = rows(FeedLoader(spark, out).tables["payments"].read(), "record_id", "app_version")
+    assert sorted(loaded) == [(0, None), (3, "3.10"), (9, None), (12, None), (14, None)]
+    kept = rows(spark.read.parquet(str(out / "replays")), "original_payload", "replayed")
+    assert set(kept) == {(text, expected[2] is None) for _, text, expected in cases}
+
+
 def test_overlapping_loads_add_each_record_once(spark, tmp_path):
     loader = FeedLoader(spark, tmp_path, "payments")
     first = landing(spark, [payload(), "broken"])
     loader.load(first.union(first))
     loader.load(first.union(landing(spark, [payload(), "broken"], first_id=2)))
-    assert sorted(rows(loader.table.read(), "record_id")) == [(0,), (2,)]
+    assert sorted(rows(loader.tables["payments"].read(), "record_id")) == [(0,), (2,)]
     assert sorted(rows(loader.quarantine.read(), "record_id", "payload")) == [
         (1, "broken"),
         (3, "broken"),
@@ -108,7 +154,7 @@ def test_a_repaired_record_can_be_replayed_from_the_quarantine(spark, tmp_path):
     loader = FeedLoader(spark, tmp_path, "payments")
     loader.load(landing(spark, [payload()[:-1]]))
     loader.load(loader.quarantine.read().withColumn("payload", F.concat("payload", F.lit("}"))))
-    assert rows(loader.table.read(), "record_id", "user_id") == [(0, "ann")]
+    assert rows(loader.tables["payments"].read(), "record_id", "user_id") == [(0, "ann")]
 
 
 def test_the_quarantine_is_split_by_reason_and_a_rerun_adds_nothing(spark, messy_dir, tmp_path):

@@ -19,6 +19,11 @@ _STRICT_JSON = {
 _LOCAL_TIME = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?"
 _ZONE = r"(Z|[+-]\d{2}:\d{2})"
 
+# What Spark's parser may have made of a number, or of a value with numbers in it, in a text field.
+_REPRINTED = r"""\A(?:[\[{]|(?:0|-?\d+\.\d+(?:E-?\d+)?|"?-?Infinity"?)\z)"""
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)"""
+
 
 def check_messages(records: DataFrame, feeds: Sequence[str] = tuple(FEEDS)) -> DataFrame:
     """Landing records with the typed columns of the given feeds and a `reason`, null if sound.
@@ -26,12 +31,14 @@ def check_messages(records: DataFrame, feeds: Sequence[str] = tuple(FEEDS)) -> D
     The reason is the first that applies: `unknown_feed`, `malformed` (not exactly one JSON
     object), `missing_field`, `bad_time`, `bad_amount` (not a JSON number). Keys match with exact
     case and unknown ones are ignored. A time without a zone is UTC. A value of another type in a
-    text field becomes its JSON text.
+    text field becomes its JSON text, with numbers as they were written.
     """
     names = list(dict.fromkeys(name for feed in feeds for name in FEEDS[feed].schema.names))
     parsed = _with_message(records, names)
     message = F.col("message")
-    typed = {name: message[name] for name in names} | {"event_ts": _time(message["event_ts"])}
+    texts = [name for name in names if name not in ("event_ts", "amount")]
+    parsed = _with_number_text(parsed, texts)
+    typed = {name: _as_written(name) for name in texts} | {"event_ts": _time(message["event_ts"])}
 
     reason = (
         F.when(F.col("feed").isNull() | ~F.col("feed").isin(*feeds), "unknown_feed")
@@ -44,7 +51,7 @@ def check_messages(records: DataFrame, feeds: Sequence[str] = tuple(FEEDS)) -> D
         json_type = F.schema_of_variant(message["amount"])
         number_or_null = json_type.rlike("^(BIGINT|DECIMAL|DOUBLE|VOID)")
         reason = reason.when((F.col("feed") == "payments") & ~number_or_null, "bad_amount")
-    return parsed.withColumns(typed).withColumn("reason", reason).drop("message")
+    return parsed.withColumns(typed).withColumn("reason", reason).drop("message", "quoted")
 
 
 def accepted_records(checked: DataFrame, feed: str) -> DataFrame:
@@ -65,7 +72,7 @@ def _with_message(records: DataFrame, names: Sequence[str]) -> DataFrame:
     Spark's parser stops after the first value and ignores what follows. So the payload is put in
     a list before an end mark that it cannot contain, and the mark must come out second.
     """
-    end_mark = F.xxhash64("payload").cast("string")
+    end_mark = _mark()
     envelope = F.concat(
         F.lit('{"items":['), "payload", F.lit(',{"user_id":"'), end_mark, F.lit('"}]}')
     )
@@ -77,6 +84,30 @@ def _with_message(records: DataFrame, names: Sequence[str]) -> DataFrame:
     return opened.select(*records.columns, F.when(whole, F.get("items", 0)).alias("message"))
 
 
+def _with_number_text(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Records with `quoted`: a second parse in which every number is a string between two marks.
+
+    Spark would print the version 3.10 as 3.1. Only messages that could have met that fate are
+    parsed again; `quoted` is null for the others.
+    """
+    doubtful = F.greatest(*(F.col("message")[name].rlike(_REPRINTED) for name in names))
+    marked = F.concat(F.lit('$1"'), _mark(), F.lit("$2"), _mark(), F.lit('"'))
+    fields = ", ".join(f"{name} string" for name in names)
+    quoted = F.from_json(F.regexp_replace("payload", F.lit(_NEXT_NUMBER), marked), fields)
+    return parsed.withColumn("quoted", F.explode(F.array(F.when(doubtful, quoted))))
+
+
+def _as_written(name: str) -> Column:
+    number = F.concat(F.lit('"?'), _mark(), F.lit("([^#]+)"), _mark(), F.lit('"?'))
+    unquoted = F.regexp_replace(F.col("quoted")[name], number, F.lit("$1"))
+    return F.coalesce(unquoted, F.col("message")[name])
+
+
+def _mark() -> Column:
+    """A text that the payload cannot contain."""
+    return F.concat(F.lit("#"), F.xxhash64("payload"), F.lit("#"))
+
+
 def _time(text: Column) -> Column:
     zoned = F.when(text.rlike(_LOCAL_TIME + _ZONE + r"\z"), text).when(
         text.rlike(_LOCAL_TIME + r"\z"), F.concat(text, F.lit("Z"))

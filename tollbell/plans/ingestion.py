@@ -10,13 +10,14 @@ from tollbell.schemas import GAME_EVENTS, LANDING_RECORDS, PAYMENTS
 from tollbell.sources.feeds import RECORD_KEY, FeedLoader, quarantine_table
 from tollbell.sources.inputs import read_input
 from tollbell.sources.outputs import OutputFolder
+from tollbell.sources.scratch import materialize
 
 
 def ingest_payments(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Merge the sound payment messages into a typed table, and quarantine the others."""
     loader = FeedLoader(spark, OutputFolder(spark, out_dir).root, "payments")
     loader.load(read_input(spark, data_dir, LANDING_RECORDS))
-    return loader.table.read()
+    return loader.tables["payments"].read()
 
 
 def quarantine_records(
@@ -25,10 +26,24 @@ def quarantine_records(
     """Keep every raw message that fits no fact schema, with the reason, for repair and replay."""
     checked = messages.check_messages(read_input(spark, data_dir, LANDING_RECORDS))
     quarantine = quarantine_table(spark, OutputFolder(spark, out_dir).root)
-    quarantine.insert_new(messages.rejected_records(checked), RECORD_KEY.names)
+    quarantine.insert_new(materialize(messages.rejected_records(checked)), RECORD_KEY.names)
     return quarantine.read()
 
 
+def replay_quarantine(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Load both feeds, then repair and load the rejected messages whose meaning is beyond doubt.
+
+    The result says of each quarantined record whether it is now accepted, or why it is not. The
+    folder `replays` holds the same beside the original payloads.
+    """
+    folder = OutputFolder(spark, out_dir)
+    loader = FeedLoader(spark, folder.root)
+    loader.load(read_input(spark, data_dir, LANDING_RECORDS))
+    return folder.replace("replays", loader.replay()).drop("replayed", "original_payload")
+
+
 def dedupe_payments(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store the payments without redelivered rows, which inflate attempts and revenue."""
     distinct = quality.dedupe_payments(read_input(spark, data_dir, PAYMENTS))

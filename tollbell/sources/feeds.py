@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbell.operators.messages import FEEDS, accepted_records, check_messages, rejected_records
+from tollbell.operators.repairs import repair_messages
 from tollbell.schemas import columns
+from tollbell.session import side_by_side
 from tollbell.sources.files import join_path
 from tollbell.sources.folder_table import FolderTable
-from tollbell.sources.scratch import cached
+from tollbell.sources.scratch import cached, materialize
 
 RECORD_KEY = columns(record_id="bigint!")
 QUARANTINE = columns(RECORD_KEY, feed="string", reason="string!", payload="string")
@@ -23,18 +25,52 @@ def quarantine_table(spark: SparkSession, folder: str) -> FolderTable:
 
 
 class FeedLoader:
-    """Loads one feed's messages into a table by event day, each record id once."""
+    """Loads messages into their feed's table by event day, each record id once.
 
-    def __init__(self, spark: SparkSession, folder: str, feed: str) -> None:
+    With a `feed`, the messages of all others are ignored. Without one, those of unknown feeds are
+    quarantined too.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, feed: str | None = None) -> None:
         self.feed = feed
-        schema = columns(RECORD_KEY, FEEDS[feed].schema)
-        self.table = FolderTable.by_day(spark, join_path(folder, feed), schema, "event_ts")
         self.quarantine = quarantine_table(spark, folder)
+        self.tables = {
+            name: FolderTable.by_day(
+                spark, join_path(folder, name), columns(RECORD_KEY, FEEDS[name].schema), "event_ts"
+            )
+            for name in ([feed] if feed else FEEDS)
+        }
 
     def load(self, records: DataFrame) -> None:
         """Add the records that are new. A repeated or interrupted load can simply be run again."""
-        checked = check_messages(records.where(F.col("feed") == self.feed), [self.feed])
+        own = records.where(F.col("feed") == self.feed) if self.feed else records
+        checked = check_messages(own, list(self.tables))
         if_rejected = F.when(F.col("reason").isNotNull(), F.col("payload"))
         with cached(checked.withColumn("payload", if_rejected)) as parsed:
-            self.quarantine.insert_new(rejected_records(parsed), RECORD_KEY.names)
-            self.table.insert_new(accepted_records(parsed, self.feed), RECORD_KEY.names)
+            self._insert(parsed, (self.quarantine, rejected_records(parsed)))
+
+    def replay(self) -> DataFrame:
+        """Repair the quarantined records, add those that are then sound, and report on them all.
+
+        The quarantine keeps every original, so a second replay gives the same report.
+        """
+        history = {"old_reason": F.col("reason"), "original_payload": F.col("payload")}
+        mended = repair_messages(self.quarantine.read().withColumns(history))
+        checked = materialize(check_messages(mended))
+        self._insert(checked)
+        replayed = F.col("reason").isNull()
+        return checked.select(
+            "record_id",
+            "feed",
+            "old_reason",
+            "reason",
+            *(F.when(replayed, F.col(name)).alias(name) for name in ("event_ts", "user_id")),
+            F.when(replayed & (F.col("feed") == "payments"), F.col("amount")).alias("amount"),
+            replayed.alias("replayed"),
+            "original_payload",
+        )
+
+    def _insert(self, checked: DataFrame, *others: tuple[FolderTable, DataFrame]) -> None:
+        sound = [(table, accepted_records(checked, feed)) for feed, table in self.tables.items()]
+        calls = [(table, rows, RECORD_KEY.names) for table, rows in (*sound, *others)]
+        side_by_side(checked.sparkSession, FolderTable.insert_new, calls)
