@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, deliver, frame, payment, records, rows, run_sql
+from tollbell.models.failure_risk import FailureRiskModel
 from tollbell.models.forecast import revenue_forecast
 from tollbell.models.joint_anomalies import joint_kpi_anomalies
 from tollbell.models.message_clusters import failure_message_clusters
@@ -17,6 +18,7 @@ from tollbell.plans import learning
 from tollbell.plans.catalog import defining_sql
 from tollbell.plans.defaults import TRAINED_UNTIL
 from tollbell.schemas import DIMENSIONS, GATEWAY_LOGS, PAYMENTS
+from tollbell.sources.inputs import read_input
 
 CUTOFF = at(TRAINED_UNTIL)
 
@@ -58,6 +60,26 @@ def test_with_nothing_to_learn_the_risk_is_the_smoothed_share(spark, tmp_path, s
     assert_same_rows(rows(risks, "p_fail"), [((3 - statuses.count("success")) / 4,)] * 2)
 
 
+def test_busy_versions_keep_their_own_risk_among_thousands_of_rare_ones(spark):
+    counts = [("bad", 100_000, 50_000), ("good", 100_000, 1_000)]
+    counts += [(f"rare {n}", 4, 1) for n in range(6_000)]
+    groups = spark.createDataFrame(counts, ["app_version", "attempts", "failures"]).withColumns(
+        dict.fromkeys(["provider", "platform", "region"], F.lit("any")) | {"amount": F.lit(1.0)}
+    )
+    risks = dict(rows(FailureRiskModel.fit(groups).predict(groups), "app_version", "p_fail"))
+    found = [risks[version] for version in ("bad", "good", "rare 7")]
+    assert found == pytest.approx([0.5, 0.01, 0.25], abs=0.01)
+
+
+def test_the_forecast_learns_from_all_history_and_ignores_a_stray_date(spark):
+    def days(ago, **fields):
+        return [payment(at(TRAINED_UNTIL, days=-day), **fields) for day in ago]
+
+    history = days(range(85, 400), region="OLD") + days([*range(1, 400), 20_000], amount=1e4)
+    week = rows(revenue_forecast(frame(spark, PAYMENTS, history), CUTOFF), "region", "forecast")
+    assert sum(amount for region, amount in week if region == "OLD") == pytest.approx(70, rel=0.01)
+
+
 def test_held_out_payments_teach_the_models_nothing(spark, messy, messy_dir, tmp_path):
     spoiled = [
         r | {"payment_status": "fail"} if r["event_ts"] >= CUTOFF else r for r in messy[PAYMENTS]
@@ -200,9 +222,29 @@ def test_messages_cluster_by_code_and_by_wording(spark):
     ]
     clusters = failure_message_clusters(frame(spark, GATEWAY_LOGS, logs))
     assert Counter(rows(clusters, "cluster_id", "label", "own_code", "cluster_entries")) == {
-        (0, "wallet # is short of funds", "LOW", 6): 3,
+        (0, "wallet # is short of funds", "LOW", 6): 4,
         (6, "purse # is short of funds", "CAP", 1): 1,
         (7, "reply # has no result", None, 3): 2,
         (10, "disk # is nearly full now", None, 2): 2,
         (12, "", "LOW", 1): 1,
     }
+
+
+def test_faults_are_found_with_the_codes_held_back(spark, data_root):
+    logs = read_input(spark, str(data_root / "sf0.1"), GATEWAY_LOGS)
+
+    def pairs(table):
+        found = rows(failure_message_clusters(table), "cluster_id", "wording")
+        found = [(cluster, wording) for cluster, wording in found if "\n" not in wording]
+        return {(a, b) for left, a in found for right, b in found if left == right and a < b}
+
+    by_code, blind = pairs(logs), pairs(logs.withColumn("error_code", F.lit(None).cast("string")))
+    assert blind <= by_code and len(blind) >= 0.9 * len(by_code) > 0
+
+
+def test_a_common_headline_is_split_by_what_follows_it(spark):
+    # The log lines are made up for the test.
+    lines = ["Crash 1\ncaused by a full disk", "Crash 2\nthe certificate has expired"]
+    logs = [{"log_id": n, "log_ts": at(), "message": line} for n, line in enumerate(lines)]
+    clusters = failure_message_clusters(frame(spark, GATEWAY_LOGS, logs))
+    assert sorted(rows(clusters, "cluster_id")) == [(0,), (1,)]

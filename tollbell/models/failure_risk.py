@@ -1,35 +1,37 @@
 """Each payment's normal chance of failure, so that a shift in traffic is not read as an incident.
 
-The model starts from each provider's smoothed failure share and adds a logistic regression on the
-dimensions and the price band. The regression is pulled towards zero, so it departs from the
-provider's share only as far as the data supports.
+The model starts from each provider's smoothed failure share, and adds one effect in log-odds for
+every value of each dimension and for the price band. The effects are backfitted: each feature in
+turn explains what the others have left. They are pulled towards zero, so the model departs from the
+provider's share only as far as the data supports. It lives in tables, so it takes any number of
+values.
 """
 
 from __future__ import annotations
 
+import functools
 import json
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbell.functions.clock import Instant, instant
-from tollbell.functions.measures import failure_counts
-from tollbell.functions.text import NULL_TEXT
+from tollbell.functions.measures import failure_counts, sums
 from tollbell.operators.joins import null_safe_join
+from tollbell.schemas import columns
 from tollbell.sources.files import StoragePath, join_path
 from tollbell.sources.scratch import materialize
 
 FEATURES = ("provider", "platform", "app_version", "region", "amount")
 
-# Only the commonest feature values get a coefficient, which bounds the size of the model.
-MAX_TERMS = 512
-# How far, in log-odds, a coefficient is expected to lie from zero before any data is seen.
+# How far, in log-odds, an effect is expected to lie from zero before any data is seen.
 PRIOR_STD = 0.2
 MIN_CHANCE = 1e-9
+PASSES = 3
+
+_TERMS = ("platform", "app_version", "region", "price_band", "provider")
+_EFFECTS = columns(term="string", value="string", effect="double")
 
 
 def feature_groups(payments: DataFrame, cutoff: Instant) -> DataFrame:
@@ -40,76 +42,83 @@ def feature_groups(payments: DataFrame, cutoff: Instant) -> DataFrame:
 
 @dataclass(frozen=True)
 class FailureRiskModel:
-    """Provider shares, a share for unseen providers, and a regression if one could be learned."""
+    """Provider shares, a share for unseen providers, and an `effect` per `term` and `value`."""
 
     provider_shares: DataFrame
     overall_share: float
-    regression: PipelineModel | None
+    effects: DataFrame
 
     @classmethod
     def fit(cls, groups: DataFrame) -> FailureRiskModel:
         """Learn from counts per feature combination, so that no pass touches single payments."""
         share = ((F.sum("failures") + 1) / (F.sum("attempts") + 2)).alias("share")
         shares = groups.groupBy("provider").agg(share)
-        label = F.col("failures") / F.col("attempts")
-        summary = groups.agg(F.sum("attempts"), share, F.min(label) < F.max(label))
-        attempts, overall, groups_differ = summary.first()
+        rate = F.col("failures") / F.col("attempts")
+        overall, groups_differ = groups.agg(share, F.min(rate) < F.max(rate)).first()
         if not groups_differ:
-            return cls(shares, overall or 0.5, None)
-
-        terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS)
-        logistic = GeneralizedLinearRegression(
-            family="binomial",
-            weightCol="attempts",
-            offsetCol="log_odds",
-            fitIntercept=False,
-            # Spark divides the loss by the total variance, so the penalty is divided likewise.
-            regParam=1 / (PRIOR_STD**2 * attempts * overall * (1 - overall)),
+            return cls(shares, overall or 0.5, groups.sparkSession.createDataFrame([], _EFFECTS))
+
+        cells = _with_price_band(groups).groupBy(*_TERMS).agg(*sums("attempts", "failures"))
+        cells = null_safe_join(cells, shares, ["provider"]).withColumns(
+            {f"{term}_effect": F.lit(0.0) for term in _TERMS}
         )
-        described = cls(shares, overall, None)._described(groups)
-        examples = materialize(described.withColumn("label", label))
-        return cls(shares, overall, Pipeline(stages=[terms, logistic]).fit(examples))
+        effects = {}
+        for term in _TERMS * PASSES:
+            cells = materialize(cells)
+            effects[term] = _refit(cells, term)
+            cells = null_safe_join(cells.drop(f"{term}_effect"), effects[term], [term])
+        named = [rows.select(F.lit(term), "*") for term, rows in effects.items()]
+        return cls(shares, overall, functools.reduce(DataFrame.union, named).toDF(*_EFFECTS.names))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Rows with `p_fail`, strictly between 0 and 1 also for null and unseen values."""
-        scored, chance = self._described(rows), "share"
-        if self.regression is not None:
-            scored, chance = self.regression.transform(scored), "prediction"
-        bounded = F.least(F.greatest(chance, F.lit(MIN_CHANCE)), F.lit(1 - MIN_CHANCE))
-        return scored.select(*rows.columns, bounded.alias("p_fail"))
+        scored = null_safe_join(_with_price_band(rows), self.provider_shares, ["provider"], "left")
+        for term in _TERMS:
+            own = self.effects.where(F.col("term") == term).drop("term")
+            scored = null_safe_join(scored, own.toDF(term, f"{term}_effect"), [term], "left")
+        unseen = {"share": self.overall_share} | {f"{term}_effect": 0.0 for term in _TERMS}
+        return scored.fillna(unseen).select(*rows.columns, _chance().alias("p_fail"))
 
     def save(self, path: str) -> None:
         """Store the model in a folder, in place of an earlier one."""
         self.provider_shares.write.parquet(join_path(path, "provider_shares"), "overwrite")
-        if self.regression is not None:
-            self.regression.write().overwrite().save(join_path(path, "regression"))
-        header = {"overall_share": self.overall_share, "regression": self.regression is not None}
-        spark = self.provider_shares.sparkSession
-        StoragePath(spark, path, "model.json").write_text(json.dumps(header))
+        self.effects.write.parquet(join_path(path, "effects"), "overwrite")
+        header = json.dumps({"overall_share": self.overall_share})
+        StoragePath(self.effects.sparkSession, path, "model.json").write_text(header)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FailureRiskModel:
         """Read a model that `save` stored."""
         header = json.loads(StoragePath(spark, path, "model.json").read_text())
-        reader = spark.read.schema("provider string, share double")
         return cls(
-            reader.parquet(join_path(path, "provider_shares")),
+            spark.read.parquet(join_path(path, "provider_shares")),
             header["overall_share"],
-            PipelineModel.load(join_path(path, "regression")) if header["regression"] else None,
+            spark.read.parquet(join_path(path, "effects")),
         )
 
-    def _described(self, rows: DataFrame) -> DataFrame:
-        known = null_safe_join(rows, self.provider_shares, ["provider"], "left")
-        share = F.col("share")
-        return known.fillna({"share": self.overall_share}).withColumns(
-            {"log_odds": F.log(share / (1 - share)), "terms": _terms()}
-        )
+
+def _refit(cells: DataFrame, term: str) -> DataFrame:
+    """Each value's effect: its failure share, shrunk, against the one that the rest predicts."""
+    attempts = F.sum("attempts")
+    predicted = F.sum(F.col("attempts") * _chance(without=term)) / attempts
+    prior_attempts = 1 / (PRIOR_STD**2 * predicted * (1 - predicted))
+    observed = (F.sum("failures") + prior_attempts * predicted) / (attempts + prior_attempts)
+    effect = _log_odds(observed) - _log_odds(predicted)
+    return cells.groupBy(term).agg(effect.alias(f"{term}_effect"))
+
+
+def _chance(without: str | None = None) -> Column:
+    effects = [F.col(f"{term}_effect") for term in _TERMS if term != without]
+    chance = 1 / (1 + F.exp(-sum(effects, _log_odds(F.col("share")))))
+    return F.least(F.greatest(chance, F.lit(MIN_CHANCE)), F.lit(1 - MIN_CHANCE))
+
+
+def _log_odds(share: Column) -> Column:
+    return F.log(share / (1 - share))
 
 
-def _terms() -> Column:
-    """One `name=value` text per feature, with amounts in bands that double in width."""
+def _with_price_band(rows: DataFrame) -> DataFrame:
+    """Amounts in bands that double in width."""
     amount = F.col("amount")
     band = F.when(amount > 0, F.floor(F.log2(amount)).cast("string")).when(amount <= 0, "free")
-    values = {name: F.col(name) for name in FEATURES} | {"amount": band}
-    spelt_out = {name: F.coalesce(value, F.lit(NULL_TEXT)) for name, value in values.items()}
-    return F.array(*[F.concat(F.lit(f"{name}="), value) for name, value in spelt_out.items()])
+    return rows.withColumn("price_band", band)

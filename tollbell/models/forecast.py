@@ -22,17 +22,17 @@ WEEK_DAYS = 7
 WEEK_HOURS = WEEK_DAYS * DAY_HOURS
 
 
-def revenue_forecast(payments: DataFrame, cutoff: Instant, weeks: int = 12) -> DataFrame:
+def revenue_forecast(payments: DataFrame, cutoff: Instant) -> DataFrame:
     """The `forecast` and the `actual` revenue of the 168 hours from `cutoff`.
 
-    It covers the regions with a payment before the cutoff, and learns from up to `weeks` weeks
-    before it and from nothing after it.
+    It covers the regions with a payment before the cutoff, and learns from all history before it
+    and from nothing after it.
     """
     hour = F.floor(seconds_between(instant(cutoff), "event_ts") / HOUR).alias("hour")
     hourly = materialize(
         payments.groupBy("region", hour).agg(F.sum(settled_amount()).alias("actual"))
     )
-    forecast = _forecast(_calendar(hourly.where(F.col("hour") < 0), weeks))
+    forecast = _forecast(_calendar(hourly.where(F.col("hour") < 0)))
     return null_safe_join(forecast, hourly, ["region", "hour"], "left").select(
         "region",
         shift(instant(cutoff), F.col("hour") * HOUR).alias("h"),
@@ -41,14 +41,18 @@ def revenue_forecast(payments: DataFrame, cutoff: Instant, weeks: int = 12) -> D
     )
 
 
-def _calendar(history: DataFrame, weeks: int) -> DataFrame:
-    """Every hour of history and of the coming week per region. A quiet past hour earned 0."""
-    first_hour = history.agg(F.min("hour")).first()[0] or 0
-    first_hour = max(first_hour - first_hour % DAY_HOURS, -weeks * WEEK_HOURS)
+def _calendar(history: DataFrame) -> DataFrame:
+    """Every hour of history and of the coming week per region. A quiet past hour earned 0.
+
+    A day without any payment is a gap in the records and is left out, so that one payment with a
+    wrong date does not add years of zeros.
+    """
     hour = F.col("hour")
-    every_hour = F.explode(F.sequence(F.lit(first_hour), F.lit(WEEK_HOURS - 1)))
-    blank = history.select("region").distinct().withColumn("hour", every_hour)
-    usable = history.where((hour >= first_hour) & (F.abs("actual") < float("inf")))
+    days = history.select(F.floor(hour / DAY_HOURS)).distinct().collect()
+    starts = F.lit([day * DAY_HOURS for day in (*(row[0] for row in days), *range(WEEK_DAYS))])
+    blank = history.select("region").distinct().withColumn("hour", F.explode(starts))
+    blank = blank.withColumn("hour", F.explode(F.sequence(hour, hour + DAY_HOURS - 1)))
+    usable = history.where(F.abs("actual") < float("inf"))
     hours = (
         usable.unionByName(blank.withColumn("actual", F.when(hour < 0, 0.0)))
         .groupBy("region", "hour")
@@ -74,7 +78,7 @@ def _day_levels(calendar: DataFrame) -> DataFrame:
 
 
 def _forecast(calendar: DataFrame) -> DataFrame:
-    # There is one level per day of a history of bounded length.
+    # There is one level per calendar day.
     hours = calendar.join(F.broadcast(_day_levels(calendar)), "day")
     levelled = F.col("actual") / F.col("level")
     hour_of_day = ["region", _cycle("hour", DAY_HOURS)]

@@ -1,30 +1,37 @@
 """Log messages grouped by the fault that they describe.
 
-Messages are first reduced to wordings, free of case, ids and numbers. Two kinds of evidence then
-join wordings:
-
-* They are mostly logged under the same family of error codes. This needs no shared word, so it
-  works across languages. Codes that differ only in their numbers are one family, which gathers a
-  fault that is scattered over many rare codes.
-* Their words differ by at most one. This places the wordings that have no usual code, either with
-  each other or with a coded look-alike. It never joins two families.
+Whole messages are first reduced to wordings, free of case, ids, numbers and repeated lines.
+Those that are mostly logged under the same family of error codes form a cluster. Codes that differ
+only in their numbers are one family, which gathers a fault that is scattered over many rare codes.
+
+Wordings without a usual code are joined to each other, or to a coded one, by three kinds of link.
+None of them ever joins two families.
+
+* They are logged for one player within seconds far more often than by chance. This needs no shared
+  word, so it works across languages.
+* Their words differ by at most one, and they share more than one.
+* One is a bare headline, and the other that headline with its commonest trace.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollbell.functions.clock import hour_of, seconds_between
 from tollbell.functions.measures import sums
-from tollbell.functions.text import mask_numbers, message_pattern
+from tollbell.functions.text import first_line, mask_numbers, message_pattern
+from tollbell.operators.checkouts import SHARED_IDS
 from tollbell.operators.components import with_component
-from tollbell.sources.scratch import materialize
+from tollbell.sources.scratch import materialize, stored
 
 # Scripts without spaces are compared character by character.
 _WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|\p{L}+"
 
-# In shorter wordings a single word carries too much of the meaning to be overlooked.
-MIN_WORDS = 4
+# Entries this many seconds apart may describe the same payment.
+_TOGETHER = 5
+# How often two wordings must meet, beyond twice what chance predicts, to be linked.
+_MIN_MEETINGS = 3
 
 
 def failure_message_clusters(logs: DataFrame) -> DataFrame:
@@ -34,10 +41,12 @@ def failure_message_clusters(logs: DataFrame) -> DataFrame:
     the error code on most of its entries; a large cluster without one is a fault that the
     error-code reports cannot show.
     """
-    wording = F.lower(F.coalesce(message_pattern("message"), F.lit(""))).alias("wording")
+    lines = F.transform(F.split(F.lower("message"), "\n"), lambda line: message_pattern(line))
+    wording = F.array_join(F.array_remove(F.array_distinct(lines), ""), "\n")
+    logs = stored(logs.withColumn("wording", F.coalesce(wording, F.lit(""))).drop("message"))
     code = F.nullif(F.upper(F.trim("error_code")), F.lit("")).alias("code")
     counts = materialize(
-        logs.groupBy(wording, code).agg(
+        logs.groupBy("wording", code).agg(
             F.count("*").alias("entries"),
             F.min("log_ts").alias("first_ts"),
             F.min("log_id").alias("example_log_id"),
@@ -45,7 +54,9 @@ def failure_message_clusters(logs: DataFrame) -> DataFrame:
     )
     family = F.when(F.col("wording") != "", mask_numbers("code"))
     wordings = materialize(_majority(counts.withColumn("family", family), "wording", "family"))
-    members = materialize(counts.join(_assign(wordings), "wording"))
+    signatures = _word_signatures(wordings).union(_headline_signatures(wordings))
+    signatures = materialize(signatures.union(_meeting_signatures(logs)))
+    members = materialize(counts.join(_assign(wordings, signatures), "wording"))
 
     per_wording = members.groupBy("cluster", "wording").agg(
         *sums("entries"), *[F.min(name).alias(name) for name in ("first_ts", "example_log_id")]
@@ -68,19 +79,20 @@ def failure_message_clusters(logs: DataFrame) -> DataFrame:
     )
 
 
-def _assign(wordings: DataFrame) -> DataFrame:
-    """The `cluster` of each wording: a code family, or else a group of uncoded look-alikes."""
+def _assign(wordings: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The `cluster` of each wording: a code family, or else a group that shares signatures."""
     coded = wordings.where(F.col("family").isNotNull())
     uncoded = wordings.where(F.col("family").isNull()).select("wording")
 
-    signed = _signatures(uncoded)
+    signed = uncoded.join(signatures, "wording")
     hubs = signed.groupBy("signature").agg(F.min("wording").alias("b"))
     links = signed.join(hubs, "signature").select(F.col("wording").alias("a"), "b")
     groups = with_component(uncoded, "wording", links)
 
-    anchors = _signatures(coded).groupBy("signature").agg(_commonest("family").alias("anchor"))
+    anchors = coded.join(signatures, "wording").groupBy("signature")
+    anchors = anchors.agg(_commonest("family").alias("anchor"))
     adopted = (
-        _signatures(groups)
+        groups.join(signatures, "wording")
         .join(anchors, "signature")
         .groupBy("component")
         .agg(F.max("anchor")["family"].alias("family"))
@@ -90,19 +102,47 @@ def _assign(wordings: DataFrame) -> DataFrame:
     return placed.select("wording", cluster.alias("cluster"))
 
 
-def _signatures(wordings: DataFrame) -> DataFrame:
-    """Each row under a hash of its set of words, and of that set less each word in turn."""
+def _word_signatures(wordings: DataFrame) -> DataFrame:
+    """Each wording under a hash of its set of words, and of that set less each word in turn."""
     words = F.array_distinct(F.regexp_extract_all("wording", F.lit(_WORD), 0))
     hashed = wordings.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
     nothing = F.lit(0).cast("bigint")
     whole = F.aggregate("hashes", nothing, lambda total, word: total.bitwiseXOR(word))
-    omissions = F.when(F.size("hashes") >= MIN_WORDS, F.array_append("hashes", nothing))
+    left_out = (F.col("omitted") != nothing).cast("int")
     return (
-        hashed.where(F.size("hashes") > 0)
-        .withColumn("whole", whole)
-        .withColumn("omitted", F.explode(omissions.otherwise(F.array(nothing))))
-        .select(*wordings.columns, F.col("whole").bitwiseXOR(F.col("omitted")).alias("signature"))
+        hashed.withColumns({"whole": whole, "words": F.size("hashes")})
+        .withColumn("omitted", F.explode(F.array_append("hashes", nothing)))
+        .where(F.col("words") - left_out > left_out)
+        .select("wording", F.col("whole").bitwiseXOR(F.col("omitted")).alias("signature"))
+    )
+
+
+def _headline_signatures(wordings: DataFrame) -> DataFrame:
+    traced = wordings.where(F.col("wording").contains("\n"))
+    usual = _commonest("wording")["wording"].alias("b")
+    return _pair_signatures(traced.groupBy(first_line("wording").alias("a")).agg(usual))
+
+
+def _meeting_signatures(logs: DataFrame) -> DataFrame:
+    """Signatures for the wordings that follow each other in players' logs unusually often."""
+    personal = logs.where(~F.col("user_id").isin(*SHARED_IDS) & (F.col("wording") != ""))
+    in_order = Window.partitionBy("user_id", "provider", hour_of("log_ts"))
+    previous = F.lag(F.struct("log_ts", "wording")).over(in_order.orderBy("log_ts", "log_id"))
+    close = personal.withColumn("previous", previous).where(
+        seconds_between("previous.log_ts", "log_ts") <= _TOGETHER
     )
+    pair = [F.col("wording").alias("a"), F.col("previous.wording").alias("b")]
+    met = materialize(close.groupBy(*pair).count())
+    both_ways = met.union(met.select("b", "a", "count")).groupBy("a", "b").agg(*sums("count"))
+    of_a, of_b = (F.sum("count").over(Window.partitionBy(side)) for side in "ab")
+    chance = of_a / F.col("total") * of_b
+    rated = both_ways.withColumn("total", both_ways.agg(F.sum("count")).scalar())
+    rated = rated.withColumn("chance", chance)
+    return _pair_signatures(rated.where(F.col("count") >= 2 * F.col("chance") + _MIN_MEETINGS))
+
+
+def _pair_signatures(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")), F.xxhash64("a", "b"))
 
 
 def _majority(rows: DataFrame, group: str, name: str) -> DataFrame:
