@@ -86,8 +86,14 @@ def test_nearest_join(timeline, within):
 def test_only_keys_with_many_rows_are_hot(spark):
     number = F.col("id")
     keys = spark.range(900_000).select(F.when(number % 3 == 0, -1).otherwise(number).alias("key"))
-    assert rows(keys.where(skew.hot_key_test(keys)).distinct()) == [(-1,)]
-    assert skew.hot_key_test(keys.where("key >= 0")) is None
+    hot, others = skew.split_by_heat(keys, ["key"], skew.hot_keys(keys))
+    assert rows(hot.distinct()) == [(-1,)] and others.count() == 600_000
+    assert skew.hot_keys(keys.where("key >= 0")) is None
+
+
+def test_any_number_of_keys_can_be_hot(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
+    assert skew.hot_keys(spark.range(30_000).selectExpr("id % 10000 AS key")).count() == 10_000
 
 
 @pytest.mark.parametrize("limit, kept", [(2, {"a", None}), (1, {"a", "b", None})])

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tollbell.functions.clock import MICROS, period_number, shift
-from tollbell.operators.skew import hot_key_test
+from tollbell.operators.skew import hot_keys, split_by_heat
 
 BACKWARD, FORWARD = -1, 1
 SLICE = 10
@@ -84,11 +84,12 @@ class _Search:
 
     def _timeline(self, probes: DataFrame, marks: DataFrame) -> DataFrame:
         """Probes and marks, placed so that each key's `_slice` holds the answers to its probes."""
-        is_hot = hot_key_test(probes.select(*self.keys).unionByName(marks.select(*self.keys)))
+        hot = hot_keys(probes.select(*self.keys).unionByName(marks.select(*self.keys)))
         parts = []
-        if is_hot is not None:
-            parts += self._sliced(probes.where(is_hot), marks.where(is_hot))
-            probes, marks = probes.where(~is_hot), marks.where(~is_hot)
+        if hot is not None:
+            hot_probes, probes = split_by_heat(probes, self.keys, hot)
+            hot_marks, marks = split_by_heat(marks, self.keys, hot)
+            parts += self._sliced(hot_probes, hot_marks)
         unsliced = {"copies": F.lit(1).cast("bigint"), "_slice": F.lit(None).cast("bigint")}
         parts += [probes.withColumns(unsliced), marks]
         return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

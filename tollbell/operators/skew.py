@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 100_000
+from tollbell.operators.joins import broadcast_if_small
+from tollbell.sources.scratch import materialize
 
-# Any key beyond these busiest ones holds at most about a five-thousandth of the rows.
-MAX_HOT_KEYS = 5_000
+HOT_KEY_ROWS = 100_000
 
 # How many rows of a key that is just hot the sample is expected to hold.
 _SAMPLED_ROWS = 100
@@ -16,17 +18,21 @@ _SAMPLED_ROWS = 100
 COPIES_PER_CHUNK = 10_000
 
 
-def hot_key_test(keys: DataFrame) -> Column | None:
-    """A condition that holds for the values of these columns that are hot; None if none is.
+def hot_keys(keys: DataFrame) -> DataFrame | None:
+    """The hashes of the hot values of these columns, however many they are; None if none is.
 
-    It is estimated from a sample, so use it to choose between two exact ways, never to choose rows.
+    They are estimated from a sample, so use them to choose between two exact ways, never rows.
     """
-    key = F.xxhash64(*keys.columns)
     fraction = min(1.0, _SAMPLED_ROWS / HOT_KEY_ROWS)
-    counts = keys.sample(fraction, seed=0).groupBy(key.alias("key")).count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction)
-    hashes = [row.key for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-    return key.isin(hashes) if hashes else None
+    counts = keys.sample(fraction, seed=0).groupBy(F.xxhash64(*keys.columns).alias("_hot")).count()
+    hot = materialize(counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).select("_hot"))
+    return None if hot.isEmpty() else broadcast_if_small(hot)
+
+
+def split_by_heat(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> list[DataFrame]:
+    """The rows whose keys are among the hot ones, and the others."""
+    is_hot = F.xxhash64(*keys) == F.col("_hot")
+    return [rows.join(hot, is_hot, how) for how in ("left_semi", "left_anti")]
 
 
 def expand_copies(rows: DataFrame) -> DataFrame:
