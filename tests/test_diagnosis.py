@@ -108,7 +108,23 @@ def test_the_standby_is_the_proven_provider_and_not_the_lucky_one(spark, hour):
     payments = frame(spark, PAYMENTS, [failure()] * 10 + proven + [payment(provider="Lucky")] * 2)
     (advice,) = records(aftermath.provider_failover(payments, hour))
     assert (advice["provider"], advice["standby"]) == ("Pay", "Proven")
-    assert advice["saved_payments"] == pytest.approx(8.88, abs=0.01)
+    assert (advice["standby_rate"], advice["saved_payments"]) == pytest.approx((0.95, 9.5))
+
+
+def test_no_failover_is_advised_after_bad_luck_or_to_another_spelling(spark, hour):
+    proven = [payment(provider="Proven")] * 95 + [failure(provider="Proven")] * 5
+    payments = frame(spark, PAYMENTS, [failure(), payment()] + proven)
+    assert rows(aftermath.provider_failover(payments, hour)) == []
+    payments = frame(spark, PAYMENTS, [failure(provider="PROVEN ")] * 10 + proven)
+    assert rows(aftermath.provider_failover(payments, hour)) == []
+
+
+def test_a_strangers_purchase_under_a_shared_id_recovers_nothing(spark, hour):
+    failures = [failure(), failure(user_id="bo", amount=3.0), failure(user_id="guest", amount=7.0)]
+    later = [payment(at(minutes=1)), payment(at(minutes=1), user_id="guest", amount=7.0)]
+    incident = hour.withColumnRenamed("window_id", "estimated_impact")
+    costs = aftermath.incident_costs(incident, frame(spark, PAYMENTS, failures + later))
+    assert rows(costs, "recovered_amount", "lost_amount", "shared_id_amount") == [(10, 3, 7)]
 
 
 def disjoint_by_hand(left, p):

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, at, frame, payment, rows
+from tests.support import assert_matches_sql, at, deliver, frame, payment, rows
+from tollbell.operators import kpi, quality
 from tollbell.plans.tables import stale_kpi_days, upsert_late_kpi
 from tollbell.schemas import PAYMENTS, columns
 from tollbell.sources.folder_table import FolderTable
@@ -93,6 +94,26 @@ def test_merging_late_payments_twice_changes_nothing(spark, messy_dir, tmp_path)
     assert stale_kpi_days(spark, messy_dir, out_dir=tmp_path).isEmpty()
 
 
+def test_each_merge_starts_where_the_last_one_ended(spark, tmp_path):
+    deliver(tmp_path, PAYMENTS, [payment(), payment(ingest_ts=at(days=1))])
+    upsert_late_kpi(spark, str(tmp_path), out_dir=tmp_path)
+    merged = files(tmp_path / "kpi", TODAY)
+    data_dir = deliver(tmp_path, PAYMENTS, [payment(at(days=1, microseconds=1))])
+    cells = upsert_late_kpi(spark, data_dir, out_dir=tmp_path)
+    assert sorted(rows(cells, "pay_attempts", "merge_action")) == [(1, "inserted"), (2, "updated")]
+    assert merged and files(tmp_path / "kpi", TODAY) == merged
+
+
+@pytest.mark.parametrize(
+    "change, cells, revenue",
+    [({"amount": 999.0}, 1, 989), ({"provider": "Other"}, 2, 0), ({"user_id": "bo"}, 1, 0)],
+)
+def test_a_day_with_the_right_counts_can_still_be_stale(spark, change, cells, revenue):
+    stored = kpi.kpi_buckets(frame(spark, PAYMENTS, [payment()] * 2))
+    stale = quality.stale_kpi_days(stored, frame(spark, PAYMENTS, [payment(), payment(**change)]))
+    assert rows(stale, "stale_cells", "missing_revenue") == [(cells, revenue)]
+
+
 def test_a_backfill_replaces_its_own_days_only(spark, tmp_path):
     store = KpiStore(spark, tmp_path)
     store.build(frame(spark, PAYMENTS, [payment(at(days=day)) for day in (0, 1, 2)]))
@@ -122,5 +143,11 @@ def test_materialized_rows_are_files_in_the_shared_folder_and_not_cached_blocks(
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+
+    def root_under(warehouse):
+        settings = {"spark.sql.warehouse.dir": warehouse}
+        return shared_root(SimpleNamespace(conf=settings, sparkContext=context))
+
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+        root_under("file:/warehouse")
+    assert root_under("hdfs://warehouse").startswith("hdfs://warehouse/")

@@ -62,3 +62,9 @@ def rounded_rate(success: Column | str = "success", attempts: Column | str = "at
     part, whole = (F.col(c) if isinstance(c, str) else c for c in (success, attempts))
     basis_points = F.when(whole > 0, F.call_function("div", part * 20_000 + whole, whole * 2))
     return (basis_points / 10_000).alias("pay_success_rate")
+
+
+def sums_differ(a: Column, b: Column) -> Column:
+    """Whether two sums of doubles differ by more than their order of adding can explain."""
+    close = F.abs(a - b) <= 1e-6 + 1e-9 * F.least(F.abs(a), F.abs(b))
+    return ~(a.eqNullSafe(b) | F.coalesce(close, F.lit(False)))

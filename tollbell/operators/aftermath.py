@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbell.functions.clock import BUCKET, MINUTE, seconds_between, shift
-from tollbell.functions.measures import failed, sum_if
+from tollbell.functions.measures import failed, sum_if, sums
 from tollbell.functions.scoring import comparable
 from tollbell.operators.asof import FORWARD, asof_join
 from tollbell.operators.causes import window_cells
-from tollbell.operators.checkouts import RETRY_TIME, with_retry
+from tollbell.operators.checkouts import RETRY_TIME, SHARED_IDS, with_retry
 from tollbell.operators.intervals import join_windows
 from tollbell.sources.scratch import materialize
 
@@ -46,10 +48,13 @@ def incident_recovery(
     )
 
 
-def incident_costs(incidents: DataFrame, payments: DataFrame) -> DataFrame:
+def incident_costs(
+    incidents: DataFrame, payments: DataFrame, shared_ids: Sequence[str] = SHARED_IDS
+) -> DataFrame:
     """Each incident's flat-rate estimate beside the amounts that failed in it.
 
-    `recovered_amount` came in on a retry after all, and `lost_amount` did not.
+    `recovered_amount` came in on a retry after all, and `lost_amount` did not. Under a shared id
+    a later success may be a stranger's, so that money is set apart as `shared_id_amount`.
     """
     inside = join_windows(payments.where(failed()), incidents.select(*_SPAN))
     failures = materialize(inside.select("window_start", "user_id", "amount", "event_ts"))
@@ -57,14 +62,15 @@ def incident_costs(incidents: DataFrame, payments: DataFrame) -> DataFrame:
         "window_start", shift("window_end", RETRY_TIME).alias("window_end")
     )
     followed = with_retry(failures, join_windows(payments, with_grace))
-    recovered = F.col("match_ts").isNotNull()
+    recovered, shared = F.col("match_ts").isNotNull(), F.col("user_id").isin(*shared_ids)
     amounts = (
         followed.withColumn("money", F.col("amount") * F.col("copies"))
         .groupBy("window_start")
         .agg(
             F.sum("copies").alias("failures"),
-            sum_if(recovered, "money").alias("recovered_amount"),
-            sum_if(~recovered, "money").alias("lost_amount"),
+            sum_if(recovered & ~shared, "money").alias("recovered_amount"),
+            sum_if(~recovered & ~shared, "money").alias("lost_amount"),
+            sum_if(shared, "money").alias("shared_id_amount"),
         )
     )
     estimates = incidents.select(*_SPAN, "estimated_impact")
@@ -74,28 +80,35 @@ def incident_costs(incidents: DataFrame, payments: DataFrame) -> DataFrame:
 def provider_failover(payments: DataFrame, windows: DataFrame) -> DataFrame:
     """Where another provider did clearly better in a window, and the payments it would have saved.
 
-    Providers are compared within one region and platform. The `standby` is the one whose success
-    rate has the highest lower confidence bound, so a handful of lucky payments cannot win.
+    Providers are compared within one region and platform, and spellings that differ in case or
+    padding are one provider. The `standby` is the one whose success rate has the highest lower
+    confidence bound, so a handful of lucky payments cannot win. It is advised only where that bound
+    lies above the failing provider's upper one.
     """
     market = ["window_id", "region", "platform"]
     cells = window_cells(payments, windows, ["region", "platform", "provider"])
-    rated = cells.where(F.col("provider").isNotNull()).withColumn(
+    name = F.upper(F.trim("provider"))
+    usual_spelling = F.max(F.struct("attempts", "provider"))["provider"].alias("provider")
+    providers = cells.where(name != "").groupBy(*market, name)
+    rated = providers.agg(usual_spelling, *sums("attempts", "failures")).withColumn(
         "rate", 1 - F.col("failures") / F.col("attempts")
     )
+    bounded = rated.withColumns({"floor": _wilson_bound(-1), "ceiling": _wilson_bound(1)})
     safest_first = Window.partitionBy(*market).orderBy(comparable("floor").desc(), "provider")
-    compared = rated.withColumn("floor", _wilson_floor(F.col("rate"), F.col("attempts"))).select(
+    best = F.first(F.struct("provider", "rate", "floor")).over(safest_first)
+    compared = bounded.withColumn("best", best)
+    return compared.where(comparable(F.col("best.floor") - F.col("ceiling")) > 0).select(
         *market,
         "provider",
         "attempts",
         "rate",
-        F.first("provider").over(safest_first).alias("standby"),
-        F.first("floor").over(safest_first).alias("standby_rate"),
+        F.col("best.provider").alias("standby"),
+        F.col("best.rate").alias("standby_rate"),
+        (F.col("attempts") * (F.col("best.rate") - F.col("rate"))).alias("saved_payments"),
     )
-    saved = F.col("attempts") * (F.col("standby_rate") - F.col("rate"))
-    return compared.withColumn("saved_payments", saved).where(comparable("saved_payments") > 0)
 
 
-def _wilson_floor(rate: Column, n: Column) -> Column:
-    """The lower end of the Wilson score interval (Wilson, JASA 1927)."""
-    pull = CONFIDENCE_Z**2 / n
-    return (rate + pull / 2 - F.sqrt(pull * rate * (1 - rate) + pull**2 / 4)) / (1 + pull)
+def _wilson_bound(side: int) -> Column:
+    """The lower (-1) or upper (1) end of a rate's Wilson score interval (Wilson, JASA 1927)."""
+    rate, pull = F.col("rate"), CONFIDENCE_Z**2 / F.col("attempts")
+    return (rate + pull / 2 + side * F.sqrt(pull * rate * (1 - rate) + pull**2 / 4)) / (1 + pull)

@@ -16,9 +16,9 @@ from tollbell.functions.clock import (
     day_of,
     seconds_between,
 )
-from tollbell.functions.measures import failed, succeeded, sums
-from tollbell.operators.kpi import bucket_sums
-from tollbell.schemas import DIMENSIONS, SILVER_PAYMENTS
+from tollbell.functions.measures import failed, succeeded, sums, sums_differ
+from tollbell.operators.kpi import kpi_buckets
+from tollbell.schemas import DIMENSIONS, KPI_CELL_KEY, SILVER_PAYMENTS
 
 
 def dedupe_payments(payments: DataFrame) -> DataFrame:
@@ -75,15 +75,20 @@ def late_row_audit(tables: Mapping[str, DataFrame], lateness: int = ALLOWED_LATE
 def stale_kpi_days(kpi: DataFrame, payments: DataFrame) -> DataFrame:
     """The days on which stored KPI cells and the payments disagree, and so need a backfill.
 
-    They are compared bucket by bucket, so that errors in opposite directions cannot cancel out.
+    Every cell is compared on attempts, successes, payers and revenue, so errors in opposite
+    directions cannot cancel out. The `missing_` columns are net, and negative for a surplus.
     """
-    counts = ["pay_attempts", "pay_success"]
-    stored = kpi.select("bucket_5m", *[(-F.col(name)).alias(name) for name in counts])
-    actual = bucket_sums(payments).select(*stored.columns)
-    differences = actual.unionByName(stored).groupBy("bucket_5m").agg(*sums(*counts))
-    stale = differences.where((F.col("pay_attempts") != 0) | (F.col("pay_success") != 0))
+    counts, key = ["pay_attempts", "pay_success", "dau_5m"], KPI_CELL_KEY.names
+    negated = [(-F.col(name)).alias(name) for name in counts]
+    stored = kpi.select(*key, *negated, F.col("revenue").alias("stored"))
+    both = kpi_buckets(payments).unionByName(stored, allowMissingColumns=True)
+    cells = both.groupBy(*key).agg(*sums(*counts, "revenue", "stored"))
+    miscounted = functools.reduce(operator.or_, [F.col(name) != 0 for name in counts])
+    stale = cells.where(miscounted | sums_differ(F.col("revenue"), F.col("stored")))
     return stale.groupBy(day_of("bucket_5m")).agg(
-        F.count("*").alias("stale_buckets"),
+        F.count_distinct("bucket_5m").alias("stale_buckets"),
+        F.count("*").alias("stale_cells"),
         F.sum("pay_attempts").alias("missing_attempts"),
         F.sum("pay_success").alias("missing_success"),
+        F.sum(F.zeroifnull("revenue") - F.zeroifnull("stored")).alias("missing_revenue"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tollbell.functions.clock import (
     DAY,
+    EPOCH,
     MICROS,
     Instant,
     bucket_of,
@@ -22,7 +23,7 @@ from tollbell.functions.measures import kpi_sums
 from tollbell.operators.joins import narrowed_to, null_safe_join
 from tollbell.operators.kpi import cells_from_payers, kpi_buckets
 from tollbell.schemas import DIMENSIONS, GOLD_KPI, KPI_CELL_KEY, columns
-from tollbell.sources.files import StoragePath
+from tollbell.sources.files import Note, StoragePath
 from tollbell.sources.folder_table import FolderTable
 from tollbell.sources.scratch import cached
 
@@ -35,6 +36,7 @@ class KpiStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = FolderTable.by_day(spark, path, SCHEMA, "bucket_5m")
         self._built_marker = StoragePath(spark, path, "_BUILT")
+        self._progress = Note(spark, path, "_progress")
 
     def is_built(self) -> bool:
         """Whether a full build has run to its end."""
@@ -49,6 +51,15 @@ class KpiStore:
         self.table.overwrite(_built(payments))
         self._built_marker.write_text("")
 
+    def catch_up(self, payments: DataFrame, first_since: Instant) -> None:
+        """Merge what has arrived since the last call, or else since `first_since`."""
+        since = self._progress.read().get("since", first_since)
+        arrivals = payments.where(F.col("ingest_ts") >= instant(since))
+        newest = arrivals.agg(F.unix_micros(F.max("ingest_ts"))).first()[0]
+        if newest is not None:
+            self.merge_arrivals(payments, since)
+            self._progress.write({"since": str(EPOCH + timedelta(microseconds=newest + 1))})
+
     def merge_arrivals(self, payments: DataFrame, since: Instant) -> None:
         """Recompute the cells touched by the payments that reached storage from `since` on.
 
