@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbell.functions.clock import MINUTE
-from tollbell.operators import checkouts, players, releases
+from tollbell.operators import checkouts, cohorts, players, releases
 from tollbell.schemas import APP_RELEASES, GAME_EVENTS, PAYMENTS
 from tollbell.sources.inputs import read_input, read_inputs
 
@@ -25,6 +25,11 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.daily_active_users(*read_inputs(spark, data_dir, GAME_EVENTS, PAYMENTS))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each day's new players by first version, with retention and revenue at every age."""
+    return cohorts.cohort_retention(*read_inputs(spark, data_dir, GAME_EVENTS, PAYMENTS))
+
+
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow players from login to attempt to outcome, to see where a version loses them."""
     return players.purchase_funnel(read_input(spark, data_dir, GAME_EVENTS))
