@@ -1,14 +1,18 @@
-"""Jobs behind the overview: volumes, KPI series, flags and the loss headline."""
+"""Jobs behind the overview: volumes, KPI series, flags and the loss headline.
+
+With a `namespace` they read its gold tables and never the payments. A `threshold` flags the scores
+anew; without one, the stored or default flags stand.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollbell.functions.clock import BUCKET
-from tollbell.functions.scoring import THRESHOLD
 from tollbell.operators import incidents, kpi
 from tollbell.plans.detection import anomaly_scores
-from tollbell.plans.layers import gold_warehouse
+from tollbell.plans.layers import gold_warehouse, read_gold
 from tollbell.schemas import GAME_EVENTS, GOLD_ANOMALY, GOLD_KPI, PAYMENTS
 from tollbell.sources.inputs import read_input
 from tollbell.sources.outputs import OutputFolder
@@ -24,34 +28,48 @@ def kpi_buckets(spark: SparkSession, data_dir: str, *, width: int = BUCKET) -> D
     return kpi.kpi_buckets(read_input(spark, data_dir, PAYMENTS), width=width)
 
 
-def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_totals(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Add up the KPI cells of each bucket."""
-    return kpi.kpi_totals(kpi_buckets(spark, data_dir))
+    return kpi.kpi_totals(_cells(spark, data_dir, namespace))
 
 
-def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_trend(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Give the revenue and success-rate series for the overview chart."""
-    return kpi.kpi_trend(kpi_buckets(spark, data_dir))
+    return kpi.kpi_trend(_cells(spark, data_dir, namespace))
 
 
 def flagged_buckets(
-    spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """List the buckets whose success rate or revenue fell abnormally, and what each cost."""
-    return incidents.flagged_buckets(anomaly_scores(spark, data_dir, threshold=threshold))
+    return incidents.flagged_buckets(_scores(spark, data_dir, namespace, threshold))
 
 
 def impact_summary(
-    spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Give the span and the total estimated impact of all flagged buckets."""
-    return incidents.impact_summary(anomaly_scores(spark, data_dir, threshold=threshold))
+    return incidents.impact_summary(_scores(spark, data_dir, namespace, threshold))
 
 
-def loss_summary(spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD) -> DataFrame:
+def loss_summary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float | None = None,
+    namespace: str | None = None,
+) -> DataFrame:
     """Give the headline: the span of all flags, their estimated loss and the payers in them."""
-    scores = anomaly_scores(spark, data_dir, threshold=threshold)
-    return incidents.loss_summary(scores, kpi_buckets(spark, data_dir))
+    scores = _scores(spark, data_dir, namespace, threshold)
+    return incidents.loss_summary(scores, _cells(spark, data_dir, namespace))
 
 
 def dashboard_refresh(
@@ -69,3 +87,19 @@ def dashboard_refresh(
         loss_summary=incidents.loss_summary(scores, cells),
     )
     return trend.orderBy("time_bucket")
+
+
+def _cells(spark: SparkSession, data_dir: str, namespace: str | None) -> DataFrame:
+    return read_gold(spark, namespace, GOLD_KPI) if namespace else kpi_buckets(spark, data_dir)
+
+
+def _scores(
+    spark: SparkSession, data_dir: str, namespace: str | None, threshold: float | None
+) -> DataFrame:
+    if namespace:
+        scores = read_gold(spark, namespace, GOLD_ANOMALY)
+    else:
+        scores = anomaly_scores(spark, data_dir)
+    if threshold is None:
+        return scores
+    return scores.withColumn("is_anomaly", F.col("z_score") < -threshold)

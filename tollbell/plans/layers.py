@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbell.functions.scoring import THRESHOLD, TICKET
 from tollbell.operators import anomalies, kpi
-from tollbell.schemas import GOLD_ANOMALY, GOLD_KPI, PAYMENTS, SILVER_GAME_EVENTS, SILVER_PAYMENTS
+from tollbell.schemas import (
+    GOLD_ANOMALY,
+    GOLD_KPI,
+    KPI_CELL_KEY,
+    PAYMENTS,
+    SILVER_GAME_EVENTS,
+    SILVER_PAYMENTS,
+    TableSpec,
+)
 from tollbell.session import side_by_side
 from tollbell.sources.inputs import read_input
 from tollbell.sources.warehouse import Warehouse, check_required
@@ -23,8 +31,8 @@ def load_facts(warehouse: Warehouse, events: DataFrame, payments: DataFrame) ->
 
 
 def store_kpi(warehouse: Warehouse, cells: DataFrame) -> None:
-    """Replace the KPI table. Each file is in time order, so a drill-down skips most of it."""
-    warehouse.overwrite(GOLD_KPI, cells.sortWithinPartitions("bucket_5m"))
+    """Replace the KPI table. Each file holds one stretch of time, so a drill-down skips most."""
+    warehouse.overwrite(GOLD_KPI, cells.orderBy(*KPI_CELL_KEY.names))
 
 
 def store_anomalies(
@@ -54,20 +62,41 @@ def current_payments(warehouse: Warehouse, data_dir: str) -> DataFrame:
     return read_input(warehouse.spark, data_dir, PAYMENTS)
 
 
+def read_gold(spark: SparkSession, namespace: str, table: TableSpec) -> DataFrame:
+    """One gold table of a namespace as it is. It must have been built."""
+    warehouse = Warehouse(spark, namespace)
+    _require(warehouse, table)
+    return warehouse.read(table)
+
+
 def serving_warehouse(
-    spark: SparkSession, namespace: str | None, fill: Callable[[Warehouse], None]
+    spark: SparkSession,
+    namespace: str | None,
+    fill: Callable[[Warehouse], None],
+    *needed: TableSpec,
 ) -> Warehouse:
-    """The gold tables to read: a namespace's as they are, or scratch ones that `fill` builds."""
+    """Where to read some gold tables: a namespace as it is, or a scratch one that `fill` builds."""
     warehouse = Warehouse.named_or_scratch(spark, namespace)
-    if not namespace:
+    if namespace:
+        _require(warehouse, *needed)
+    else:
         fill(warehouse)
-    elif not all(map(warehouse.is_filled, (GOLD_KPI, GOLD_ANOMALY))):
-        raise ValueError(f"{namespace} has no gold tables yet; run build_gold_anomaly first")
     return warehouse
 
 
-def gold_warehouse(spark: SparkSession, data_dir: str, namespace: str | None) -> Warehouse:
-    """A serving warehouse whose scratch form has both gold tables, built from the whole input."""
-    return serving_warehouse(
-        spark, namespace, lambda scratch: rebuild_gold(scratch, current_payments(scratch, data_dir))
-    )
+def gold_warehouse(
+    spark: SparkSession, data_dir: str, namespace: str | None, with_payments: bool = False
+) -> Warehouse:
+    """A serving warehouse with both gold tables. A scratch one is built from the whole input."""
+
+    def fill(scratch: Warehouse) -> None:
+        if with_payments:
+            scratch.overwrite(SILVER_PAYMENTS, read_input(spark, data_dir, PAYMENTS))
+        rebuild_gold(scratch, current_payments(scratch, data_dir))
+
+    return serving_warehouse(spark, namespace, fill, GOLD_KPI, GOLD_ANOMALY)
+
+
+def _require(warehouse: Warehouse, *tables: TableSpec) -> None:
+    if missing := [table.name for table in tables if not warehouse.is_filled(table)]:
+        raise ValueError(f"{warehouse.namespace} has no gold tables {missing}; build them first")

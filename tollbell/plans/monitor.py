@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbell.functions.clock import NOW, Instant
 from tollbell.operators import incidents, kpi, reports
-from tollbell.plans import defaults
 from tollbell.plans.layers import load_facts, store_anomalies, store_kpi
 from tollbell.schemas import (
     GAME_EVENTS,
@@ -107,10 +106,11 @@ def monitor_end_to_end(
     data_dir: str,
     *,
     namespace: str | None = None,
+    table_format: str = "parquet",
     run_id: str | None = None,
-    drafted_at: str = defaults.DRAFTED_AT,
+    drafted_at: str = NOW,
 ) -> DataFrame:
     """Go from raw facts to stored reports, and return one summary line per incident."""
-    warehouse = Warehouse.named_or_scratch(spark, namespace)
+    warehouse = Warehouse.named_or_scratch(spark, namespace, table_format)
     Monitor(warehouse, data_dir, drafted_at).run(run_id)
     return warehouse.read(INCIDENT_SUMMARY)

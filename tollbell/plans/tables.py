@@ -27,13 +27,19 @@ from tollbell.sources.outputs import OutputFolder
 from tollbell.sources.warehouse import Warehouse
 
 
-def setup_tables(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
+def setup_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    namespace: str | None = None,
+    table_format: str = "parquet",
+) -> DataFrame:
     """Create the namespace and its four tables if missing, and list their columns and sizes.
 
     Silver tables that have never been filled get the input as their first load. The setup then runs
     once more, so the listing is proof that it leaves stored rows alone.
     """
-    warehouse = Warehouse.named_or_scratch(spark, namespace)
+    warehouse = Warehouse.named_or_scratch(spark, namespace, table_format)
     warehouse.create_tables()
     if not any(map(warehouse.is_filled, (SILVER_GAME_EVENTS, SILVER_PAYMENTS))):
         load_facts(warehouse, *read_inputs(spark, data_dir, GAME_EVENTS, PAYMENTS))
@@ -42,19 +48,27 @@ def setup_tables(spark: SparkSession, data_dir: str, *, namespace: str | None =
 
 
 def load_silver_tables(
-    spark: SparkSession, data_dir: str, *, namespace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    namespace: str | None = None,
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Replace both fact tables with the input, and count the stored events per hour as a check."""
-    warehouse = Warehouse.named_or_scratch(spark, namespace)
+    warehouse = Warehouse.named_or_scratch(spark, namespace, table_format)
     load_facts(warehouse, *read_inputs(spark, data_dir, GAME_EVENTS, PAYMENTS))
     return kpi.hourly_volume(warehouse.read(SILVER_GAME_EVENTS))
 
 
 def build_gold_kpi(
-    spark: SparkSession, data_dir: str, *, namespace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    namespace: str | None = None,
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Rebuild the table of five-minute KPIs by platform, version, region and provider."""
-    warehouse = Warehouse.named_or_scratch(spark, namespace)
+    warehouse = Warehouse.named_or_scratch(spark, namespace, table_format)
     store_kpi(warehouse, kpi.kpi_buckets(current_payments(warehouse, data_dir)))
     return warehouse.read(GOLD_KPI)
 
@@ -64,11 +78,12 @@ def build_gold_anomaly(
     data_dir: str,
     *,
     namespace: str | None = None,
+    table_format: str = "parquet",
     threshold: float = THRESHOLD,
     ticket: float = TICKET,
 ) -> DataFrame:
     """Rebuild the KPI table, and from it the table of scores against the time-of-day baseline."""
-    warehouse = Warehouse.named_or_scratch(spark, namespace)
+    warehouse = Warehouse.named_or_scratch(spark, namespace, table_format)
     rebuild_gold(warehouse, current_payments(warehouse, data_dir), threshold, ticket)
     return warehouse.read(GOLD_ANOMALY)
 
@@ -83,7 +98,7 @@ def upsert_late_kpi(
     """Merge the payments that arrived since the last load into the KPI table stored by day."""
     payments = read_input(spark, data_dir, PAYMENTS)
     store = _loaded_store(payments, out_dir, loaded_until)
-    store.merge_arrivals(payments, loaded_until)
+    store.catch_up(payments, loaded_until)
     return store.read()
 
 

@@ -31,11 +31,12 @@ def columns(*bases: T.StructType, **types: str) -> T.StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, purpose and columns."""
+    """A table's name, purpose and columns, and the last of them that name its folders, if any."""
 
     name: str
     comment: str
     schema: T.StructType
+    split_by: tuple[str, ...] = ()
 
     @property
     def required(self) -> list[str]:
@@ -169,6 +170,16 @@ INCIDENT_SUMMARY = TableSpec(
     ),
 )
 
+INCIDENT_HISTORY = TableSpec(
+    "incident_history",
+    "Every incident that the rolling baseline has shown, and whether it still stands",
+    columns(
+        columns(_INCIDENT_SPAN, status="string!", min_z="double"),
+        INCIDENT_SUMMARY.schema[len(_INCIDENT_SPAN) :],
+        found_in_run="bigint",
+    ),
+)
+
 GAME_EVENTS = TableSpec(
     "game_events",
     "Player actions with the time at which each reached storage",

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tollbell.schemas import CORE_TABLES, TableSpec
-from tollbell.session import prunable_timestamps
-from tollbell.sources.files import StoragePath, join_path
+from tollbell.session import prunable_timestamps, scoped_settings
+from tollbell.sources.files import Note, StoragePath, join_path
 from tollbell.sources.scratch import scratch_folder
 
 NAMESPACE_COMMENT = "Payment monitoring: facts, five-minute KPIs, anomalies and incidents"
@@ -24,6 +24,9 @@ _REQUIRED_PROPERTY = "tollbell.required_columns"
 _UNFINISHED = "(unfinished)"
 _UNNAMED_RUN = "(unnamed)"
 
+# Formats whose partitions the catalog has to be told about.
+_PLAIN_FORMATS = ("avro", "csv", "json", "orc", "parquet")
+
 
 class MissingValueError(ValueError):
     """A load holds a null in a column that its table requires."""
@@ -56,12 +59,12 @@ def check_required(table: TableSpec, rows: DataFrame) -> None:
 class Warehouse:
     """One namespace and its tables.
 
-    Each table has a fixed folder under the namespace's location. A new application whose catalog
-    has forgotten the tables therefore finds their rows again when it creates them.
+    Each table's format and folder are noted under the namespace's location. A new application
+    whose catalog has forgotten the tables therefore finds their rows again when it creates them.
 
-    `table_format` is any source that the session knows. Plain Parquet neither enforces NOT NULL,
-    which `overwrite` therefore does, nor replaces a table atomically: after an interrupted
-    overwrite the table cannot be read until the job is run again.
+    `table_format`, for new tables, is any source that the session knows. Plain files do not enforce
+    NOT NULL, so the writes here do. After an interrupted `overwrite` a table cannot be read until
+    the job is run again; `swap` avoids that by keeping a second folder.
     """
 
     def __init__(
@@ -78,13 +81,16 @@ class Warehouse:
         self.namespace = namespace
         self.location = location
         self.table_format = table_format
+        self._notes: dict[str, Note] = {}
 
     @classmethod
-    def named_or_scratch(cls, spark: SparkSession, namespace: str | None = None) -> Warehouse:
+    def named_or_scratch(
+        cls, spark: SparkSession, namespace: str | None = None, table_format: str = "parquet"
+    ) -> Warehouse:
         """The given namespace, or else a new one whose files last as long as the application."""
         if namespace:
-            return cls(spark, namespace)
-        return cls(spark, f"tollbell_{uuid.uuid4().hex}", scratch_folder(spark))
+            return cls(spark, namespace, table_format=table_format)
+        return cls(spark, f"tollbell_{uuid.uuid4().hex}", scratch_folder(spark), table_format)
 
     def create_namespace(self, comment: str = NAMESPACE_COMMENT) -> None:
         """Create the namespace if it is missing."""
@@ -99,17 +105,7 @@ class Warehouse:
         """Create the namespace and those tables that are missing. Stored rows are left alone."""
         self.create_namespace()
         for table in tables:
-            StoragePath(self.spark, self._folder, table.name).make_folder()
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._qualified(table.name)} "
-                f"({table.schema.toDDL()}) USING {self.table_format} LOCATION :location "
-                f"COMMENT :comment TBLPROPERTIES ('{_REQUIRED_PROPERTY}' = :required)",
-                {
-                    "location": join_path(self._folder, table.name),
-                    "comment": table.comment,
-                    "required": ",".join(table.required),
-                },
-            )
+            self._declare(table)
 
     def list_tables(self) -> list[str]:
         """The names of the tables that the catalog holds in the namespace."""
@@ -132,6 +128,10 @@ class Warehouse:
         if self.completed_by(table) == _UNFINISHED:
             raise IncompleteTableError(f"The last write to {table.name} has not finished")
         self._declare(table)
+        home = self._home(table)
+        if home["folder"] != table.name:
+            # Another application may have swapped the folders since this catalog saw the table.
+            return self._load(table, home)
         # Another application may have replaced the files since this session last listed them.
         self.spark.catalog.refreshTable(self._qualified(table.name))
         return self.spark.table(self._qualified(table.name))
@@ -145,6 +145,45 @@ class Warehouse:
             conformed.write.insertInto(self._qualified(table.name), overwrite=True)
         self.mark_completed(table, _UNNAMED_RUN)
 
+    def replace_partitions(self, table: TableSpec, rows: DataFrame) -> None:
+        """Replace the partitions of a split table that the rows belong to, and no others."""
+        placed = conform(rows, table.schema).hint("rebalance", *table.split_by)
+        ordered = placed.sortWithinPartitions(*table.split_by, table.schema.names[0])
+        self._declare(table)
+        dynamic = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+        with scoped_settings(self.spark, dynamic), prunable_timestamps(self.spark):
+            ordered.write.insertInto(self._qualified(table.name), overwrite=True)
+
+    def stage(self, table: TableSpec, rows: DataFrame) -> DataFrame:
+        """Write a table's next rows where no reader looks yet, and return what was written."""
+        self._declare(table)
+        spare = self._spare_home(table)
+        writer = conform(rows, table.schema).write.format(spare["format"]).mode("overwrite")
+        with prunable_timestamps(rows.sparkSession):
+            writer.save(join_path(self._folder, spare["folder"]))
+        return self._load(table, spare)
+
+    def promote(self, table: TableSpec) -> None:
+        """Make the rows that were staged last the table's own, at a stroke."""
+        spare = self._spare_home(table)
+        self.note(table.name).write(spare)
+        self.spark.sql(
+            f"ALTER TABLE {self._qualified(table.name)} SET LOCATION :location",
+            {"location": join_path(self._folder, spare["folder"])},
+        )
+        self.mark_completed(table, _UNNAMED_RUN)
+
+    def swap(self, table: TableSpec, rows: DataFrame) -> None:
+        """Replace a table's rows at a stroke. They may be computed from its present ones."""
+        self.stage(table, rows)
+        self.promote(table)
+
+    def note(self, name: str) -> Note:
+        """A named note that is kept with the namespace."""
+        if name not in self._notes:
+            self._notes[name] = Note(self.spark, self._folder, "_notes", name)
+        return self._notes[name]
+
     def mark_completed(self, table: TableSpec, run_id: str) -> None:
         """Note the run that has finished filling a table. The next overwrite replaces the note."""
         self._run_note(table).write_text(run_id)
@@ -162,8 +201,39 @@ class Warehouse:
         return self.spark.catalog.tableExists(self._qualified(table.name))
 
     def _declare(self, table: TableSpec) -> None:
-        if not self._is_declared(table):
-            self.create_tables([table])
+        if self._is_declared(table):
+            return
+        name, home = self._qualified(table.name), self._home(table)
+        folder = StoragePath(self.spark, self._folder, home["folder"])
+        folder.make_folder()
+        split = f"PARTITIONED BY ({', '.join(table.split_by)})" if table.split_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING {home['format']} "
+            f"{split} LOCATION :location COMMENT :comment "
+            f"TBLPROPERTIES ('{_REQUIRED_PROPERTY}' = :required)",
+            {
+                "location": join_path(self._folder, home["folder"]),
+                "comment": table.comment,
+                "required": ",".join(table.required),
+            },
+        )
+        if split and home["format"] in _PLAIN_FORMATS and folder.children():
+            self.spark.catalog.recoverPartitions(name)
+
+    def _home(self, table: TableSpec) -> dict[str, str]:
+        """A table's `format` and `folder`, which are noted when it is first asked for."""
+        if not (home := self.note(table.name).read()):
+            home = {"format": self.table_format, "folder": table.name}
+            self.note(table.name).write(home)
+        return home
+
+    def _spare_home(self, table: TableSpec) -> dict[str, str]:
+        home = self._home(table)
+        return home | {"folder": table.name + (".b" if home["folder"].endswith(".a") else ".a")}
+
+    def _load(self, table: TableSpec, home: dict[str, str]) -> DataFrame:
+        folder = join_path(self._folder, home["folder"])
+        return self.spark.read.load(folder, home["format"], table.schema)
 
     def _run_note(self, table: TableSpec) -> StoragePath:
         return StoragePath(self.spark, self._folder, "_runs", table.name)
