@@ -7,13 +7,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import at, frame, records, run_sql, window
+from tests.support import records, run_sql
 from tollbell.operators import narratives
 from tollbell.operators.evidence import SECTIONS
 from tollbell.operators.reports import OPEN_ITEM
 from tollbell.plans import reporting
 from tollbell.plans.catalog import defining_sql
-from tollbell.schemas import REVIEW_WINDOWS
 
 HEADINGS = [
     "What happened",
@@ -40,7 +39,8 @@ def assert_is_a_draft_of(row):
 
 def test_the_draft_quotes_the_summary_and_the_given_findings(spark, messy_dir):
     findings = {"root_causes": "100% {stale}", "mitigation": "Roll back", "follow_up": "Test it"}
-    (row,) = records(reporting.postmortem_draft(spark, messy_dir, **findings))
+    draft = reporting.postmortem_draft(spark, messy_dir, **findings, drafted_at="2025-03-06 09:00")
+    (row,) = records(draft)
     (summary,) = records(run_sql(defining_sql("impact_summary"), messy_dir))
     assert row["estimated_impact"] == pytest.approx(summary.pop("estimated_impact"))
     assert row.items() >= summary.items()
@@ -58,12 +58,19 @@ def test_there_is_a_draft_even_without_flags(spark, empty_dir):
     assert_is_a_draft_of(row)
 
 
-def test_every_incident_gets_a_report_from_its_own_cards(spark, messy_dir):
-    def for_incidents(name):
+@pytest.fixture
+def for_incidents(messy_dir):
+    """The rows of a statement about review windows, with the incidents as those windows."""
+
+    def run(name):
         windows = f"SELECT window_start AS window_id, * FROM ({defining_sql('incident_windows')})"
         sql = f"WITH review_windows AS ({windows}) FROM ({defining_sql(name)})"
         return records(run_sql(sql, messy_dir))
 
+    return run
+
+
+def test_every_incident_gets_a_report_from_its_own_cards(spark, messy_dir, for_incidents):
     shares = {row["window_id"]: row["share"] for row in for_incidents("affected_users")}
     all_cards = sorted(for_incidents("recommended_actions"), key=lambda card: card["rank"])
     reports = records(reporting.incident_reports(spark, messy_dir))
@@ -80,12 +87,40 @@ def test_every_incident_gets_a_report_from_its_own_cards(spark, messy_dir):
         assert_is_a_draft_of(row)
 
 
+def test_each_incidents_prompt_quotes_all_its_figures(spark, messy_dir, for_incidents):
+    lines = records(reporting.incident_prompts(spark, messy_dir))
+    prompts = {row["window_start"]: row["text"] for row in lines if row["kind"] == "prompt"}
+    for row in (row for row in lines if row["kind"] != "prompt"):
+        figures = [row[name] for name in ("actual", "baseline", "z_score") if row[name] is not None]
+        quoted = [float(number) for number in re.findall(r"-?\d+\.\d{4}", row["text"])]
+        assert quoted == pytest.approx(figures, abs=1e-4)
+        assert row["subject"] in row["text"] and f" {row['attempts']} attempts" in row["text"]
+        assert row["text"] in prompts[row["window_start"]]
+
+    flags = records(run_sql(defining_sql("flagged_buckets"), messy_dir))
+    sizes = {(r["bucket_5m"], r["subject"]): r["z_score"] for r in lines if r["kind"] == "anomaly"}
+    assert sizes == pytest.approx({(r["anomaly_start"], r["metric"]): r["z_score"] for r in flags})
+    cards = {
+        (r["window_start"], r["kind"], r["subject"]): r["attempts"] * (r["actual"] - r["baseline"])
+        for r in lines
+        if r["kind"] not in ("anomaly", "prompt")
+    }
+    expected = for_incidents("root_causes")
+    assert cards == pytest.approx(
+        {(r["window_id"], r["family"], r["segment"]): r["excess_failures"] for r in expected}
+    )
+    evidence = for_incidents("incident_evidence")
+    assert len(evidence) == len(prompts)
+    assert all(row[name] in prompts[row["window_id"]] for row in evidence for name in SECTIONS)
+
+
 def test_without_a_model_every_card_is_explained_plainly(spark, messy_dir):
     told = records(reporting.root_cause_narratives(spark, messy_dir))
     assert len(told) == run_sql(defining_sql("root_causes"), messy_dir).num_rows
     for card in told:
         assert card["written_by"] == "template"
-        assert card["segment"] in card["explanation"] and card["segment"] in card["prompt"]
+        assert card["segment"] in card["explanation"] and card["explanation"] in card["prompt"]
+        assert re.search(r"\d\.\d{4} of \d+ attempts against a usual \d\.\d", card["explanation"])
         assert card["citation"].startswith(("gold_kpi_5m", "silver_payments"))
 
 
@@ -110,19 +145,16 @@ def test_only_grounded_explanations_are_used(spark):
     ]
     ids = range(len(replies))
     cards = spark.createDataFrame(
-        [(n, 1, "region", "EAST", 2.0, "gold_kpi_5m", "Act", None) for n in ids],
+        [(n, 1, "region", "EAST", 2.0, "EAST failed.", "gold_kpi_5m", "Act", None) for n in ids],
         "window_id long, rank int, family string, segment string, excess_failures double, "
-        "source_table string, mitigation string, follow_up string",
-    )
-    evidence = spark.createDataFrame(
-        [(n, *[f"case {n}"] * 5) for n in ids], ["window_id", *SECTIONS]
+        "text string, citation string, mitigation string, follow_up string",
     )
-    windows = frame(spark, REVIEW_WINDOWS, [window(n, at(), at(hours=1)) for n in ids])
+    questions = spark.createDataFrame([(n, f"case {n}: 2.0") for n in ids], ["window_id", "prompt"])
 
     def model(prompts):
         return [replies[int(re.search(r"case (\d)", prompt)[1])] for prompt in prompts]
 
-    told = records(narratives.root_cause_narratives(cards, evidence, windows, model))
+    told = records(narratives.root_cause_narratives(cards, questions, model))
     by_model = [(c["window_id"], c["explanation"]) for c in told if c["written_by"] == "model"]
     assert by_model == [(0, "EAST had 2.0 too many failures.")]
     assert len(told) == len(replies) and all("EAST" in card["explanation"] for card in told)

@@ -5,13 +5,17 @@ import uuid
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, event, frame, payment, rows
 from tollbell import schemas
+from tollbell.functions.clock import in_window
 from tollbell.plans import dashboard, drilldown, reporting, tables
+from tollbell.plans.catalog import jobs
 from tollbell.plans.layers import load_facts, rebuild_gold
 from tollbell.plans.monitor import Monitor
 from tollbell.schemas import GAME_EVENTS, GOLD_KPI, PAYMENTS, SILVER_GAME_EVENTS, SILVER_PAYMENTS
+from tollbell.session import scoped_settings
 from tollbell.sources.warehouse import IncompleteTableError, MissingValueError, Warehouse, conform
 
 
@@ -168,9 +172,32 @@ def test_readers_serve_from_a_namespace_without_the_input_or_any_change(
         "flagged_buckets": spark.read.parquet(str(tmp_path / "flagged_buckets")),
         "loss_summary": spark.read.parquet(str(tmp_path / "loss_summary")),
         "drill_down": drilldown.drill_down(spark, **stored),
-        "example_evidence": reporting.recent_evidence(spark, **stored, as_of="2025-03-05"),
+        "recent_evidence": reporting.recent_evidence(spark, **stored, as_of="2025-03-05"),
         "impact_summary": reporting.postmortem_draft(spark, **stored).drop("report_ts", "report"),
     }
+    for name in ("kpi_totals", "kpi_trend", "flagged_buckets", "impact_summary", "loss_summary"):
+        assert assert_matches_sql(jobs()[name](spark, **stored), name, messy_dir)
     for name, result in served.items():
         assert assert_matches_sql(result, name, messy_dir)
     assert all(runs) and runs == [monitored.completed_by(table) for table in schemas.CORE_TABLES]
+
+
+def test_an_hour_lies_in_few_kpi_files_and_is_served_from_them_alone(spark, warehouse, sample_dir):
+    named = {"namespace": warehouse.namespace}
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        cells = tables.build_gold_kpi(spark, sample_dir, **named, table_format="orc")
+    hour = cells.where(in_window("bucket_5m", "2025-03-04 10:00", "2025-03-04 11:00"))
+    assert hour.select(F.input_file_name()).distinct().count() <= 2
+    assert len(cells.inputFiles()) == 8 and cells.inputFiles()[0].endswith(".orc")
+
+    spark.sql(f"DROP TABLE {warehouse.namespace}.{GOLD_KPI.name}")
+    served = {
+        "drill_down": drilldown.drill_down(spark, sample_dir, **named),
+        "segment_trend": drilldown.segment_trend(spark, "missing", **named),
+        "slice_by_region": drilldown.slice_by_region(spark, "missing", **named),
+        "slice_by_version": drilldown.recent_slice_by_version(
+            spark, "missing", **named, as_of="2025-03-05"
+        ),
+    }
+    for name, result in served.items():
+        assert assert_matches_sql(result, name, sample_dir)

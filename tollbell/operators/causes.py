@@ -45,6 +45,16 @@ def root_causes(payments: DataFrame, windows: DataFrame, days: int = HISTORY_DAY
     A card needs more failures than history predicts. One failure can count on all three cards,
     so their excesses must not be added; `disjoint_causes` blames each failure once.
     """
+    return cause_cards(payments, windows, days).select(
+        "window_id", "rank", "family", "segment", "excess_failures", "source_table"
+    )
+
+
+def cause_cards(payments: DataFrame, windows: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
+    """The cards of `root_causes` with their `values`, `attempts`, `failures` and `expected` ones.
+
+    The attempts of an error code are all those of its window.
+    """
     cells = failure_history(payments, windows, [*DIMENSIONS, "error_code"], days)
     groups = (
         per_slice(cells, FAMILIES, "family")
@@ -58,15 +68,23 @@ def root_causes(payments: DataFrame, windows: DataFrame, days: int = HISTORY_DAY
     expected = F.when(is_code, expected_code_count(whole)).otherwise(
         F.col("attempts") * usual_failure_share(whole)
     )
-    candidates = groups.withColumn("excess_failures", F.col("failures") - expected).where(
-        (comparable("excess_failures") > 0) & ~(is_code & F.col("values")[0].isNull())
+    attempts = F.when(is_code, F.sum("attempts").over(whole)).otherwise(F.col("attempts"))
+    measured = groups.select(
+        "window_id",
+        "family",
+        segment_name(),
+        "values",
+        attempts.alias("attempts"),
+        "failures",
+        expected.alias("expected"),
+        F.when(is_code, SILVER_PAYMENTS.name).otherwise(GOLD_KPI.name).alias("source_table"),
     )
-    source = F.when(is_code, SILVER_PAYMENTS.name).otherwise(GOLD_KPI.name).alias("source_table")
-    named = candidates.select("window_id", "family", segment_name(), "excess_failures", source)
-    cards = best_row(named, ["window_id", "family"], worst_first("segment"))
-    return top_rows(cards, ["window_id"], worst_first("family"), len(FAMILIES)).select(
-        "window_id", "rank", "family", "segment", "excess_failures", "source_table"
+    excess = F.col("failures") - F.col("expected")
+    candidates = measured.withColumn("excess_failures", excess).where(
+        (comparable("excess_failures") > 0) & ~(is_code & F.col("values")[0].isNull())
     )
+    cards = best_row(candidates, ["window_id", "family"], worst_first("segment"))
+    return top_rows(cards, ["window_id"], worst_first("family"), len(FAMILIES))
 
 
 def recommended_actions(cards: DataFrame, playbook: DataFrame) -> DataFrame:

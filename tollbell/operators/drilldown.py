@@ -26,6 +26,7 @@ SLICES = {
 NO_ERROR_LABEL = "SUCCESS"
 
 SAMPLE_SIZE = 20
+SAMPLE_ORDER = ("event_ts", "user_id", "provider", "error_code", "amount")
 PEAK_HOUR = 10
 
 
@@ -87,7 +88,7 @@ def failure_samples(
     return (
         payments.where(in_window("event_ts", start, end) & failed())
         .select("event_ts", "user_id", "provider", "payment_status", "error_code", "amount")
-        .orderBy("event_ts", "user_id", "provider", "error_code", "amount")
+        .orderBy(*SAMPLE_ORDER)
         .limit(n)
     )
 

@@ -86,13 +86,13 @@ def incident_runs(flagged: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def with_reach(incidents: DataFrame, payments: DataFrame, events: DataFrame) -> DataFrame:
     """Incidents with their payers, failed payers, daily players and affected share."""
-    reach = affected_users(payments, events, _as_windows(incidents))
+    reach = affected_users(payments, events, as_windows(incidents))
     return incidents.join(reach.withColumnRenamed("window_id", "window_start"), "window_start")
 
 
 def incident_causes(incidents: DataFrame, payments: DataFrame, playbook: DataFrame) -> DataFrame:
     """Each incident's root-cause cards with their actions, keyed by its `window_start`."""
-    cards = recommended_actions(root_causes(payments, _as_windows(incidents)), playbook)
+    cards = recommended_actions(root_causes(payments, as_windows(incidents)), playbook)
     return cards.withColumnRenamed("window_id", "window_start")
 
 
@@ -117,6 +117,6 @@ def threshold_backtest(
     return totals.fillna(0)
 
 
-def _as_windows(incidents: DataFrame) -> DataFrame:
-    """Incidents never overlap, so the start serves as the id."""
+def as_windows(incidents: DataFrame) -> DataFrame:
+    """Incidents as review windows. They never overlap, so the start serves as the id."""
     return incidents.withColumn("window_id", F.col("window_start"))

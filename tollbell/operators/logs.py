@@ -10,8 +10,12 @@ from tollbell.functions.text import first_line, message_pattern
 from tollbell.operators.asof import nearest_join
 from tollbell.operators.skew import expand_copies
 
+LOG_DISTANCE = 5
 
-def failure_log_match(payments: DataFrame, logs: DataFrame, within: int = 5) -> DataFrame:
+
+def failure_log_match(
+    payments: DataFrame, logs: DataFrame, within: int = LOG_DISTANCE
+) -> DataFrame:
     """Every failed payment with its player's nearest log entry, at most `within` seconds away.
 
     No id links the two. Of equally near entries the lowest `log_id` wins, and one entry may serve
@@ -20,13 +24,18 @@ def failure_log_match(payments: DataFrame, logs: DataFrame, within: int = 5) ->
     failures = payments.where(failed()).select(
         "event_ts", "user_id", "provider", "error_code", "amount"
     )
+    return expand_copies(with_nearest_entry(failures, logs, within))
+
+
+def with_nearest_entry(rows: DataFrame, logs: DataFrame, within: int = LOG_DISTANCE) -> DataFrame:
+    """Payments with the `log_id` and `message_summary` of the nearest entry, and their `copies`."""
     entries = logs.where(F.col("user_id").isNotNull()).select(
         "user_id",
         F.col("log_ts").alias("match_ts"),
         F.struct("log_id", first_line("message").alias("message_summary")).alias("match"),
     )
-    nearest = nearest_join(failures, entries, ["user_id"], within=within)
-    return expand_copies(nearest.select(*failures.columns, "match.*", "copies"))
+    nearest = nearest_join(rows, entries, ["user_id"], within=within)
+    return nearest.select(*rows.columns, "match.*", "copies")
 
 
 def failure_message_summary(logs: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Jobs that break one time window down. Bounds are UTC text; the end is excluded."""
+"""Jobs that break one time window down. Bounds are UTC text; the end is excluded.
+
+With a `namespace`, slices and trends come from its KPI table and not from the payments.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +9,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbell.functions.clock import Instant, parse_instant
-from tollbell.operators import devices, drilldown, kpi, logs, sampling
+from tollbell.functions.clock import NOW, Instant, parse_instant
+from tollbell.operators import devices, drilldown, incidents, kpi, logs, sampling, top_causes
 from tollbell.operators.drilldown import SAMPLE_SIZE, SLICES, recent_window
-from tollbell.plans.defaults import AS_OF, SEGMENT, WINDOW_END, WINDOW_START
-from tollbell.plans.layers import current_payments, serving_warehouse, store_kpi
-from tollbell.schemas import GAME_EVENTS, GATEWAY_LOGS, GOLD_KPI, PAYMENTS
+from tollbell.plans.defaults import SEGMENT, WINDOW_END, WINDOW_START
+from tollbell.plans.layers import (
+    current_payments,
+    gold_warehouse,
+    read_gold,
+    serving_warehouse,
+    store_kpi,
+)
+from tollbell.schemas import GAME_EVENTS, GATEWAY_LOGS, GOLD_ANOMALY, GOLD_KPI, PAYMENTS
 from tollbell.sources.inputs import read_input, read_inputs
 from tollbell.sources.outputs import OutputFolder
+from tollbell.sources.scratch import materialize
 from tollbell.sources.warehouse import Warehouse
 
 
@@ -36,7 +46,7 @@ def drill_down(
     def store_window(scratch: Warehouse) -> None:
         store_kpi(scratch, kpi.window_kpi(read_input(spark, data_dir, PAYMENTS), *window))
 
-    warehouse = serving_warehouse(spark, namespace, store_window)
+    warehouse = serving_warehouse(spark, namespace, store_window, GOLD_KPI)
     payments = current_payments(warehouse, data_dir)
     OutputFolder(spark, out_dir).replace_all(
         error_code_counts=drilldown.error_code_counts(payments, *window),
@@ -45,25 +55,54 @@ def drill_down(
     return drilldown.slice_sections(warehouse.read(GOLD_KPI), *window)
 
 
+def incident_drill_down(
+    spark: SparkSession, data_dir: str, *, namespace: str | None = None, n: int = SAMPLE_SIZE
+) -> DataFrame:
+    """Open every detected incident's top cause: its trend, its players and sample failures."""
+    warehouse = gold_warehouse(spark, data_dir, namespace, with_payments=True)
+    return top_causes.incident_drill_down(
+        materialize(incidents.incident_windows(warehouse.read(GOLD_ANOMALY))),
+        warehouse.read(GOLD_KPI),
+        current_payments(warehouse, data_dir),
+        read_input(spark, data_dir, GATEWAY_LOGS),
+        n,
+    )
+
+
 def slice_by_version(
-    spark: SparkSession, data_dir: str, *, start: str = WINDOW_START, end: str = WINDOW_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: str = WINDOW_START,
+    end: str = WINDOW_END,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Give a window's success rate per platform and version, worst first."""
-    return _slice(spark, data_dir, "version", start, end)
+    return _slice(spark, data_dir, namespace, "version", start, end)
 
 
 def slice_by_region(
-    spark: SparkSession, data_dir: str, *, start: str = WINDOW_START, end: str = WINDOW_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: str = WINDOW_START,
+    end: str = WINDOW_END,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Give a window's success rate per region, platform and version, worst first."""
-    return _slice(spark, data_dir, "region", start, end)
+    return _slice(spark, data_dir, namespace, "region", start, end)
 
 
 def slice_by_provider(
-    spark: SparkSession, data_dir: str, *, start: str = WINDOW_START, end: str = WINDOW_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: str = WINDOW_START,
+    end: str = WINDOW_END,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Give a window's success rate per provider, platform and version, worst first."""
-    return _slice(spark, data_dir, "provider", start, end)
+    return _slice(spark, data_dir, namespace, "provider", start, end)
 
 
 def slice_by_device(
@@ -99,32 +138,35 @@ def segment_trend(
     segment: Mapping[str, str | None] = SEGMENT,
     start: str = WINDOW_START,
     end: str = WINDOW_END,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Chart the five-minute KPIs of one suspect segment through a window."""
-    cells = kpi.window_kpi(read_input(spark, data_dir, PAYMENTS), start, end)
+    cells = _cells(spark, data_dir, namespace, start, end)
     return drilldown.segment_trend(cells, segment, start, end)
 
 
-def recent_slice_by_version(spark: SparkSession, data_dir: str, *, as_of: str = AS_OF) -> DataFrame:
+def recent_slice_by_version(
+    spark: SparkSession, data_dir: str, *, as_of: str = NOW, namespace: str | None = None
+) -> DataFrame:
     """Slice the peak hour of the day before `as_of` by platform and version."""
-    return _slice(spark, data_dir, "version", *recent_window(as_of))
+    return _slice(spark, data_dir, namespace, "version", *recent_window(as_of))
 
 
-def recent_slice_by_region(spark: SparkSession, data_dir: str, *, as_of: str = AS_OF) -> DataFrame:
+def recent_slice_by_region(
+    spark: SparkSession, data_dir: str, *, as_of: str = NOW, namespace: str | None = None
+) -> DataFrame:
     """Slice the peak hour of the day before `as_of` by region, platform and version."""
-    return _slice(spark, data_dir, "region", *recent_window(as_of))
+    return _slice(spark, data_dir, namespace, "region", *recent_window(as_of))
 
 
 def recent_slice_by_provider(
-    spark: SparkSession, data_dir: str, *, as_of: str = AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: str = NOW, namespace: str | None = None
 ) -> DataFrame:
     """Slice the peak hour of the day before `as_of` by provider, platform and version."""
-    return _slice(spark, data_dir, "provider", *recent_window(as_of))
+    return _slice(spark, data_dir, namespace, "provider", *recent_window(as_of))
 
 
-def recent_error_code_counts(
-    spark: SparkSession, data_dir: str, *, as_of: str = AS_OF
-) -> DataFrame:
+def recent_error_code_counts(spark: SparkSession, data_dir: str, *, as_of: str = NOW) -> DataFrame:
     """Count the error codes in the peak hour of the day before `as_of`."""
     return drilldown.error_code_counts(read_input(spark, data_dir, PAYMENTS), *recent_window(as_of))
 
@@ -152,7 +194,14 @@ def stratified_failure_sample(
 
 
 def _slice(
-    spark: SparkSession, data_dir: str, name: str, start: Instant, end: Instant
+    spark: SparkSession, data_dir: str, namespace: str | None, name: str, *window: Instant
+) -> DataFrame:
+    return drilldown.slice_rates(_cells(spark, data_dir, namespace, *window), SLICES[name], *window)
+
+
+def _cells(
+    spark: SparkSession, data_dir: str, namespace: str | None, *window: Instant
 ) -> DataFrame:
-    cells = kpi.window_kpi(read_input(spark, data_dir, PAYMENTS), start, end)
-    return drilldown.slice_rates(cells, SLICES[name], start, end)
+    if namespace:
+        return read_gold(spark, namespace, GOLD_KPI)
+    return kpi.window_kpi(read_input(spark, data_dir, PAYMENTS), *window)

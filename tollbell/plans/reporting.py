@@ -7,9 +7,17 @@ import pkgutil
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbell.functions.clock import NOW
-from tollbell.operators import aftermath, causes, evidence, incidents, narratives, reports
+from tollbell.operators import (
+    aftermath,
+    anomalies,
+    causes,
+    evidence,
+    incidents,
+    kpi,
+    narratives,
+    reports,
+)
 from tollbell.operators.reports import OPEN_ITEM
-from tollbell.plans import defaults, diagnosis
 from tollbell.plans.detection import anomaly_scores, incident_windows
 from tollbell.plans.layers import current_payments, gold_warehouse, serving_warehouse
 from tollbell.schemas import GAME_EVENTS, GOLD_ANOMALY, GOLD_KPI, PAYMENTS, PLAYBOOK, REVIEW_WINDOWS
@@ -27,11 +35,6 @@ def recent_evidence(
     return evidence.recent_evidence(scores, cells, current_payments(warehouse, data_dir), as_of)
 
 
-def example_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the evidence queries as of the morning after the worked example's outage."""
-    return recent_evidence(spark, data_dir, as_of=defaults.AS_OF)
-
-
 def incident_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble, for every review window, the five evidence texts that an analysis has to cite."""
     payments, windows = read_inputs(spark, data_dir, PAYMENTS, REVIEW_WINDOWS)
@@ -45,7 +48,7 @@ def postmortem_draft(
     root_causes: str = OPEN_ITEM,
     mitigation: str = OPEN_ITEM,
     follow_up: str = OPEN_ITEM,
-    drafted_at: str = defaults.DRAFTED_AT,
+    drafted_at: str = NOW,
     namespace: str | None = None,
 ) -> DataFrame:
     """Summarize the anomaly table as one span and draft a postmortem with the given findings."""
@@ -53,14 +56,12 @@ def postmortem_draft(
     def store_scores(scratch: Warehouse) -> None:
         scratch.overwrite(GOLD_ANOMALY, anomaly_scores(spark, data_dir))
 
-    warehouse = serving_warehouse(spark, namespace, store_scores)
+    warehouse = serving_warehouse(spark, namespace, store_scores, GOLD_ANOMALY)
     summary = incidents.impact_summary(warehouse.read(GOLD_ANOMALY))
     return reports.postmortem_draft(summary, root_causes, mitigation, follow_up, drafted_at)
 
 
-def incident_reports(
-    spark: SparkSession, data_dir: str, *, drafted_at: str = defaults.DRAFTED_AT
-) -> DataFrame:
+def incident_reports(spark: SparkSession, data_dir: str, *, drafted_at: str = NOW) -> DataFrame:
     """Draft a postmortem for every detected incident, with causes and actions from the data."""
     payments, events, playbook = read_inputs(spark, data_dir, PAYMENTS, GAME_EVENTS, PLAYBOOK)
     found = materialize(incident_windows(spark, data_dir))
@@ -91,9 +92,34 @@ def root_cause_narratives(
     `model` names a language-model function as `module:function`. Without one, each card gets a
     plain sentence and carries the prompt that a model would be given.
     """
-    playbook, windows = read_inputs(spark, data_dir, PLAYBOOK, REVIEW_WINDOWS)
-    cards = causes.recommended_actions(diagnosis.root_causes(spark, data_dir), playbook)
+    inputs = read_inputs(spark, data_dir, PAYMENTS, REVIEW_WINDOWS, PLAYBOOK)
+    payments, windows, playbook = inputs
+    sums = materialize(kpi.bucket_sums(payments))
+    cards, *facts = _briefing(anomalies.anomaly_scores(sums), sums, payments, windows)
+    questions = narratives.window_prompts(cards, *facts, windows, narratives.ASK_FOR_WORDING)
     writer = pkgutil.resolve_name(model) if model else None
-    return narratives.root_cause_narratives(
-        cards, incident_evidence(spark, data_dir), windows, writer
-    )
+    advised = causes.recommended_actions(cards, playbook)
+    return narratives.root_cause_narratives(advised, questions, writer)
+
+
+def incident_prompts(
+    spark: SparkSession, data_dir: str, *, namespace: str | None = None
+) -> DataFrame:
+    """Build an assistant's prompt for every detected incident, with each figure that it cites."""
+    warehouse = gold_warehouse(spark, data_dir, namespace, with_payments=True)
+    scores, cells = warehouse.read(GOLD_ANOMALY), warehouse.read(GOLD_KPI)
+    windows = incidents.as_windows(materialize(incidents.incident_windows(scores)))
+    facts = _briefing(scores, cells, current_payments(warehouse, data_dir), windows)
+    lines = narratives.prompts_with_lines(*facts, windows)
+    return lines.withColumnRenamed("window_id", "window_start")
+
+
+def _briefing(
+    scores: DataFrame, cells: DataFrame, payments: DataFrame, windows: DataFrame
+) -> list[DataFrame]:
+    """What prompts are made of: described cards, described anomalies and evidence texts."""
+    return [
+        materialize(narratives.described_cards(causes.cause_cards(payments, windows), windows)),
+        materialize(narratives.described_anomalies(scores, cells, windows)),
+        evidence.incident_evidence(scores, payments, windows),
+    ]
