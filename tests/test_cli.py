@@ -13,7 +13,7 @@ def shared_session(spark, monkeypatch):
 
 
 def test_every_job_has_help(capsys):
-    parser = cli.build_parser()
+    parser = cli.build_parser(jobs())
     for name in jobs():
         with pytest.raises(SystemExit) as stopped:
             parser.parse_args([name, "--help"])

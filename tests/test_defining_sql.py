@@ -6,9 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import assert_matches_sql
-from tollbell.plans.catalog import has_defining_sql, jobs
+from tollbell.plans.catalog import has_defining_sql, repeatable_jobs
 
-JOBS = jobs()
+JOBS = repeatable_jobs()
 STATED = [name for name in JOBS if has_defining_sql(name)]
 
 

@@ -7,17 +7,17 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from tollbell.plans.catalog import Job, jobs
 from tollbell.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword arguments."""
-    parser = argparse.ArgumentParser("tollbell", description="Payment monitoring on Spark.")
+    parser = argparse.ArgumentParser("tollbell", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -39,12 +39,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or print the first rows."""
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run one job, by default a monitoring one, and save its result or print the first rows."""
+    offered = offered or jobs()
+    arguments = build_parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tollbell").setLevel(logging.INFO)
-    job = jobs()[arguments.job]
+    job = offered[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     result = job(build_session(arguments.master), arguments.data_dir, **options)
     if arguments.save:

@@ -6,6 +6,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,15 @@ from tollbell.plans import (
     diagnosis,
     drilldown,
     estimates,
+    examples,
     ingestion,
     learning,
     live,
     monitor,
     players,
     reporting,
+    rolling,
+    serving,
     tables,
 )
 
@@ -28,7 +32,9 @@ Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
     monitor,
+    rolling,
     tables,
+    serving,
     ingestion,
     dashboard,
     detection,
@@ -45,15 +51,13 @@ _SQL_FOLDER = resources.files("tollbell.plans") / "sql"
 
 
 def jobs() -> dict[str, Job]:
-    """The public functions of the job modules."""
-    return {
-        name: member
-        for module in JOB_MODULES
-        for name, member in vars(module).items()
-        if inspect.isfunction(member)
-        and member.__module__ == module.__name__
-        and not name.startswith("_")
-    }
+    """The monitoring jobs."""
+    return jobs_in(*JOB_MODULES)
+
+
+def repeatable_jobs() -> dict[str, Job]:
+    """All jobs, with those whose result depends on the present tied to the worked example."""
+    return jobs_in(*JOB_MODULES, examples)
 
 
 def has_defining_sql(name: str) -> bool:
@@ -68,3 +72,15 @@ def defining_sql(name: str) -> str:
     """
     text = (_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda found: f"(\n{defining_sql(found[1])})", text)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of some modules. Of two with one name, the later module's counts."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+    }
