@@ -48,7 +48,7 @@ def test_digests_match_the_library_and_the_texts(spark, ranks, sample_dir, tmp_p
         (r"\p{N}{1,3}|\p{L}+|[^\p{L}\p{N}]", 16, 16),
     ],
 )
-def test_chunks_are_stitched_wherever_they_are_cut(spark, ranks, pattern, chunk_chars, overlap_chars):
+def test_chunks_are_stitched_wherever_cut(spark, ranks, pattern, chunk_chars, overlap_chars):
     rng = random.Random(1)
     tokens = ["'", "re", "ll", "s", " ", "  ", "\n", " ", "the", "7", "😀", "!", "漢", "\x1c"]
     tokens += ["1234567" * 9, " " * 50, "z" * 70]

@@ -43,14 +43,16 @@ def brute_force(docs, edits):
 def test_removed_lines_match_brute_force(spark, edits):
     rng, lines = random.Random(edits), ["a hot line", " ", ""]
     for _ in range(350):
-        line = rng.choice([rng.choice(lines), "".join(rng.choices("ab😀é", k=rng.randint(1, 12)))])
+        fresh = "".join(rng.choices("ab😀é", k=rng.randint(1, 12)))
+        line = rng.choice([rng.choice(lines), fresh])
         for _ in range(rng.randint(0, 3)):
             at = rng.randint(0, len(line))
             line = line[:at] + rng.choice(["", "a", "😀"]) + line[at + rng.randint(0, 1) :]
         lines.append(line)
     lines += ["a hot line"] * 150
     docs = [(i, "\n".join(rng.choices(lines, k=5))) for i in rng.sample(range(-200, 200), 120)]
-    found = rows(dedup_lines(documents(spark, docs), edits), "doc_id", "text", "removed_lines", "doc")
+    cleaned = dedup_lines(documents(spark, docs), edits)
+    found = rows(cleaned, "doc_id", "text", "removed_lines", "doc")
     assert_same(found, [(*row, "own doc") for row in brute_force(docs, edits)])
 
 
@@ -61,5 +63,5 @@ def test_awkward_rows_and_very_long_lines(spark, tmp_path):
     docs += [(None, "ends with 111\nno id"), (5, "twice\ntwice"), (5, "twice\ntwice")]
     found = rows(queries.line_dedup(spark, corpus_folder(tmp_path, awkward_documents() + docs)))
     expected = [(i, 0, [], text) for i, text in [*awkward_documents(), docs[0], docs[3]]]
-    expected += [(2, 1, [0], "ends with 222"), (3, 1, [0], "ends with 333"), (None, 1, [0], "no id")]
-    assert_same(found, expected + [(5, 1, [1], "twice")] * 2)
+    expected += [(2, 1, [0], "ends with 222"), (3, 1, [0], "ends with 333")]
+    assert_same(found, expected + [(None, 1, [0], "no id")] + [(5, 1, [1], "twice")] * 2)

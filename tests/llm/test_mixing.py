@@ -65,7 +65,8 @@ def test_every_source_gets_its_target(spark, tmp_path):
     targets = reshared(sizes, dict(zip(in_order, itertools.cycle((1, 2, 3)))))
 
     mix, taken = records(queries.source_mix(spark, corpus_folder(tmp_path, docs))), Counter()
-    assert_same([(r["doc_id"], r["size"]) for r in mix], [(d[0], len(words_of(d[1]))) for d in docs])
+    counted = [(doc_id, len(words_of(text))) for doc_id, text, _ in docs]
+    assert_same([(row["doc_id"], row["size"]) for row in mix], counted)
     for row in mix:
         assert row["source_size"] == sizes[row["source"]]
         assert row["target"] == pytest.approx(targets[row["source"]])

@@ -64,7 +64,7 @@ def test_ties_go_to_the_least_ids_however_many_copies_there_are(spark):
 
 
 def test_unusable_rows_take_no_part(spark):
-    usable = [(0, [1, 0]), (1, [1e300, 1e300]), (2, [-1e-300, 0]), (2, [-1e-300, 0]), (3, [1, 0, 0])]
+    usable = [(0, [1, 0]), (1, [1e300, 1e300]), (3, [1, 0, 0])] + [(2, [-1e-300, 0])] * 2
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
     table = vectors(spark, [*usable, *enumerate(unusable, 10), (None, [1, 0])])
     found = sorted(rows(search(build_index(table), table)))

@@ -22,7 +22,8 @@ def held_out(doc_id):
 def test_held_out_accuracy(spark, sample_dir):
     quality = dict(rows(pq.read_table(f"{sample_dir}/labels.parquet"), "doc_id", "quality"))
     found = rows(queries.quality_scores(spark, sample_dir))
-    assert all(unseen == held_out(i) and guess == (score >= 0.5) for i, unseen, score, guess in found)
+    for doc_id, unseen, score, guess in found:
+        assert (unseen, guess) == (held_out(doc_id), score >= 0.5)
     for label, least in ((0, 0.9), (1, 0.97)):
         guesses = [guess for i, unseen, _, guess in found if unseen and quality.get(i) == label]
         assert guesses.count(label) >= least * len(guesses) > 0
@@ -39,15 +40,16 @@ def test_awkward_rows_train_reproducibly_and_are_scored_whole(spark):
     rng = random.Random(1)
     # The texts with odd ids are clean. The others are deliberately corrupted for this test.
     docs = [(i, prose(rng, 60).replace(" ", " " if i % 2 else "!! ")) for i in range(80)]
-    marks = [(i, i % 2) for i in range(80)] + [(1, 1), (2, 1), (3, None), (None, 0), (-1, 7), (-6, 1)]
+    marks = [(i, i % 2) for i in range(80)]
+    marks += [(1, 1), (2, 1), (3, None), (None, 0), (-1, 7), (-6, 1)]
     table = documents(spark, docs + awkward_documents())
     labels = spark.createDataFrame(marks, "doc_id long, quality int")
     network = fit_classifier(table, labels, max_examples=50, steps=60)
     again = fit_classifier(table.repartition(5), labels, max_examples=50, steps=60)
     assert np.array_equal(network.filters, again.filters)
 
-    clean_start = docs[1][1] + " ".join(text for _, text in docs[::2])
-    assert network.probability(docs[1][1].encode()) > 0.5 > network.probability(clean_start.encode())
+    clean, junk = docs[1][1].encode(), " ".join(text for _, text in docs[::2]).encode()
+    assert network.probability(clean) > 0.5 > network.probability(clean + junk)
     found = rows(table.select("doc_id", "text", quality_score(network)))
     assert_same([row[:2] for row in found], docs + awkward_documents())
     for _, text, score in found:

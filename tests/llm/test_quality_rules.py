@@ -101,6 +101,9 @@ def test_rules_are_ordered_by_rejections_per_cost_among_survivors(spark):
 
 
 def test_a_rejected_document_never_reaches_later_rules(spark):
-    rules = {"all": lambda m: m["n_words"] >= 0, "trap": lambda m: F.raise_error(m["text"]).isNull()}
+    rules = {
+        "all": lambda m: m["n_words"] >= 0,
+        "trap": lambda m: F.raise_error(m["text"]).isNull(),
+    }
     judged = screen(documents(spark, [(1, "a"), (2, None)]), rules, sample_rows=0)
     assert rows(judged, "rejected_by") == [("all",), ("all",)]

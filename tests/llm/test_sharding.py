@@ -7,7 +7,13 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import assert_native, assert_same, awkward_documents, corpus_folder, documents
+from tests.llm.support import (
+    assert_native,
+    assert_same,
+    awkward_documents,
+    corpus_folder,
+    documents,
+)
 from tests.support import rows
 from tollbell.llm import queries
 from tollbell.llm.sharding import assign_shards, write_shards
@@ -50,7 +56,8 @@ def test_every_document_gets_one_place(spark, tmp_path):
 def test_fewer_rows_than_shards_and_other_columns(spark):
     docs = documents(spark, [(2, "bb"), (1, "aa")]).withColumnsRenamed({"lang": "shard"})
     placed = rows(assign_shards(docs, 8), "doc_id", "shard", "slot", "size", "range")
-    assert sorted(placed) == [(1, 2, 0, "own size", "own range"), (2, 6, 0, "own size", "own range")]
+    own = "own size", "own range"
+    assert sorted(placed) == [(1, 2, 0, *own), (2, 6, 0, *own)]
 
 
 def test_each_shard_is_written_as_one_file_in_order(spark, tmp_path):

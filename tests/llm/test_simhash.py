@@ -47,7 +47,8 @@ def test_groups_match_brute_force(spark, sample_dir, tmp_path):
         docs.append((doc_id, " ".join(words)))
     prints = [plain_fingerprint(text) for _, text in docs]
     labels, least = groups(prints, 3), {}
-    for doc_id, label in sorted((d[0], label) for d, label in zip(docs, labels) if d[0] is not None):
+    named = [(doc_id, label) for (doc_id, _), label in zip(docs, labels) if doc_id is not None]
+    for doc_id, label in sorted(named):
         least.setdefault(label, doc_id)
     assert len(set(labels)) < len(set(prints))
     assert_same(

@@ -66,7 +66,7 @@ def test_crowded_and_overlapping_repeats(spark, monkeypatch, width, bucket_bytes
     docs += [(600, prose(rng, 14))] * 300
     found = rows(suffix_dedup.remove_repeats(documents(spark, docs), width, bucket_bytes))
     assert_same(
-        [(i, size, [(s["start"], s["end"]) for s in spans], kept) for i, size, spans, kept in found],
+        [(i, size, [tuple(s.values()) for s in spans], kept) for i, size, spans, kept in found],
         brute_force(docs, width),
     )
 
