@@ -91,6 +91,16 @@ def test_only_keys_with_many_rows_are_hot(spark):
     assert skew.hot_keys(keys.where("key >= 0")) is None
 
 
+@pytest.mark.parametrize("limit, hot_rows", [(1_000, 50), (5, 50), (5, 100_000)])
+def test_a_lookup_gives_the_same_rows_by_every_route(spark, monkeypatch, limit, hot_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
+    facts = spark.range(300).selectExpr("if(id % 3 = 0, id, id % 3) AS key", "id")
+    table = spark.range(0, 100, 2).selectExpr("id AS key", "-id AS value")
+    found = skew.lookup_join(facts, table, "key", "left")
+    assert sorted(rows(found)) == sorted(rows(facts.join(table, "key", "left")))
+
+
 def test_any_number_of_keys_can_be_hot(spark, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
     assert skew.hot_keys(spark.range(30_000).selectExpr("id % 10000 AS key")).count() == 10_000

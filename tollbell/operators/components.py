@@ -28,7 +28,8 @@ def _least_neighbour(edges: DataFrame, end: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at its least neighbour."""
-    joined = edges.join(_least_neighbour(edges, "low"), "low", "left")
+    # A star's centre is a hot key, which Spark splits only if both sides are shuffled for the join.
+    joined = edges.join(_least_neighbour(edges, "low").hint("rebalance"), "low", "left")
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 

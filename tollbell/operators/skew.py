@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbell.operators.joins import broadcast_if_small
+from tollbell.operators import joins
 from tollbell.sources.scratch import materialize
 
 HOT_KEY_ROWS = 100_000
@@ -26,7 +26,7 @@ def hot_keys(keys: DataFrame) -> DataFrame | None:
     fraction = min(1.0, _SAMPLED_ROWS / HOT_KEY_ROWS)
     counts = keys.sample(fraction, seed=0).groupBy(F.xxhash64(*keys.columns).alias("_hot")).count()
     hot = materialize(counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).select("_hot"))
-    return None if hot.isEmpty() else broadcast_if_small(hot)
+    return None if hot.isEmpty() else joins.broadcast_if_small(hot)
 
 
 def split_by_heat(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> list[DataFrame]:
@@ -35,6 +35,21 @@ def split_by_heat(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> list[
     return [rows.join(hot, is_hot, how) for how in ("left_semi", "left_anti")]
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left-hand join with a narrow table that has one row per key. Store both first.
+
+    A hot key's rows never meet in one task: if the table is too large to broadcast, only its rows
+    for the hot keys are, and the other rows are shuffled.
+    """
+    if table.count() <= joins.MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    if (hot := hot_keys(rows.select(key))) is None:
+        return rows.join(table, key, how)
+    hot_rows, others = split_by_heat(rows, [key], hot)
+    theirs = joins.broadcast_if_small(materialize(split_by_heat(table, [key], hot)[0]))
+    return hot_rows.join(theirs, key, how).unionByName(others.join(table, key, how))
+
+
 def expand_copies(rows: DataFrame) -> DataFrame:
     """Each row as often as its `copies` says. Many copies are dealt out to the tasks in chunks."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
