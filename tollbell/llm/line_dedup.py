@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tollbell.llm.corpus import WORD, document_key, once, seniority, spare_name
 from tollbell.llm.tasks import map_rows
 from tollbell.operators.joins import broadcast_if_small
+from tollbell.operators.skew import lookup_join
 from tollbell.sources.scratch import stored
 
 # The kinds of first cut: how many characters it deletes, and whether it lies in the front half.
@@ -55,7 +56,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     if max_edits:
         near = _near_repeats(_suspects(docs, distinct, max_edits), max_edits)
         repeats = repeats.join(near, "digest", "left_anti").unionByName(near, True)
-    removed = lines.join(broadcast_if_small(stored(repeats)), "digest")
+    removed = lookup_join(lines, stored(repeats), "digest")
     removed = removed.where(~F.col("place").eqNullSafe(F.col("spared"))).select("place.*")
     numbers = stored(removed.groupBy("doc").agg(F.sort_array(F.collect_set("number")).alias("n")))
 
@@ -109,7 +110,7 @@ def _suspects(docs: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame
         deletes = F.lit([deleted for deleted, _ in _CUTS])[F.col("cut")]
         halves = cuts.groupBy("half").agg(((F.count("*") > 1) & (F.max(deletes) > 0)).alias("met"))
         shared = stored(halves.where("met").select("half"))
-        cuts = cuts.join(broadcast_if_small(shared), "half", "left_semi")
+        cuts = lookup_join(cuts, shared, "half", "left_semi")
     wanted = stored(cuts.groupBy("digest").agg(F.collect_list("cut").alias("cuts")))
     wanted = distinct.join(broadcast_if_small(wanted), "digest")
     entries = F.collect_list(F.struct("place", "digest", "cuts")).alias("entries")
@@ -148,7 +149,7 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     variants = stored(emitted).select("rank", F.explode("keys").alias("key"))
     spread = [F.min("rank").alias("earliest"), F.max("rank").alias("latest")]
     met = variants.groupBy("key").agg(*spread).where(F.col("earliest") < F.col("latest"))
-    pairs = variants.join(broadcast_if_small(stored(met)), "key")
+    pairs = lookup_join(variants, stored(met), "key")
     pairs = pairs.where(F.col("earliest") < F.col("rank")).select("rank", "earliest").distinct()
     earlier = suspects.select(F.col("rank").alias("earliest"), F.col("line").alias("other"))
     compared = pairs.join(earlier, "earliest").join(suspects, "rank")

@@ -21,6 +21,7 @@ from tollbell.llm.corpus import document_key, seniority, spare_name, whole_text
 from tollbell.llm.tasks import shuffle_partitions
 from tollbell.operators.components import with_component
 from tollbell.operators.joins import broadcast_if_small
+from tollbell.operators.skew import lookup_join
 from tollbell.sources.scratch import stored
 
 HASH_SEED = 42
@@ -106,8 +107,8 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int)
     members = with_component(prints, "fingerprint", hamming_links(prints, max_distance))
     tally = [F.min("first").alias("first"), F.sum("rows").alias("rows")]
     firsts = stored(members.groupBy("component").agg(*tally).where(F.col("rows") > 1).drop("rows"))
-    shared = stored(members.select("fingerprint", "component").join(firsts, "component"))
-    return rows.join(shared, "fingerprint", "left").withColumn(
+    shared = stored(lookup_join(members.select("fingerprint", "component"), firsts, "component"))
+    return lookup_join(rows, shared, "fingerprint", "left").withColumn(
         "first", F.coalesce("first", seniority("doc"))
     )
 

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from tollbell.llm.corpus import document_key, once, whole_text
 from tollbell.llm.suffix_runs import Entry, common_prefix, merge_runs, pack_run, unpack_run
 from tollbell.llm.tasks import arrow_schema, arrow_table, map_rows, shuffle_partitions
+from tollbell.operators.skew import lookup_join
 from tollbell.sources.scratch import stored
 
 # Anchors are chosen by a polynomial hash of up to this many bytes.
@@ -242,8 +243,10 @@ def _collapse_equal_pieces(
     repeated = F.sum(F.col("end") - F.col("start")) > F.length("data")
     first = F.min(F.struct("doc", "start"))
     kinds = stored(pieces.groupBy("data").agg(repeated.alias("repeated"), first.alias("first")))
-    spans = pieces.join(kinds.where("repeated"), "data", "left_semi").drop("data")
-    return spans, kinds.select("first.*", "data")
+    digest = F.unhex(F.sha2("data", 256)).alias("data")
+    repeats = kinds.where("repeated").select(digest)
+    spans = lookup_join(pieces.withColumn("data", digest), repeats, "data", "left_semi")
+    return spans.drop("data"), kinds.select("first.*", "data")
 
 
 def _maximal(spans: DataFrame) -> DataFrame:
