@@ -38,7 +38,8 @@ def test_late_rows_revise_incidents_and_leave_other_days_alone(spark, tmp_path):
         ("rolling_gold_kpi_5m", "02"),
         *(("rolling_gold_anomaly", day) for day in ("02", "03", "04")),
     }
-    assert rows(warehouse.read(rolling.ROLLING_REPORTS), "window_start") == [(old,)]
+    reported = rows(warehouse.read(rolling.ROLLING_REPORTS), "window_start")
+    assert sorted(reported) == [(old,), (at(days=-2),)]
 
     before = files()
     assert run([]) == second and files() == before
