@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import threading
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -66,7 +67,7 @@ def test_batching_and_failures_do_not_change_the_result(
     """The rows come shuffled in three batches, and the second fails after each of its writes."""
     kind, argument, inputs = LIVE_TABLES[name]
     shuffled = {table: random.Random(4).sample(messy[table], len(messy[table])) for table in inputs}
-    broken, write = set(), FolderTable._write
+    broken, write, in_turn = set(), FolderTable._write, threading.Lock()
 
     def arrive(part):
         for table, records in shuffled.items():
@@ -78,9 +79,11 @@ def test_batching_and_failures_do_not_change_the_result(
 
     def write_then_fail_once(self, *args, **options):
         write(self, *args, **options)
-        if self.path not in broken:
-            broken.add(self.path)
-            raise InterruptedError
+        # Some tables are written side by side; each still gets a run in which it alone fails.
+        with in_turn:
+            if self.path not in broken and len(broken) == failures:
+                broken.add(self.path)
+                raise InterruptedError
 
     arrive(0)
     run()
@@ -140,11 +143,12 @@ def test_a_payment_from_the_future_makes_no_timely_one_late(spark, tmp_path):
 
 def test_a_late_failure_joins_two_runs_across_midnight(spark, tmp_path):
     times = [at("2025-03-04 23:50", minutes=minutes) for minutes in (0, 5, 10, 15, 16, 17)]
-    batches = [failure(time) for time in times if time != times[2]], [], [failure(times[2])]
+    unpriced = failure(times[2], amount=None)
+    batches = [failure(time) for time in times if time != times[2]], [], [unpriced]
     assert list(feed(FailureBursts(spark, tmp_path), PAYMENTS, *batches)) == [
         [("ann", times[3], times[5], 3, 30.0)],
         [("ann", times[3], times[5], 3, 30.0)],
-        [("ann", times[0], times[5], 6, 60.0)],
+        [("ann", times[0], times[5], 6, 50.0)],
     ]
 
 

@@ -168,4 +168,4 @@ def _failure_stretches(payments: DataFrame, gap: int) -> DataFrame:
         F.unix_micros("event_ts").alias("at"),
         "amount",
     )
-    return failures.mapInArrow(add_up, f"user_id string, {_RUN}")
+    return failures.mapInArrow(add_up, f"user_id string, {_RUN}").fillna({"amount": 0.0})
