@@ -136,7 +136,7 @@ def _budgets(
     sources = stored(cells.groupBy("source").agg(words))
     if total is None:
         total = sources.agg(F.sum("source_size")).first()[0] or 0
-    # Only the sources that the caller has named reach the driver.
+    # Only the sources that the caller has named are collected.
     named = spark.createDataFrame(pa.table({"source": pa.array(list(weights), pa.string())}))
     sizes = dict(null_safe_join(sources, broadcast_if_small(named), ["source"]).collect())
     targets = source_targets(sizes, weights, total, cap)
