@@ -12,6 +12,15 @@ from tests.support import deliver
 from tollbell.schemas import APP_RELEASES, PLAYBOOK, REVIEW_WINDOWS
 from tollbell.session import build_session
 
+# On a local disk, the default way of writing a stream's checkpoints takes most of a small batch.
+_QUICK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,6 +34,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "checkpoints"),
+            **_QUICK_CHECKPOINTS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
