@@ -5,6 +5,7 @@ import random
 import struct
 
 import pytest
+import regex
 import tiktoken
 
 from tests.llm.support import (
@@ -15,7 +16,7 @@ from tests.llm.support import (
     stored_documents,
 )
 from tests.support import rows
-from tollbell.llm import byte_bpe, queries, recipe
+from tollbell.llm import byte_bpe, piece_merging, queries, recipe
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +65,25 @@ def test_decoding_gives_raw_bytes_or_null(spark, ranks):
     table = spark.createDataFrame(list(enumerate(lists)), "n int, ids array<int>").coalesce(1)
     decoded = sorted(rows(table.select("n", byte_bpe.decode("ids", ranks))))
     assert [data for _, data in decoded] == [b"\xf0", None, b"", b" the\xf0", None, None, None]
+
+
+@pytest.mark.parametrize("vocabulary", [recipe.VOCABULARY, "byte_bpe_multi_50k.tiktoken"])
+@pytest.mark.parametrize("batch", [1, 1_000])
+def test_pieces_of_every_length_merge_alike_in_any_batch(monkeypatch, vocabulary, batch):
+    monkeypatch.setattr(piece_merging, "_PIECES_AT_ONCE", batch)
+    rng, ranks = random.Random(2), byte_bpe.load_ranks(vocabulary)
+    alphabets = ["a", "ab", "etaoinshr", "-=", "0123456789", "éü漢字"]
+    texts = [
+        " ".join("".join(rng.choices(letters, k=length)) for letters in alphabets)
+        for length in range(80)
+    ]
+    texts += ["", " the", "z" * 500]
+    pieces = [(text, regex.findall(byte_bpe.SPLIT_PATTERN, text)) for text in texts]
+    found = [(text, ids.tolist()) for text, ids in piece_merging.PieceEncoder(ranks).encode(pieces)]
+    assert found == list(zip(texts, map(library(ranks), texts)))
+
+
+def test_a_piece_that_is_a_token_stays_whole_even_if_no_merges_lead_to_it():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 256}
+    encoded = dict(piece_merging.PieceEncoder(ranks).encode([("text", ["abc", "abcd"])]))
+    assert encoded["text"].tolist() == [256, *b"abcd"]

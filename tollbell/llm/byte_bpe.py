@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import bisect
-import heapq
+import functools
 import itertools
 import os
 from array import array
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbell.llm.corpus import document_key, whole_text
+from tollbell.llm.piece_merging import PieceEncoder
 from tollbell.llm.tasks import map_rows
 
 # How the public 50k byte-level vocabularies split text before merging.
@@ -33,9 +34,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # This many pieces at the end of a chunk may depend on the text after it.
 _UNSETTLED_PIECES = 3
 
-_CACHED_PIECES = 400_000
-_CACHED_PIECE_CHARS = 64
-
 
 def load_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
     """The tokens and ranks of a `.tiktoken` file in a folder, by default `TOKENIZER_DIR`."""
@@ -61,13 +59,13 @@ def encode(
     ignored.
     """
     splitter = regex.compile(pattern)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    # By default the interpreter's lock is released around every match, which doubles the cost.
+    pieces_of = functools.partial(splitter.findall, concurrent=False)
+    encoder = docs.sparkSession.sparkContext.broadcast(PieceEncoder(ranks))
     doc_id = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
 
     def encode_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = _PieceEncoder(vocabulary.value)
-        for name, text in rows:
-            yield name, encoder.ids(splitter.findall(text))
+        return encoder.value.encode((name, pieces_of(text)) for name, text in rows)
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for name, key, text in rows:
@@ -76,16 +74,18 @@ def encode(
 
     def split(rows: Iterator[tuple]) -> Iterator[tuple]:
         for name, key, start, text, copies in rows:
-            settled = splitter.findall(text)[:-_UNSETTLED_PIECES]
+            settled = pieces_of(text)[:-_UNSETTLED_PIECES]
             bounds = np.cumsum([start, *map(len, settled)], dtype=np.int32)
             yield name, key, copies, start, text[:chunk_chars], bounds.tobytes()
 
-    def encode_stitched(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = _PieceEncoder(vocabulary.value)
+    def stitched(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (name, _, copies), chunks in itertools.groupby(rows, lambda row: row[:3]):
             *_, parts, bounds = zip(*chunks)
             found = (array("i", packed) for packed in bounds)
-            ids = encoder.ids(stitch("".join(parts), found, splitter))
+            yield (name, copies), stitch("".join(parts), found, splitter)
+
+    def encode_stitched(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (name, copies), ids in encoder.value.encode(stitched(rows)):
             yield from itertools.repeat((name, ids), copies)
 
     texts = docs.select("doc_id", whole_text().alias("text"))
@@ -139,47 +139,3 @@ def stitch(text: str, chunks: Iterable[Sequence[int]], splitter: regex.Pattern)
                 yield match[0]
                 position = match.end()
     yield from splitter.findall(text, position)
-
-
-def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """Merge the adjacent pair of lowest rank until none is a token, in O(n log n)."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    # The parts form a list linked by their first positions; an end of 0 marks a merged one.
-    ends, previous = [*range(1, size + 1), 0], list(range(-1, size))
-    pairs = [
-        (rank, start, start + 1, start + 2)
-        for start in range(size - 1)
-        if (rank := rank_of(piece[start : start + 2])) is not None
-    ]
-    heapq.heapify(pairs)
-    while pairs:
-        _, start, middle, end = heapq.heappop(pairs)
-        if ends[start] != middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], previous[end] = end, 0, start
-        before, after = previous[start], ends[end]
-        if start and (rank := rank_of(piece[before:end])) is not None:
-            heapq.heappush(pairs, (rank, before, start, end))
-        if after and (rank := rank_of(piece[start:after])) is not None:
-            heapq.heappush(pairs, (rank, start, end, after))
-    return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
-
-
-class _PieceEncoder(dict):
-    """The packed ids of each piece, merged when it is first seen and kept in bounded memory."""
-
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self._ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", merge_piece(piece.encode(), self._ranks)).tobytes()
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _CACHED_PIECE_CHARS:
-            self[piece] = packed
-        return packed
-
-    def ids(self, pieces: Iterable[str]) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32).copy()
