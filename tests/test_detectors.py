@@ -5,7 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 from tests.support import assert_same_rows, at, event, frame, payment, records, rows, run_sql
-from tollbell.operators import blind_spots
+from tollbell.operators import blind_spots, skew
 from tollbell.operators.components import with_component
 from tollbell.operators.kpi import bucket_sums
 from tollbell.plans import detection
@@ -54,6 +54,15 @@ def test_components_follow_long_shuffled_chains(spark):
     assert found == {node: min(chain) for chain in chains for node in chain}
 
 
+def test_components_are_the_same_when_hubs_are_joined_apart(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 40)
+    hubs = {50: range(100), 199: range(100, 200), 200: range(200, 300)}
+    pairs = [(hub, node) for hub, nodes in hubs.items() for node in nodes] + [(299, 99)]
+    links = spark.createDataFrame(pairs, "a long, b long")
+    found = dict(rows(with_component(spark.range(300), "id", links)))
+    assert found == {node: 100 if node in hubs[199] else 0 for node in range(300)}
+
+
 def series_of(data_dir, keys, period):
     """(period, attempts, successes) in time order, by key."""
     counts = run_sql(

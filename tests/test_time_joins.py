@@ -14,6 +14,7 @@ from tollbell.operators import intervals, joins, skew
 from tollbell.operators.asof import BACKWARD, FORWARD, asof_join, nearest_join
 from tollbell.operators.runs import merge_spans
 from tollbell.schemas import PAYMENTS, REVIEW_WINDOWS
+from tollbell.session import scoped_settings
 
 
 def moments(rng, n):
@@ -114,6 +115,23 @@ def test_narrowing_never_loses_a_wanted_row(spark, monkeypatch, limit, kept):
     assert {key for (key,) in rows(narrowed)} == kept
 
 
+def test_a_hot_key_stays_spread_over_the_tasks_of_a_split_join(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
+    facts = spark.range(0, 900, 1, 6).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    table = spark.range(-1, 900).selectExpr("id AS key", "-id AS value")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = skew.split_join(facts, table, "key", skew.hot_keys(facts))
+        placed = rows(joined.select("key", F.spark_partition_id()))
+    assert len(placed) == 900 and len({task for key, task in placed if key == -1}) == 6
+
+
+def test_answers_without_copies_are_expanded_without_another_shuffle(spark):
+    times = spark.range(100).selectExpr("id % 7 AS key", "timestamp_seconds(id) AS event_ts")
+    found = nearest_join(times, times.withColumnRenamed("event_ts", "match_ts"), ["key"])
+    plan = skew.expand_copies(found)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_many_copies_are_expanded_in_several_tasks(spark):
     copies = {"one": 1, "a chunk": skew.COPIES_PER_CHUNK, None: 40 * skew.COPIES_PER_CHUNK + 1}
     expanded = skew.expand_copies(spark.createDataFrame(copies.items(), "key string, copies long"))

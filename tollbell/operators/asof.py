@@ -74,25 +74,31 @@ class _Search:
         return ["match_ts", "match"] if self.has_value else ["match_ts"]
 
     def run(self, probes: DataFrame, marks: DataFrame) -> DataFrame:
-        timeline = self._timeline(probes, marks.select(*self.keys, *self.mark_columns))
-        sides = {
-            f"_side{n}": self._closest(direction) for n, direction in enumerate(self.directions)
-        }
+        marks = marks.select(*self.keys, *self.mark_columns)
+        hot = hot_keys(probes.select(*self.keys).unionByName(marks.select(*self.keys)))
+        if hot is None:
+            return self._unsliced(probes, marks)
+        hot_probes, probes = split_by_heat(probes, self.keys, hot)
+        hot_marks, marks = split_by_heat(marks, self.keys, hot)
+        timeline = self._sliced(hot_probes, hot_marks)
+        sliced = self._answers(timeline, [*self.keys, "_slice"], probes.columns)
+        return self._unsliced(probes, marks).unionByName(sliced)
+
+    def _unsliced(self, probes: DataFrame, marks: DataFrame) -> DataFrame:
+        """The answers for ordinary keys. As a constant, `copies` lets Spark prune later steps."""
+        single = F.lit(1).cast("bigint")
+        timeline = [probes.withColumn("copies", single), marks]
+        return self._answers(timeline, self.keys, probes.columns).withColumn("copies", single)
+
+    def _answers(
+        self, parts: Sequence[DataFrame], groups: Sequence[str], columns: Sequence[str]
+    ) -> DataFrame:
+        """Each probe with its mark, from a timeline in which every group holds its own answers."""
+        timeline = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        sides = {f"_side{n}": self._closest(groups, way) for n, way in enumerate(self.directions)}
         found = timeline.withColumns(sides).where(F.col("copies").isNotNull())
         best = F.array_min(F.array(*[self._ranked(F.col(side)) for side in sides]))["mark"]
-        return found.withColumn("_mark", best).select(*probes.columns, "copies", "_mark.*")
-
-    def _timeline(self, probes: DataFrame, marks: DataFrame) -> DataFrame:
-        """Probes and marks, placed so that each key's `_slice` holds the answers to its probes."""
-        hot = hot_keys(probes.select(*self.keys).unionByName(marks.select(*self.keys)))
-        parts = []
-        if hot is not None:
-            hot_probes, probes = split_by_heat(probes, self.keys, hot)
-            hot_marks, marks = split_by_heat(marks, self.keys, hot)
-            parts += self._sliced(hot_probes, hot_marks)
-        unsliced = {"copies": F.lit(1).cast("bigint"), "_slice": F.lit(None).cast("bigint")}
-        parts += [probes.withColumns(unsliced), marks]
-        return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        return found.withColumn("_mark", best).select(*columns, "copies", "_mark.*")
 
     def _sliced(self, probes: DataFrame, marks: DataFrame) -> list[DataFrame]:
         """The timeline of the hot keys, in parts."""
@@ -132,13 +138,13 @@ class _Search:
         )
         return carried.where(F.col("_probed") & F.col("match_ts").isNotNull()).drop("_probed")
 
-    def _closest(self, direction: int) -> Column:
+    def _closest(self, groups: Sequence[str], direction: int) -> Column:
         """The last mark passed on the way to each probe."""
         is_mark = F.col("match_ts").isNotNull()
         ties = [is_mark.asc() if self.strict else is_mark.desc()]
         if self.has_value:
             ties.append(F.desc("match") if self.least_wins else F.asc("match"))
-        walk = _towards([*self.keys, "_slice"], F.coalesce(self.ts, "match_ts"), direction, *ties)
+        walk = _towards(groups, F.coalesce(self.ts, "match_ts"), direction, *ties)
         passed = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.last(F.when(is_mark, F.struct(*self.mark_columns)), ignorenulls=True).over(passed)
 

@@ -6,18 +6,24 @@ links never grows, and the number of passes grows only polylogarithmically with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tollbell.operators import skew
 from tollbell.sources.scratch import materialize
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """Rows with `component`: the least node that a chain of links (`a`, `b`) joins to their own."""
+    """Rows with `component`: the least node that a chain of links (`a`, `b`) joins to their own.
+
+    The links of a hub, a node with too many for one task, are never shuffled by that node.
+    """
     ordered = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    while (shape := _shape(edges)).has_chains:
+        is_skewed = shape.most_links >= skew.HOT_KEY_ROWS
+        hubs = skew.hot_keys(_ends(edges).select("node")) if is_skewed else None
+        edges = materialize(_small_star(_large_star(edges, hubs), hubs))
     centres = edges.select(F.col("high").alias(node), F.col("low").alias("component"))
     return rows.join(centres, node, "left").withColumn("component", F.coalesce("component", node))
 
@@ -26,22 +32,26 @@ def _least_neighbour(edges: DataFrame, end: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
     """Point every node's greater neighbours at its least neighbour."""
-    # A star's centre is a hot key, which Spark splits only if both sides are shuffled for the join.
-    joined = edges.join(_least_neighbour(edges, "low").hint("rebalance"), "low", "left")
+    joined = skew.split_join(edges, _least_neighbour(edges, "low"), "low", hubs, "left")
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
     """Point every node and its lesser neighbours at the least of them."""
-    joined = edges.join(_least_neighbour(edges, "high"), "high")
+    joined = skew.split_join(edges, _least_neighbour(edges, "high"), "high", hubs)
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other link."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+
+
+def _shape(edges: DataFrame) -> Row:
+    """Whether a node has both a lesser neighbour and another link, and the most links of any."""
+    tally = [F.max("is_high").alias("is_high"), F.count("*").alias("n")]
+    in_chain = (F.col("is_high") == 1) & (F.col("n") > 1)
+    summary = [F.bool_or(in_chain).alias("has_chains"), F.max("n").alias("most_links")]
+    return _ends(edges).groupBy("node").agg(*tally).agg(*summary).first()

@@ -43,7 +43,14 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     """
     if table.count() <= joins.MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, how)
-    if (hot := hot_keys(rows.select(key))) is None:
+    return split_join(rows, table, key, hot_keys(rows.select(key)), how)
+
+
+def split_join(
+    rows: DataFrame, table: DataFrame, key: str, hot: DataFrame | None, how: str = "inner"
+) -> DataFrame:
+    """A join with a table that has one row per key, in which the hot keys' rows are not moved."""
+    if hot is None:
         return rows.join(table, key, how)
     hot_rows, others = split_by_heat(rows, [key], hot)
     theirs = joins.broadcast_if_small(materialize(split_by_heat(table, [key], hot)[0]))
@@ -51,9 +58,13 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
 
 
 def expand_copies(rows: DataFrame) -> DataFrame:
-    """Each row as often as its `copies` says. Many copies are dealt out to the tasks in chunks."""
+    """Each row as often as its `copies` says.
+
+    Only rows with very many copies are shuffled: they are dealt out to the tasks in chunks.
+    """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    countdown = F.sequence("copies", F.lit(1), F.lit(-COPIES_PER_CHUNK))
-    chunks = rows.withColumn("copies", F.explode(countdown)).repartition(tasks, *rows.columns)
+    many = F.col("copies") > COPIES_PER_CHUNK
+    countdown = F.explode(F.sequence("copies", F.lit(1), F.lit(-COPIES_PER_CHUNK)))
+    chunks = rows.where(many).withColumn("copies", countdown).repartition(tasks, *rows.columns)
     each = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(COPIES_PER_CHUNK))))
-    return chunks.withColumn("copies", each).drop("copies")
+    return rows.where(~many).unionByName(chunks).withColumn("copies", each).drop("copies")
