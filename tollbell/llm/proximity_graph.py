@@ -14,6 +14,13 @@ NO_EDGE = -1
 _ENTRY_POINTS = 64
 _EXPANDED_AT_ONCE = 8
 _BATCH = 256
+_PRUNED_AT_ONCE = 128
+_PAIRS_AT_ONCE = 1024
+
+# A candidate in a beam is one integer, so that a plain sort ranks it. From the top, its bits hold
+# the distance, the point's number plus one, and whether the point has yet to be visited.
+_UNVISITED = 1
+_VACANT = np.int64(np.float32(np.inf).view(np.int32)) << 32
 
 
 def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.ndarray:
@@ -38,36 +45,31 @@ def beam_search(
     points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per query, the `beam` nearest points found, nearest first, and all points that it visited."""
-    rows = np.arange(len(queries))[:, None]
-    # The spare last column is where NO_EDGE points.
-    seen = np.zeros((len(queries), len(points) + 1), dtype=bool)
-    seen[:, NO_EDGE] = True
-    best = np.full((len(queries), beam), NO_EDGE, dtype=np.int32)
-    nearness = np.full(best.shape, -np.inf, dtype=np.float32)
-    unvisited = np.zeros(best.shape, dtype=bool)
-    offered = np.tile(np.arange(min(_ENTRY_POINTS, len(points)), dtype=np.int32), (len(rows), 1))
+    # A query has a flag per point, after a spare one that NO_EDGE points at.
+    stride = len(points) + 1
+    firsts = np.arange(len(queries))[:, None] * stride + 1
+    unseen = np.ones(len(queries) * stride, dtype=bool)
+    unseen[firsts + NO_EDGE] = False
+    best = np.full((len(queries), beam), _VACANT)
+    offered = (firsts + np.arange(min(_ENTRY_POINTS, len(points)))).ravel()
     visited = []
     while True:
-        fresh = ~seen[rows, offered]
-        fresh[:, 1:] &= offered[:, 1:] != offered[:, :-1]
-        asking, asked = fresh.nonzero()[0], offered[fresh]
-        seen[asking, asked] = True
-        scores = np.full(offered.shape, -np.inf, dtype=np.float32)
-        scores[fresh] = np.einsum("ij,ij->i", queries.take(asking, 0), points.take(asked, 0))
-
-        scores = np.hstack([nearness, scores])
-        kept = np.argsort(-scores, axis=1)[:, :beam]
-        best = np.hstack([best, np.where(fresh, offered, NO_EDGE)])[rows, kept]
-        nearness, unvisited = scores[rows, kept], np.hstack([unvisited, fresh])[rows, kept]
-        if not unvisited.any():
-            return best, np.hstack(visited)
-
-        places = np.argsort(~unvisited, axis=1, kind="stable")[:, :_EXPANDED_AT_ONCE]
-        chosen = np.where(unvisited[rows, places], best[rows, places], NO_EDGE)
-        unvisited[rows, places] = False
-        visited.append(chosen)
-        neighbours = np.where(chosen[..., None] == NO_EDGE, NO_EDGE, edges[chosen])
-        offered = np.sort(neighbours.reshape(len(rows), -1), axis=1)
+        fresh = _distinct(offered.compress(unseen.take(offered)))
+        unseen[fresh] = False
+        asking = fresh // stride
+        asked = fresh - firsts.take(asking)
+        found = _candidates(_dot_products(queries, asking, points, asked), asked)
+        best = np.sort(np.hstack([best, _in_rows(found, asking, len(best), _VACANT)]))[:, :beam]
+
+        rows, places = (best & _UNVISITED).astype(bool).nonzero()
+        if not len(rows):
+            return _point_of(best), np.hstack(visited)
+        is_next = _ordinals(rows, len(best)) < _EXPANDED_AT_ONCE
+        rows, places = rows[is_next], places[is_next]
+        best[rows, places] -= _UNVISITED
+        chosen = _point_of(best[rows, places])
+        visited.append(_in_rows(chosen, rows, len(best), NO_EDGE))
+        offered = (firsts[rows] + edges.take(chosen, 0)).ravel()
 
 
 def robust_prune(
@@ -79,18 +81,20 @@ def robust_prune(
     nearest goes first, but those that only the relaxation lets in come after all others.
     """
     chosen = np.full((len(nodes), degree), NO_EDGE, dtype=np.int32)
-    for start in range(0, len(nodes), _BATCH):
-        part = slice(start, start + _BATCH)
+    for start in range(0, len(nodes), _PRUNED_AT_ONCE):
+        part = slice(start, start + _PRUNED_AT_ONCE)
         options = -np.sort(-candidates[part], axis=1)
         options = options[:, : max(1, (options != NO_EDGE).sum(axis=1).max())]
-        vectors, rows = points[options], np.arange(len(options))
-        own, is_open = _distances(vectors, points[nodes[part]]), options != NO_EDGE
+        vectors, rows = points.take(options, 0), np.arange(len(options))
+        cosines = vectors @ np.ascontiguousarray(vectors.mT)
+        own = _distances(np.vecdot(vectors, points[nodes[part], None]))
+        is_open = options != NO_EDGE
         to_chosen = np.full(own.shape, np.inf, dtype=np.float32)
         for slot in range(degree):
             # No two unit vectors are more than 2 apart, so adding 4 sends a candidate to the back.
             picks = np.where(is_open, np.where(to_chosen > own, own, own + 4), np.inf).argmin(1)
             chosen[part, slot] = np.where(is_open[rows, picks], options[rows, picks], NO_EDGE)
-            to_chosen = np.minimum(to_chosen, _distances(vectors, vectors[rows, picks]))
+            to_chosen = np.minimum(to_chosen, _distances(cosines[rows, picks]))
             is_open &= alpha * to_chosen > own
             is_open[rows, picks] = False
             if not is_open.any():
@@ -116,6 +120,44 @@ def _add_reverse_edges(
     edges[nodes[full], :degree] = robust_prune(points, nodes[full], grown[full], degree, alpha)
 
 
-def _distances(vectors: np.ndarray, origins: np.ndarray) -> np.ndarray:
-    """Per row, the Euclidean distances of its unit vectors from its origin."""
-    return np.sqrt(np.maximum(2 - 2 * (vectors @ origins[..., None])[..., 0], 0))
+def _distances(cosines: np.ndarray) -> np.ndarray:
+    """The Euclidean distances between unit vectors with these cosines."""
+    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+
+
+def _dot_products(a: np.ndarray, of_a: np.ndarray, b: np.ndarray, of_b: np.ndarray) -> np.ndarray:
+    """The products of pairs of rows, taken in parts that stay in the processor's cache."""
+    products = np.empty(len(of_a), dtype=np.float32)
+    for start in range(0, len(products), _PAIRS_AT_ONCE):
+        part = slice(start, start + _PAIRS_AT_ONCE)
+        products[part] = np.vecdot(a.take(of_a[part], 0), b.take(of_b[part], 0))
+    return products
+
+
+def _candidates(cosines: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    # The bits of floats that are not negative have the same order as their values.
+    distances = _distances(cosines).view(np.int32).astype(np.int64)
+    return distances << 32 | (numbers + 1) << 1 | _UNVISITED
+
+
+def _point_of(candidates: np.ndarray) -> np.ndarray:
+    return (candidates.astype(np.int32) >> 1) - 1
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Positive numbers in ascending order, each once."""
+    values = np.sort(values)
+    return values.compress(np.diff(values, prepend=0) > 0)
+
+
+def _ordinals(rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """For ascending row numbers, how many equal ones come before each."""
+    return np.arange(len(rows)) - np.searchsorted(rows, np.arange(n_rows)).take(rows)
+
+
+def _in_rows(values: np.ndarray, rows: np.ndarray, n_rows: int, filler: int) -> np.ndarray:
+    """A matrix that lists each value in its row, for ascending row numbers."""
+    places = _ordinals(rows, n_rows)
+    matrix = np.full((n_rows, places.max(initial=0) + 1), filler, dtype=values.dtype)
+    matrix[rows, places] = values
+    return matrix
