@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 Label = TypeVar("Label")
 
-_PIECES_AT_ONCE = 1 << 19
+_PIECES_AT_ONCE = 1 << 17
 _TEXTS_AT_ONCE = 1 << 13
 
 # Merging in step costs the square of a piece's length, so longer pieces are merged with a heap.
