@@ -71,6 +71,18 @@ def tally_windows(
     return index.join(tallies, "_piece", index.entries).drop("_piece")
 
 
+def join_days(
+    facts: DataFrame, windows: DataFrame, keys: Sequence[str], ts: str = "event_ts"
+) -> DataFrame:
+    """Each value of `keys` once per UTC day and window that it has a fact in.
+
+    The windows must be `whole_days`, so that a day's first fact can stand for all its others.
+    """
+    index = _HourIndex(windows, facts, ts)
+    firsts = facts.where(index.in_reach).groupBy(day_of(ts), *keys).agg(F.min(ts).alias(ts))
+    return index.join(firsts, ts, index.entries).drop(ts)
+
+
 class _HourIndex:
     """Windows by clock hour, measured so that the scan is pruned and a broadcast is safe."""
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollbell.functions.measures import failed, succeeded
 from tollbell.operators.asof import FORWARD, asof_join
-from tollbell.operators.intervals import bounds_of, join_windows, tally_windows, whole_days
+from tollbell.operators.intervals import bounds_of, join_days, join_windows, whole_days
 from tollbell.operators.joins import narrowed_to
 from tollbell.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ def affected_users(payments: DataFrame, events: DataFrame, windows: DataFrame) -
     )
     days, span = whole_days(windows), ["window_start", "window_end"]
     active = (
-        tally_windows(events, days.select(*span).distinct(), ["user_id"], [F.count("*")])
+        join_days(events, days.select(*span).distinct(), ["user_id"])
         .groupBy(*span)
         .agg(F.count_distinct("user_id").alias("dau"))
     )

@@ -26,6 +26,7 @@ from tollbell.schemas import (
     SILVER_PAYMENTS,
     TableSpec,
 )
+from tollbell.session import side_by_side
 from tollbell.sources.inputs import read_input, read_inputs
 from tollbell.sources.scratch import materialize
 from tollbell.sources.warehouse import Warehouse
@@ -93,9 +94,11 @@ class Monitor:
     def draft_reports(self) -> None:
         """Write a postmortem draft and a summary line per incident."""
         found, cards = self._read(INCIDENTS, INCIDENT_CAUSES)
-        drafts = reports.incident_reports(found, cards, self.drafted_at)
-        self.warehouse.overwrite(INCIDENT_REPORTS, drafts)
-        self.warehouse.overwrite(INCIDENT_SUMMARY, reports.incident_summary(found, cards))
+        writes = [
+            (INCIDENT_REPORTS, reports.incident_reports(found, cards, self.drafted_at)),
+            (INCIDENT_SUMMARY, reports.incident_summary(found, cards)),
+        ]
+        side_by_side(self.warehouse.spark, self.warehouse.overwrite, writes)
 
     def _read(self, *tables: TableSpec) -> list[DataFrame]:
         return [self.warehouse.read(table) for table in tables]
