@@ -162,6 +162,18 @@ def test_facts_meet_exactly_the_windows_that_hold_them(spark, monkeypatch, limit
     assert {(window_id, region): n for window_id, region, n in totals} == expected
 
 
+@pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "salted"])
+def test_a_key_meets_a_window_once_for_each_day_with_its_facts(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    hours = {"EAST": [3, 3, 23, 24, 30], None: [47], "WEST": [-1, 48]}
+    facts = [payment(at("2025-03-04", hours=h), region=key) for key in hours for h in hours[key]]
+    windows = [window(days, at("2025-03-04"), at("2025-03-04", days=days)) for days in (0, 1, 2)]
+    tables = frame(spark, PAYMENTS, facts), frame(spark, REVIEW_WINDOWS, windows)
+
+    met = Counter(rows(intervals.join_days(*tables, ["region"]), "window_id", "region"))
+    assert met == {(1, "EAST"): 1, (2, "EAST"): 2, (2, None): 1}
+
+
 def test_a_window_that_ends_at_midnight_does_not_touch_the_next_day(spark):
     midnight = at("2025-03-05")
     ends = [midnight, at("2025-03-05", microseconds=1), at()]
