@@ -1,8 +1,8 @@
 """Live tables about checkouts: players stuck in failures, and the outcome of each attempt.
 
 Spark's session windows and outer stream joins need a watermark and drop what falls behind it.
-Payments can be days late and all of them count, so these jobs keep keyed state without one. A batch
-looks up only its own keys, and appends only the rows that they change.
+Payments can be days late and all of them count, so these jobs keep what they have seen without one.
+A batch works on its own players only, and appends only the rows that it can have changed.
 """
 
 from __future__ import annotations
@@ -15,26 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tollbell.functions.clock import MICROS, MINUTE, period_number, shift
+from tollbell.functions.clock import MICROS, MINUTE, period_number
 from tollbell.functions.measures import failed, succeeded
-from tollbell.operators.checkouts import (
-    ANSWER_TIME,
-    SHARED_IDS,
-    attempt_outcomes,
-    purchase_attempts,
-)
+from tollbell.operators.checkouts import ANSWER_TIME, attempt_outcomes, purchase_attempts
+from tollbell.operators.joins import narrowed_to
 from tollbell.schemas import columns
-from tollbell.sources.change_log import ChangeLog, versioned
+from tollbell.sources.change_log import BatchLog, ChangeLog, numbered, versioned
+from tollbell.sources.scratch import materialize
 from tollbell.streaming.base import MergedTable
 
 _PLAYER = columns(user_id="string!")
+_ANSWERS = columns(_PLAYER, payment_ts="timestamp!", paid="boolean!")
 
 # A run of failures: its first and last microsecond, its size, and its amounts' count and sum.
 _RUN = "first long, last long, failures long, priced long, amount double"
 
-# The seconds of a shared id's traffic that go under one state key.
-_SHARED_STRETCH = 5
-
 
 class FailureBursts(MergedTable):
     """Runs of at least `min_failures` of a player's failures that are at most `gap` seconds apart.
@@ -102,12 +97,11 @@ class FailureBursts(MergedTable):
 class AttemptOutcomes(MergedTable):
     """Each purchase attempt with the payment that answered it, whichever stream runs ahead.
 
-    An attempt is `unanswered` until its payment arrives. The state holds, per player and short
-    stretch of time, the attempts and payments in it and the first payment after it.
+    An attempt is `unanswered` until its payment arrives. Most payments answer no attempt, so they
+    wait in a narrow table by day and not in keyed state, which would take a lookup and a write for
+    each. A batch settles its own attempts, and the earlier ones that its payments can answer.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, within: int = ANSWER_TIME) -> None:
         super().__init__(spark, folder)
         self.within = within
@@ -115,32 +109,34 @@ class AttemptOutcomes(MergedTable):
         schema = columns(key, payment_ts="timestamp", outcome="string", wait_seconds="double")
         files = self.time_table("attempt_outcomes", versioned(schema), "attempt_ts")
         self.table = ChangeLog(files, key.names)
+        self.answers = BatchLog(self.time_table("answers", numbered(_ANSWERS), "payment_ts"))
 
     def changes(self, events: DataFrame, payments: DataFrame) -> DataFrame:
         time = F.col("event_ts")
-        length = F.when(F.col("user_id").isin(*SHARED_IDS), _SHARED_STRETCH).otherwise(self.within)
-        own, earliest = (period_number(ts, length) for ts in (time, shift(time, -self.within)))
-        attempts = purchase_attempts(events).select(
-            "user_id", own.alias("stretch"), time.alias("attempt_ts")
-        )
-        answers = payments.withColumn("stretch", F.explode(F.sequence(earliest, own))).select(
-            "user_id",
-            "stretch",
-            (F.col("stretch") == own).alias("inside"),
-            F.struct(time.alias("payment_ts"), (~succeeded()).alias("unpaid")).alias("answer"),
-        )
-        inside, answer = F.col("inside"), F.col("answer")
-        stretches = attempts.unionByName(answers, True).groupBy("user_id", "stretch")
-        next_after = F.min(F.when(~inside, answer))
-        known = F.array_append(F.collect_set(F.when(inside, answer)), next_after)
-        return stretches.agg(
-            F.collect_set("attempt_ts").alias("attempts"), F.array_compact(known).alias("answers")
-        ).where(F.size("attempts") > 0)
+        attempts = purchase_attempts(events).select("user_id", time.alias("attempt_ts"))
+        answers = payments.select("user_id", time.alias("payment_ts"), succeeded().alias("paid"))
+        return attempts.unionByName(answers, allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        attempts = batch.select("user_id", F.explode("attempts").alias("attempt_ts"))
-        answers = batch.select("user_id", F.inline("answers")).withColumn("paid", ~F.col("unpaid"))
-        self.table.record(attempt_outcomes(attempts, answers, self.within), batch_id)
+        arrived = batch.where(F.isnotnull("payment_ts")).select(*_ANSWERS.names)
+        self.answers.record(arrived, batch_id)
+        due = batch.where(F.isnotnull("attempt_ts")).select(*self.table.key)
+        self.table.files.recover()
+        if self.table.files.partitions():
+            due = due.unionByName(self._reached_by(arrived))
+        due = materialize(due)
+
+        times = due.select("attempt_ts")
+        nearby = self.answers.files.read_around("payment_ts", times, after=self.within)
+        answers = narrowed_to(nearby, materialize(due.select("user_id").distinct()))
+        self.table.record(attempt_outcomes(due, answers, self.within), batch_id)
+
+    def _reached_by(self, answers: DataFrame) -> DataFrame:
+        """The stored attempts that one of these payments follows closely enough."""
+        times = answers.select("payment_ts")
+        earlier = self.table.files.read_around("attempt_ts", times, before=self.within)
+        followed = attempt_outcomes(earlier, answers, self.within)
+        return followed.where(F.isnotnull("payment_ts")).select(*self.table.key)
 
 
 def _failure_stretches(payments: DataFrame, gap: int) -> DataFrame:
