@@ -18,14 +18,15 @@ from tollbell.functions.clock import (
 )
 from tollbell.functions.measures import failed, succeeded, sums, sums_differ
 from tollbell.operators.kpi import kpi_buckets
+from tollbell.operators.skew import aggregate_in_parts
 from tollbell.schemas import DIMENSIONS, KPI_CELL_KEY, SILVER_PAYMENTS
 
 
 def dedupe_payments(payments: DataFrame) -> DataFrame:
     """One row per distinct payment, however far apart its `copies` arrived."""
-    return payments.groupBy(*SILVER_PAYMENTS.schema.names).agg(
-        F.min("ingest_ts").alias("first_ingest_ts"), F.count("*").alias("copies")
-    )
+    key = SILVER_PAYMENTS.schema.names
+    merged = F.min("ingest_ts").alias("first_ingest_ts"), F.count("*").alias("copies")
+    return aggregate_in_parts(payments, key, lambda part: part.groupBy(*key).agg(*merged))
 
 
 def payment_quality_checks(payments: DataFrame, currency: str = "USD") -> DataFrame:
