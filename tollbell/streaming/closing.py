@@ -7,7 +7,6 @@ is `lateness` seconds past its end.
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,31 +16,52 @@ from tollbell.functions.clock import ALLOWED_LATENESS, BUCKET, arrived_late, buc
 from tollbell.functions.measures import kpi_sums, rounded_rate, succeeded
 from tollbell.functions.scoring import THRESHOLD
 from tollbell.operators.anomalies import attach_baseline, baseline_scores, metric_totals
-from tollbell.operators.joins import null_safe_join
-from tollbell.schemas import GOLD_ANOMALY, GOLD_KPI, KPI_CELL_KEY, TableSpec, columns
+from tollbell.operators.joins import narrowed_to, null_safe_join
+from tollbell.operators.skew import aggregate_in_parts
+from tollbell.schemas import (
+    GOLD_ANOMALY,
+    GOLD_KPI,
+    KPI_CELL_KEY,
+    SILVER_PAYMENTS,
+    TableSpec,
+    columns,
+)
+from tollbell.sources.change_log import BatchLog, numbered
 from tollbell.sources.files import StoragePath, join_path
+from tollbell.sources.scratch import materialize
 from tollbell.streaming.base import MergedTable
 
 ALERT_KEY = ["bucket_5m", "metric"]
 
 
-def running_cells(payments: DataFrame, *extras: Column) -> DataFrame:
-    """The KPI cells of a stream, with any further aggregates, as they stand after each batch.
+def running_cells(log: BatchLog, payments: DataFrame, batch_id: int, *extras: Column) -> DataFrame:
+    """Add a batch to a log of payments, and give the KPI cells that it touches as they now stand.
 
-    A payer is counted when the state first sees them in a cell, so no cell holds a list of payers.
+    Distinct payers cannot be added up, and keyed state would take a lookup and a write for each
+    payer of each cell. So the batch's buckets are counted again, with any further aggregates.
     """
-    placed = payments.select("*", bucket_of())
-    new_payers = placed.select(*KPI_CELL_KEY.names, "user_id").dropDuplicates()
-    attempts, success = F.count("event_ts"), F.count_if(succeeded())
-    cells = placed.unionByName(new_payers, allowMissingColumns=True).groupBy(*KPI_CELL_KEY.names)
-    return cells.agg(
-        F.sum("amount").alias("revenue"),
-        attempts.alias("pay_attempts"),
-        success.alias("pay_success"),
-        rounded_rate(success, attempts),
-        F.count_if(F.isnull("event_ts")).alias("dau_5m"),
-        *extras,
-    )
+
+    def add_up(placed: DataFrame) -> DataFrame:
+        payers = F.count_distinct("user_id") + F.bool_or(F.isnull("user_id")).cast("bigint")
+        return placed.groupBy(*KPI_CELL_KEY.names).agg(
+            *kpi_sums(),
+            rounded_rate(F.count_if(succeeded()), F.count("*")),
+            payers.alias("dau_5m"),
+            F.max("version").alias("version"),
+            *extras,
+        )
+
+    log.files.recover()
+    was_empty = not log.files.partitions()
+    log.record(payments, batch_id)
+    if was_empty:
+        touched = log.files.read().select("*", bucket_of())
+    else:
+        buckets = materialize(payments.select(bucket_of()).distinct())
+        nearby = log.files.read_around("event_ts", buckets, after=BUCKET)
+        touched = narrowed_to(nearby.select("*", bucket_of()), buckets)
+    cells = aggregate_in_parts(touched, KPI_CELL_KEY.names, add_up)
+    return materialize(cells.where(F.col("version") == batch_id).drop("version"))
 
 
 class Withdrawals:
@@ -59,14 +79,12 @@ class Withdrawals:
 
 
 class ClosingBuckets(MergedTable):
-    """Keeps running sums in keyed state and appends a bucket's result when it closes.
+    """Appends a bucket's result when it closes. It merges running sums with their `newest` time.
 
     A watermark would drop a counted payment whose file turns up after the bucket has closed. Here
     such a payment corrects the published rows. Only the open buckets' sums wait in files.
     """
 
-    output_mode = "update"
-
     result: TableSpec
     result_key: Sequence[str]
     sums_key: Sequence[str]
@@ -76,9 +94,9 @@ class ClosingBuckets(MergedTable):
         self.lateness = lateness
         self.table = self.time_table(self.result.name, self.result.schema)
 
-    @abstractmethod
-    def add_up(self, payments: DataFrame, extra: Column) -> DataFrame:
-        """The running sums of the counted payments, with one more aggregate."""
+    def counted(self, payments: DataFrame) -> DataFrame:
+        """The payments that are not too late."""
+        return payments.where(~arrived_late(self.lateness))
 
     def finish(self, sums: DataFrame) -> DataFrame:
         """The result rows of some sums."""
@@ -88,10 +106,6 @@ class ClosingBuckets(MergedTable):
         """Replace the published rows of sums that have changed."""
         self.table.replace_where(sums.select(*self.sums_key), self.finish(sums))
 
-    def changes(self, payments: DataFrame) -> DataFrame:
-        newest = F.max(F.unix_seconds("event_ts")).alias("newest")
-        return self.add_up(payments.where(~arrived_late(self.lateness)), newest)
-
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         was_open, now_open = self._advance(batch_id, batch.agg(F.max("newest")).first()[0])
         if now_open is None:
@@ -131,13 +145,23 @@ class KpiBuckets(ClosingBuckets):
     result = GOLD_KPI
     result_key = sums_key = KPI_CELL_KEY.names
 
-    def add_up(self, payments: DataFrame, extra: Column) -> DataFrame:
-        return running_cells(payments, extra)
+    def __init__(self, spark: SparkSession, folder: str, lateness: int = ALLOWED_LATENESS) -> None:
+        super().__init__(spark, folder, lateness)
+        facts = numbered(SILVER_PAYMENTS.schema)
+        self.payments = BatchLog(self.time_table("counted_payments", facts, "event_ts"))
+
+    def changes(self, payments: DataFrame) -> DataFrame:
+        return self.counted(payments)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        super().merge(running_cells(self.payments, batch, batch_id, _newest()), batch_id)
 
 
 class Alerts(ClosingBuckets):
     """The closed buckets whose success rate or revenue falls below a stored seasonal baseline."""
 
+    output_mode = "update"
+
     result = GOLD_ANOMALY
     result_key = ALERT_KEY
     sums_key = ("bucket_5m",)
@@ -155,8 +179,8 @@ class Alerts(ClosingBuckets):
         self.threshold = threshold
         self.withdrawals = Withdrawals(self)
 
-    def add_up(self, payments: DataFrame, extra: Column) -> DataFrame:
-        return payments.groupBy(bucket_of()).agg(*kpi_sums(), extra)
+    def changes(self, payments: DataFrame) -> DataFrame:
+        return self.counted(payments).groupBy(bucket_of()).agg(*kpi_sums(), _newest())
 
     def finish(self, sums: DataFrame) -> DataFrame:
         attached = attach_baseline(metric_totals(sums), self.baseline)
@@ -168,3 +192,7 @@ class Alerts(ClosingBuckets):
         rescored = published.join(sums, "bucket_5m", "left_semi")
         self.withdrawals.record(rescored, self.finish(sums), batch_id)
         super().correct(sums, batch_id)
+
+
+def _newest() -> Column:
+    return F.max(F.unix_seconds("event_ts")).alias("newest")

@@ -15,11 +15,14 @@ from tollbell.operators.intervals import HISTORY_DAYS
 from tollbell.operators.kpi import KPI_SUMS
 from tollbell.operators.messages import check_messages, rejected_records
 from tollbell.schemas import GOLD_KPI, KPI_CELL_KEY, PAYMENTS, SILVER_PAYMENTS, columns
+from tollbell.sources.change_log import BatchLog, numbered
 from tollbell.sources.feeds import RECORD_KEY, quarantine_table
 from tollbell.sources.scratch import materialize
 from tollbell.streaming.base import MergedTable
 from tollbell.streaming.closing import Withdrawals, running_cells
 
+_MESSAGE = ("record_id", "feed", "payload")
+
 _ALERTS = columns(
     bucket_5m="timestamp!",
     metric="string!",
@@ -37,12 +40,10 @@ class RollingAlerts(MergedTable):
     cells and never from the facts.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, threshold: float = THRESHOLD) -> None:
         super().__init__(spark, folder)
         self.threshold = threshold
-        facts = columns(SILVER_PAYMENTS.schema, record_id="bigint")
+        facts = numbered(columns(SILVER_PAYMENTS.schema, record_id="bigint"))
         self.facts = self.time_table(SILVER_PAYMENTS.name, facts, "event_ts")
         self.quarantine = quarantine_table(spark, folder)
         self.kpi = self.time_table(GOLD_KPI.name, columns(GOLD_KPI.schema, raw_attempts="bigint"))
@@ -50,22 +51,33 @@ class RollingAlerts(MergedTable):
         self.withdrawals = Withdrawals(self)
 
     def changes(self, payments: DataFrame, records: DataFrame) -> DataFrame:
-        messages = records.where(F.col("feed") == PAYMENTS.name).dropDuplicates(RECORD_KEY.names)
-        if_rejected = F.when(F.isnotnull("reason"), F.col("payload"))
-        checked = check_messages(messages, [PAYMENTS.name]).withColumn("payload", if_rejected)
-        arrivals = payments.unionByName(checked, allowMissingColumns=True)
-        pool = arrivals.where(F.isnull("reason"))
-        cells = running_cells(pool, F.count("record_id").alias("raw_attempts"))
-        return arrivals.unionByName(cells, allowMissingColumns=True)
+        messages = records.where(F.col("feed") == PAYMENTS.name).select(*_MESSAGE)
+        typed = payments.select(*SILVER_PAYMENTS.schema.names)
+        return typed.unionByName(messages, allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        cells, arrivals = batch.where(F.isnotnull("bucket_5m")), batch.where(F.isnull("bucket_5m"))
-        self.quarantine.insert_new(rejected_records(arrivals), RECORD_KEY.names)
-        self.facts.append_batch(arrivals.where(F.isnull("reason")), batch_id)
+        accepted = self._admit(batch.where(F.isnotnull("feed")).select(*_MESSAGE), batch_id)
+        pool = batch.where(F.isnull("feed")).unionByName(accepted.select(*batch.columns))
+        raw_attempts = F.count("record_id").alias("raw_attempts")
+        cells = running_cells(BatchLog(self.facts), pool, batch_id, raw_attempts)
         if changed := self.kpi.partitions_of(cells):
             self.kpi.upsert(cells, KPI_CELL_KEY.names)
             self._rescore(changed, batch_id)
 
+    def _admit(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """Quarantine the bad messages, and give the sound ones that no earlier batch has pooled."""
+        checked = check_messages(messages.dropDuplicates(RECORD_KEY.names), [PAYMENTS.name])
+        if_rejected = F.when(F.isnotnull("reason"), F.col("payload"))
+        checked = materialize(checked.withColumn("payload", if_rejected))
+        self.quarantine.insert_new(rejected_records(checked), RECORD_KEY.names)
+        sound = checked.where(F.isnull("reason"))
+        self.facts.recover()
+        if not self.facts.partitions():
+            return sound
+        nearby = self.facts.read_around("event_ts", sound.select("event_ts"))
+        known = nearby.where(F.col("version") < batch_id)
+        return materialize(sound.join(known, RECORD_KEY.names, "left_anti"))
+
     def _rescore(self, changed: set[str], batch_id: int) -> None:
         stored = sorted(self.kpi.partitions())
         # The first payment of a new day closes the last bucket of the day before it.
