@@ -4,6 +4,7 @@ import hashlib
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -67,6 +68,17 @@ def test_decoding_gives_raw_bytes_or_null(spark, ranks):
     assert [data for _, data in decoded] == [b"\xf0", None, b"", b" the\xf0", None, None, None]
 
 
+def test_decoding_takes_far_less_memory_than_a_large_batch_of_ids():
+    tokens = pa.array([b"even", b"odd"])
+    lists = pa.array([None if n % 7 == 0 else [n % 2] * n for n in range(3_000)])
+    before, most, sizes = pa.total_allocated_bytes(), 0, []
+    for part in byte_bpe.join_tokens(lists, tokens):
+        most = max(most, pa.total_allocated_bytes() - before)
+        sizes += [data and len(data) for data in part.to_pylist()]
+    assert sizes == [None if n % 7 == 0 else (4 - n % 2) * n for n in range(3_000)]
+    assert most < lists.nbytes / 10
+
+
 @pytest.mark.parametrize("vocabulary", [recipe.VOCABULARY, "byte_bpe_multi_50k.tiktoken"])
 @pytest.mark.parametrize("batch", [1, 1_000])
 def test_pieces_of_every_length_merge_alike_in_any_batch(monkeypatch, vocabulary, batch):
