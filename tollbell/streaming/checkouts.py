stream_failure_bursts: merge runs in Spark, not per player in pandas

Symptom: Finding failure bursts took 1,981 CPU seconds per GB of payments, 1,895 of them in Python.
Evidence: On 0.06 GB, the stage that called pandas and rewrote keyed state once per player took 121 of 125 task seconds for only 154,241 rows.
Fix: Runs are merged with window functions and kept in a table by the day they end; a batch writes only those that change. Streams started by the old code need a new out_dir.
Effect: at 1 GB of input CPU 1679 -> 355 s, shuffle 0.07 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.54 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 36 -> 38 MB; at 6 GB of input CPU 6868 -> 667 s, shuffle 0.39 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 3.24 GB, longest task 50 -> 10 s, peak JVM execution memory of a task 50 -> 134 MB; with hot keys, at 1 GB of input CPU 1308 -> 348 s, shuffle 0.06 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.52 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 36 -> 38 MB.

@@ -7,21 +7,19 @@ A batch works on its own players only, and appends only the rows that it can hav
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tollbell.functions.clock import MICROS, MINUTE, period_number
+from tollbell.functions.clock import MINUTE, day_of, period_number, shift
 from tollbell.functions.measures import failed, succeeded
 from tollbell.operators.checkouts import ANSWER_TIME, attempt_outcomes, purchase_attempts
-from tollbell.operators.joins import narrowed_to
+from tollbell.operators.joins import narrowed_to, null_safe_join
 from tollbell.schemas import columns
 from tollbell.sources.change_log import BatchLog, ChangeLog, numbered, versioned
-from tollbell.sources.scratch import materialize
+from tollbell.sources.scratch import cached, materialize
 from tollbell.streaming.base import MergedTable
 
 _PLAYER = columns(user_id="string!")
@@ -34,11 +32,10 @@ _RUN = "first long, last long, failures long, priced long, amount double"
 class FailureBursts(MergedTable):
     """Runs of at least `min_failures` of a player's failures that are at most `gap` seconds apart.
 
-    The state holds each player's shorter runs too, since a late failure can lengthen or join them.
+    A second table holds the shorter runs too, since a late failure can lengthen or join them. It is
+    split by the day on which a run ends, so a batch skips the days before its earliest failure.
     """
 
-    output_mode = "update"
-
     def __init__(
         self, spark: SparkSession, folder: str, gap: int = 5 * MINUTE, min_failures: int = 3
     ) -> None:
@@ -49,49 +46,38 @@ class FailureBursts(MergedTable):
         schema = columns(key, last_ts="timestamp!", failures="bigint", failed_amount="double")
         files = self.time_table("failure_bursts", versioned(schema), "first_ts")
         self.table = ChangeLog(files, key.names)
+        runs = self.time_table("failure_runs", versioned(schema), "last_ts")
+        self.runs = ChangeLog(runs, ["user_id", "last_ts"])
 
     def changes(self, payments: DataFrame) -> DataFrame:
-        gap, min_failures = self.gap * MICROS, self.min_failures
-        stretches = _failure_stretches(payments, self.gap)
-        fields = stretches.columns[1:]
-
-        def extend(
-            key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-        ) -> Iterator[pd.DataFrame]:
-            before = list(map(tuple, state.get[0])) if state.exists else []
-            added = [run for rows in chunks for run in zip(*(rows[c].tolist() for c in fields))]
-            after = []
-            for first, last, *tallies in sorted(before + added):
-                if after and first - after[-1][1] <= gap:
-                    first, reached, *earlier = after.pop()
-                    last, tallies = max(last, reached), map(sum, zip(earlier, tallies))
-                after.append((first, last, *tallies))
-            state.update((after,))
-
-            old, new = ({r[0]: r for r in runs if r[2] >= min_failures} for runs in (before, after))
-            rows = [(*key, *run, False) for start, run in new.items() if run != old.get(start)]
-            rows += [(*key, *run, True) for start, run in old.items() if start not in new]
-            if rows:
-                yield pd.DataFrame(rows, columns=["user_id", *fields, "deleted"])
-
-        changed = stretches.groupBy("user_id").applyInPandasWithState(
-            extend,
-            f"user_id string, {_RUN}, deleted boolean",
-            f"runs array<struct<{_RUN}>>",
-            self.output_mode,
-            GroupStateTimeout.NoTimeout,
-        )
-        return changed.select(
+        stretches = _failure_stretches(payments, self.gap).where(F.isnotnull("first"))
+        return stretches.select(
             "user_id",
             F.timestamp_micros("first").alias("first_ts"),
             F.timestamp_micros("last").alias("last_ts"),
             "failures",
             F.when(F.col("priced") > 0, F.col("amount")).alias("failed_amount"),
-            "deleted",
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.record(batch, batch_id)
+        before = batch.limit(0)
+        self.runs.files.recover()
+        if self.runs.files.partitions():
+            batch = materialize(batch)
+            before = materialize(self._reached_by(batch, batch_id))
+
+        is_burst = F.col("failures") >= self.min_failures
+        with cached(_joined_runs(before.unionByName(batch), self.gap)) as after:
+            self.runs.record(_changed_runs(before, after, self.runs.key), batch_id)
+            bursts = _changed_runs(before.where(is_burst), after.where(is_burst), self.table.key)
+            self.table.record(bursts, batch_id)
+
+    def _reached_by(self, stretches: DataFrame, batch_id: int) -> DataFrame:
+        """At least those runs of earlier batches that these stretches can lengthen or join."""
+        (since,) = stretches.agg(day_of(shift(F.min("first_ts"), -self.gap)).cast("string")).first()
+        days = self.runs.files.partitions_since(since) if since else set()
+        theirs = narrowed_to(self.runs.files.read(days), stretches.select("user_id").distinct())
+        return self.runs.before_batch(theirs, batch_id)
 
 
 class AttemptOutcomes(MergedTable):
@@ -165,3 +151,30 @@ def _failure_stretches(payments: DataFrame, gap: int) -> DataFrame:
         "amount",
     )
     return failures.mapInArrow(add_up, f"user_id string, {_RUN}").fillna({"amount": 0.0})
+
+
+def _joined_runs(runs: DataFrame, gap: int) -> DataFrame:
+    """Each player's runs, with those that overlap or are at most `gap` seconds apart made one."""
+    in_order = Window.partitionBy("user_id").orderBy("first_ts")
+    reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = reached.isNull() | (F.col("first_ts") > shift(reached, gap))
+    marked = runs.withColumn("opened", F.when(opens, F.col("first_ts")))
+    parts = marked.withColumn("first_ts", F.max("opened").over(in_order))
+
+    run = Window.partitionBy("user_id", "first_ts")
+    totals = {
+        "last_ts": F.max("last_ts").over(run),
+        "failures": F.sum("failures").over(run),
+        "failed_amount": F.sum("failed_amount").over(run),
+    }
+    # Dealing the rows out by run leaves each task one sort to hold, and spreads a busy id's runs.
+    summed = parts.repartition("user_id", "first_ts").withColumns(totals)
+    return summed.where(F.isnotnull("opened")).drop("opened")
+
+
+def _changed_runs(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The runs that are new or have gained failures, and as `deleted` those whose key is gone."""
+    grown = null_safe_join(after, before.select(*key, "failures"), [*key, "failures"], "left_anti")
+    gone = null_safe_join(before, after.select(*key), key, "left_anti")
+    deleted = gone.withColumn("deleted", F.lit(True))
+    return grown.withColumn("deleted", F.lit(False)).unionByName(deleted)
