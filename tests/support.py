@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -125,6 +126,21 @@ def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str |
     return actual.num_rows
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that the tasks of an action take from storage, by Spark's own counters."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _fetched(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

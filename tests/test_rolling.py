@@ -3,7 +3,10 @@
 import contextlib
 import uuid
 
-from tests.support import assert_matches_sql, at, deliver, event, failure, payment, rows
+import pytest
+
+from tests.support import assert_matches_sql, at, deliver, event, failure, payment, rows, rows_read
+from tollbell.functions.clock import epoch_micros
 from tollbell.plans import rolling
 from tollbell.schemas import GAME_EVENTS, INCIDENT_HISTORY, PAYMENTS, PLAYBOOK
 from tollbell.sources.warehouse import Warehouse
@@ -61,3 +64,32 @@ def test_a_monitor_that_keeps_stopping_ends_like_an_unbroken_one(spark, messy_di
     history = rolling.incremental_monitor(spark, messy_dir, namespace=namespace)
     assert promoted.count(INCIDENT_HISTORY) == 3
     assert assert_matches_sql(history, "incremental_monitor", messy_dir)
+
+
+@pytest.fixture
+def new_monitor(spark, tmp_path):
+    warehouse = Warehouse(spark, f"test_{uuid.uuid4().hex}", tmp_path / "tables")
+    return rolling.RollingMonitor(warehouse, deliver(tmp_path, PLAYBOOK, []))
+
+
+def test_facts_are_read_once_to_load_them_and_payments_once_more(spark, new_monitor, tmp_path):
+    n = 50_000
+    deliver(tmp_path, PAYMENTS, [payment()] * n)
+    deliver(tmp_path, GAME_EVENTS, [event()] * n)
+    assert rows_read(spark, new_monitor.run) // n == 3
+
+
+def test_marks_follow_the_loaded_rows_through_empty_and_odd_arrivals(new_monitor, tmp_path):
+    def run(payments, events):
+        deliver(tmp_path, PAYMENTS, payments)
+        deliver(tmp_path, GAME_EVENTS, events)
+        new_monitor.run(at(days=1))
+        return [new_monitor.progress()[name] for name in ("run", PAYMENTS.name, GAME_EVENTS.name)]
+
+    blank = payment(at(days=-400), amount=None, payment_status=None, region=None, ingest_ts=at())
+    assert run([], []) == [1, None, None]
+    assert run([blank, blank], [event(at(days=2))]) == [2, epoch_micros(at()), None]
+    assert run([], [event(ingest_ts=None)]) == [2, epoch_micros(at()), None]
+    assert run([], [event(at(hours=1))]) == [3, epoch_micros(at()), epoch_micros(at(hours=1))]
+    cells = new_monitor.warehouse.read(rolling.ROLLING_KPI)
+    assert rows(cells, "bucket_5m", "region", "pay_attempts") == [(at(days=-400), None, 2)]

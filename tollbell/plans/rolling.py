@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tollbell.functions.clock import NOW, Instant, day_of, days_around, epoch_micros, instant, shift
@@ -70,36 +70,48 @@ class RollingMonitor:
         """Take in the new arrivals, or those before `until`. Repeating a run does nothing."""
         last = self.progress()
         now = last | {"until": until and epoch_micros(until)}
-        arrivals = {}
-        for table in (PAYMENTS, GAME_EVENTS):
-            arrivals[table], now[table.name] = self._arrivals(table, last.get(table.name), until)
-        if now == last:
+        payments, events = (
+            self._arrivals(table, last.get(table.name), until) for table in (PAYMENTS, GAME_EVENTS)
+        )
+        stamped = (rows.where(F.isnotnull("ingest_ts")) for rows in (payments, events))
+        if now == last and not any(map(_has_rows, stamped)):
             return
         now["run"] = run = last.get("run", 0) + 1
 
-        rescored = self._refresh_scores(self._load(ROLLING_PAYMENTS, arrivals[PAYMENTS], run))
-        self._refresh_incidents(rescored | self._load(ROLLING_EVENTS, arrivals[GAME_EVENTS], run))
+        payment_days, newest_payment = self._load(ROLLING_PAYMENTS, payments, run)
+        rescored = self._refresh_scores(payment_days)
+        event_days, newest_event = self._load(ROLLING_EVENTS, events, run)
+        self._refresh_incidents(rescored | event_days)
         self._report(run)
+        for table, newest in ((PAYMENTS, newest_payment), (GAME_EVENTS, newest_event)):
+            now[table.name] = last.get(table.name) if newest is None else newest
         self.warehouse.note("rolling_monitor").write(now)
 
-    def _arrivals(
-        self, table: TableSpec, loaded: int | None, until: Instant | None
-    ) -> tuple[DataFrame, int | None]:
-        """An input's rows that arrived after a mark in epoch microseconds, and the next mark."""
+    def _arrivals(self, table: TableSpec, loaded: int | None, until: Instant | None) -> DataFrame:
+        """An input's rows that arrived after a mark in epoch microseconds."""
         rows, arrived = read_input(self.warehouse.spark, self.data_dir, table), F.col("ingest_ts")
         if loaded is not None:
             rows = rows.where(arrived > F.timestamp_micros(F.lit(loaded)))
         if until:
             rows = rows.where(arrived < instant(until))
-        newest = rows.agg(F.unix_micros(F.max(arrived))).first()[0]
-        return rows, loaded if newest is None else newest
-
-    def _load(self, table: TableSpec, rows: DataFrame, run: int) -> set[str]:
-        """Store facts beside those of earlier runs, and return their days."""
-        placed = rows.select("*", day_of(), F.lit(run).alias("run"))
+        return rows
+
+    def _load(self, table: TableSpec, rows: DataFrame, run: int) -> tuple[set[str], int | None]:
+        """Store facts beside those of earlier runs, and return their days and newest `ingest_ts`.
+
+        Both are noted during the write. A task that is retried changes neither a set nor a maximum.
+        """
+        if not _has_rows(rows):
+            # Spark optimizes an empty input away, and its observation with it.
+            return set(), None
+        written = Observation()
+        placed = rows.select("*", day_of(), F.lit(run).alias("run")).observe(
+            written,
+            F.collect_set("day").alias("days"),
+            F.unix_micros(F.max("ingest_ts")).alias("newest"),
+        )
         self.warehouse.replace_partitions(table, placed)
-        own = self.warehouse.read(table).where(F.col("run") == run)
-        return {str(row.day) for row in own.select("day").distinct().collect()}
+        return {str(day) for day in written.get["days"]}, written.get["newest"]
 
     def _refresh_scores(self, changed: set[str]) -> set[str]:
         """Rebuild the KPI cells of some days, and return the days that were scored anew."""
@@ -171,3 +183,8 @@ def incremental_monitor(
         monitor.run(loaded_until)
     monitor.run()
     return warehouse.read(INCIDENT_HISTORY).drop("found_in_run")
+
+
+def _has_rows(rows: DataFrame) -> bool:
+    """Stops at the first file that has a row, whereas `isEmpty` opens them all."""
+    return bool(rows.select().take(1))

@@ -150,8 +150,12 @@ class Warehouse:
         placed = conform(rows, table.schema).hint("rebalance", *table.split_by)
         ordered = placed.sortWithinPartitions(*table.split_by, table.schema.names[0])
         self._declare(table)
-        dynamic = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-        with scoped_settings(self.spark, dynamic), prunable_timestamps(self.spark):
+        settings = {
+            "spark.sql.sources.partitionOverwriteMode": "dynamic",
+            # Otherwise the shuffle files of one write after another wait for a garbage collection.
+            "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        }
+        with scoped_settings(self.spark, settings), prunable_timestamps(self.spark):
             ordered.write.insertInto(self._qualified(table.name), overwrite=True)
 
     def stage(self, table: TableSpec, rows: DataFrame) -> DataFrame:
