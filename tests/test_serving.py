@@ -6,11 +6,21 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, rows, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    deliver,
+    event,
+    payment,
+    rows,
+    rows_read,
+    run_sql,
+)
 from tollbell.plans import dashboard
 from tollbell.plans.catalog import defining_sql
 from tollbell.plans.serving import AuditError, publish_serving_tables
-from tollbell.schemas import CORE_TABLES, GOLD_ANOMALY
+from tollbell.schemas import CORE_TABLES, GAME_EVENTS, GOLD_ANOMALY, PAYMENTS, SILVER_PAYMENTS
 from tollbell.session import scoped_settings
 from tollbell.sources.warehouse import Warehouse
 
@@ -60,3 +70,36 @@ def test_a_failed_audit_leaves_the_last_tables_in_place(
     assert assert_matches_sql(trend, "kpi_trend", messy_dir)
     again = rows(publish_serving_tables(spark, messy_dir, **target))
     assert_same_rows([row[:-1] for row in again], [row[:-1] for row in audit])
+
+
+def test_reading_the_audit_scans_no_table_again(spark, tmp_path):
+    deliver(tmp_path, GAME_EVENTS, [event()] * 1000)
+    audit = publish_serving_tables(spark, deliver(tmp_path, PAYMENTS, [payment()] * 1000))
+    assert rows_read(spark, audit.collect) <= len(CORE_TABLES)
+
+
+def test_the_audit_describes_published_nulls_repeats_and_an_empty_table(spark, tmp_path):
+    namespace, later = f"test_{uuid.uuid4().hex}", at(days=1)
+    blank = payment(later, amount=None, payment_status=None, region=None)
+    deliver(tmp_path, GAME_EVENTS, [])
+    data_dir = deliver(tmp_path, PAYMENTS, [payment(), blank] * 2)
+    audit = rows(publish_serving_tables(spark, data_dir, serving_namespace=namespace))
+    assert {row[0] for row in audit} == {"silver_payments", "gold_kpi_5m", "gold_anomaly"}
+    assert sorted(row[1:] for row in audit if row[0] == "silver_payments") == [
+        (at().date(), 2, at(), at(), 20.0, 1),
+        (later.date(), 2, later, later, None, 1),
+    ]
+    published = rows(spark.table(f"{namespace}.silver_payments"), "event_ts", "amount")
+    assert_same_rows(published, [(at(), 10.0), (later, None)] * 2)
+
+
+def test_a_copy_with_another_total_is_refused(spark, tmp_path, monkeypatch):
+    stage = Warehouse.stage
+
+    def reprice(self, table, new_rows):
+        return stage(self, table, new_rows.withColumn("amount", F.lit(1.0)))
+
+    monkeypatch.setattr(Warehouse, "stage", reprice)
+    deliver(tmp_path, GAME_EVENTS, [event()])
+    with pytest.raises(AuditError, match=f"{SILVER_PAYMENTS.name} .* on 2025-03-04"):
+        publish_serving_tables(spark, deliver(tmp_path, PAYMENTS, [payment()]))

@@ -57,28 +57,31 @@ def publish_serving_tables(
 
     serving = Warehouse.named_or_scratch(spark, serving_namespace, table_format)
     serving.create_tables()
-    side_by_side(spark, _stage_and_check, [(source, serving, table) for table in CORE_TABLES])
+    copies = [(source, serving, table) for table in CORE_TABLES]
+    audits = side_by_side(spark, _stage_and_check, copies)
+    # Promoting points a table at the very files that were audited, so their audit is the table's.
     for table in CORE_TABLES:
         serving.promote(table)
 
     outputs = OutputFolder(spark, out_dir)
     dashboard_refresh(spark, data_dir, namespace=serving.namespace, out_dir=outputs.root)
     outputs.replace("slices", drilldown.slice_sections(serving.read(GOLD_KPI), start, end))
-    audits = [_audit(table, serving.read(table)) for table in CORE_TABLES]
     return functools.reduce(DataFrame.unionByName, audits)
 
 
-def _stage_and_check(source: Warehouse, serving: Warehouse, table: TableSpec) -> None:
+def _stage_and_check(source: Warehouse, serving: Warehouse, table: TableSpec) -> DataFrame:
+    """Write a table's copy, compare each day with the source, and return the copy's audit."""
     rows = source.read(table)
     # Time comes first in every table. The other columns let a crowded instant span several files.
     copy = serving.stage(table, rows.orderBy(*table.schema.names))
-    own, theirs = (
-        materialize(_audit(table, side)).alias(name) for name, side in (("a", copy), ("b", rows))
-    )
+    audit = materialize(_audit(table, copy))
+    days = audit.alias("a").join(_audit(table, rows).alias("b"), "day", "full")
     miscounted = ~F.equal_null("a.row_count", "b.row_count")
-    days = own.join(theirs, "day", "full")
-    if wrong := days.where(miscounted | sums_differ(F.col("a.total"), F.col("b.total"))).first():
+    differing = days.where(miscounted | sums_differ(F.col("a.total"), F.col("b.total")))
+    # With only the day asked for, Spark leaves out the source's time spans and file names.
+    if wrong := differing.select("day").first():
         raise AuditError(f"The copy of {table.name} differs from its source on {wrong.day}")
+    return audit
 
 
 def _audit(table: TableSpec, rows: DataFrame) -> DataFrame:
